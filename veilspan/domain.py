@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 
 MINUTES_PER_DAY = 1440
-CHUNK_LENGTHS = tuple(2**depth for depth in range(1, 11))
+CHUNK_LENGTHS = tuple(2**depth for depth in range(2, 11))
 
 
 @dataclass(frozen=True)

@@ -6,29 +6,33 @@ A write error fails the job, and running a load again under its id adds nothing
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from veilspan.jobs.producer import accept_lines
+from veilspan.jobs.producer import number_good_lines
 from veilspan.operators import store_side
 from veilspan.operators.encryption import Scheme, stored_form
+from veilspan.operators.frames import spread
 from veilspan.operators.messages import decode_messages, rejected_messages, valid_messages
-from veilspan.operators.numbering import number_rows
 from veilspan.operators.sessions import STAY, invalid_sessions, valid_sessions
 from veilspan.operators.skew import Lookup
 from veilspan.operators.time_index import split_into_periods
 from veilspan.operators.token_map import TokenMap
+from veilspan.sources.reports import Reports
 from veilspan.sources.stores import Store
-from veilspan.sources.tables import Reports, write_table
+from veilspan.sources.tables import write_table
 
 # Two stored rows that agree in these columns are the same record.
 RECORD = ("record_id", "c1", "c2", "c4")
 
 
 def report_missing_nodes(token_map: TokenMap, reports: Reports) -> None:
-    """List the ``missing_nodes``: those that would be stored without a token."""
-    reports.add("missing_nodes", token_map.missing_nodes())
+    """List the ``missing_nodes``, if there are any: they would be stored without a token."""
+    if not token_map.is_complete:
+        reports.add("missing_nodes", token_map.missing_nodes())
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,8 @@ class Encryptor:
 
     def load_messages(self, messages: DataFrame, load_id: str) -> None:
         """Append one row per valid message, redeliveries included."""
-        valid = self._accept_messages(messages, load_id)
-        self.store.append(stored_form(valid, self.scheme), load_id)
+        with self._accepting_messages(messages, load_id) as valid:
+            self.store.append(stored_form(valid, self.scheme), load_id)
 
     def load_new_messages(self, messages: DataFrame, load_id: str) -> None:
         """Append, once each, the records among the valid messages that the store lacks.
@@ -57,9 +61,9 @@ class Encryptor:
         Only stored rows in the load's range of ids are read. Ids count up, so Parquet statistics
         or the database's index skip most of a large store.
         """
-        valid = self._accept_messages(messages, load_id)
-        distinct = valid.selectExpr("record_id", *STAY, "first_minute", "last_minute").distinct()
-        arrived = Lookup.save(stored_form(distinct, self.scheme))
+        with self._accepting_messages(messages, load_id) as valid:
+            records = valid.selectExpr("record_id", *STAY, "first_minute", "last_minute")
+            arrived = Lookup.save(stored_form(records.distinct(), self.scheme))
         if arrived.is_empty:
             return
         least, greatest = arrived.table.selectExpr("min(record_id)", "max(record_id)").first()
@@ -70,40 +74,43 @@ class Encryptor:
 
     def load_sessions(self, sessions: DataFrame, load_id: str, empty_first: bool = False) -> None:
         """Store one row per valid session; earlier rows go only if ``empty_first`` is set."""
-        rows = self._accept_sessions(sessions, load_id)
-        if empty_first:
-            self.store.replace(rows)
-        else:
-            self.store.append(rows, load_id)
+        with self._accepting_sessions(sessions, load_id) as valid:
+            rows = stored_form(valid, self.scheme)
+            if empty_first:
+                self.store.replace(rows)
+            else:
+                self.store.append(rows, load_id)
 
     def load_log(
         self, lines: DataFrame, load_id: str, first_id: int = 1, empty_first: bool = False
     ) -> None:
         """Store a log without passing it through a topic, numbering it like the producer."""
-        good = accept_lines(lines, self.reports.for_load(load_id))
-        numbered, _ = number_rows(good, ["line_id"], "record_id", first_id)
-        self.load_sessions(numbered, load_id, empty_first)
+        numbered, _ = number_good_lines(lines, self.reports.for_load(load_id), first_id)
+        self.load_sessions(spread(numbered), load_id, empty_first)
 
     def merge_sessions(self, sessions: DataFrame, load_id: str) -> None:
         """Leave one row per record id: a stored one if there is any, else an incoming one.
 
-        A folder store files the survivors under the loads ``stored`` and ``incoming``.
+        Each survivor is noted with its ``origin``.
         """
-        incoming = self._accept_sessions(sessions, load_id).selectExpr("*", "true AS is_new")
-        both = self.store.read().selectExpr("*", "false AS is_new").unionByName(incoming)
-        winners = store_side.first_per_id(both, "is_new")
-        self.store.replace(winners.selectExpr("*", "IF(is_new, 'incoming', 'stored') AS load"))
-
-    def _accept_messages(self, messages: DataFrame, load_id: str) -> DataFrame:
+        with self._accepting_sessions(sessions, load_id) as valid:
+            incoming = stored_form(valid, self.scheme).selectExpr("*", "true AS is_new")
+            both = self.store.read().selectExpr("*", "false AS is_new").unionByName(incoming)
+            origin = "IF(is_new, 'incoming', 'stored') AS origin"
+            self.store.replace(store_side.first_per_id(both, "is_new").selectExpr("*", origin))
+
+    @contextmanager
+    def _accepting_messages(self, messages: DataFrame, load_id: str) -> Iterator[DataFrame]:
         decoded = decode_messages(messages)
         rejected = rejected_messages(decoded, self.scheme.domain)
-        self.reports.for_load(load_id).add("rejected_messages", rejected)
-        return valid_messages(decoded, self.scheme.domain)
+        with self.reports.for_load(load_id).adding("rejected_messages", rejected):
+            yield valid_messages(decoded, self.scheme.domain)
 
-    def _accept_sessions(self, sessions: DataFrame, load_id: str) -> DataFrame:
-        domain = self.scheme.domain
-        self.reports.for_load(load_id).add("invalid_sessions", invalid_sessions(sessions, domain))
-        return stored_form(valid_sessions(sessions, domain), self.scheme)
+    @contextmanager
+    def _accepting_sessions(self, sessions: DataFrame, load_id: str) -> Iterator[DataFrame]:
+        invalid = invalid_sessions(sessions, self.scheme.domain)
+        with self.reports.for_load(load_id).adding("invalid_sessions", invalid):
+            yield valid_sessions(sessions, self.scheme.domain)
 
 
 def index_periods(
@@ -114,8 +121,8 @@ def index_periods(
     The table shows each row's minutes in clear, so it belongs to the trusted side.
     """
     all_periods = replace(scheme.domain, days=periods * scheme.domain.days)
-    report_missing_nodes(scheme.token_map, reports)
-    reports.add("invalid_sessions", invalid_sessions(sessions, all_periods))
-    parts = split_into_periods(valid_sessions(sessions, all_periods), scheme.domain)
-    rows = parts.selectExpr("record_id", "period_no", "first_minute", "last_minute")
-    return write_table(scheme.indexer.with_token_list(rows), target, partition_by=["period_no"])
+    with reports.adding("invalid_sessions", invalid_sessions(sessions, all_periods)):
+        report_missing_nodes(scheme.token_map, reports)
+        parts = split_into_periods(valid_sessions(sessions, all_periods), scheme.domain)
+        rows = parts.selectExpr("record_id", "period_no", "first_minute", "last_minute")
+        return write_table(scheme.indexer.with_token_list(rows), target, ["period_no"])

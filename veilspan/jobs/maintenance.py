@@ -16,9 +16,10 @@ from veilspan.operators.frames import aggregate, spread
 from veilspan.operators.skew import Lookup
 from veilspan.operators.token_map import TokenMap
 from veilspan.sources import scratch
+from veilspan.sources.reports import Reports
 from veilspan.sources.schemas import STORE
 from veilspan.sources.stores import Store
-from veilspan.sources.tables import Reports, write_table
+from veilspan.sources.tables import write_table
 
 
 def compact(store: Store) -> None:
@@ -26,11 +27,9 @@ def compact(store: Store) -> None:
     store.replace(store.read())
 
 
-def dedup_records(stored: DataFrame, target: Store) -> DataFrame:
-    """Write one row per record id, and return those rows with what each stands for."""
-    reduced = scratch.save(store_side.dedup_records(stored))
-    target.replace(reduced)
-    return reduced
+def dedup_records(stored: DataFrame, target: Store) -> None:
+    """Write one row per record id, noted with the ``n_rows`` and ``n_versions`` it stands for."""
+    target.replace(store_side.dedup_records(stored))
 
 
 def erase_devices(store: Store, requests: DataFrame, key: bytes, reports: Reports) -> None:
@@ -56,24 +55,31 @@ def expire_records(store: Store, token_map: TokenMap, cutoff: datetime) -> None:
     """Delete the rows whose indexed minutes all lie before the minute of ``cutoff``.
 
     The store is told only which tokens are recent. A row without a known token can't be dated
-    and stays; a folder store files the rows under the loads ``dated`` and ``undated``.
+    and stays, noted as ``undated``.
     """
     recent = f"last_minute >= {token_map.domain.minute_at(cutoff)} AS recent"
-    kept = store_side.without_expired(spread(store.read()), token_map.lookup("token", recent))
-    store.replace(kept.selectExpr("*", "IF(undated, 'undated', 'dated') AS load"))
+    tokens = token_map.lookup("token", recent)
+    store.replace(store_side.without_expired(spread(store.read()), tokens))
 
 
 def repair_time_index(store: Store, scheme: Scheme, reports: Reports) -> None:
     """Rebuild every token list that disagrees with its row's encrypted stay.
 
-    ``unreadable_rows`` are reported and left alone. A folder store files the rows under the
-    loads ``repaired`` and ``unchanged``.
+    ``unreadable_rows`` are reported and left alone. The others are noted as ``repaired`` or not.
     """
     stored = store.read()
     faults = Lookup.save(integrity.faulty_rows(spread(stored), scheme).drop("n_missing", "n_extra"))
-    reports.add("unreadable_rows", faults.table.where("finding = 'unreadable'").selectExpr(*STORE))
-    rows = integrity.with_repairs(stored, faults)
-    store.replace(rows.selectExpr("*", "IF(repaired, 'repaired', 'unchanged') AS load"))
+    unreadable = faults.table.where("finding = 'unreadable'").selectExpr(*STORE)
+    with reports.adding("unreadable_rows", unreadable):
+        store.replace(integrity.with_repairs(stored, faults))
+
+
+def sort_token_lists(store: Store) -> None:
+    """Sort every token list, since one in time order shows the store which token follows which.
+
+    Needs no secret. Each row is noted as ``reordered`` or not.
+    """
+    store.replace(store_side.with_sorted_lists(spread(store.read())))
 
 
 def rotate_key(
@@ -81,28 +87,28 @@ def rotate_key(
 ) -> None:
     """Write the rows under a new key; those that don't decrypt go to ``unrotated_rows``.
 
-    The target must be another store than the source. A second run in place would find nothing
-    under the old key, whereas this way it just writes the same rows again.
+    The target is a new store and the source is left as it is, so a second run can lose nothing.
+    In place it would, for it would find no row under the old key.
     """
+    load_id = "key-rotation"
     outcome = scratch.save(rekey(stored, old_key, new_key))
-    reports.add("unrotated_rows", outcome.where("NOT rotated").selectExpr(*STORE))
-    target.replace(outcome.where("rotated"))
+    unrotated = outcome.where("NOT rotated").selectExpr(*STORE)
+    with reports.for_load(load_id).adding("unrotated_rows", unrotated):
+        target.append(outcome.where("rotated"), load_id)
 
 
 def rotate_token_map(
     stored: DataFrame, target: Store, old_map: TokenMap, token_key: bytes, map_path: str
-) -> DataFrame:
-    """Write a map of keyed tokens, and the rows relabelled by it into another store.
+) -> None:
+    """Write a map of keyed tokens, and the rows relabelled by it into a new store.
 
-    Returns the rows with ``n_dropped``, the number of their entries that the old map didn't know.
+    Each row is noted with ``n_dropped``, the number of its entries that the old map didn't know.
     """
     keyed = TokenMap.keyed(stored.sparkSession, token_key, old_map.domain)
     written = write_table(keyed.nodes.selectExpr("node_no", "token"), map_path)
     new_map = TokenMap(written, old_map.domain)
     new_map.check_distinct()
-    relabelled = scratch.save(integrity.relabel_tokens(stored, old_map, new_map))
-    target.replace(relabelled)
-    return relabelled
+    target.append(integrity.relabel_tokens(stored, old_map, new_map), "token-rotation")
 
 
 def build_token_index(stored: DataFrame, path: str) -> DataFrame:

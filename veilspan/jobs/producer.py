@@ -1,37 +1,65 @@
 """The producer: from exported logs or parsed sessions to a topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from veilspan.operators import logs, messages
+from veilspan.operators.frames import spread
 from veilspan.operators.numbering import number_rows
 from veilspan.sources import scratch
-from veilspan.sources.tables import Reports
+from veilspan.sources.reports import Reports
 from veilspan.sources.topics import Topic
 
 
-def accept_lines(lines: DataFrame, reports: Reports) -> DataFrame:
-    """Parse a log once, quarantine its ``bad_lines``, and return the sessions of the good ones."""
+def number_good_lines(
+    lines: DataFrame, reports: Reports, first_id: int, order: Sequence[str] = ("line_id",)
+) -> tuple[DataFrame, int]:
+    """Parse a log once; return the good lines' sessions with record ids, and the next free id.
+
+    The ``bad_lines`` are quarantined and use no id.
+    """
     parsed = scratch.save(logs.parse_lines(lines))
-    reports.add("bad_lines", logs.bad_lines(parsed))
-    return logs.good_lines(parsed)
+    with reports.adding("bad_lines", logs.bad_lines(parsed)):
+        numbered, n_lines = number_rows(logs.good_lines(parsed), order, "record_id", first_id)
+    return numbered, first_id + n_lines
 
 
 def publish_log(
-    lines: DataFrame, topic: Topic, reports: Reports, load_id: str, first_id: int = 1
+    lines: DataFrame,
+    topic: Topic,
+    reports: Reports,
+    load_id: str,
+    first_id: int = 1,
+    order: Sequence[str] = ("line_id",),
 ) -> int:
-    """Publish the good lines, numbered from ``first_id`` by ``line_id``; return the next free id.
-
-    Bad lines are quarantined and use no id.
-    """
+    """Publish the good lines, numbered from ``first_id``, and return the next free id."""
     if topic is None:
         raise ValueError("the producer needs a topic to publish to")
-    good = accept_lines(lines, reports.for_load(load_id))
-    numbered, n_lines = number_rows(good, ["line_id"], "record_id", first_id)
+    numbered, next_id = number_good_lines(lines, reports.for_load(load_id), first_id, order)
     topic.publish(messages.encode_messages(numbered, "line_id"), load_id)
-    return first_id + n_lines
+    return next_id
+
+
+def replay_log(
+    lines: DataFrame,
+    topic: Topic,
+    reports: Reports,
+    load_id: str,
+    copies: int,
+    days_apart: int,
+    first_id: int = 1,
+) -> int:
+    """Publish a log several times over, each copy ``days_apart`` later; return the next free id."""
+    numbered, next_id = number_good_lines(lines, reports.for_load(load_id), first_id)
+    n_sessions = next_id - first_id
+    shifted = logs.time_shifted_copies(spread(numbered), n_sessions, copies, days_apart)
+    topic.publish(messages.encode_messages(shifted, "line_id"), load_id)
+    return first_id + copies * n_sessions
 
 
 def publish_sessions(sessions: DataFrame, topic: Topic, reports: Reports, load_id: str) -> None:
     """Publish parsed sessions under their own ids, quarantining ``unencodable_sessions``."""
-    reports.for_load(load_id).add("unencodable_sessions", messages.unencodable_sessions(sessions))
-    topic.publish(messages.encode_messages(sessions), load_id)
+    unencodable = messages.unencodable_sessions(sessions)
+    with reports.for_load(load_id).adding("unencodable_sessions", unencodable):
+        topic.publish(messages.encode_messages(sessions), load_id)

@@ -7,9 +7,9 @@ from veilspan.keys import SealKeys
 from veilspan.operators.encryption import decrypt_sessions
 from veilspan.operators.sealed import seal
 from veilspan.operators.sessions import invalid_sessions, valid_sessions
+from veilspan.sources.reports import Reports
 from veilspan.sources.schemas import STORE
 from veilspan.sources.stores import SealedStore
-from veilspan.sources.tables import Reports
 
 
 def seal_sessions(
@@ -21,8 +21,8 @@ def seal_sessions(
     load_id: str,
 ) -> None:
     """Append one sealed row per valid session, quarantining the ``invalid_sessions``."""
-    reports.for_load(load_id).add("invalid_sessions", invalid_sessions(sessions, domain))
-    target.append(seal(valid_sessions(sessions, domain), keys, domain), load_id)
+    with reports.for_load(load_id).adding("invalid_sessions", invalid_sessions(sessions, domain)):
+        target.append(seal(valid_sessions(sessions, domain), keys, domain), load_id)
 
 
 def migrate_to_sealed(
@@ -40,7 +40,7 @@ def migrate_to_sealed(
     plaintext exists only inside the task that seals it and never reaches a shuffle or a file.
     """
     unreadable = decrypt_sessions(stored, old_key, domain).where("NOT readable")
-    reports.for_load(load_id).add("unreadable_rows", unreadable.selectExpr(*STORE))
-    records = stored.drop("c3").distinct()
-    sessions = decrypt_sessions(records, old_key, domain).where("readable")
-    target.append(seal(sessions, keys, domain), load_id)
+    with reports.for_load(load_id).adding("unreadable_rows", unreadable.selectExpr(*STORE)):
+        records = stored.drop("c3").distinct()
+        sessions = decrypt_sessions(records, old_key, domain).where("readable")
+        target.append(seal(sessions, keys, domain), load_id)

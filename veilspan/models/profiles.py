@@ -64,7 +64,10 @@ def infer_profiles(placed: DataFrame, domain: TimeDomain) -> DataFrame:
     if len(classes) > 1:
         vectors = with_vector(devices, "habits")
         numbered = vectors.withColumn("class_no", F.array_position(names, vectors["label"]) - 1)
-        examples = numbered.where("NOT held_out AND class_no >= 0")
+        # A forest of exactly two classes keeps a training summary that can't be sent to tasks.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 3)}}
+        taught = numbered.where("NOT held_out AND class_no >= 0")
+        examples = taught.withMetadata("class_no", declared)
         forest = RandomForestClassifier(labelCol="class_no", numTrees=20, maxDepth=6, seed=SEED)
         with training_set(examples, "mac_address", sum(classes.values())) as training:
             guessed = forest.fit(training).transform(vectors)

@@ -8,8 +8,12 @@ expectation, even along a single long chain, and never grows. See Bögeholz, Bra
 
 from pyspark.sql import DataFrame
 
-from veilspan.operators.frames import aggregate
+from veilspan.operators.frames import aggregate, with_costly_columns
 from veilspan.operators.skew import Crowding, Lookup
+from veilspan.sources import scratch
+
+# Once contraction has left no more than this, further passes would cost more than they share out.
+MAX_REMAINDER_BYTES = 64 * 2**10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,10 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[Lookup] = []
     remaining = Lookup.save(_undirected(edges))
-    while not (passes and remaining.is_empty):
+    while not passes or remaining.n_bytes > MAX_REMAINDER_BYTES:
         leaders = Lookup.save(_choose_leaders(remaining.table, seed=len(passes)))
         passes.append(leaders)
         remaining = Lookup.save(_contract(remaining.table, leaders))
+    if not remaining.is_empty:
+        passes.append(Lookup(_finish(remaining.table), 2 * remaining.n_bytes))
 
     roots = passes.pop()
     for leaders in reversed(passes):
@@ -32,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = Lookup(
             followed.selectExpr("vertex", "coalesce(root, leader) AS leader"), leaders.n_bytes
         )
-    members = Lookup.save(roots.table).table if passes else roots.table
+    members = scratch.save(roots.table) if passes else roots.table
     groups = aggregate(members, ["leader"], component="min(vertex)", size="count(*)")
-    return Lookup.save(groups).join(members, ["leader"]).drop("leader")
+    return Lookup(groups, 2 * roots.n_bytes).join(members, ["leader"]).drop("leader")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -54,3 +60,20 @@ def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
         joined = renaming.join(joined, [end], crowding=Crowding(edges, [end]))
     between = joined.where("leader_a != leader_b")
     return _undirected(between.selectExpr("leader_a AS a", "leader_b AS b"))
+
+
+def _finish(remainder: DataFrame) -> DataFrame:
+    """The final ``leader`` of each ``vertex`` of a remainder of about a thousand edges at most.
+
+    Edge by edge, everything under the leader of one end is put under that of the other.
+    """
+    graph = remainder.selectExpr("sort_array(collect_list(struct(a, b))) AS edges")
+    listed = with_costly_columns(graph, vertex="array_union(edges.a, edges.b)")
+    a, b = (f"int(array_position(vertex, edge.{end})) - 1" for end in "ab")
+    leader = f"""
+        aggregate(
+            transform(edges, edge -> named_struct('a', {a}, 'b', {b})),
+            vertex,
+            (led, edge) -> transform(led, each -> IF(each = led[edge.b], led[edge.a], each)))"""
+    led = with_costly_columns(listed, leader=leader)
+    return led.selectExpr("inline(arrays_zip(vertex, leader))")

@@ -35,6 +35,19 @@ class Cuts:
         """How many minutes a piece may reach into the next chunk."""
         return 0 if self.aligned else 1
 
+    @property
+    def covers_whole_piece(self) -> str:
+        """Whether the node at ``first_minute`` and ``depth`` is in the cover of a middle piece.
+
+        Such a cover has one node of each depth and one more minute: halving towards the chunk's
+        end if pieces are aligned, and doubling from its second minute on if not.
+        """
+        length = self.domain.chunk_minutes
+        offset = f"first_minute % {length}"
+        if self.aligned:
+            return f"{offset} IN ({length} - shiftleft(2, depth), {length - 1})"
+        return f"{offset} = shiftleft(1, depth) OR {offset} + depth = 0 AND first_minute > 0"
+
     def with_chunks(self, intervals: DataFrame) -> DataFrame:
         """Add ``first_chunk`` and ``last_chunk``, those of the first and the last piece."""
         length = self.domain.chunk_minutes

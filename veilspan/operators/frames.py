@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows that were written together are alike, and aggregate and compress better if they stay so.
+_NEIGHBOURING_ROWS = 64
+
 
 def with_columns(rows: DataFrame, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
@@ -32,16 +35,19 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share a small input among all cores before heavy work on each row.
 
     An input with enough files or splits is returned as it is, so a large table is never shuffled.
-    Meant for scans and micro-batches; asking a plan with shuffles for its splits would run it.
+    Meant for Parquet and JDBC scans and for micro-batches, not for plans with shuffles.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     files = len(scan.inputFiles())
     if 2 * files > cores:
         return scan
     splits = scan.rdd.getNumPartitions()
+    if not files:
+        return scan.repartition(cores) if 2 * splits <= cores else scan
     # Spark cuts even a small file into a split per core, but one split gets a whole row group.
-    is_small = splits <= cores + files if files else 2 * splits <= cores
-    return scan.repartition(cores) if is_small else scan
+    if splits > cores + files:
+        return scan
+    return scan.repartition(cores, F.expr(f"_metadata.row_index div {_NEIGHBOURING_ROWS}"))
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:

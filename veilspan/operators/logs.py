@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from veilspan.functions.log_text import parse_log_duration, parse_log_time, raw_fields, unquote
 from veilspan.functions.rules import first_broken
 from veilspan.operators.frames import with_columns, with_costly_columns
-from veilspan.operators.numbering import number_rows
 from veilspan.sources.schemas import LOG_FIELDS, LOG_LINES
 
 SECONDS_PER_DAY = 86400
@@ -73,18 +72,17 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def time_shifted_copies(
-    good: DataFrame, copies: int, days_apart: int, first_id: int = 1
+    numbered: DataFrame, n_sessions: int, copies: int, days_apart: int
 ) -> DataFrame:
     """Extend a trace with copies of itself, each ``days_apart`` later than the one before.
 
-    Record ids count through the first copy by ``line_id``, then through the second, and so on.
+    ``numbered`` has ``n_sessions`` consecutive record ids, and each copy continues from the last.
     """
     if copies < 1:
         raise ValueError("at least one copy is needed")
-    numbered, n_lines = number_rows(good, ["line_id"], "record_id", first_id)
     shift = f"copy_no * {days_apart * SECONDS_PER_DAY}L"
     return with_columns(
         numbered.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy_no"),
-        record_id=f"record_id + copy_no * {n_lines}L",
+        record_id=f"record_id + copy_no * {n_sessions}L",
         association_time=f"timestamp_seconds(unix_seconds(association_time) + {shift})",
     )

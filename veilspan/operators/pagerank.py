@@ -14,15 +14,19 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veilspan.functions.numbers import double
 from veilspan.operators.frames import aggregate
 from veilspan.operators.skew import Crowding, Lookup
 from veilspan.sources import scratch
 
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 12
 MAX_CYCLES = 200
 
+# The state of a vertex is its latest steps, oldest first, and its ``value`` before them.
+_STEPS = [f"step_{age}" for age in range(STEPS_PER_CYCLE + 1)]
+
 
 def pagerank(
     vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
@@ -34,19 +38,23 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     paths = _paths(vertices, links, damping)
-    crowding = Crowding(paths.table, ["vertex"])
-    state = paths.table.where("own").selectExpr("vertex", "0D AS value", "1D AS step_0")
+    crowding = None if paths.is_small else Crowding(paths.table, ["vertex"])
+    arrival = F.expr("target AS vertex")
+    shifted = zip(["value", *_STEPS], [f"value + {_STEPS[0]}", *_STEPS[1:]])
+    one_step = [F.expr(f"sum(IF(own, {old}, 0D)) AS {new}") for new, old in shifted]
+    one_step.append(F.expr(f"sum(share * {_STEPS[-1]}) AS {_STEPS[-1]}"))
+
+    state = _restart(paths.table.where("own"), "0D", "1D")
     for _ in range(MAX_CYCLES):
-        for taken in range(1, STEPS_PER_CYCLE + 1):
-            if paths.is_small:
-                followed = paths.join(state, ["vertex"])
-            else:
+        for _ in range(STEPS_PER_CYCLE):
+            if crowding:
                 followed = crowding.join(paths.table, state, ["vertex"])
-            state = _take_step(followed, taken)
-        state = _best_mix(state)
-        error, total = state.selectExpr("max(abs(step_0))", "sum(value + step_0)").first()
-        if error is None or error <= tolerance:
-            return state.selectExpr("vertex", f"(value + step_0) / {double(total or 1)} AS score")
+            else:
+                followed = paths.join(state, ["vertex"])
+            state = followed.groupBy(arrival).agg(*one_step)
+        state, error, total = _extrapolate(state)
+        if error <= tolerance:
+            return state.selectExpr("vertex", f"(value + {_STEPS[-1]}) / {double(total)} AS score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
@@ -66,26 +74,37 @@ def _paths(vertices: DataFrame, links: DataFrame, damping: float) -> Lookup:
     return Lookup.save(outward.unionByName(inward))
 
 
-def _take_step(followed: DataFrame, taken: int) -> DataFrame:
-    kept = ["value", *(f"step_{earlier}" for earlier in range(taken))]
-    columns = {name: f"sum(IF(own, {name}, 0D))" for name in kept}
-    columns[f"step_{taken}"] = f"sum(share * step_{taken - 1})"
-    return aggregate(followed, ["target AS vertex"], **columns)
+def _restart(rows: DataFrame, value: str, step: str) -> DataFrame:
+    blank = (f"0D AS {name}" for name in _STEPS[:-1])
+    return rows.selectExpr("vertex", f"{value} AS value", *blank, f"{step} AS {_STEPS[-1]}")
 
 
-def _best_mix(state: DataFrame) -> DataFrame:
-    """Save a cycle, and give the mix of its values whose next step is shortest, with that step."""
-    steps = range(STEPS_PER_CYCLE + 1)
-    pairs = list(combinations_with_replacement(steps, 2))
-    products = ", ".join(f"coalesce(sum(step_{i} * step_{j}), 0D)" for i, j in pairs)
-    saved = scratch.save(state)
-    gram = np.zeros((len(steps), len(steps)))
-    for (i, j), product in zip(pairs, saved.selectExpr(f"array({products})").first()[0]):
+def _extrapolate(state: DataFrame) -> tuple[DataFrame, float, float]:
+    """Save a cycle; give the state to go on from, its largest step, and its total after that.
+
+    The last plain step competes with the mix. It is sure to have shrunk, so no cycle stalls.
+    """
+    pairs = list(combinations_with_replacement(range(len(_STEPS)), 2))
+    products = ", ".join(f"coalesce(sum({_STEPS[i]} * {_STEPS[j]}), 0D)" for i, j in pairs)
+    cycle, totals = scratch.save_with_totals(state, products=f"array({products})")
+    gram = np.zeros((len(_STEPS), len(_STEPS)))
+    for (i, j), product in zip(pairs, totals["products"]):
         gram[i, j] = gram[j, i] = product
-    mix = _shortest_mix(gram)
-    value = " + ".join(f"{double(mix[i + 1 :].sum())} * step_{i}" for i in steps)
-    step = " + ".join(f"{double(mix[i])} * step_{i}" for i in steps)
-    return saved.selectExpr("vertex", f"value + {value} AS value", f"{step} AS step_0")
+
+    options = [_mixed(weights) for weights in (_shortest_mix(gram), np.eye(len(gram))[-1])]
+    measures = (
+        f"array(sum(abs({step})), max(abs({step})), sum({value} + {step}))"
+        for value, step in options
+    )
+    (_, error, total), best = min(zip(cycle.selectExpr(*measures).first(), options))
+    return _restart(cycle, *best), error or 0, total or 1
+
+
+def _mixed(weights: np.ndarray) -> tuple[str, str]:
+    """SQL for the weighted mean of the values before each step, and of the steps."""
+    value = " + ".join(f"{double(weights[i + 1 :].sum())} * {s}" for i, s in enumerate(_STEPS))
+    step = " + ".join(f"{double(weight)} * {s}" for weight, s in zip(weights, _STEPS))
+    return f"value + {value}", step
 
 
 def _shortest_mix(gram: np.ndarray) -> np.ndarray:

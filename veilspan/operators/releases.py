@@ -9,7 +9,7 @@ from veilspan.operators.encryption import Scheme
 from veilspan.operators.frames import aggregate
 from veilspan.operators.minutes import DAY, merge_minutes
 from veilspan.operators.occupancy import building_minutes, place_minutes
-from veilspan.operators.sessions import in_buildings
+from veilspan.operators.places import in_listed_buildings, with_place_names
 
 # 13 hex digits are 52 bits, which a double holds exactly even with a half added.
 _DRAW_DIGITS = 13
@@ -23,19 +23,20 @@ def suppressed_occupancy(
     The smaller cells of a building and hour are pooled as its ``building_rest``; what is still
     too small is withheld.
     """
-    seen = place_minutes(stored, scheme).selectExpr("access_point", "hour", "c1").distinct()
-    cells = aggregate(
-        seen, ["'access_point' AS level", "access_point AS place", "hour"], people="count(*)"
+    seen = place_minutes(stored, scheme).selectExpr("c2", "hour", "c1").distinct()
+    counts = aggregate(seen, ["c2", "hour"], people="count(*)")
+    cells = with_place_names(counts, stored, scheme.key).selectExpr(
+        "'access_point' AS level", "access_point AS place", "hour", "people"
     )
     # A cell's first few devices show whether it is small, and are all its devices if it is.
     # Spark applies this limit before the shuffle, so a crowded cell never meets in one task.
-    cell = "PARTITION BY access_point, hour"
+    cell = "PARTITION BY c2, hour"
     first_few = seen.selectExpr("*", f"row_number() OVER ({cell} ORDER BY c1) AS nth").where(
         f"nth <= {min_people}"
     )
     small = first_few.selectExpr("*", f"count(*) OVER ({cell}) AS n").where(f"n < {min_people}")
     pools = aggregate(
-        in_buildings(small, directory),
+        in_listed_buildings(small, directory, scheme.key),
         ["'building_rest' AS level", "building AS place", "hour"],
         people="count(DISTINCT c1)",
     )

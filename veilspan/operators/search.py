@@ -17,7 +17,7 @@ from veilspan.operators.encryption import (
 from veilspan.operators.frames import aggregate, with_row_id
 from veilspan.operators.places import place_names
 from veilspan.operators.questions import checked_questions, encrypt_range_questions
-from veilspan.operators.skew import Lookup
+from veilspan.operators.skew import Crowding, Lookup
 
 
 def search_ranges(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> DataFrame:
@@ -68,9 +68,10 @@ def count_people_by_level(
     asked = encrypt_range_questions(questions, scheme)
     hits = store_side.match_ranges(stored.where("c1 IS NOT NULL"), asked, "c1")
     places = place_names(stored, scheme.key).join(directory, "access_point", "left")
-    located = Lookup.save(places.selectExpr("c2", "building", "floor_no")).join(hits, ["c2"])
-    seen = located.selectExpr("query_id", "building", "floor_no", "c1").distinct()
-    levels = seen.selectExpr(
+    located = Lookup.save(places.selectExpr("c2", "building", "floor_no")).join(
+        hits.distinct(), ["c2"], crowding=Crowding(stored, ["c2"])
+    )
+    levels = located.selectExpr(
         "query_id",
         "c1",
         "stack(3, 'site', NULL, NULL, 'building', building, NULL, 'floor', building, floor_no)"
@@ -102,8 +103,8 @@ def select_equal(stored: DataFrame, devices: DataFrame, places: DataFrame, key:
     """The stored rows of the listed ``mac_address`` or ``access_point`` values, still encrypted."""
 
     def hidden(listed: DataFrame, text: str, column: str) -> Lookup:
-        values = listed.selectExpr(text).where(f"{text} IS NOT NULL").distinct()
-        return Lookup.save(encrypt_columns(values, key, **{column: text}).drop(text))
+        ciphertexts = encrypt_columns(listed, key, **{column: text}).selectExpr(column)
+        return Lookup.save(ciphertexts.distinct())
 
     return store_side.rows_equal_to(
         stored, hidden(devices, "mac_address", "c1"), hidden(places, "access_point", "c2")

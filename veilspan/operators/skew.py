@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 32
 _SLOTS_PER_TASK = 16
 _MAX_SLOTS = 2**17
+_STREAM_SALTS = 8
 
 
 class Crowding:
@@ -58,11 +59,7 @@ class Crowding:
         if not self.splits:
             return rows.join(table, list(on), how)
         pairs = ", ".join(f"{slot}, {n}" for slot, n in self.splits.items())
-        salts = f"coalesce(map({pairs})[{self._slot}], 1)"
-        salt = f"IF({self.is_crowded}, int(pmod(xxhash64(spark_partition_id(), *), {salts})), 0)"
-        salted = rows.selectExpr("*", f"{salt} AS salt")
-        repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-        return salted.join(repeated, [*on, "salt"], how).drop("salt")
+        return _salted_join(rows, table, on, how, f"coalesce(map({pairs})[{self._slot}], 1)")
 
 
 @dataclass(frozen=True)
@@ -115,9 +112,25 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
+        table = self.table.selectExpr(*on).distinct() if how in ("semi", "anti") else self.table
         if rows.isStreaming:
-            return rows.join(self.table, list(on), how)
-        return (crowding or Crowding(rows, on)).join(rows, self.table, on, how)
+            # A stream can't be measured beforehand, so all its keys are split.
+            return _salted_join(rows, table, on, how, str(_STREAM_SALTS))
+        return (crowding or Crowding(rows, on)).join(rows, table, on, how)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: str
+) -> DataFrame:
+    """Deal each key's rows out over ``salts`` parts, and repeat the table's rows for each part.
+
+    The salt depends on a row's content and its input split, never on chance or on the order of
+    rows, so a task that runs again sends every row the same way.
+    """
+    salt = f"IF({salts} > 1, int(pmod(xxhash64(spark_partition_id(), *), {salts})), 0)"
+    salted = rows.selectExpr("*", f"{salt} AS salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
+    return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
 def total_bytes(table: DataFrame) -> str:

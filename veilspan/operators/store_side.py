@@ -6,8 +6,8 @@ of tokens, tags and ciphertexts, so they can run wherever the store lives.
 
 from pyspark.sql import DataFrame
 
-from veilspan.functions.token_lists import entries_of, token_of
-from veilspan.operators.frames import aggregate, with_row_id
+from veilspan.functions.token_lists import entries_of, pack, token_of
+from veilspan.operators.frames import aggregate, with_costly_columns, with_row_id
 from veilspan.operators.skew import Crowding, Lookup
 from veilspan.sources.schemas import STORE
 
@@ -92,6 +92,14 @@ def without_expired(stored: DataFrame, tokens: Lookup) -> DataFrame:
     return recent.unionByName(kept.selectExpr(*STORE, "recent IS NULL AS undated"))
 
 
+def with_sorted_lists(stored: DataFrame) -> DataFrame:
+    """The rows with their entries in sorted order, saying which had to be ``reordered``."""
+    ordered = with_costly_columns(stored, in_order=f"coalesce({pack(entries_of('c3'))}, c3)")
+    return ordered.selectExpr(
+        "record_id", "c1", "c2", "in_order AS c3", "c4", "(in_order != c3) IS TRUE AS reordered"
+    )
+
+
 def token_index(stored: DataFrame) -> DataFrame:
     """How many entries each ``record_id`` has under each non-empty ``token``."""
     tokens = with_tokens(stored, "record_id").where("token != ''")

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from veilspan.domain import CHUNK_LENGTHS, TimeDomain
-from veilspan.functions.masks import highest_bit
 from veilspan.functions.token_lists import entry_for, pack
-from veilspan.operators.covers import Cuts, cover_shapes, uniform_cover_size, with_cover
+from veilspan.operators.covers import Cuts, cover_shapes, uniform_cover_size
 from veilspan.operators.frames import aggregate, with_columns
 from veilspan.operators.skew import Lookup
 from veilspan.operators.token_map import TokenMap
 from veilspan.sources import scratch
 
-# Gives the SQL of a node's label from that of its token and its depth.
-Label = Callable[[str, str], str]
-
 # Each length of stretch is this many times the one before.
 _STRETCH_GROWTH = 16
 
@@ -30,7 +26,7 @@ class Indexer:
     Exploding sessions into nodes, joining the token map and collecting the tokens again would
     shuffle the whole table. Here the map is regrouped instead, so that a session stays one row:
 
-    * ``shapes`` gives the slots that a piece's nodes have in the tree of their chunk;
+    * ``shapes`` gives the slots that a piece's nodes have among those of their chunk;
     * ``chunks`` holds the labels of each chunk by slot, for the first and the last piece;
     * ``stretches`` holds the labels of consecutive whole pieces, for everything in between.
 
@@ -45,24 +41,29 @@ class Indexer:
     @classmethod
     def of_entries(cls, token_map: TokenMap) -> Indexer:
         """For the five-column store, whose labels are ``token,depth`` entries."""
-        return cls._build(token_map, Cuts(token_map.domain), entry_for)
+        return cls._build(token_map, Cuts(token_map.domain), entry_for("token", "depth"))
 
     @classmethod
     def of_tokens(cls, token_map: TokenMap) -> Indexer:
         """For the sealed layout, whose labels are the bare tokens of aligned pieces."""
-        return cls._build(token_map, Cuts(token_map.domain, aligned=True), lambda token, _: token)
+        return cls._build(token_map, Cuts(token_map.domain, aligned=True), "token")
 
     @classmethod
-    def _build(cls, token_map: TokenMap, cuts: Cuts, label: Label) -> Indexer:
+    def _build(cls, token_map: TokenMap, cuts: Cuts, label: str) -> Indexer:
         domain = cuts.domain
         shapes = cover_shapes(token_map.nodes.sparkSession, domain)
-        chunks = _chunk_labels(token_map, label)
-        stretch_labels = 2 * len(_stretch_lengths(domain)) * domain.n_chunks * _whole_piece(domain)
+        nodes = token_map.nodes
+        if not token_map.is_complete:
+            nodes = nodes.unionByName(token_map.missing_nodes(), allowMissingColumns=True)
+        nth = f"first_minute * {len(domain.depths)} + depth AS nth"
+        labelled = nodes.selectExpr("first_minute", "depth", nth, f"{label} AS label")
+        in_chunks = domain.n_nodes + domain.n_chunks
+        in_stretches = 2 * len(_stretch_lengths(domain)) * domain.n_chunks * _whole_piece(domain)
         return cls(
             cuts,
             shapes.view("shape", f"{_slots(domain)} AS slots"),
-            Lookup(chunks, domain.n_chunks * 2 * domain.chunk_minutes * token_map.node_bytes),
-            Lookup(_stretch_labels(chunks, cuts), stretch_labels * token_map.node_bytes),
+            Lookup(_chunk_labels(labelled, domain), in_chunks * token_map.node_bytes),
+            Lookup(_stretch_labels(labelled, cuts), in_stretches * token_map.node_bytes),
         )
 
     def saved(self) -> Indexer:
@@ -109,11 +110,9 @@ class Indexer:
 
 
 def _slots(domain: TimeDomain) -> str:
-    """SQL for the breadth-first places of ``nodes`` in their chunk's tree.
-
-    The first minute of the next chunk follows on as the last slot.
-    """
-    return f"transform(nodes, node -> int(({domain.chunk_minutes} + node.lo) div node.size))"
+    """SQL for the places of ``nodes`` among all of their chunk, ordered by start and depth."""
+    earlier = " + ".join(f"shiftright(node.lo + {2**d - 1}, {d})" for d in domain.depths)
+    return f"transform(nodes, node -> {earlier} + bit_count(node.size - 1))"
 
 
 def _whole_piece(domain: TimeDomain) -> int:
@@ -128,51 +127,36 @@ def _stretch_lengths(domain: TimeDomain) -> list[int]:
     return lengths
 
 
-def _chunk_labels(token_map: TokenMap, label: Label) -> DataFrame:
-    """One row per ``chunk``, even one that the map lacks, with its labels ``by_slot``."""
-    domain = token_map.domain
+def _in_time_order(labelled: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Gather the labels of each group, whose size the domain bounds, into the array ``name``."""
+    together = labelled.repartition(*keys)
+    gathered = aggregate(together, keys, nodes="collect_list(struct(nth, label))")
+    return gathered.selectExpr(*keys, f"sort_array(nodes).label AS {name}")
+
+
+def _chunk_labels(labelled: DataFrame, domain: TimeDomain) -> DataFrame:
+    """The labels of each ``chunk`` and of the minute after it, ``by_slot``."""
     length = domain.chunk_minutes
     own = f"first_minute div {length}"
     chunks = f"IF(depth = 0 AND first_minute % {length} = 0, array({own}, {own} - 1), array({own}))"
-    slotted = token_map.nodes.selectExpr("*", f"explode({chunks}) AS chunk").selectExpr(
-        "chunk", f"int(shiftright(first_minute - {length} * (chunk - 1), depth)) AS slot", "token"
-    )
-    every_chunk = slotted.sparkSession.range(domain.n_chunks).selectExpr("id AS chunk", "0 AS slot")
-    slots = slotted.where("chunk >= 0").unionByName(every_chunk, allowMissingColumns=True)
-    grouped = aggregate(
-        slots.repartition("chunk"),
-        ["chunk"],
-        tokens="map_from_entries(collect_list(struct(slot, token)))",
-    )
-    labelled = label("tokens[slot]", f"greatest({len(domain.depths)} - {highest_bit('slot')}, 0)")
-    return grouped.selectExpr(
-        "chunk", f"transform(sequence(0, {2 * length}), slot -> {labelled}) AS by_slot"
-    )
+    homed = labelled.selectExpr("*", f"explode({chunks}) AS chunk")
+    return _in_time_order(homed, ["chunk"], "by_slot")
 
 
-def _stretch_labels(chunks: DataFrame, cuts: Cuts) -> DataFrame:
+def _stretch_labels(labelled: DataFrame, cuts: Cuts) -> DataFrame:
     """The labels of whole pieces, ``in_order``, for overlapping stretches of chunks.
 
     Stretch ``i`` of length ``n`` holds the ``2n`` chunks from ``i * n`` on, so any run of up to
     ``n`` pieces is a slice of the one stretch in whose first half it starts.
     """
-    domain = cuts.domain
-    pieces = chunks.selectExpr(
-        "*", f"{cuts.overhang} AS low", f"{domain.chunk_minutes - 1 + cuts.overhang} AS high"
-    )
-    whole = with_cover(pieces, domain).selectExpr(
-        "chunk", f"transform({_slots(domain)}, slot -> by_slot[slot]) AS labels"
-    )
+    chunk = f"(first_minute - {cuts.overhang}) div {cuts.domain.chunk_minutes}"
     homes = ", ".join(
-        f"struct({length} AS stretch_length, chunk div {length} - {back} AS stretch)"
-        for length in _stretch_lengths(domain)
+        f"struct({length} AS stretch_length, {chunk} div {length} - {back} AS stretch)"
+        for length in _stretch_lengths(cuts.domain)
         for back in (0, 1)
     )
-    return aggregate(
-        whole.selectExpr("*", f"inline(array({homes}))").where("stretch >= 0"),
-        ["stretch_length", "stretch"],
-        in_order="flatten(sort_array(collect_list(struct(chunk, labels))).labels)",
-    )
+    homed = labelled.where(cuts.covers_whole_piece).selectExpr("*", f"inline(array({homes}))")
+    return _in_time_order(homed.where("stretch >= 0"), ["stretch_length", "stretch"], "in_order")
 
 
 def split_into_periods(intervals: DataFrame, domain: TimeDomain) -> DataFrame:

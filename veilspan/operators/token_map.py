@@ -74,6 +74,11 @@ class TokenMap:
         measures = ("count(*)", "coalesce(max(octet_length(token)), 0)")
         return self._known_extent or tuple(self.nodes.selectExpr(*measures).first())
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether every node of the domain has a token."""
+        return self._extent[0] == self.domain.n_nodes
+
     @property
     def token_bytes(self) -> int:
         """The length of the longest token."""
@@ -97,7 +102,7 @@ class TokenMap:
     def missing_nodes(self) -> DataFrame:
         """The nodes of the domain that have no token. Searches are blind to their minutes."""
         wanted = _placed_nodes(_all_node_numbers(self.nodes.sparkSession, self.domain), self.domain)
-        if self._extent[0] == self.domain.n_nodes:
+        if self.is_complete:
             return wanted.where("false")
         return self.lookup("node_no").join(wanted, ["node_no"], "anti")
 

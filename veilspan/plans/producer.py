@@ -11,6 +11,10 @@ from veilspan.sources.tables import write_table
 from veilspan.sources.topics import FolderTopic
 
 
+def _published(topic: FolderTopic) -> DataFrame:
+    return topic.read().selectExpr("message_id AS record_id", "msg_key", "msg_value")
+
+
 def scan_wifi_csv(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Split the log into its 14 text fields, marking the lines that don't fit."""
     lines = Workspace(spark, data_dir, settings).spread("wifi_log")
@@ -46,7 +50,7 @@ def publish_wifi_log(
     work = Workspace(spark, data_dir, settings)
     topic = FolderTopic(spark, work.output("topic"))
     producer.publish_log(work.spread("wifi_log"), topic, work.reports, "wifi_log", first_id)
-    return topic.read().selectExpr("message_id AS record_id", "msg_key", "msg_value")
+    return _published(topic)
 
 
 def encode_messages(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
@@ -54,7 +58,7 @@ def encode_messages(spark: SparkSession, data_dir: str, settings: Settings = SAM
     work = Workspace(spark, data_dir, settings)
     topic = FolderTopic(spark, work.output("topic"))
     producer.publish_sessions(work.spread("wifi_sessions"), topic, work.reports, "wifi_sessions")
-    return topic.read().selectExpr("message_id AS record_id", "msg_key", "msg_value")
+    return _published(topic)
 
 
 def assign_record_ids(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
@@ -75,5 +79,20 @@ def time_shift_expand(
     parsed = logs.parse_lines(Workspace(spark, data_dir, settings).spread("wifi_log"))
     session = ("line_id", "mac_address", "access_point", "association_time", "duration_s")
     good = scratch.save(logs.good_lines(parsed).selectExpr(*session))
-    expanded = logs.time_shifted_copies(good, copies, days_apart)
+    numbered, n_sessions = numbering.number_rows(good, ["line_id"], "record_id")
+    expanded = logs.time_shifted_copies(numbered, n_sessions, copies, days_apart)
     return expanded.selectExpr("record_id", "copy_no", *session)
+
+
+def replay_wifi_log(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = SAMPLE,
+    copies: int = 9,
+    days_apart: int = 11,
+) -> DataFrame:
+    """Publish a short trace again and again under later dates, to load-test the encryptor."""
+    work = Workspace(spark, data_dir, settings)
+    topic, lines = FolderTopic(spark, work.output("topic")), work.spread("wifi_log")
+    producer.replay_log(lines, topic, work.reports, "wifi_log", copies, days_apart)
+    return _published(topic)

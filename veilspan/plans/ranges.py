@@ -11,8 +11,9 @@ from veilspan.plans.workspace import SAMPLE, Settings, Workspace
 def encrypt_queries(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Rewrite plaintext questions into the tokens and ciphertexts that the store may see."""
     work = Workspace(spark, data_dir, settings)
-    report_missing_nodes(work.scheme.token_map, work.reports)
-    hidden = encrypt_range_questions(work.questions("range_queries"), work.scheme)
+    with work.questions("range_queries") as asked:
+        report_missing_nodes(work.scheme.token_map, work.reports)
+        hidden = encrypt_range_questions(asked, work.scheme)
     return hidden.table.selectExpr("query_id", "token", "ap_enc")
 
 
@@ -21,7 +22,8 @@ def encrypted_range_search(
 ) -> DataFrame:
     """Find the records that overlap each range, in whole minutes, decrypting nothing."""
     work = Workspace(spark, data_dir, settings)
-    return search.search_ranges(work.stored(), work.questions("range_queries"), work.scheme)
+    with work.questions("range_queries") as asked:
+        return search.search_ranges(work.stored(), asked, work.scheme)
 
 
 def exact_range_search(
@@ -29,13 +31,15 @@ def exact_range_search(
 ) -> DataFrame:
     """Find by tokens, then decrypt, the sessions that overlap each range to the second."""
     work = Workspace(spark, data_dir, settings)
-    return search.search_exactly(work.stored(), work.questions("range_queries"), work.scheme)
+    with work.questions("range_queries") as asked:
+        return search.search_exactly(work.stored(), asked, work.scheme)
 
 
 def people_count(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Count the distinct devices at each access point in each range."""
     work = Workspace(spark, data_dir, settings)
-    return search.count_people(work.stored(), work.questions("range_queries"), work.scheme)
+    with work.questions("range_queries") as asked:
+        return search.count_people(work.stored(), asked, work.scheme)
 
 
 def building_people_count(
@@ -43,8 +47,9 @@ def building_people_count(
 ) -> DataFrame:
     """Count people per floor, building and site, a roaming device once at each level."""
     work = Workspace(spark, data_dir, settings)
-    questions, directory = work.questions("range_queries"), work.table("access_points")
-    return search.count_people_by_level(work.stored(), questions, directory, work.scheme)
+    directory = work.table("access_points")
+    with work.questions("range_queries") as asked:
+        return search.count_people_by_level(work.stored(), asked, directory, work.scheme)
 
 
 def filter_encrypted_equals(

@@ -74,10 +74,10 @@ def sample_micro_batches(
     return samples.read()
 
 
-def _caught_up(work: Workspace, live: monitors.LiveTable) -> DataFrame:
+def _caught_up(work: Workspace, monitor: monitors.Monitor) -> DataFrame:
     path = work.output("table")
-    live.start(path, work.until_caught_up()).awaitTermination()
-    return live.at(work.spark, path).read()
+    monitor.start(path, work.until_caught_up()).awaitTermination()
+    return monitor.table_at(path).read()
 
 
 def stream_people_count(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.jobs import maintenance
 from veilspan.plans.workspace import SAMPLE, Settings, Workspace
-from veilspan.sources.schemas import STORE
 
 SAMPLE_CUTOFF = datetime(2015, 10, 20, tzinfo=UTC)
 
@@ -14,7 +13,9 @@ SAMPLE_CUTOFF = datetime(2015, 10, 20, tzinfo=UTC)
 def dedup_records(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Reduce the store to one row per id, telling harmless replays from reused ids."""
     work = Workspace(spark, data_dir, settings)
-    return maintenance.dedup_records(work.table("encrypted_sessions"), work.new_store())
+    store = work.new_store(n_rows="bigint", n_versions="bigint")
+    maintenance.dedup_records(work.table("encrypted_sessions"), store)
+    return store.read_with_notes()
 
 
 def erase_devices(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
@@ -33,17 +34,24 @@ def expire_old_records(
 ) -> DataFrame:
     """Delete what ended before a cutoff, by tokens alone, marking the rows that can't be dated."""
     work = Workspace(spark, data_dir, settings)
-    store = work.copy_of_store()
+    store = work.copy_of_store(undated="boolean")
     maintenance.expire_records(store, work.scheme.token_map, cutoff)
-    return store.read(with_load=True).selectExpr(*STORE, "load = 'undated' AS undated")
+    return store.read_with_notes()
 
 
 def repair_time_index(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Rebuild damaged token lists from the encrypted stays, so that searches find them again."""
     work = Workspace(spark, data_dir, settings)
-    store = work.copy_of_store()
+    store = work.copy_of_store(repaired="boolean")
     maintenance.repair_time_index(store, work.scheme, work.reports)
-    return store.read(with_load=True).selectExpr(*STORE, "load = 'repaired' AS repaired")
+    return store.read_with_notes()
+
+
+def sort_token_lists(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+    """Repack the token lists that older loads wrote in time order, which gives that order away."""
+    store = Workspace(spark, data_dir, settings).copy_of_store(reordered="boolean")
+    maintenance.sort_token_lists(store)
+    return store.read_with_notes()
 
 
 def rotate_encryption_key(
@@ -59,11 +67,7 @@ def rotate_encryption_key(
 def rotate_token_map(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
     """Retire the token map: write a keyed one, and relabel every stored node by it."""
     work = Workspace(spark, data_dir, settings)
-    relabelled = maintenance.rotate_token_map(
-        work.stored(),
-        work.new_store(),
-        work.scheme.token_map,
-        work.keys.seal.tokens,
-        work.output("token_map"),
-    )
-    return relabelled.selectExpr("record_id", "c3", "n_dropped")
+    store, map_path = work.new_store(n_dropped="bigint"), work.output("token_map")
+    old_map, token_key = work.scheme.token_map, work.keys.seal.tokens
+    maintenance.rotate_token_map(work.stored(), store, old_map, token_key, map_path)
+    return store.read_with_notes().selectExpr("record_id", "c3", "n_dropped")

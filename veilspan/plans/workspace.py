@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,8 +19,9 @@ from veilspan.operators.questions import unusable_questions
 from veilspan.operators.sessions import valid_sessions
 from veilspan.operators.token_map import TokenMap
 from veilspan.sources import schemas, scratch
+from veilspan.sources.reports import Reports
 from veilspan.sources.stores import FolderStore, SealedStore
-from veilspan.sources.tables import FolderTable, Reports
+from veilspan.sources.tables import FolderTable
 from veilspan.sources.topics import stream_parquet
 from veilspan.streaming.runner import Schedule
 
@@ -74,11 +77,12 @@ class Workspace:
         """One input table as a stream of its files."""
         return stream_parquet(self.spark, self._input(name), TABLES[name], limit_batches)
 
-    def questions(self, name: str) -> DataFrame:
-        """A table of questions, after reporting the ``unusable_questions`` among them."""
+    @contextmanager
+    def questions(self, name: str) -> Iterator[DataFrame]:
+        """A table of questions, while the ``unusable_questions`` among them are reported."""
         asked = self.table(name)
-        self.reports.add("unusable_questions", unusable_questions(asked))
-        return asked
+        with self.reports.adding("unusable_questions", unusable_questions(asked)):
+            yield asked
 
     def valid_sessions(self) -> DataFrame:
         """The valid rows of ``wifi_sessions``, placed on the minute axis."""
@@ -110,17 +114,17 @@ class Workspace:
         """Where quarantined rows, receipts and warnings go."""
         return Reports(self.output("reports"))
 
-    def new_store(self) -> FolderStore:
-        """The five-column store of this run."""
-        return FolderStore(self.spark, self.output("store"))
+    def new_store(self, **notes: str) -> FolderStore:
+        """The five-column store of this run, keeping the notes of the given names and types."""
+        return FolderStore(self.spark, self.output("store"), notes)
 
     def new_sealed_store(self) -> SealedStore:
         """The sealed store of this run."""
         return SealedStore(self.spark, self.output("sealed_store"))
 
-    def copy_of_store(self) -> FolderStore:
+    def copy_of_store(self, **notes: str) -> FolderStore:
         """The store of this run, starting out with the rows of ``encrypted_sessions``."""
-        store = self.new_store()
+        store = self.new_store(**notes)
         store.append(self.table("encrypted_sessions"), "encrypted_sessions")
         return store
 

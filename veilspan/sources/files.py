@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -10,15 +11,14 @@ from pyspark.sql import SparkSession
 class Folder:
     """A path on shared storage."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, system: Any = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(self.path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._hadoop("Path", self.path)
+        self._system = system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self._system)
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
@@ -50,7 +50,10 @@ class Folder:
     def _matching(self, pattern: str) -> Sequence:
         if not self.exists():
             return []
-        return self._system.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return self._system.listStatus(self._path, self._hadoop("GlobFilter", pattern))
+
+    def _hadoop(self, class_name: str, argument: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")(argument)
 
 
 class TemporaryFolder(Folder):

@@ -33,10 +33,22 @@ class Store(Protocol):
 
 
 class FolderStore(FolderTable):
-    """A store in Parquet files; the choice for large sites."""
+    """A store in Parquet files; the choice for large sites.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Jobs that rewrite a store remark on each row in extra columns. Those named in ``notes`` are
+    kept beside the five until the next rewrite, where ordinary readers don't see them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, notes: schemas.Schema | None = None) -> None:
         super().__init__(spark, path, schemas.STORE)
+        self.notes = notes or {}
+
+    def read_with_notes(self) -> DataFrame:
+        """The current rows with the remarks of the last rewrite."""
+        return FolderTable(self.spark, self.folder.path, {**self.schema, **self.notes}).read()
+
+    def _columns_to_write(self, rows: DataFrame) -> list[str]:
+        return [*self.schema, *(name for name in self.notes if name in rows.columns)]
 
 
 class SealedStore(FolderTable):

@@ -14,8 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.sources.files import Folder, TemporaryFolder
 from veilspan.sources.schemas import Schema, ddl
@@ -52,34 +51,26 @@ class FolderTable:
         if not self._writable_generations():
             (self.folder / _generation_name(1)).create()
 
-    def read(self, with_load: bool = False) -> DataFrame:
-        """The current rows, optionally with the id of the ``load`` that brought each."""
-        generations = self._generations()
-        current = self.folder / generations[-1] if generations else self.folder
-        rows = self.spark.read.schema(ddl({**self.schema, "load": "string"})).parquet(current.path)
-        return rows.selectExpr(*self.schema, *(["load"] if with_load else []))
-
-    def has_load(self, load_id: str) -> bool:
-        """Whether a load of this id was completed, in any generation that is still there."""
-        name = f"load={check_load_id(load_id)}"
-        return any((self.folder / f"{each}/{name}").exists() for each in self._generations())
+    def read(self) -> DataFrame:
+        """The current rows."""
+        current = "/".join([self.folder.path, *self._generations()[-1:]])
+        return self.spark.read.schema(ddl(self.schema)).parquet(current).selectExpr(*self.schema)
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
-        """Add ``rows`` unless this load is already in; return whether they were added."""
-        self.create()
-        if self.has_load(load_id):
+        """Add ``rows`` and return true, unless any generation still there has had this load."""
+        load = f"load={check_load_id(load_id)}"
+        generations = self._writable_generations() or [_generation_name(1)]
+        if any((self.folder / f"{generation}/{load}").exists() for generation in generations):
             log.warning("%s already holds load %s; nothing was added", self.folder.path, load_id)
             return False
-        with self._staged(rows.selectExpr(*self.schema), self.partition_by) as staged:
-            staged.move_to(self.folder / f"{self._generations()[-1]}/load={load_id}")
+        with self._staged(rows, load) as staged:
+            (staged / load).move_to(self.folder / f"{generations[-1]}/{load}")
         return True
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. A ``load`` column, if any, says how to file them."""
+        """Make ``rows`` the whole table."""
         before = self._version()
-        load = "load" if "load" in rows.columns else "'rewrite' AS load"
-        filed = rows.selectExpr(*self.schema, load)
-        with self._staged(filed, ("load", *self.partition_by)) as staged:
+        with self._staged(rows, f"load=rewrite-{uuid4().hex}") as staged:
             if self._version() != before:
                 raise RuntimeError(f"{self.folder.path} was written to meanwhile; run again")
             staged.move_to(self.folder / _generation_name(before[0] + 1))
@@ -105,12 +96,17 @@ class FolderTable:
         newest = generations[-1]
         return int(newest.removeprefix(_GENERATION)), (self.folder / newest).count("load=*")
 
+    def _columns_to_write(self, rows: DataFrame) -> list[str]:
+        return list(self.schema)
+
     @contextmanager
-    def _staged(self, rows: DataFrame, partition_by: Sequence[str]) -> Iterator[Folder]:
+    def _staged(self, rows: DataFrame, load: str) -> Iterator[Folder]:
+        """A hidden generation that holds ``rows`` as its only load."""
         staging = TemporaryFolder(self.spark, f"{self.folder.path}/_staging-{uuid4().hex}")
         try:
             staged = staging / "rows"
-            rows.write.partitionBy(*partition_by).parquet(staged.path)
+            writer = rows.selectExpr(*self._columns_to_write(rows)).write
+            writer.partitionBy(*self.partition_by).parquet(f"{staged.path}/{load}")
             yield staged
         finally:
             staging.discard()
@@ -125,60 +121,3 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     table = FolderTable(rows.sparkSession, path, dict(rows.dtypes), partition_by)
     table.replace(rows)
     return table.read()
-
-
-class KeyedTable:
-    """A table of one row per key that a stream keeps up to date.
-
-    An update appends only the rows that changed, so its cost does not grow with the table.
-    Reading picks the newest version of each key.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Schema, values: Schema) -> None:
-        self.keys = list(keys)
-        self.values = list(values)
-        schema = {**keys, **values, "version": "bigint", "removed": "boolean"}
-        self.changes = FolderTable(spark, path, schema)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.newest(self.changes.read()).selectExpr(*self.keys, *self.values)
-
-    def newest(self, changes: DataFrame) -> DataFrame:
-        """The rows that stand after ``changes``, which hold every change of the keys they name."""
-        state = f"max(struct(version, removed, {', '.join(self.values)})) AS state"
-        latest = changes.groupBy(*self.keys).agg(F.expr(state))
-        return latest.selectExpr(*self.keys, "state.*").where("NOT removed")
-
-    def upsert(self, rows: DataFrame, version: int, load_id: str) -> bool:
-        """Insert or update ``rows``; those with a true ``removed`` column are deleted instead."""
-        flag = [] if "removed" in rows.columns else ["false AS removed"]
-        return self.changes.append(rows.selectExpr("*", f"{version}L AS version", *flag), load_id)
-
-    def compact(self) -> None:
-        """Fold all changes into one load. Run it between batches or while the stream is down."""
-        self.changes.replace(self.newest(self.changes.read()))
-
-
-class Reports:
-    """A folder on the trusted side, with one table for each kind of row that jobs set aside."""
-
-    def __init__(self, path: str, load_id: str | None = None) -> None:
-        self.path = str(path).rstrip("/")
-        self.load_id = load_id or f"run-{uuid4().hex}"
-
-    def for_load(self, load_id: str) -> Reports:
-        """The same folder, filing under ``load_id``, so that a retry reports nothing twice."""
-        return Reports(self.path, load_id)
-
-    def add(self, name: str, rows: DataFrame, level: int = logging.WARNING) -> None:
-        """Append ``rows`` to the report ``name``, and log how many there are, if any."""
-        table = FolderTable(rows.sparkSession, f"{self.path}/{name}", dict(rows.dtypes))
-        written = Observation()
-        added = table.append(rows.observe(written, F.expr("count(*) AS n")), self.load_id)
-        if added and (count := written.get.get("n")):
-            log.log(level, "%s: %d rows, see %s", name, count, table.folder.path)
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Everything that was reported under ``name``, with the ``load`` it came from."""
-        return spark.read.parquet(f"{self.path}/{name}").drop("generation")

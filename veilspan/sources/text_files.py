@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from veilspan.operators.frames import aggregate
 from veilspan.operators.numbering import number_rows
 from veilspan.operators.skew import Lookup
+from veilspan.sources import scratch
 
 # Room in ``line_id`` for the lines of one split of a file.
 _SPLIT_LINE_BITS = 33
@@ -54,4 +55,4 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """A token map kept as text, where line ``n`` holds the token of node ``n``."""
     lines = read_lines(spark, path).where("line_text != ''")
-    return lines.selectExpr("line_no AS node_no", "line_text AS token")
+    return scratch.save(lines.selectExpr("line_no AS node_no", "line_text AS token"))

@@ -9,20 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from veilspan.jobs.encryptor import Encryptor
-from veilspan.jobs.producer import accept_lines
-from veilspan.operators import store_side
+from veilspan.jobs.producer import publish_log
 from veilspan.operators.encryption import stored_form
 from veilspan.operators.frames import spread
 from veilspan.operators.messages import (
     decode_messages,
-    encode_messages,
     malformed_messages,
     valid_messages,
     well_formed_messages,
 )
-from veilspan.operators.numbering import number_rows
 from veilspan.sources import schemas
-from veilspan.sources.tables import FolderTable, Reports
+from veilspan.sources.reports import Reports
+from veilspan.sources.tables import FolderTable
 from veilspan.sources.text_files import number_lines
 from veilspan.sources.topics import Topic
 from veilspan.streaming.runner import Batch, Schedule, start
@@ -51,12 +49,10 @@ def publish_lines(
         if next_id is None:
             earlier = ledger.read().where(f"batch < {batch.number}")
             next_id = earlier.selectExpr(f"coalesce(max(next_id), {first_id}L)").first()[0]
-        good = accept_lines(batch.rows, reports.for_load(batch.load_id))
-        numbered, n = number_rows(good, ["file_name", "line_no", "line_id"], "record_id", next_id)
-        topic.publish(encode_messages(numbered, "line_id"), batch.load_id)
-        entry = f"SELECT {batch.number}L AS batch, {next_id + n}L AS next_id"
+        order = ["file_name", "line_no", "line_id"]
+        next_id = publish_log(batch.rows, topic, reports, batch.load_id, next_id, order)
+        entry = f"SELECT {batch.number}L AS batch, {next_id}L AS next_id"
         ledger.append(ledger.spark.sql(entry), batch.load_id)
-        next_id += n
 
     prepare = spread if "line_id" in lines.columns else number_lines
     return start(lines, publish, schedule, prepare=prepare)
@@ -97,7 +93,7 @@ def encrypt_messages(
         load(batch.rows, batch.load_id)
         if on_sample:
             valid = valid_messages(decode_messages(batch.rows), encryptor.scheme.domain)
-            first = stored_form(valid.orderBy("message_id").limit(SAMPLE_ROWS), encryptor.scheme)
-            on_sample(replace(batch, rows=store_side.first_rows(first, SAMPLE_ROWS)))
+            first = valid.orderBy("message_id").limit(SAMPLE_ROWS)
+            on_sample(replace(batch, rows=stored_form(first, encryptor.scheme)))
 
     return start(messages, store, schedule)

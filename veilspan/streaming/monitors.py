@@ -5,7 +5,11 @@ Their state ends with the time domain, since sessions outside it are rejected. R
 RocksDB state store, and keep each table together with its checkpoint.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from veilspan.domain import TimeDomain
@@ -15,37 +19,43 @@ from veilspan.operators.frames import aggregate
 from veilspan.operators.messages import decode_messages, message_fault, valid_messages
 from veilspan.operators.minutes import by_hour
 from veilspan.operators.sessions import in_buildings
-from veilspan.sources.tables import KeyedTable
-from veilspan.streaming.runner import Schedule, keep_current
+from veilspan.sources.live_tables import LiveTable, TallyTable, UpsertTable
+from veilspan.streaming.runner import Schedule, count_repeats, keep_current
 
 SECONDS_PER_HOUR = 3600
 
 
-class LiveTable:
-    """A streaming aggregate together with the columns that identify its rows."""
-
-    def __init__(self, updates: DataFrame, *keys: str) -> None:
-        self.updates = updates
-        self.keys = keys
+@dataclass(frozen=True)
+class Monitor:
+    """A streaming aggregate, and a way to open the table that holds it at a path."""
 
-    def at(self, spark: SparkSession, path: str) -> KeyedTable:
-        """The table at ``path`` that holds this aggregate."""
-        columns = dict(self.updates.dtypes)
-        keys = {name: columns.pop(name) for name in self.keys}
-        return KeyedTable(spark, path, keys, columns)
+    updates: DataFrame
+    table_at: Callable[[str], LiveTable]
 
     def start(self, path: str, schedule: Schedule) -> StreamingQuery:
         """Keep the table at ``path`` current."""
-        return keep_current(self.updates, self.at(self.updates.sparkSession, path), schedule)
+        return keep_current(self.updates, self.table_at(path), schedule)
+
+
+def _upserts(updates: DataFrame, key: str) -> Monitor:
+    values = dict(updates.dtypes)
+    keys = {key: values.pop(key)}
+    return Monitor(updates, partial(UpsertTable, updates.sparkSession, keys=keys, values=values))
 
 
-def people_per_hour(messages: DataFrame, domain: TimeDomain) -> LiveTable:
+def _tallies(updates: DataFrame, **counts: str) -> Monitor:
+    keys = {name: kind for name, kind in updates.dtypes if name not in counts}
+    return Monitor(updates, partial(TallyTable, updates.sparkSession, keys=keys, counts=counts))
+
+
+def people_per_hour(messages: DataFrame, domain: TimeDomain) -> Monitor:
     """Distinct devices per access point and hour of the sessions' own times."""
     sessions = valid_messages(decode_messages(messages), domain)
-    first_sightings = by_hour(sessions, "access_point", "mac_address").drop("mask").distinct()
-    cell = ["access_point", f"{hour_start('hour', domain)} AS hour_start"]
-    counts = aggregate(first_sightings, cell, people="count(*)")
-    return LiveTable(counts, "access_point", "hour_start")
+    sightings = count_repeats(by_hour(sessions, "access_point", "mac_address").drop("mask"))
+    newcomers = sightings.where("new").selectExpr(
+        "access_point", f"{hour_start('hour', domain)} AS hour_start", "1L AS people"
+    )
+    return _tallies(newcomers, people="sum")
 
 
 def sliding_arrivals(
@@ -54,37 +64,35 @@ def sliding_arrivals(
     domain: TimeDomain,
     window_minutes: int = 15,
     slide_minutes: int = 5,
-) -> LiveTable:
+) -> Monitor:
     """Messages and distinct devices per building and sliding window of the sessions' starts.
 
-    Streams can't count distinct values, so each message counts once as a message and, if it is
-    its device's first in the window, once more as a device.
+    Each arrival is counted twice: under its device, to learn whether that is new to the window,
+    and under no device, which gives the window's running total.
     """
     sessions = in_buildings(valid_messages(decode_messages(messages), domain), directory)
     window = f"window(association_time, '{window_minutes} minutes', '{slide_minutes} minutes')"
     arrivals = sessions.selectExpr("building", f"{window}.start AS window_start", "mac_address")
-    counted = arrivals.selectExpr("*", "false AS is_device").unionByName(
-        arrivals.distinct().selectExpr("*", "true AS is_device")
-    )
     cell = ["building", "window_start"]
-    counts = aggregate(
-        counted, cell, n_messages="count_if(NOT is_device)", n_devices="count_if(is_device)"
+    seen = count_repeats(arrivals.selectExpr(*cell, "explode(array(mac_address, NULL)) AS device"))
+    changes = seen.selectExpr(
+        *cell, "copies AS n_messages", "IF(new AND device IS NOT NULL, 1L, 0L) AS n_devices"
     )
-    return LiveTable(counts, *cell)
+    return _tallies(changes, n_messages="max", n_devices="sum")
 
 
-def latest_sessions(messages: DataFrame, key: bytes, domain: TimeDomain) -> LiveTable:
+def latest_sessions(messages: DataFrame, key: bytes, domain: TimeDomain) -> Monitor:
     """Each device's session with the latest end, encrypted; a tie goes to the later message."""
     sessions = valid_messages(decode_messages(messages), domain)
     latest = "max(struct(end_s, message_id, start_s, access_point, record_id))"
     devices = aggregate(sessions, ["mac_address"], latest=latest)
     hidden = encrypt_fields(devices.selectExpr("mac_address", "latest.*"), key)
-    return LiveTable(hidden.selectExpr("c1", "c2", "c4", "record_id", "message_id"), "c1")
+    return _upserts(hidden.selectExpr("c1", "c2", "c4", "record_id", "message_id"), "c1")
 
 
 def ingest_health(
     messages: DataFrame, domain: TimeDomain, late_after_s: int = SECONDS_PER_HOUR
-) -> LiveTable:
+) -> Monitor:
     """Volume, rejects and lateness per hour in which the broker received the messages."""
     checked = decode_messages(messages).selectExpr(
         "*", f"{message_fault(domain)} AS reason", "unix_seconds(sent_at) AS sent_s"
@@ -104,4 +112,4 @@ def ingest_health(
         n_late=f"count_if(delay_s > {late_after_s})",
         max_delay_s="max(delay_s)",
     )
-    return LiveTable(figures, "hour_start")
+    return _upserts(figures, "hour_start")

@@ -57,12 +57,16 @@ def raise_alerts(
     ``salts`` must stay the same for the life of a checkpoint.
     """
     alerts.create()
-    day = f"explode(sequence(first_minute div {MINUTES_PER_DAY}, last_minute div {MINUTES_PER_DAY}))"
+    days = f"sequence(first_minute div {MINUTES_PER_DAY}, last_minute div {MINUTES_PER_DAY})"
+    record = ("record_id", *STAY, "first_minute", "last_minute")
+    # Copies are first dropped split by split, so that a flood of one does not fall to one task.
     sessions = (
         valid_messages(decode_messages(messages), domain)
-        .selectExpr("record_id", *STAY, "first_minute", "last_minute")
+        .selectExpr(*record, "spark_partition_id() AS input_split")
         .distinct()
-        .selectExpr("*", f"{day} AS day", f"pmod(hash(record_id, start_s), {salts}) AS salt")
+        .selectExpr("* EXCEPT (input_split)", f"pmod(hash(record_id, start_s), {salts}) AS salt")
+        .distinct()
+        .selectExpr("*", f"explode({days}) AS day")
     )
     standing = (
         open_questions(questions, domain)
@@ -72,7 +76,7 @@ def raise_alerts(
             "access_point AS asked_place",
             "first_minute AS asked_from",
             "last_minute AS asked_until",
-            f"{day} AS day",
+            f"explode({days}) AS day",
         )
         .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     )

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from veilspan.operators.frames import spread
+from veilspan.operators.frames import aggregate, spread
 from veilspan.sources import scratch
-from veilspan.sources.tables import KeyedTable
+from veilspan.sources.live_tables import LiveTable
 
 # Spark sets this job property to the query's id, which it keeps in the checkpoint.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -66,11 +66,22 @@ def start(
     return writer.option("checkpointLocation", str(schedule.checkpoint)).start()
 
 
-def keep_current(updates: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, writing only the groups that each batch changed."""
+def keep_current(updates: DataFrame, table: LiveTable, schedule: Schedule) -> StreamingQuery:
+    """Feed a table with the groups of a streaming aggregate that each batch changed."""
     table.changes.create()
 
-    def upsert(batch: Batch) -> None:
-        table.upsert(batch.rows, batch.number, batch.load_id)
+    def update(batch: Batch) -> None:
+        table.update(batch.rows, batch.number, batch.load_id)
 
-    return start(updates, upsert, schedule, "update")
+    return start(updates, update, schedule, "update")
+
+
+def count_repeats(stream: DataFrame) -> DataFrame:
+    """Each batch's distinct rows, with their ``copies`` so far and whether they are ``new``.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of one
+    row does not fall to one task. All rows of a batch see the same ``current_timestamp``, also
+    when it runs again, so a row is new if it has been seen at only one. Needs update mode.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS seen")
+    return aggregate(stamped, stream.columns, copies="count(*)", new="min(seen) = max(seen)")

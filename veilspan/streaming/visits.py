@@ -13,34 +13,34 @@ from veilspan.operators.messages import decode_messages, valid_messages
 from veilspan.operators.movement import visit_cell, with_visit_start
 from veilspan.operators.sessions import STAY
 from veilspan.operators.skew import Lookup
-from veilspan.sources.tables import KeyedTable
-from veilspan.streaming.runner import Batch, Schedule, start
+from veilspan.sources.live_tables import UpsertTable
+from veilspan.streaming.runner import Batch, Schedule, count_repeats, start
 
 
-def visit_table(spark: SparkSession, path: str) -> KeyedTable:
+def visit_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table of visits at ``path``."""
     keys = {"mac_address": "string", "visit_start": "timestamp"}
-    return KeyedTable(spark, path, keys, {"visit_end": "timestamp", "n_sessions": "bigint"})
+    return UpsertTable(spark, path, keys, {"visit_end": "timestamp", "n_sessions": "bigint"})
 
 
 def track_visits(
     messages: DataFrame,
-    table: KeyedTable,
+    table: UpsertTable,
     domain: TimeDomain,
     schedule: Schedule,
     max_gap_s: int = 1800,
 ) -> StreamingQuery:
     """Keep ``table`` current, joining sessions that are at most ``max_gap_s`` apart."""
     table.changes.create()
-    new_stays = valid_messages(decode_messages(messages), domain).selectExpr(*STAY).distinct()
+    stays = valid_messages(decode_messages(messages), domain).selectExpr(*STAY)
 
     def merge(batch: Batch) -> None:
-        table.upsert(visit_changes(batch.rows, table, max_gap_s), batch.number, batch.load_id)
+        table.update(visit_changes(batch.rows, table, max_gap_s), batch.number, batch.load_id)
 
-    return start(new_stays, merge, schedule)
+    return start(count_repeats(stays).where("new"), merge, schedule, "update")
 
 
-def visit_changes(new_stays: DataFrame, table: KeyedTable, max_gap_s: int) -> DataFrame:
+def visit_changes(new_stays: DataFrame, table: UpsertTable, max_gap_s: int) -> DataFrame:
     """The visits that new stays make or alter, and as ``removed`` the ones they swallow.
 
     Both stays and visits are reduced to spans whose starts are a gap apart, so the domain bounds
@@ -59,7 +59,7 @@ def visit_changes(new_stays: DataFrame, table: KeyedTable, max_gap_s: int) -> Da
     earliest = fresh.table.selectExpr("coalesce(min(start_s), 0)").first()[0] - max_gap_s
     within_reach = table.changes.read().where(f"visit_end >= timestamp_seconds({earliest}L)")
     touched = fresh.view("mac_address").join(within_reach, ["mac_address"], "semi")
-    stored = table.newest(touched).selectExpr(
+    stored = table.fold(touched).selectExpr(
         "mac_address",
         "unix_seconds(visit_start) AS start_s",
         "unix_seconds(visit_end) AS end_s",
