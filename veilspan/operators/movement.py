@@ -17,7 +17,7 @@ from veilspan.operators.sessions import STAY, in_buildings
 from veilspan.operators.skew import Crowding, Lookup
 from veilspan.sources import scratch
 
-SLICE_SECONDS = 60
+SLICE_SECONDS = 300
 
 
 def with_next_stay(placed: DataFrame) -> DataFrame:

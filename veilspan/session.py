@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Micro-batches and iterations repeat their plans; keep the compiled code, skip call-site notes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Results are the same in every zone; this one only decides how times are printed.
     "spark.sql.session.timeZone": "UTC",
 }
