@@ -50,13 +50,14 @@ def test_a_store_takes_each_write_once_and_whole(store, frame):
     assert_same_rows(rows_of(store.read()), SECOND)
 
 
-def test_replaced_files_are_named_but_left_to_their_owner(spark, frame, tmp_path):
+def test_replaced_files_of_earlier_runs_are_left_to_their_owner(spark, frame, tmp_path):
+    FolderStore(spark, tmp_path).append(frame(FIRST, schemas.STORE), "earlier-run")
     store = FolderStore(spark, tmp_path)
-    store.append(frame(FIRST, schemas.STORE), "first")
+    store.append(frame(SECOND, schemas.STORE), "this-run")
     store.replace(frame([], schemas.STORE))
     (retired,) = store.retired_folders()
     assert store.read().isEmpty()
-    assert spark.read.parquet(retired).count() == len(FIRST)
+    assert_same_rows(rows_of(FolderStore(spark, retired).read()), FIRST)
 
 
 def test_foreign_folders_and_unfit_load_ids_are_refused(spark, frame, tmp_path):

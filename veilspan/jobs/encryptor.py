@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from veilspan.jobs.producer import number_good_lines
 from veilspan.operators import store_side
-from veilspan.operators.encryption import Scheme, stored_form
+from veilspan.operators.encryption import Scheme, encrypt_fields, stored_form
 from veilspan.operators.frames import spread
 from veilspan.operators.messages import decode_messages, rejected_messages, valid_messages
 from veilspan.operators.sessions import STAY, invalid_sessions, valid_sessions
@@ -63,14 +63,14 @@ class Encryptor:
         """
         with self._accepting_messages(messages, load_id) as valid:
             records = valid.selectExpr("record_id", *STAY, "first_minute", "last_minute")
-            arrived = Lookup.save(stored_form(records.distinct(), self.scheme))
+            arrived = Lookup.save(encrypt_fields(records.distinct(), self.scheme.key).drop(*STAY))
         if arrived.is_empty:
             return
         least, greatest = arrived.table.selectExpr("min(record_id)", "max(record_id)").first()
         nearby = self.store.read().where(f"record_id BETWEEN {least}L AND {greatest}L")
         held = arrived.view(*RECORD).join(nearby.selectExpr(*RECORD), RECORD, "semi").distinct()
-        lacking = Lookup(held, arrived.n_bytes).join(arrived.table, RECORD, "anti")
-        self.store.append(lacking, load_id)
+        lacking = Lookup(held, arrived.n_bytes).join(spread(arrived.table), RECORD, "anti")
+        self.store.append(self.scheme.indexer.with_token_list(lacking), load_id)
 
     def load_sessions(self, sessions: DataFrame, load_id: str, empty_first: bool = False) -> None:
         """Store one row per valid session; earlier rows go only if ``empty_first`` is set."""

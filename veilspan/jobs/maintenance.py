@@ -1,7 +1,7 @@
 """Jobs that rewrite a store.
 
 Each replaces the store's content in one step, so a stopped job has changed nothing and can simply
-be run again. A folder store keeps the files that were replaced until their owner deletes them:
+be run again. A folder store keeps the files of earlier runs until their owner deletes them:
 see ``FolderTable.retired_folders``. Erasure and expiry are complete only once that is done.
 """
 

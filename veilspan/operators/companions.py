@@ -54,8 +54,9 @@ def group_devices(placed: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     shared = Lookup.save(_with_rarity(sized.where(f"size >= {likeness.min_shared}"), likeness))
 
     rare = shared.table.where("is_rare")
+    in_crowds = rare.where(f"crowd > {MAX_PAIRED_DEVICES}")
     meetings = Lookup.measure(
-        aggregate(rare, SIGHTING, n="count(*)", first="min(struct(size, device))")
+        aggregate(in_crowds, SIGHTING, n="count(*)", first="min(struct(size, device))")
         .where(f"n > {MAX_PAIRED_DEVICES}")
         .selectExpr(*SIGHTING, "first.device AS a", "first.size AS size_a")
     )
@@ -87,6 +88,7 @@ def _with_rarity(shared: DataFrame, likeness: Likeness) -> DataFrame:
         "device",
         "size",
         *SIGHTING,
+        "crowd",
         f"{huge} OR nth >= {likeness.needed('size')} AS is_rare",
         f"{huge} OR nth >= {likeness.needed('size', 'size')} AS is_rarest",
     )

@@ -21,12 +21,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Further fields are ignored, and nothing is trimmed.
     """
     body = with_costly_columns(lines.where("line_no != 1"), raw=raw_fields("line_text"))
-    checked = body.selectExpr("*", f"raw IS NULL OR size(raw) < {len(LOG_FIELDS)} AS malformed")
-    fields = (
-        f"IF(malformed, NULL, {unquote(f'get(raw, {position})')}) AS {name}"
-        for position, name in enumerate(LOG_FIELDS)
-    )
-    return checked.selectExpr(*LOG_LINES, "malformed", *fields)
+    checked = with_costly_columns(body, whole=f"IF(size(raw) >= {len(LOG_FIELDS)}, raw, NULL)")
+    fields = (f"{unquote(f'get(whole, {at})')} AS {name}" for at, name in enumerate(LOG_FIELDS))
+    return checked.selectExpr(*LOG_LINES, "whole IS NULL AS malformed", *fields)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -42,16 +42,21 @@ def merge_minutes(minutes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(minutes, [*keys, "hour"], mask="bit_or(mask)")
 
 
+def minute_runs(minutes: DataFrame) -> DataFrame:
+    """One row per unbroken run in each mask, from ``run_start`` up to ``run_end``."""
+    return minutes.selectExpr("*", f"inline({bit_runs('mask')})").selectExpr(
+        *minutes.columns,
+        f"{MASK_BITS} * hour + low AS run_start",
+        f"{MASK_BITS} * hour + high + 1 AS run_end",
+    )
+
+
 def gaps_between(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The runs of absent minutes between each key's minutes: ``gap_start`` up to ``gap_end``.
 
     A key has at most one row per hour of the domain, which bounds the window.
     """
-    runs = merged.selectExpr("*", f"inline({bit_runs('mask')})")
-    order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY hour, low)"
-    gaps = runs.selectExpr(
-        *keys,
-        f"lag({MASK_BITS} * hour + high + 1) {order} AS gap_start",
-        f"{MASK_BITS} * hour + low AS gap_end",
-    )
+    previous_end = f"lag(run_end) OVER (PARTITION BY {', '.join(keys)} ORDER BY run_start)"
+    runs = minute_runs(merged)
+    gaps = runs.selectExpr(*keys, f"{previous_end} AS gap_start", "run_start AS gap_end")
     return gaps.where("gap_start < gap_end")

@@ -10,11 +10,11 @@ on the mix of its steps with the least residual (reduced rank extrapolation). Th
 inner products of the steps, a small matrix whatever the size of the graph.
 """
 
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from veilspan.functions.numbers import double
 from veilspan.operators.frames import aggregate
@@ -24,8 +24,7 @@ from veilspan.sources import scratch
 STEPS_PER_CYCLE = 12
 MAX_CYCLES = 200
 
-# The state of a vertex is its latest steps, oldest first, and its ``value`` before them.
-_STEPS = [f"step_{age}" for age in range(STEPS_PER_CYCLE + 1)]
+_STEPS = [f"step_{nth}" for nth in range(STEPS_PER_CYCLE + 1)]
 
 
 def pagerank(
@@ -37,56 +36,52 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    paths = _paths(vertices, links, damping)
-    crowding = None if paths.is_small else Crowding(paths.table, ["vertex"])
-    arrival = F.expr("target AS vertex")
-    shifted = zip(["value", *_STEPS], [f"value + {_STEPS[0]}", *_STEPS[1:]])
-    one_step = [F.expr(f"sum(IF(own, {old}, 0D)) AS {new}") for new, old in shifted]
-    one_step.append(F.expr(f"sum(share * {_STEPS[-1]}) AS {_STEPS[-1]}"))
-
-    state = _restart(paths.table.where("own"), "0D", "1D")
+    shares = _shares(links, damping)
+    crowding = Crowding(shares, ["vertex"])
+    start = Lookup.save(vertices.selectExpr("vertex", "0D AS value", "1D AS step"))
+
+    def next_step(step: DataFrame) -> DataFrame:
+        flows = Lookup(step, start.n_bytes).join(shares, ["vertex"], crowding=crowding)
+        return scratch.save(aggregate(flows, ["target AS vertex"], step="sum(share * step)"))
+
+    state = start.table
     for _ in range(MAX_CYCLES):
+        steps = [state]
         for _ in range(STEPS_PER_CYCLE):
-            if crowding:
-                followed = crowding.join(paths.table, state, ["vertex"])
-            else:
-                followed = paths.join(state, ["vertex"])
-            state = followed.groupBy(arrival).agg(*one_step)
-        state, error, total = _extrapolate(state)
+            steps.append(next_step(steps[-1]))
+        state, error, total = _extrapolate(_side_by_side(steps))
         if error <= tolerance:
-            return state.selectExpr("vertex", f"(value + {_STEPS[-1]}) / {double(total)} AS score")
+            return state.selectExpr("vertex", f"(value + step) / {double(total)} AS score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _paths(vertices: DataFrame, links: DataFrame, damping: float) -> Lookup:
-    """The ``share`` of each vertex's step that goes to each ``target``.
-
-    Every vertex also gets a path of its ``own`` that carries no share. Its earlier steps travel
-    along that, so each step reads the state once and the plan grows linearly.
-    """
+def _shares(links: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of each vertex's step that goes to each ``target``."""
     saved = Lookup.save(links)
     leaving = Lookup(aggregate(saved.table, ["source"], total="sum(weight)"), saved.n_bytes)
     share = f"{double(damping)} * weight / total AS share"
-    outward = leaving.join(saved.table, ["source"]).selectExpr(
-        "source AS vertex", "target", share, "false AS own"
-    )
-    inward = vertices.selectExpr("vertex", "vertex AS target", "0D AS share", "true AS own")
-    return Lookup.save(outward.unionByName(inward))
+    weighed = leaving.join(saved.table, ["source"])
+    return scratch.save(weighed.selectExpr("source AS vertex", "target", share))
 
 
-def _restart(rows: DataFrame, value: str, step: str) -> DataFrame:
-    blank = (f"0D AS {name}" for name in _STEPS[:-1])
-    return rows.selectExpr("vertex", f"{value} AS value", *blank, f"{step} AS {_STEPS[-1]}")
+def _side_by_side(steps: list[DataFrame]) -> DataFrame:
+    """One row per vertex with its ``value`` before a cycle and a column for each step."""
+    numbered = (
+        step.selectExpr("vertex", f"{nth} AS nth", "step", "0D" if nth else "value")
+        for nth, step in enumerate(steps)
+    )
+    columns = {name: f"sum(IF(nth = {nth}, step, 0D))" for nth, name in enumerate(_STEPS)}
+    return aggregate(reduce(DataFrame.union, numbered), ["vertex"], value="sum(value)", **columns)
 
 
-def _extrapolate(state: DataFrame) -> tuple[DataFrame, float, float]:
-    """Save a cycle; give the state to go on from, its largest step, and its total after that.
+def _extrapolate(history: DataFrame) -> tuple[DataFrame, float, float]:
+    """The state to go on from, its largest step, and the sum of its values after that step.
 
     The last plain step competes with the mix. It is sure to have shrunk, so no cycle stalls.
     """
     pairs = list(combinations_with_replacement(range(len(_STEPS)), 2))
     products = ", ".join(f"coalesce(sum({_STEPS[i]} * {_STEPS[j]}), 0D)" for i, j in pairs)
-    cycle, totals = scratch.save_with_totals(state, products=f"array({products})")
+    cycle, totals = scratch.save_with_totals(history, products=f"array({products})")
     gram = np.zeros((len(_STEPS), len(_STEPS)))
     for (i, j), product in zip(pairs, totals["products"]):
         gram[i, j] = gram[j, i] = product
@@ -96,8 +91,9 @@ def _extrapolate(state: DataFrame) -> tuple[DataFrame, float, float]:
         f"array(sum(abs({step})), max(abs({step})), sum({value} + {step}))"
         for value, step in options
     )
-    (_, error, total), best = min(zip(cycle.selectExpr(*measures).first(), options))
-    return _restart(cycle, *best), error or 0, total or 1
+    (_, error, total), (value, step) = min(zip(cycle.selectExpr(*measures).first(), options))
+    state = cycle.selectExpr("vertex", f"{value} AS value", f"{step} AS step")
+    return state, error or 0, total or 1
 
 
 def _mixed(weights: np.ndarray) -> tuple[str, str]:

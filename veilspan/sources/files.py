@@ -41,12 +41,6 @@ class Folder:
         """How many entries match a glob pattern."""
         return len(self._matching(pattern))
 
-    def move_to(self, target: Folder) -> None:
-        """Rename this folder; the target must not exist yet."""
-        self._system.mkdirs(target._path.getParent())
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
-
     def _matching(self, pattern: str) -> Sequence:
         if not self.exists():
             return []
@@ -56,8 +50,11 @@ class Folder:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")(argument)
 
 
-class TemporaryFolder(Folder):
-    """A new folder that belongs to this run, and goes at the latest when Spark exits."""
+class OwnFolder(Folder):
+    """A folder that this run has made: the only kind that is ever moved or removed.
+
+    Unless it is given a lasting place, it goes at the latest when Spark exits.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -66,6 +63,14 @@ class TemporaryFolder(Folder):
         self.create()
         self._system.deleteOnExit(self._path)
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a lasting place, which must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        self._system.cancelDeleteOnExit(self._path)
+        self.path, self._path = target.path, target._path
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._path, True)

@@ -15,11 +15,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from veilspan.sources.files import TemporaryFolder
+from veilspan.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_saved_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("saved", default=None)
+_saved_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("saved", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,12 +41,11 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def save(rows: DataFrame) -> DataFrame:
     """Write ``rows`` now and read them back. They last until the scope ends or Spark exits."""
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, fresh_path(spark, "scratch"))
+    folder = OwnFolder(spark, fresh_path(spark, "scratch"))
     if (saved := _saved_in_scope.get()) is not None:
         saved.append(folder)
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def save_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -59,7 +58,7 @@ def save_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
 @contextmanager
 def scope() -> Iterator[None]:
     """Discard, on leaving the block, the tables that were saved inside it."""
-    saved: list[TemporaryFolder] = []
+    saved: list[OwnFolder] = []
     outer = _saved_in_scope.set(saved)
     try:
         yield

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.sources import schemas
+from veilspan.sources import schemas, scratch
 from veilspan.sources.tables import FolderTable, check_load_id
 
 # The id column as database tables name it.
@@ -118,10 +118,12 @@ class JdbcStore:
 
     def _move_in(self, rows: DataFrame, first_statement: str) -> None:
         staging = f"{self.table}_{uuid4().hex[:12]}"
-        stored = rows.selectExpr(*schemas.STORE)
+        stored = scratch.save(rows.selectExpr(*schemas.STORE))
         self._write(stored.limit(0), staging, "errorifexists")
         try:
             self._write(stored.repartition(self.connections), staging, "append")
+            if self._read(staging).count() != stored.count():
+                raise RuntimeError("a task that ran twice has staged its rows twice; run again")
             with self._transaction() as statement:
                 statement.execute(first_statement)
                 statement.execute(f"INSERT INTO {self.table} SELECT * FROM {staging}")

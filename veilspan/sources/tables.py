@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.sources.files import Folder, TemporaryFolder
+from veilspan.sources.files import Folder, OwnFolder
 from veilspan.sources.schemas import Schema, ddl
 
 log = logging.getLogger(__name__)
 
 _GENERATION = "generation="
+_REMEMBERED_LOADS = 100
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}")
 
 
@@ -45,6 +47,7 @@ class FolderTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._own_loads: deque[OwnFolder] = deque(maxlen=_REMEMBERED_LOADS)
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
@@ -63,17 +66,28 @@ class FolderTable:
         if any((self.folder / f"{generation}/{load}").exists() for generation in generations):
             log.warning("%s already holds load %s; nothing was added", self.folder.path, load_id)
             return False
-        with self._staged(rows, load) as staged:
-            (staged / load).move_to(self.folder / f"{generations[-1]}/{load}")
+        with self._staging() as staged:
+            self._write(rows, staged.path)
+            staged.move_to(self.folder / f"{generations[-1]}/{load}")
+        self._own_loads.append(staged)
         return True
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table.
+
+        Of what is replaced, only the latest loads that this very object appended are deleted.
+        Each leaves an empty folder behind, by which a retry still knows it.
+        """
         before = self._version()
-        with self._staged(rows, f"load=rewrite-{uuid4().hex}") as staged:
+        with self._staging() as staged:
+            self._write(rows, f"{staged.path}/load=rewrite-{uuid4().hex}")
             if self._version() != before:
                 raise RuntimeError(f"{self.folder.path} was written to meanwhile; run again")
             staged.move_to(self.folder / _generation_name(before[0] + 1))
+        while self._own_loads:
+            replaced = self._own_loads.pop()
+            replaced.discard()
+            replaced.create()
 
     def retired_folders(self) -> list[str]:
         """Replaced generations. They are no longer read, and are their owner's to delete."""
@@ -99,17 +113,19 @@ class FolderTable:
     def _columns_to_write(self, rows: DataFrame) -> list[str]:
         return list(self.schema)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.selectExpr(*self._columns_to_write(rows)).write.mode("append")
+        writer.partitionBy(*self.partition_by).parquet(path)
+
     @contextmanager
-    def _staged(self, rows: DataFrame, load: str) -> Iterator[Folder]:
-        """A hidden generation that holds ``rows`` as its only load."""
-        staging = TemporaryFolder(self.spark, f"{self.folder.path}/_staging-{uuid4().hex}")
+    def _staging(self) -> Iterator[OwnFolder]:
+        """A hidden folder that is removed again if the block fails."""
+        staged = OwnFolder(self.spark, f"{self.folder.path}/_staging-{uuid4().hex}")
         try:
-            staged = staging / "rows"
-            writer = rows.selectExpr(*self._columns_to_write(rows)).write
-            writer.partitionBy(*self.partition_by).parquet(f"{staged.path}/{load}")
             yield staged
-        finally:
-            staging.discard()
+        except Exception:
+            staged.discard()
+            raise
 
 
 def _generation_name(number: int) -> str:
