@@ -333,6 +333,12 @@ def migrate_to_sealed(site):
     return [(number, *session, len(terms.sealed_tokens(session))) for number, session in records]
 
 
+@result
+def stream_seal_ingest(site):
+    for message in site.valid_messages:
+        yield message.record_id, *message.session, len(terms.sealed_tokens(message.session))
+
+
 @result
 def sealed_people_count(site):
     for question in site.questions("range_queries"):

@@ -14,7 +14,7 @@ from veilspan.functions import cipher
 from veilspan.keys import SAMPLE_KEYS, new_key_file
 from veilspan.operators.encryption import decrypt_columns, encrypt_columns
 from veilspan.operators.frames import with_columns
-from veilspan.operators.sealed import seal, unseal
+from veilspan.operators.sealed import seal, sealed_indexer, unseal
 from veilspan.sources import scratch
 
 # The worked example of FIPS 197, appendix C.1.
@@ -47,9 +47,10 @@ def test_hmac_agrees_with_the_standard_library(spark, key_bytes):
 
 
 @pytest.fixture(scope="module")
-def sealed(frame):
+def sealed(spark, frame):
     twins = [(1, "same", "same", small_site.DOMAIN.epoch_s, 60)] * 2
-    return scratch.save(seal(small_site.placed(frame, twins), SAMPLE_KEYS.seal, small_site.DOMAIN))
+    indexer = sealed_indexer(spark, SAMPLE_KEYS.seal, small_site.DOMAIN)
+    return scratch.save(seal(small_site.placed(frame, twins), SAMPLE_KEYS.seal, indexer))
 
 
 def test_sealed_values_differ_while_their_tags_agree(sealed):

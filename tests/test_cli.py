@@ -44,6 +44,10 @@ def test_from_log_files_to_answers(spark, veilspan, tmp_path):
     assert_same_rows(rows_of(people), [("odd-hall", 2)])
     assert "true" in veilspan(f"--days 2 ask presence {ask} --mac-address ann")
 
+    veilspan("--days 2 migrate --store @store --target @sealed --keys @keys.json --reports @moved")
+    ask_sealed = ask.replace("@store", "@sealed").replace("--token-map keyed", "--sealed")
+    assert "|odd-hall    |2 " in veilspan(f"--days 2 ask people {ask_sealed}")
+
     expired = veilspan(f"--days 2 expire --store @store {secrets} --before 2015-10-15T12:00")
     assert "safe to delete" in expired
     assert "ann " not in veilspan("preview --store @store --keys @keys.json")

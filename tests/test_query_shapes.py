@@ -38,7 +38,8 @@ def test_encrypting_shuffles_no_session_and_calls_the_cipher_once(work, explain)
 
 
 def test_sealing_shuffles_no_session(work, explain):
-    plan = explain(sealed.seal(work.valid_sessions(), work.keys.seal, work.domain))
+    indexer = sealed.sealed_indexer(work.spark, work.keys.seal, work.domain)
+    plan = explain(sealed.seal(work.valid_sessions(), work.keys.seal, indexer))
     assert set(re.findall(r"\bExchange \w+\((\w+)", plan)) == {"chunk", "stretch_length"}
 
 

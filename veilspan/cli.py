@@ -67,11 +67,22 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--deduplicate", action="store_true", help="store redeliveries only once")
     sub.add_argument("--show", action="store_true", help="print each batch's first stored rows")
 
+    sub = command("seal", commands.seal, "--keys", "--reports", "--interval", "--once")
+    sub.add_argument("--source", required=True, help=_TOPIC)
+    sub.add_argument("--target", required=True, help="a folder")
+    sub.add_argument("--checkpoint", required=True, help="where to resume from after a stop")
+
+    sub = command("migrate", commands.migrate, "--store", "--keys", "--reports")
+    sub.add_argument("--target", required=True, help="a folder")
+
     sub = command("preview", commands.preview, "--store", "--rows")
     sub.add_argument("--keys", help="key file; without it the rows stay encrypted")
 
-    sub = command("ask", commands.ask, "--store", *secrets, "--reports", "--rows")
+    sub = command("ask", commands.ask, "--store", "--keys", "--reports", "--rows")
     sub.add_argument("kind", choices=commands.QUESTION_KINDS)
+    layout = sub.add_mutually_exclusive_group(required=True)
+    layout.add_argument("--token-map", help=_SHARED["--token-map"]["help"])
+    layout.add_argument("--sealed", action="store_true", help="the store is in the sealed layout")
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--questions", help="a Parquet table of questions")
     source.add_argument("--between", nargs=2, type=datetime.fromisoformat, metavar="TIME")

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from veilspan.domain import TimeDomain
 from veilspan.jobs import maintenance, producer
 from veilspan.jobs.encryptor import Encryptor
+from veilspan.jobs.sealing import Sealer
 from veilspan.keys import SAMPLE_KEYS, Keyring, new_key_file
-from veilspan.operators import presence, search, store_side
+from veilspan.operators import presence, sealed, search, store_side
 from veilspan.operators.encryption import Scheme
 from veilspan.operators.frames import spread
 from veilspan.operators.questions import unusable_questions
@@ -26,7 +27,7 @@ from veilspan.plans.workspace import Settings
 from veilspan.session import start_session
 from veilspan.sources import schemas, text_files
 from veilspan.sources.reports import Reports
-from veilspan.sources.stores import FolderStore, JdbcStore, Store
+from veilspan.sources.stores import FolderStore, JdbcStore, SealedStore, Store
 from veilspan.sources.tables import FolderTable, write_table
 from veilspan.sources.topics import FolderTopic, KafkaTopic, Topic
 from veilspan.streaming import ingest
@@ -41,6 +42,7 @@ QUESTION_KINDS = {
     "whereabouts": (schemas.PRESENCE_QUESTIONS, presence.detail_presence),
     "contacts": (schemas.PRESENCE_QUESTIONS, presence.count_contacts),
 }
+SEALED_ANSWERS = {"people": sealed.count_people, "presence": sealed.check_presence}
 
 
 class UsageError(Exception):
@@ -105,6 +107,11 @@ class Context:
             raise UsageError("name the table after the URL, as jdbc:<url>#<table>")
         return JdbcStore(self.spark, url, table, self.connection.get("jdbc"))
 
+    def open_sealer(self) -> Sealer:
+        """A sealer for the store of ``--target``."""
+        store = SealedStore(self.spark, self.args.target)
+        return Sealer.open(store, self.keys.seal, self.domain, self.reports)
+
     def open_topic(self, address: str) -> Topic:
         """The topic in a folder, or at ``kafka://<servers>/<topic>``."""
         if not address.startswith("kafka://"):
@@ -168,6 +175,17 @@ def encrypt(context: Context) -> None:
     query.awaitTermination()
 
 
+def seal(context: Context) -> None:
+    """Store the messages of a topic in the sealed layout as they arrive."""
+    messages = context.open_topic(context.args.source).read_stream()
+    ingest.seal_messages(messages, context.open_sealer(), context.schedule).awaitTermination()
+
+
+def migrate(context: Context) -> None:
+    """Copy the records of a five-column store into a sealed one."""
+    context.open_sealer().migrate(spread(context.store.read()), context.keys.store)
+
+
 def preview(context: Context) -> None:
     """Print the first rows of a store, decrypted if keys are given."""
     stored, n = context.store.read(), context.args.rows
@@ -180,18 +198,30 @@ def preview(context: Context) -> None:
 def ask(context: Context) -> None:
     """Answer one question, or a table of them, from an encrypted store."""
     args = context.args
+    if args.sealed and args.kind not in SEALED_ANSWERS:
+        raise UsageError(f"a sealed store answers {' and '.join(SEALED_ANSWERS)}")
     schema, answer = QUESTION_KINDS[args.kind]
+    questions = _questions(context, schema)
+    with context.reports.adding("unusable_questions", unusable_questions(questions)):
+        if args.sealed:
+            rows = spread(SealedStore(context.spark, args.store).read())
+            result = SEALED_ANSWERS[args.kind](rows, questions, context.keys.seal, context.domain)
+        else:
+            result = answer(spread(context.store.read()), questions, context.scheme)
+        context.deliver(result, args.out)
+
+
+def _questions(context: Context, schema: schemas.Schema) -> DataFrame:
+    """The table of ``--questions``, or the one question that the other options spell out."""
+    args = context.args
     if args.questions:
-        questions = context.table(args.questions, schema)
-    elif ("mac_address" in schema) != (args.mac_address is not None):
+        return context.table(args.questions, schema)
+    if ("mac_address" in schema) != (args.mac_address is not None):
         raise UsageError("--mac-address goes with presence, whereabouts and contacts, and no other")
-    else:
-        start, end = (time if time.tzinfo else time.replace(tzinfo=UTC) for time in args.between)
-        values = {**vars(args), "query_id": 1, "range_start": start, "range_end": end}
-        columns = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in schema.items())
-        questions = context.spark.sql(f"SELECT {columns}", {name: values[name] for name in schema})
-    with context.reports.adding("unusable_questions", unusable_questions(questions)):
-        context.deliver(answer(spread(context.store.read()), questions, context.scheme), args.out)
+    start, end = (time if time.tzinfo else time.replace(tzinfo=UTC) for time in args.between)
+    values = {**vars(args), "query_id": 1, "range_start": start, "range_end": end}
+    columns = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in schema.items())
+    return context.spark.sql(f"SELECT {columns}", {name: values[name] for name in schema})
 
 
 def erase(context: Context) -> None:

@@ -6,18 +6,17 @@ A write error fails the job, and running a load again under its id adds nothing
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from veilspan.domain import TimeDomain
+from veilspan.jobs.intake import accepting_messages, accepting_sessions
 from veilspan.jobs.producer import number_good_lines
 from veilspan.operators import store_side
 from veilspan.operators.encryption import Scheme, encrypt_fields, stored_form
 from veilspan.operators.frames import spread
-from veilspan.operators.messages import decode_messages, rejected_messages, valid_messages
-from veilspan.operators.sessions import STAY, invalid_sessions, valid_sessions
+from veilspan.operators.sessions import STAY
 from veilspan.operators.skew import Lookup
 from veilspan.operators.time_index import split_into_periods
 from veilspan.operators.token_map import TokenMap
@@ -50,9 +49,18 @@ class Encryptor:
         report_missing_nodes(scheme.token_map, reports)
         return cls(store, scheme, reports)
 
+    @property
+    def domain(self) -> TimeDomain:
+        """The time that the store can hold."""
+        return self.scheme.domain
+
+    def prepared(self) -> Encryptor:
+        """The same encryptor with its index tables computed once, for use on many batches."""
+        return replace(self, scheme=self.scheme.prepared())
+
     def load_messages(self, messages: DataFrame, load_id: str) -> None:
         """Append one row per valid message, redeliveries included."""
-        with self._accepting_messages(messages, load_id) as valid:
+        with accepting_messages(messages, self.domain, self.reports.for_load(load_id)) as valid:
             self.store.append(stored_form(valid, self.scheme), load_id)
 
     def load_new_messages(self, messages: DataFrame, load_id: str) -> None:
@@ -61,7 +69,7 @@ class Encryptor:
         Only stored rows in the load's range of ids are read. Ids count up, so Parquet statistics
         or the database's index skip most of a large store.
         """
-        with self._accepting_messages(messages, load_id) as valid:
+        with accepting_messages(messages, self.domain, self.reports.for_load(load_id)) as valid:
             records = valid.selectExpr("record_id", *STAY, "first_minute", "last_minute")
             arrived = Lookup.save(encrypt_fields(records.distinct(), self.scheme.key).drop(*STAY))
         if arrived.is_empty:
@@ -74,7 +82,7 @@ class Encryptor:
 
     def load_sessions(self, sessions: DataFrame, load_id: str, empty_first: bool = False) -> None:
         """Store one row per valid session; earlier rows go only if ``empty_first`` is set."""
-        with self._accepting_sessions(sessions, load_id) as valid:
+        with accepting_sessions(sessions, self.domain, self.reports.for_load(load_id)) as valid:
             rows = stored_form(valid, self.scheme)
             if empty_first:
                 self.store.replace(rows)
@@ -93,25 +101,12 @@ class Encryptor:
 
         Each survivor is noted with its ``origin``.
         """
-        with self._accepting_sessions(sessions, load_id) as valid:
+        with accepting_sessions(sessions, self.domain, self.reports.for_load(load_id)) as valid:
             incoming = stored_form(valid, self.scheme).selectExpr("*", "true AS is_new")
             both = self.store.read().selectExpr("*", "false AS is_new").unionByName(incoming)
             origin = "IF(is_new, 'incoming', 'stored') AS origin"
             self.store.replace(store_side.first_per_id(both, "is_new").selectExpr("*", origin))
 
-    @contextmanager
-    def _accepting_messages(self, messages: DataFrame, load_id: str) -> Iterator[DataFrame]:
-        decoded = decode_messages(messages)
-        rejected = rejected_messages(decoded, self.scheme.domain)
-        with self.reports.for_load(load_id).adding("rejected_messages", rejected):
-            yield valid_messages(decoded, self.scheme.domain)
-
-    @contextmanager
-    def _accepting_sessions(self, sessions: DataFrame, load_id: str) -> Iterator[DataFrame]:
-        invalid = invalid_sessions(sessions, self.scheme.domain)
-        with self.reports.for_load(load_id).adding("invalid_sessions", invalid):
-            yield valid_sessions(sessions, self.scheme.domain)
-
 
 def index_periods(
     sessions: DataFrame, target: str, scheme: Scheme, reports: Reports, periods: int = 10
@@ -121,8 +116,8 @@ def index_periods(
     The table shows each row's minutes in clear, so it belongs to the trusted side.
     """
     all_periods = replace(scheme.domain, days=periods * scheme.domain.days)
-    with reports.adding("invalid_sessions", invalid_sessions(sessions, all_periods)):
+    with accepting_sessions(sessions, all_periods, reports) as valid:
         report_missing_nodes(scheme.token_map, reports)
-        parts = split_into_periods(valid_sessions(sessions, all_periods), scheme.domain)
+        parts = split_into_periods(valid, scheme.domain)
         rows = parts.selectExpr("record_id", "period_no", "first_minute", "last_minute")
         return write_table(scheme.indexer.with_token_list(rows), target, ["period_no"])

@@ -1,46 +1,65 @@
 """Filling a store in the sealed layout."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
 from veilspan.domain import TimeDomain
+from veilspan.jobs.intake import accepting_messages, accepting_sessions
 from veilspan.keys import SealKeys
 from veilspan.operators.encryption import decrypt_sessions
-from veilspan.operators.sealed import seal
-from veilspan.operators.sessions import invalid_sessions, valid_sessions
+from veilspan.operators.sealed import seal, sealed_indexer
+from veilspan.operators.time_index import Indexer
 from veilspan.sources.reports import Reports
 from veilspan.sources.schemas import STORE
 from veilspan.sources.stores import SealedStore
 
 
-def seal_sessions(
-    sessions: DataFrame,
-    target: SealedStore,
-    keys: SealKeys,
-    domain: TimeDomain,
-    reports: Reports,
-    load_id: str,
-) -> None:
-    """Append one sealed row per valid session, quarantining the ``invalid_sessions``."""
-    with reports.for_load(load_id).adding("invalid_sessions", invalid_sessions(sessions, domain)):
-        target.append(seal(valid_sessions(sessions, domain), keys, domain), load_id)
-
-
-def migrate_to_sealed(
-    stored: DataFrame,
-    old_key: bytes,
-    target: SealedStore,
-    keys: SealKeys,
-    domain: TimeDomain,
-    reports: Reports,
-    load_id: str = "migration",
-) -> None:
-    """Seal each distinct readable record of a five-column store, indexing it from its stay.
-
-    ``unreadable_rows`` are quarantined as they are. Replays collapse while still encrypted, so a
-    plaintext exists only inside the task that seals it and never reaches a shuffle or a file.
-    """
-    unreadable = decrypt_sessions(stored, old_key, domain).where("NOT readable")
-    with reports.for_load(load_id).adding("unreadable_rows", unreadable.selectExpr(*STORE)):
-        records = stored.drop("c3").distinct()
-        sessions = decrypt_sessions(records, old_key, domain).where("readable")
-        target.append(seal(sessions, keys, domain), load_id)
+@dataclass(frozen=True)
+class Sealer:
+    """Writes to one sealed store. Running a load again under its id adds nothing twice."""
+
+    store: SealedStore
+    keys: SealKeys
+    domain: TimeDomain
+    reports: Reports
+    indexer: Indexer
+
+    @classmethod
+    def open(
+        cls, store: SealedStore, keys: SealKeys, domain: TimeDomain, reports: Reports
+    ) -> Sealer:
+        """Create the store if need be."""
+        store.create()
+        return cls(store, keys, domain, reports, sealed_indexer(store.spark, keys, domain))
+
+    def prepared(self) -> Sealer:
+        """The same sealer with its index tables computed once, for use on many batches."""
+        return replace(self, indexer=self.indexer.saved())
+
+    def load_messages(self, messages: DataFrame, load_id: str) -> None:
+        """Append one row per valid message, redeliveries included."""
+        with accepting_messages(messages, self.domain, self.reports.for_load(load_id)) as valid:
+            self._append(valid, load_id)
+
+    def load_sessions(self, sessions: DataFrame, load_id: str) -> None:
+        """Append one row per valid session."""
+        with accepting_sessions(sessions, self.domain, self.reports.for_load(load_id)) as valid:
+            self._append(valid, load_id)
+
+    def migrate(self, stored: DataFrame, old_key: bytes, load_id: str = "migration") -> None:
+        """Append each distinct readable record of a five-column store, indexed from its stay.
+
+        ``unreadable_rows`` are quarantined as they are. Replays collapse while still encrypted,
+        so a plaintext exists only inside the task that seals it, never in a shuffle or a file.
+        """
+        unreadable = decrypt_sessions(stored, old_key, self.domain).where("NOT readable")
+        reports = self.reports.for_load(load_id)
+        with reports.adding("unreadable_rows", unreadable.selectExpr(*STORE)):
+            records = decrypt_sessions(stored.drop("c3").distinct(), old_key, self.domain)
+            self._append(records.where("readable"), load_id)
+
+    def _append(self, placed: DataFrame, load_id: str) -> None:
+        self.store.append(seal(placed, self.keys, self.indexer), load_id)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Rows that were written together are alike, and aggregate and compress better if they stay so.
 _NEIGHBOURING_ROWS = 64
+_MAX_SPREAD_TASKS = 64
 
 
 def with_columns(rows: DataFrame, **columns: str) -> DataFrame:
@@ -32,22 +33,17 @@ def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFr
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a small input among all cores before heavy work on each row.
+    """Share a scan of a few small Parquet files among the cores before heavy work on each row.
 
-    An input with enough files or splits is returned as it is, so a large table is never shuffled.
-    Meant for Parquet and JDBC scans and for micro-batches, not for plans with shuffles.
+    Anything else is returned as it is, so a large table is never shuffled. Meant for scans only:
+    asking a plan with shuffles for its splits would run it.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
     files = len(scan.inputFiles())
-    if 2 * files > cores:
-        return scan
-    splits = scan.rdd.getNumPartitions()
-    if not files:
-        return scan.repartition(cores) if 2 * splits <= cores else scan
     # Spark cuts even a small file into a split per core, but one split gets a whole row group.
-    if splits > cores + files:
-        return scan
-    return scan.repartition(cores, F.expr(f"_metadata.row_index div {_NEIGHBOURING_ROWS}"))
+    if 0 < 2 * files <= tasks and scan.rdd.getNumPartitions() <= tasks + files:
+        return scan.repartition(tasks, F.expr(f"_metadata.row_index div {_NEIGHBOURING_ROWS}"))
+    return scan
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:

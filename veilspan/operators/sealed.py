@@ -36,9 +36,13 @@ def sealed_token_map(spark: SparkSession, keys: SealKeys, domain: TimeDomain) ->
     return TokenMap.keyed(spark, keys.tokens, domain, binary=True)
 
 
-def seal(placed: DataFrame, keys: SealKeys, domain: TimeDomain) -> DataFrame:
+def sealed_indexer(spark: SparkSession, keys: SealKeys, domain: TimeDomain) -> Indexer:
+    """Makes the token arrays of a sealed store."""
+    return Indexer.of_tokens(sealed_token_map(spark, keys, domain))
+
+
+def seal(placed: DataFrame, keys: SealKeys, indexer: Indexer) -> DataFrame:
     """One sealed row for each placed session, without a shuffle."""
-    indexer = Indexer.of_tokens(sealed_token_map(placed.sparkSession, keys, domain))
     stay = "concat_ws(' ', string(start_s), string(end_s), mac_address)"
     return indexer.with_labels(placed).selectExpr(
         "record_id",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.domain import TimeDomain
 from veilspan.jobs.encryptor import Encryptor
+from veilspan.jobs.sealing import Sealer
 from veilspan.keys import SAMPLE_KEYS, Keyring
 from veilspan.operators.encryption import Scheme
 from veilspan.operators.frames import spread
@@ -118,10 +119,6 @@ class Workspace:
         """The five-column store of this run, keeping the notes of the given names and types."""
         return FolderStore(self.spark, self.output("store"), notes)
 
-    def new_sealed_store(self) -> SealedStore:
-        """The sealed store of this run."""
-        return SealedStore(self.spark, self.output("sealed_store"))
-
     def copy_of_store(self, **notes: str) -> FolderStore:
         """The store of this run, starting out with the rows of ``encrypted_sessions``."""
         store = self.new_store(**notes)
@@ -132,6 +129,11 @@ class Workspace:
         """An encryptor for ``store`` that reports to this run's folder."""
         return Encryptor.open(store, self.scheme, self.reports)
 
+    def sealer(self) -> Sealer:
+        """A sealer for this run's ``sealed_store``."""
+        store = SealedStore(self.spark, self.output("sealed_store"))
+        return Sealer.open(store, self.keys.seal, self.domain, self.reports)
+
     def until_caught_up(self) -> Schedule:
         """The schedule of a stream that stops after the last record that has arrived."""
         return Schedule(self.output("checkpoint"), interval=None)

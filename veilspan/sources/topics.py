@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from veilspan.sources import schemas
 from veilspan.sources.tables import FolderTable
 
+# A backlog is worked off in batches of this size.
 BATCH_BYTES_PER_CORE = 64 * 2**20
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topic(Protocol):
@@ -99,7 +101,12 @@ class KafkaTopic:
         self.spark = spark
         shared = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.write_options = {"topic": name, "kafka.linger.ms": "200", **shared}
-        self.read_options = {"subscribe": name, "startingOffsets": "earliest", **shared}
+        self.read_options = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism,
+            **shared,
+        }
 
     def publish(self, messages: DataFrame, load_id: str) -> None:
         """Send the messages. Kafka keeps no list of loads, so a retry sends them again."""

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilspan.jobs.encryptor import Encryptor
 from veilspan.jobs.producer import publish_log
+from veilspan.jobs.sealing import Sealer
 from veilspan.operators.encryption import stored_form
-from veilspan.operators.frames import spread
 from veilspan.operators.messages import (
     decode_messages,
     malformed_messages,
@@ -54,7 +54,7 @@ def publish_lines(
         entry = f"SELECT {batch.number}L AS batch, {next_id}L AS next_id"
         ledger.append(ledger.spark.sql(entry), batch.load_id)
 
-    prepare = spread if "line_id" in lines.columns else number_lines
+    prepare = None if "line_id" in lines.columns else number_lines
     return start(lines, publish, schedule, prepare=prepare)
 
 
@@ -66,8 +66,9 @@ def land_sessions(
 
     def land(batch: Batch) -> None:
         decoded = decode_messages(batch.rows)
-        reports.for_load(batch.load_id).add("malformed_messages", malformed_messages(decoded))
-        table.append(well_formed_messages(decoded), batch.load_id)
+        malformed = malformed_messages(decoded)
+        with reports.for_load(batch.load_id).adding("malformed_messages", malformed):
+            table.append(well_formed_messages(decoded), batch.load_id)
 
     return start(messages, land, schedule)
 
@@ -86,14 +87,20 @@ def encrypt_messages(
 
     ``on_sample`` is shown the first few stored rows of each batch once they are written.
     """
-    encryptor = replace(encryptor, scheme=encryptor.scheme.prepared())
+    encryptor = encryptor.prepared()
     load = encryptor.load_new_messages if deduplicate else encryptor.load_messages
 
     def store(batch: Batch) -> None:
         load(batch.rows, batch.load_id)
         if on_sample:
-            valid = valid_messages(decode_messages(batch.rows), encryptor.scheme.domain)
+            valid = valid_messages(decode_messages(batch.rows), encryptor.domain)
             first = valid.orderBy("message_id").limit(SAMPLE_ROWS)
             on_sample(replace(batch, rows=stored_form(first, encryptor.scheme)))
 
     return start(messages, store, schedule)
+
+
+def seal_messages(messages: DataFrame, sealer: Sealer, schedule: Schedule) -> StreamingQuery:
+    """Store messages in the sealed layout as they arrive, however late they are."""
+    sealer = sealer.prepared()
+    return start(messages, lambda batch: sealer.load_messages(batch.rows, batch.load_id), schedule)

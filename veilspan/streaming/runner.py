@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from veilspan.operators.frames import aggregate, spread
+from veilspan.operators.frames import aggregate
 from veilspan.sources import scratch
 from veilspan.sources.live_tables import LiveTable
 
 # Spark sets this job property to the query's id, which it keeps in the checkpoint.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+_ROWS_PER_TASK = 4000
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -46,18 +48,21 @@ def start(
     handle: Callable[[Batch], object],
     schedule: Schedule,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] = spread,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` on every batch that has rows. An error in it stops the query."""
+    """Call ``handle`` on every batch that has rows. An error in it stops the query.
+
+    ``prepare`` sees a batch first, while its rows are still in the order of the source.
+    """
 
     def run(arrived: DataFrame, number: int) -> None:
         query_id = arrived.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         with scratch.scope():
-            rows = prepare(arrived).persist()
+            rows = (prepare(arrived) if prepare else arrived).persist()
             try:
                 # Counting also commits upstream state, even if every sink skips a repeated load.
-                if rows.count():
-                    handle(Batch(rows, number, f"{query_id}-{number:010}"))
+                if n_rows := rows.count():
+                    handle(Batch(_shared_out(rows, n_rows), number, f"{query_id}-{number:010}"))
             finally:
                 rows.unpersist()
 
@@ -66,6 +71,12 @@ def start(
     return writer.option("checkpointLocation", str(schedule.checkpoint)).start()
 
 
+def _shared_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Give a large batch from few source partitions more tasks; a small one makes fewer files."""
+    tasks = min(n_rows // _ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 2 * rows.rdd.getNumPartitions() else rows
+
+
 def keep_current(updates: DataFrame, table: LiveTable, schedule: Schedule) -> StreamingQuery:
     """Feed a table with the groups of a streaming aggregate that each batch changed."""
     table.changes.create()
