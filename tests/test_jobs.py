@@ -6,17 +6,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import small_site
-from tests.brute_force.terms import KEY, NEW_KEY
+from tests.brute_force.terms import KEY, NEW_KEY, at_minute
 from tests.compare import assert_same_rows, rows_of
 from tests.small_site import INVALID_SESSION, SESSION_COLUMNS, SESSIONS
 from veilspan.jobs import maintenance, producer
 from veilspan.jobs.encryptor import Encryptor
-from veilspan.operators import releases
+from veilspan.jobs.sealing import Sealer
+from veilspan.keys import SAMPLE_KEYS
+from veilspan.operators import releases, sealed
 from veilspan.operators.encryption import decrypt_sessions, stored_form
 from veilspan.operators.frames import with_columns
+from veilspan.operators.questions import open_questions
 from veilspan.sources import schemas, scratch
 from veilspan.sources.reports import Reports
-from veilspan.sources.stores import FolderStore
+from veilspan.sources.stores import FolderStore, SealedStore
 from veilspan.sources.topics import stream_parquet
 from veilspan.streaming import ingest
 from veilspan.streaming.runner import Schedule
@@ -121,6 +124,18 @@ def test_a_repeated_key_rotation_loses_no_row(spark, store, reports, tmp_path):
     assert_same_rows(found, [session[:4] for session in SESSIONS])
 
 
+def test_a_sealed_search_skips_other_days_but_misses_nothing(spark, frame, reports, tmp_path):
+    keys, domain = SAMPLE_KEYS.seal, small_site.DOMAIN
+    overnight = (6, "device-e", "lobby", at_minute(2879), 3 * 3600)
+    sealer = Sealer.open(SealedStore(spark, tmp_path / "sealed"), keys, domain, reports)
+    sealer.load_sessions(frame([*SESSIONS, overnight], SESSION_COLUMNS), "load")
+    third_day = frame([(1, at_minute(2895), at_minute(3000), None)], schemas.RANGE_QUESTIONS)
+    nearby = sealed.rows_near(sealer.store.read(), open_questions(third_day, domain), keys)
+    assert sorted(row.record_id for row in rows_of(nearby)) == [3, 4, 6]
+    counts = sealed.count_people(sealer.store.read(), third_day, keys, domain)
+    assert rows_of(counts) == [(1, "lobby", 3, 3)]
+
+
 def test_noise_depends_on_the_secret_alone(frame, stored, scheme):
     directory = frame([("lobby", "c", "hall", 0)], schemas.ACCESS_POINTS)
 

@@ -1,5 +1,6 @@
 """The paths that only large or lopsided data takes. Devices and places are made up."""
 
+import math
 import random
 from collections import Counter
 from itertools import pairwise
@@ -122,16 +123,35 @@ def test_a_device_in_most_questions_is_counted_without_pairing(frame):
     assert_same_rows(rows_of(counts.where("met != 0 OR close != 0")), expected)
 
 
-def test_crowds_and_huge_devices_are_grouped_exactly(frame, monkeypatch):
+def assert_grouped_exactly(frame, minutes):
+    rows = [(0, mac, "hall", at_minute(m), 1) for mac, seen in minutes.items() for m in seen]
+    found = companions.group_devices(small_site.placed(frame, rows))
+    expected = exact.people_among({mac: set(seen) for mac, seen in minutes.items()})
+    assert_same_rows(rows_of(found), expected)
+
+
+@pytest.fixture
+def small_crowds(monkeypatch):
     monkeypatch.setattr(companions, "MAX_RANKED_SIGHTINGS", 40)
-    monkeypatch.setattr(companions, "MAX_PAIRED_DEVICES", 8)
+    monkeypatch.setattr(companions, "MAX_PAIRED_DEVICES", 4)
+
+
+def test_crowds_chains_and_huge_devices_are_grouped_exactly(frame, small_crowds):
     chance = random.Random(4)
     minutes = {f"class-{n}": chance.sample(range(12), 9) for n in range(60)}
     minutes |= {f"passer-{n}": chance.sample(range(30), chance.randint(3, 14)) for n in range(60)}
     minutes |= {f"link-{n}": range(100 + 4 * n, 110 + 4 * n) for n in range(12)}
     minutes |= {"huge-a": range(500, 570), "huge-b": range(530, 600), "huge-c": range(561, 631)}
     minutes |= {"four-a": range(900, 904), "four-b": range(900, 904)}
-    rows = [(0, mac, "hall", at_minute(m), 1) for mac, seen in minutes.items() for m in seen]
-    found = companions.group_devices(small_site.placed(frame, rows))
-    expected = exact.people_among({mac: set(seen) for mac, seen in minutes.items()})
-    assert_same_rows(rows_of(found), expected)
+    assert_grouped_exactly(frame, minutes)
+
+
+def test_borderline_pairs_are_found_where_every_sighting_is_crowded(frame, small_crowds):
+    chance = random.Random(6)
+    minutes = {}
+    for n in range(300):
+        union = chance.sample(range(1500), chance.choice([5, 7, 10, 13, 20, 30, 40, 55, 60]))
+        common = max(5, math.ceil(2 * len(union) / 5)) - n % 2
+        cut = chance.randint(common, len(union))
+        minutes |= {f"a{n}": union[:cut], f"b{n}": union[:common] + union[cut:]}
+    assert_grouped_exactly(frame, minutes)

@@ -55,7 +55,7 @@ class Encryptor:
         return self.scheme.domain
 
     def prepared(self) -> Encryptor:
-        """The same encryptor with its index tables computed once, for use on many batches."""
+        """The same encryptor with its index tables computed once, for many small batches."""
         return replace(self, scheme=self.scheme.prepared())
 
     def load_messages(self, messages: DataFrame, load_id: str) -> None:

@@ -36,7 +36,7 @@ class Sealer:
         return cls(store, keys, domain, reports, sealed_indexer(store.spark, keys, domain))
 
     def prepared(self) -> Sealer:
-        """The same sealer with its index tables computed once, for use on many batches."""
+        """The same sealer with its index tables computed once, for many small batches."""
         return replace(self, indexer=self.indexer.saved())
 
     def load_messages(self, messages: DataFrame, load_id: str) -> None:

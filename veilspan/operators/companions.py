@@ -2,9 +2,11 @@
 
 A device's sightings are the distinct pairs of access point and minute at which its sessions
 start. Two devices are linked if they share enough sightings, and enough of all that either has.
+
 This is an exact set-similarity join with prefix filtering (Xiao, Wang, Lin and Yu, "Efficient
-Similarity Joins for Near Duplicate Detection", WWW 2008): linked devices must share one of their
-rarest sightings, so the crowded ones suggest no pairs, yet still count when a pair is checked.
+Similarity Joins for Near Duplicate Detection", WWW 2008). Linked devices must share one of their
+rarest sightings, so only those suggest pairs, though all count when a pair is checked. Where even
+a rare sighting is crowded, it suggests a pair only together with a second one.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from veilspan.sources import scratch
 SIGHTING = ("access_point", "minute")
 
 # A device with more sightings is not sorted in one task; all its sightings count as rare.
-MAX_RANKED_SIGHTINGS = 20_000
+MAX_RANKED_SIGHTINGS = 5000
 
-# Where more devices share a rare sighting, they are first compared with just one of them.
+# More devices than this are a crowd, whose members are not simply paired with each other.
 MAX_PAIRED_DEVICES = 32
 
 
@@ -35,6 +37,10 @@ class Likeness:
     min_shared: int = 5
     min_share: Fraction = Fraction(2, 5)
 
+    def __post_init__(self) -> None:
+        if self.min_shared < 2 or not 0 < self.min_share <= 1:
+            raise ValueError("min_shared must be at least 2, and min_share above 0 and at most 1")
+
     def needed(self, size: str, other_size: str | None = None) -> str:
         """SQL for the fewest sightings to share with a device of the other size, or of any."""
         top, bottom = self.min_share.numerator, self.min_share.denominator
@@ -43,97 +49,119 @@ class Likeness:
         return f"greatest({self.min_shared}, ({top} * {size} + {bottom - 1}) div {bottom})"
 
 
-def group_devices(placed: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def group_devices(placed: DataFrame, likeness: Likeness | None = None) -> DataFrame:
     """Each device with its ``person``, the least address in its chain of links, and their count."""
+    likeness = likeness or Likeness()
     starts = placed.selectExpr("mac_address AS device", "access_point", "first_minute AS minute")
     sightings = scratch.save(starts.distinct())
     sizes = Lookup.save(aggregate(sightings, ["device"], size="count(*)"))
-    crowds = aggregate(sightings, SIGHTING, crowd="count(*)").where("crowd > 1")
-    in_company = Lookup.save(crowds).join(sightings, SIGHTING)
-    sized = sizes.join(in_company, ["device"], crowding=Crowding(sightings, ["device"]))
-    shared = Lookup.save(_with_rarity(sized.where(f"size >= {likeness.min_shared}"), likeness))
-
-    rare = shared.table.where("is_rare")
-    in_crowds = rare.where(f"crowd > {MAX_PAIRED_DEVICES}")
-    meetings = Lookup.measure(
-        aggregate(in_crowds, SIGHTING, n="count(*)", first="min(struct(size, device))")
-        .where(f"n > {MAX_PAIRED_DEVICES}")
-        .selectExpr(*SIGHTING, "first.device AS a", "first.size AS size_a")
-    )
+    shared = Lookup.save(_shared_sightings(sightings, sizes, likeness))
+    signatures = Lookup.save(_signatures(shared.table, likeness))
+
     circles = sizes.view("device AS a", "device AS b")
-    if meetings.is_empty:
-        rare = rare.selectExpr("*", "device AS circle")
+    crowds = _crowds(signatures.table)
+    if crowds.is_empty:
+        meetings = _smaller(signatures).join(_larger(signatures.table), ["signature"])
     else:
-        circles = _link_to_firsts(rare, meetings, circles.table, shared, likeness)
-        rare = circles.view("a AS device", "b AS circle").join(rare, ["device"])
+        # A crowd that moves as one becomes a circle by comparing everyone with just one member.
+        with_first = crowds.join(_larger(signatures.table), ["signature"])
+        found = connected_components(_links(with_first, shared, likeness).union(circles.table))
+        circles = Lookup.save(found.selectExpr("vertex AS a", "component AS b"))
+        meetings = _between_circles(signatures, circles.view("a AS device", "b AS circle"))
 
-    links = _checked(_candidates(rare, likeness), shared, likeness)
-    people = connected_components(links.unionByName(circles.table))
+    people = connected_components(_links(meetings, shared, likeness).union(circles.table))
     return people.selectExpr("vertex AS mac_address", "component AS person", "size AS n_devices")
 
 
-def _with_rarity(shared: DataFrame, likeness: Likeness) -> DataFrame:
-    """Mark the sightings of which a device must share one with any partner, or any larger one.
+def _shared_sightings(sightings: DataFrame, sizes: Lookup, likeness: Likeness) -> DataFrame:
+    """The sightings that several devices have, each the ``nth`` most crowded of its device."""
+    crowds = aggregate(sightings, SIGHTING, crowd="count(*)").where("crowd > 1")
+    in_company = Lookup.save(crowds).join(sightings, SIGHTING)
+    sized = sizes.join(in_company, ["device"], crowding=Crowding(sightings, ["device"]))
+    huge, sighting = f"size > {MAX_RANKED_SIGHTINGS}", ", ".join(SIGHTING)
+    order = f"PARTITION BY device, IF({huge}, hash({sighting}), 0) ORDER BY crowd DESC, {sighting}"
+    return sized.where(f"size >= {likeness.min_shared}").selectExpr(
+        "*", f"IF({huge}, NULL, row_number() OVER ({order})) AS nth"
+    )
+
+
+def _signatures(shared: DataFrame, likeness: Likeness) -> DataFrame:
+    """Hashes such that two linked devices hold one ``as_smaller`` and ``as_larger`` respectively.
 
-    If k sightings must be shared, the k - 1 most crowded can be set aside.
+    If k sightings must be shared, the k - 1 most crowded can be set aside; k is higher towards a
+    larger partner. A crowded sighting that remains is ``coupled`` with each one that could be the
+    second rarest in common, unless there are more of those than devices in the crowd.
     """
-    huge = f"size > {MAX_RANKED_SIGHTINGS}"
-    sighting = ", ".join(SIGHTING)
-    ranked = shared.selectExpr(
+    to_any, to_larger = likeness.needed("size"), likeness.needed("size", "size")
+    crowded = f"crowd > {MAX_PAIRED_DEVICES}"
+    hashed = shared.selectExpr("*", f"xxhash64({', '.join(SIGHTING)}) AS sighting")
+    rare = hashed.where(f"(nth >= {to_any}) IS NOT FALSE").selectExpr(
         "*",
-        f"row_number() OVER (PARTITION BY device, IF({huge}, hash({sighting}), 0)"
-        f" ORDER BY crowd DESC, {sighting}) AS nth",
+        f"(nth >= {to_larger}) IS NOT FALSE AS rarest",
+        f"({crowded} AND nth - {to_any} < crowd) IS TRUE AS coupled",
     )
-    return ranked.selectExpr(
+    # Devices that use a sighting alone must meet everyone there, whichever of the two is larger.
+    singles = rare.selectExpr(
         "device",
         "size",
-        *SIGHTING,
-        "crowd",
-        f"{huge} OR nth >= {likeness.needed('size')} AS is_rare",
-        f"{huge} OR nth >= {likeness.needed('size', 'size')} AS is_rarest",
+        f"""stack(2, sighting, rarest AND NOT coupled, true,
+                     ~sighting, rarest AND coupled, {crowded} AND NOT coupled)
+            AS (signature, as_smaller, as_larger)""",
+    )
+    seconds = hashed.where(f"{crowded} AND nth >= {to_any} - 1").selectExpr(
+        "device", "sighting AS second", "nth AS second_nth"
     )
+    couples = rare.where("coupled").join(seconds, "device").where("second_nth < nth")
+    doubles = couples.selectExpr(
+        "device", "size", "xxhash64(sighting, second)", f"second_nth >= {to_larger} - 1", "true"
+    )
+    return singles.where("as_smaller OR as_larger").union(doubles)
 
 
-def _link_to_firsts(
-    rare: DataFrame, meetings: Lookup, devices: DataFrame, shared: Lookup, likeness: Likeness
-) -> Lookup:
-    """Compare everyone at a large meeting with its first device; tie each to the circle so found.
+def _smaller(signatures: Lookup, *columns: str) -> Lookup:
+    held = Lookup(signatures.table.where("as_smaller"), signatures.n_bytes)
+    return held.view("signature", "device AS a", "size AS size_a", *columns)
 
-    A crowd that moves as one becomes a single circle at linear cost. Its members need not be
-    compared with each other any more.
-    """
-    pairs = meetings.join(rare, SIGHTING).where("device != a")
-    candidates = pairs.selectExpr("a", "size_a", "device AS b", "size AS size_b").distinct()
-    circles = connected_components(_checked(candidates, shared, likeness).unionByName(devices))
-    return Lookup.save(circles.selectExpr("vertex AS a", "component AS b"))
+
+def _larger(signatures: DataFrame, *columns: str) -> DataFrame:
+    held = signatures.where("as_larger")
+    return held.selectExpr("signature", "device AS b", "size AS size_b", *columns)
 
 
-def _candidates(rare: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs from different circles that share a rare sighting and are close enough in size.
+def _crowds(signatures: DataFrame) -> Lookup:
+    """The signatures that a whole crowd holds even so, each with its smallest device."""
+    on_both_sides = "least(count_if(as_smaller), count_if(as_larger))"
+    counts = aggregate(signatures, ["signature"], n=on_both_sides)
+    large = Lookup.measure(counts.where(f"n > {MAX_PAIRED_DEVICES}"))
+    if large.is_empty:
+        return large
+    members = large.join(signatures.where("as_smaller"), ["signature"], "semi")
+    firsts = aggregate(members, ["signature"], first="min(struct(size AS size_a, device AS a))")
+    return Lookup.save(firsts.selectExpr("signature", "first.*"))
 
-    A device is first paired with the other circles at a sighting and only then with their
-    members, so pairs within a circle are never formed.
+
+def _between_circles(signatures: Lookup, circles: Lookup) -> DataFrame:
+    """The devices of different circles that share a signature.
+
+    A device meets the other circles first and only then their members, so pairs within a circle
+    are never formed.
     """
-    smaller = Lookup.save(
-        rare.where("is_rarest").selectExpr(
-            *SIGHTING, "circle AS circle_a", "device AS a", "size AS size_a"
-        )
-    )
-    circle_at = [*SIGHTING, "circle_a"]
-    circles = Lookup(smaller.table.selectExpr(*circle_at).distinct(), smaller.n_bytes)
-    larger = rare.selectExpr(*SIGHTING, "circle", "device AS b", "size AS size_b")
-    crowding = Crowding(larger, SIGHTING)
-    strangers = circles.join(larger, SIGHTING, crowding=crowding).where("circle != circle_a")
-    pairs = smaller.join(strangers, circle_at, crowding=crowding).where(
+    marked = Lookup.save(circles.join(signatures.table, ["device"]))
+    smaller, larger = _smaller(marked, "circle AS circle_a"), _larger(marked.table, "circle")
+    circle_at = ["signature", "circle_a"]
+    present = Lookup(smaller.table.selectExpr(*circle_at).distinct(), smaller.n_bytes)
+    crowding = Crowding(larger, ["signature"])
+    strangers = present.join(larger, ["signature"], crowding=crowding).where("circle != circle_a")
+    return smaller.join(strangers, circle_at, crowding=crowding)
+
+
+def _links(meetings: DataFrame, shared: Lookup, likeness: Likeness) -> DataFrame:
+    """The pairs ``a, b`` among those that met that are linked, by looking up all sightings of a."""
+    pair = ["a", "size_a", "b", "size_b"]
+    plausible = meetings.where(
         f"(size_a < size_b OR size_a = size_b AND a < b) AND size_a >= {likeness.needed('size_b')}"
     )
-    return pairs.selectExpr("a", "size_a", "b", "size_b").distinct()
-
-
-def _checked(candidates: DataFrame, shared: Lookup, likeness: Likeness) -> DataFrame:
-    """The candidate pairs ``a, b`` that are linked, by looking up each sighting of ``a``."""
     of_a, of_b = (shared.view(f"device AS {end}", *SIGHTING) for end in "ab")
-    probes = Lookup.save(candidates).join(of_a.table, ["a"])
-    common = of_b.join(probes, ["b", *SIGHTING], "semi")
-    counts = aggregate(common, ["a", "size_a", "b", "size_b"], n="count(*)")
+    probes = Lookup.save(plausible.selectExpr(*pair).distinct()).join(of_a.table, ["a"])
+    counts = aggregate(of_b.join(probes, ["b", *SIGHTING], "semi"), pair, n="count(*)")
     return counts.where(f"n >= {likeness.needed('size_a', 'size_b')}").selectExpr("a", "b")

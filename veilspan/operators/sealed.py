@@ -5,11 +5,15 @@
   different, and a value that was altered or moved does not decrypt.
 * ``mac_tag`` and ``ap_tag`` are keyed hashes that allow equality search and counting.
 * ``tokens`` are keyed hashes of node numbers, sorted and without depths. They need no map file.
+* ``day_tag`` is a keyed hash of the day on which the session starts, or one common tag for the few
+  that last beyond the next day. Files are sorted by it, so a search skips the pages of other days.
 """
 
+import hmac
+
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.domain import TimeDomain
+from veilspan.domain import MINUTES_PER_DAY, TimeDomain
 from veilspan.functions.cipher import gcm_decrypt, gcm_encrypt, hmac_hex
 from veilspan.keys import SealKeys
 from veilspan.operators import store_side
@@ -20,6 +24,10 @@ from veilspan.operators.questions import open_questions, search_tokens
 from veilspan.operators.time_index import Indexer
 from veilspan.operators.token_map import TokenMap
 
+_DAY_TAG_BYTES = 7
+_FIRST_DAY = f"first_minute div {MINUTES_PER_DAY}"
+_LAST_DAY = f"last_minute div {MINUTES_PER_DAY}"
+
 
 def tag(column: str, keys: SealKeys) -> str:
     """SQL for the equality tag of a plaintext column. Each column has tags of its own."""
@@ -27,6 +35,12 @@ def tag(column: str, keys: SealKeys) -> str:
     return f"unhex({hmac_hex(labelled, keys.tags)})"
 
 
+def _day_tag(day: int | None, keys: SealKeys) -> str:
+    """The literal tag of a day, or without one that of the long sessions."""
+    digest = hmac.digest(keys.tags, f"day:{day}".encode(), "sha256")
+    return f"{int.from_bytes(digest[:_DAY_TAG_BYTES])}L"
+
+
 def _context(column: str, record_id: str = "record_id") -> str:
     return f"concat('{column}:', string({record_id}))"
 
@@ -44,14 +58,18 @@ def sealed_indexer(spark: SparkSession, keys: SealKeys, domain: TimeDomain) -> I
 def seal(placed: DataFrame, keys: SealKeys, indexer: Indexer) -> DataFrame:
     """One sealed row for each placed session, without a shuffle."""
     stay = "concat_ws(' ', string(start_s), string(end_s), mac_address)"
-    return indexer.with_labels(placed).selectExpr(
+    days = ", ".join(_day_tag(day, keys) for day in range(indexer.cuts.domain.days))
+    is_long = f"{_LAST_DAY} > {_FIRST_DAY} + 1"
+    rows = indexer.with_labels(placed).selectExpr(
         "record_id",
+        f"IF({is_long}, {_day_tag(None, keys)}, array({days})[int({_FIRST_DAY})]) AS day_tag",
         f"{tag('mac_address', keys)} AS mac_tag",
         f"{tag('access_point', keys)} AS ap_tag",
         "sort_array(labels) AS tokens",
         f"{gcm_encrypt('access_point', keys.values, _context('ap_enc'))} AS ap_enc",
         f"{gcm_encrypt(stay, keys.values, _context('stay_enc'))} AS stay_enc",
     )
+    return rows.sortWithinPartitions("day_tag")
 
 
 def unseal(sealed: DataFrame, keys: SealKeys) -> DataFrame:
@@ -70,6 +88,13 @@ def unseal(sealed: DataFrame, keys: SealKeys) -> DataFrame:
     )
 
 
+def rows_near(sealed: DataFrame, ranges: DataFrame, keys: SealKeys) -> DataFrame:
+    """The rows whose day tag allows them to overlap a range. The domain bounds the list of tags."""
+    days = ranges.selectExpr(f"explode(sequence({_FIRST_DAY} - 1, {_LAST_DAY})) AS day").distinct()
+    tags = (_day_tag(day, keys) for day in (None, *(row.day for row in days.collect())))
+    return sealed.where(f"day_tag IN ({', '.join(sorted(tags))})")
+
+
 def count_people(
     sealed: DataFrame, questions: DataFrame, keys: SealKeys, domain: TimeDomain
 ) -> DataFrame:
@@ -81,13 +106,14 @@ def count_people(
         "query_id", "first_minute", "last_minute", f"{tag('access_point', keys)} AS asked_tag"
     )
     tokens = search_tokens(asked, sealed_token_map(sealed.sparkSession, keys, domain))
+    nearby = rows_near(sealed, asked, keys)
     counts = aggregate(
-        store_side.match_sealed(sealed, tokens),
+        store_side.match_sealed(nearby, tokens),
         ["query_id", "ap_tag"],
         people="count(DISTINCT mac_tag)",
         n_sessions="count(DISTINCT record_id)",
     )
-    examples = aggregate(sealed, ["ap_tag"], example="min(struct(record_id, ap_enc))")
+    examples = aggregate(nearby, ["ap_tag"], example="min(struct(record_id, ap_enc))")
     name = gcm_decrypt("example.ap_enc", keys.values, _context("ap_enc", "example.record_id"))
     return counts.join(examples, "ap_tag").selectExpr(
         "query_id", f"{name} AS access_point", "people", "n_sessions"

@@ -125,7 +125,8 @@ def _salted_join(
     """Deal each key's rows out over ``salts`` parts, and repeat the table's rows for each part.
 
     The salt depends on a row's content and its input split, never on chance or on the order of
-    rows, so a task that runs again sends every row the same way.
+    rows, so a task that runs again sends every row the same way. Exact copies within one split
+    stay together, which gives a task no more than one split's worth of them.
     """
     salt = f"IF({salts} > 1, int(pmod(xxhash64(spark_partition_id(), *), {salts})), 0)"
     salted = rows.selectExpr("*", f"{salt} AS salt")

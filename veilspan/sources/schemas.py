@@ -45,6 +45,7 @@ MESSAGES = {
 STORE = {"record_id": "bigint", "c1": "string", "c2": "string", "c3": "string", "c4": "string"}
 SEALED_STORE = {
     "record_id": "bigint",
+    "day_tag": "bigint",
     "mac_tag": "binary",
     "ap_tag": "binary",
     "tokens": "array<binary>",

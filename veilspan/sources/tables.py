@@ -23,9 +23,11 @@ from veilspan.sources.schemas import Schema, ddl
 log = logging.getLogger(__name__)
 
 _GENERATION = "generation="
-_REMEMBERED_LOADS = 100
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}")
 
+# A stream appends without end, so a table object keeps hold of only this many of its loads.
+_REMEMBERED_LOADS = 100
+
 
 def check_load_id(load_id: str) -> str:
     """Return a load id if it is fit to name a folder."""
@@ -54,10 +56,14 @@ class FolderTable:
         if not self._writable_generations():
             (self.folder / _generation_name(1)).create()
 
+    def current_folder(self) -> str:
+        """The folder that holds the current rows as plain Parquet, for any other reader."""
+        return "/".join([self.folder.path, *self._generations()[-1:]])
+
     def read(self) -> DataFrame:
         """The current rows."""
-        current = "/".join([self.folder.path, *self._generations()[-1:]])
-        return self.spark.read.schema(ddl(self.schema)).parquet(current).selectExpr(*self.schema)
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.current_folder())
+        return rows.selectExpr(*self.schema)
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add ``rows`` and return true, unless any generation still there has had this load."""

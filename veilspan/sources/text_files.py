@@ -36,7 +36,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     counts from 1 in each file. ``line_id`` rises by file name and line, with gaps.
     """
     split = ["file_name", "split_start"]
-    serial = lines.selectExpr("*", "monotonically_increasing_id() AS serial")
+    # Saved, because a second scan may split the files differently once executors come or go.
+    serial = scratch.save(lines.selectExpr("*", "monotonically_increasing_id() AS serial"))
     splits = aggregate(serial, split, first_serial="min(serial)", n_lines="count(*)").selectExpr(
         *split,
         "first_serial",

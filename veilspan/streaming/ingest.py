@@ -87,7 +87,8 @@ def encrypt_messages(
 
     ``on_sample`` is shown the first few stored rows of each batch once they are written.
     """
-    encryptor = encryptor.prepared()
+    if schedule.interval:
+        encryptor = encryptor.prepared()
     load = encryptor.load_new_messages if deduplicate else encryptor.load_messages
 
     def store(batch: Batch) -> None:
@@ -102,5 +103,6 @@ def encrypt_messages(
 
 def seal_messages(messages: DataFrame, sealer: Sealer, schedule: Schedule) -> StreamingQuery:
     """Store messages in the sealed layout as they arrive, however late they are."""
-    sealer = sealer.prepared()
+    if schedule.interval:
+        sealer = sealer.prepared()
     return start(messages, lambda batch: sealer.load_messages(batch.rows, batch.load_id), schedule)
