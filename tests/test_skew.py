@@ -15,6 +15,8 @@ from tests.compare import assert_same_rows, rows_of
 from veilspan.operators import companions, movement, numbering, presence
 from veilspan.operators.minutes import by_hour
 from veilspan.operators.skew import Crowding, Lookup
+from veilspan.sources.topics import stream_parquet
+from veilspan.streaming import runner
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,21 @@ def test_even_keys_are_not_split(spark):
     assert not Crowding(spark.range(5000), ["id"]).splits
 
 
+def test_a_lopsided_micro_batch_is_evened_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_ROWS_PER_TASK", 1)
+    spark.range(0, 2000, numPartitions=1).write.parquet(str(tmp_path / "source"))
+    tasks = Counter()
+
+    def count_by_task(batch):
+        tasks.update(rows_of(batch.rows.selectExpr("spark_partition_id() AS task")))
+
+    stream = stream_parquet(spark, tmp_path / "source", {"id": "bigint"})
+    schedule = runner.Schedule(tmp_path / "checkpoint", interval=None)
+    runner.start(stream, count_by_task, schedule).awaitTermination()
+    assert tasks.total() == 2000
+    assert max(tasks.values()) <= 2 * 2000 / spark.sparkContext.defaultParallelism
+
+
 def test_equal_rows_get_consecutive_ids(frame):
     rows = [small_site.SESSIONS[1]] * 500 + [(n, None, "x", None, n) for n in range(300)]
     sessions = frame(rows, small_site.SESSION_COLUMNS).repartition(5)

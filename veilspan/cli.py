@@ -11,6 +11,10 @@ from veilspan import commands
 from veilspan.domain import TimeDomain
 from veilspan.plans.catalog import PLANS
 
+# Adds a command, given its name, what it runs and its shared options, and returns its parser.
+AddCommand = Callable[..., ArgumentParser]
+
+_SECRETS = ("--keys", "--token-map")
 _TOPIC = "a folder, or kafka://<servers>/<topic>"
 _STORE = "a folder, or jdbc:<url>#<table>"
 
@@ -48,7 +52,12 @@ def build_parser() -> ArgumentParser:
         return sub
 
     command("new-keys", commands.new_keys).add_argument("file")
+    for add_commands in (_add_loading, _add_reading, _add_upkeep, _add_plans):
+        add_commands(command)
+    return parser
 
+
+def _add_loading(command: AddCommand) -> None:
     sub = command("publish", commands.publish, "--reports", "--interval", "--once")
     sub.add_argument("--source", required=True, help="a CSV file, or a folder of them")
     sub.add_argument("--target", required=True, help=_TOPIC)
@@ -59,8 +68,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--copies", type=int, default=1, help="replay a load this many times")
     sub.add_argument("--days-apart", type=int, default=11, help="shift between replayed copies")
 
-    secrets = ("--keys", "--token-map")
-    sub = command("encrypt", commands.encrypt, *secrets, "--reports", "--interval", "--once")
+    sub = command("encrypt", commands.encrypt, *_SECRETS, "--reports", "--interval", "--once")
     sub.add_argument("--source", required=True, help=_TOPIC)
     sub.add_argument("--target", required=True, help=_STORE)
     sub.add_argument("--checkpoint", required=True, help="where to resume from after a stop")
@@ -75,6 +83,8 @@ def build_parser() -> ArgumentParser:
     sub = command("migrate", commands.migrate, "--store", "--keys", "--reports")
     sub.add_argument("--target", required=True, help="a folder")
 
+
+def _add_reading(command: AddCommand) -> None:
     sub = command("preview", commands.preview, "--store", "--rows")
     sub.add_argument("--keys", help="key file; without it the rows stay encrypted")
 
@@ -90,13 +100,15 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--mac-address")
     sub.add_argument("--out", help="folder to write all answers to")
 
+
+def _add_upkeep(command: AddCommand) -> None:
     sub = command("erase", commands.erase, "--store", "--keys", "--reports")
     sub.add_argument("--requests", required=True, help="a Parquet table of opt-out requests")
 
-    sub = command("expire", commands.expire, "--store", *secrets)
+    sub = command("expire", commands.expire, "--store", *_SECRETS)
     sub.add_argument("--before", required=True, type=datetime.fromisoformat, metavar="TIME")
 
-    command("repair", commands.repair, "--store", *secrets, "--reports")
+    command("repair", commands.repair, "--store", *_SECRETS, "--reports")
     command("compact", commands.compact, "--store")
 
     sub = command("copy", commands.copy, "--store")
@@ -106,6 +118,8 @@ def build_parser() -> ArgumentParser:
     sub = command("rotate-key", commands.rotate_key, "--store", "--keys", "--reports")
     sub.add_argument("--target", required=True, help=_STORE)
 
+
+def _add_plans(command: AddCommand) -> None:
     command("plans", commands.list_plans)
     sub = command("run", commands.run_plan, "--rows")
     sub.add_argument("plan", choices=PLANS, metavar="plan")
@@ -115,7 +129,6 @@ def build_parser() -> ArgumentParser:
     keys = sub.add_mutually_exclusive_group(required=True)
     keys.add_argument("--keys", help=_SHARED["--keys"]["help"])
     keys.add_argument("--sample-keys", action="store_true", help="use the public sample keys")
-    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:

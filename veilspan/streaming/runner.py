@@ -61,8 +61,8 @@ def start(
             rows = (prepare(arrived) if prepare else arrived).persist()
             try:
                 # Counting also commits upstream state, even if every sink skips a repeated load.
-                if n_rows := rows.count():
-                    handle(Batch(_shared_out(rows, n_rows), number, f"{query_id}-{number:010}"))
+                if sizes := _partition_sizes(rows):
+                    handle(Batch(_shared_out(rows, sizes), number, f"{query_id}-{number:010}"))
             finally:
                 rows.unpersist()
 
@@ -71,10 +71,17 @@ def start(
     return writer.option("checkpointLocation", str(schedule.checkpoint)).start()
 
 
-def _shared_out(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Give a large batch from few source partitions more tasks; a small one makes fewer files."""
-    tasks = min(n_rows // _ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 2 * rows.rdd.getNumPartitions() else rows
+def _partition_sizes(rows: DataFrame) -> list[int]:
+    return [row.n for row in aggregate(rows, ["spark_partition_id()"], n="count(*)").collect()]
+
+
+def _shared_out(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """Even out a lopsided batch, as when a busy device fills one partition of the topic.
+
+    A small batch keeps its few tasks, and so writes few files.
+    """
+    tasks = min(sum(sizes) // _ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if max(sizes) * tasks > 2 * sum(sizes) else rows
 
 
 def keep_current(updates: DataFrame, table: LiveTable, schedule: Schedule) -> StreamingQuery:
