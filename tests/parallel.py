@@ -4,8 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 
 def run_selected(request, run, threads=4):
-    """Call ``run(name)`` for the ``name`` of each selected test of a module; return the futures."""
+    """Call ``run(name)`` for the ``name`` of each selected test of a module.
+
+    A fixture body: it yields the futures at once, so that tests check results as they come in.
+    """
     tests = (item for item in request.session.items if item.module is request.module)
     names = {test.callspec.params["name"]: None for test in tests if "name" in test.fixturenames}
     with ThreadPoolExecutor(threads) as pool:
-        return {name: pool.submit(run, name) for name in names}
+        yield {name: pool.submit(run, name) for name in names}

@@ -6,6 +6,8 @@ from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import log_line
 from veilspan.cli import main
 from veilspan.plans.catalog import PLANS
+from veilspan.sources import schemas
+from veilspan.sources.stores import FolderStore, SealedStore
 
 
 @pytest.fixture
@@ -53,6 +55,32 @@ def test_from_log_files_to_answers(spark, veilspan, tmp_path):
     assert "ann " not in veilspan("preview --store @store --keys @keys.json")
 
 
+def test_replay_and_upkeep(spark, frame, veilspan, tmp_path):
+    def ids(store_type, name):
+        return sorted(row.record_id for row in rows_of(store_type(spark, tmp_path / name).read()))
+
+    (tmp_path / "log.csv").write_text("\n".join(["header", log_line("ann"), log_line("bo")]))
+    (tmp_path / "map.txt").write_text("".join(f"token-{line}\n" for line in range(1, 8191)))
+    frame([(1, "ann", 0)], schemas.OPT_OUTS).write.parquet(str(tmp_path / "requests"))
+    veilspan("new-keys @keys.json")
+    trusted = "--keys @keys.json --reports @reports"
+
+    replay = "--reports @reports --load-id trace --first-id 11 --copies 2 --days-apart 1"
+    assert "id: 15" in veilspan(f"publish --source @log.csv --target @topic {replay}")
+    follow = f"--source @topic {trusted} --once"
+    veilspan(f"--days 2 seal {follow} --target @sealed --checkpoint @sealing")
+    veilspan(f"--days 2 encrypt {follow} --target @store --checkpoint @stored --token-map @map.txt")
+    assert ids(SealedStore, "sealed") == ids(FolderStore, "store") == [11, 12, 13, 14]
+    assert "token-2076,1" in veilspan("preview --store @store --rows 1")
+
+    veilspan("copy --store @store --target @copy --load-id first")
+    veilspan(f"erase --store @copy {trusted} --requests @requests")
+    veilspan(f"--days 2 repair --store @copy {trusted} --token-map @map.txt")
+    assert veilspan("compact --store @copy").count("safe to delete") == 3
+    veilspan(f"rotate-key --store @copy --target @rotated {trusted}")
+    assert ids(FolderStore, "rotated") == [12, 14]
+
+
 def test_plans_can_be_listed_and_run(veilspan, sample_dir):
     assert [line.split()[0] for line in veilspan("plans").splitlines()] == list(PLANS)
     shown = veilspan(f"run preview_decrypted --data {sample_dir} --sample-keys --set n=1")
