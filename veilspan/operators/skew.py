@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilspan.operators.frames import aggregate
@@ -17,6 +17,7 @@ BROADCAST_SETTING = "spark.veilspan.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 ROW_OVERHEAD_BYTES = 32
+_BROADCASTS_PER_HEAP = 32
 _SLOTS_PER_TASK = 16
 _MAX_SLOTS = 2**17
 _STREAM_SALTS = 8
@@ -92,8 +93,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
     def view(self, *columns: str) -> Lookup:
         """The same rows with fewer or renamed columns."""
@@ -119,6 +119,14 @@ class Lookup:
         return (crowding or Crowding(rows, on)).join(rows, table, on, how)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that one broadcast may have: as set, or else what suits the application's heap."""
+    if setting := spark.conf.get(BROADCAST_SETTING, None):
+        return int(setting)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_BYTES, heap // _BROADCASTS_PER_HEAP)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: str
 ) -> DataFrame:

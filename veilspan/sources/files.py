@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}", self._system)
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
@@ -33,6 +39,16 @@ class Folder:
         if not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file, which must not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
+
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matching(pattern))

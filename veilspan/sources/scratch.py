@@ -7,9 +7,10 @@ the planner a true size. It may hold plaintext, so the folder belongs to the tru
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -66,3 +67,15 @@ def scope() -> Iterator[None]:
         _saved_in_scope.reset(outer)
         for folder in saved:
             folder.discard()
+
+
+def result_only[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job save its result and discard the tables that it saved on the way."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = copy_context()
+        with scope():
+            return outer.run(save, job(*args, **kwargs))
+
+    return run
