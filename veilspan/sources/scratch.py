@@ -39,12 +39,18 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/veilspan-{label}-{uuid4().hex}"
 
 
-def save(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` now and read them back. They last until the scope ends or Spark exits."""
-    spark = rows.sparkSession
+def new_folder(spark: SparkSession) -> OwnFolder:
+    """An empty folder that lasts until the scope ends or Spark exits."""
     folder = OwnFolder(spark, fresh_path(spark, "scratch"))
     if (saved := _saved_in_scope.get()) is not None:
         saved.append(folder)
+    return folder
+
+
+def save(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` now and read them back. They last until the scope ends or Spark exits."""
+    spark = rows.sparkSession
+    folder = new_folder(spark)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
