@@ -33,9 +33,9 @@ _PRIOR_ACCURACY_ON_GOOD = 0.99
 _PRIOR_ACCURACY_ON_BAD = 0.3
 _PRIOR_TEXTS = 10
 
-# Without bounds, "bad" would shrink to the commonest kind of junk, and the rules for that kind
-# would vouch for every other.
-_ACCURACY_ON_BAD_BOUNDS = (0.1, 0.6)
+# The accuracy on bad texts that a rule for one kind of defect can have. Without these bounds "bad"
+# would shrink to the commonest kind of junk, and the rules for that kind would vouch for all others.
+SINGLE_DEFECT_BOUNDS = (0.1, 0.6)
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,10 @@ RULES = (
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    min_quality: float = 0.5,
+    bounds_on_bad: tuple[float, float] = SINGLE_DEFECT_BOUNDS,
 ) -> DataFrame:
     """Each row's ``doc_id``, signals, ``votes``, ``quality``, ``base_failed`` and ``kept``.
 
@@ -88,7 +91,7 @@ def judge_quality(
     """
     votes = f"array({', '.join(rule.vote for rule in rules)})"
     voted = with_columns(scratch.save(text_signals(docs)), votes=votes)
-    model = LabelModel.fit(voted, len(rules))
+    model = LabelModel.fit(voted, len(rules), bounds_on_bad)
     judged = with_columns(voted, quality=model.posterior, base_failed=BASE_FAILURE)
     return with_columns(judged, kept=f"NOT base_failed AND quality >= {min_quality}")
 
@@ -127,7 +130,12 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, voted: DataFrame, n_rules: int, tolerance: float = 1e-8, max_iterations: int = 5000
+        cls,
+        voted: DataFrame,
+        n_rules: int,
+        bounds_on_bad: tuple[float, float] = (0, 1),
+        tolerance: float = 1e-8,
+        max_iterations: int = 5000,
     ) -> LabelModel:
         """Estimate the model from the ``votes`` of all rows.
 
@@ -137,10 +145,10 @@ class LabelModel:
         patterns = sorted(aggregate(voted, ["votes"], n="count(*)").collect())
         votes = np.array([row.votes for row in patterns]).reshape(len(patterns), n_rules)
         counts = np.array([row.n for row in patterns], float)
-        model = cls._maximised(votes, good=0 * counts, bad=0 * counts)
+        model = cls._maximised(votes, 0 * counts, 0 * counts, bounds_on_bad)
         belief = model._expected(votes)
         for _ in range(max_iterations):
-            model = cls._maximised(votes, good=counts * belief, bad=counts * (1 - belief))
+            model = cls._maximised(votes, counts * belief, counts * (1 - belief), bounds_on_bad)
             earlier, belief = belief, model._expected(votes)
             if np.abs(belief - earlier).max(initial=0) < tolerance:
                 return model
@@ -168,7 +176,11 @@ class LabelModel:
         return 1 / (1 + np.exp(-log_odds))
 
     @classmethod
-    def _maximised(cls, votes: np.ndarray, good: np.ndarray, bad: np.ndarray) -> LabelModel:
+    def _maximised(
+        cls, votes: np.ndarray, good: np.ndarray, bad: np.ndarray, bounds: tuple[float, float]
+    ) -> LabelModel:
+        """The likeliest model if each pattern was cast on so many good and bad texts."""
+
         def share(part: np.ndarray, whole: np.ndarray, prior: float) -> np.ndarray:
             return (part + _PRIOR_TEXTS * prior) / (whole + _PRIOR_TEXTS)
 
@@ -176,7 +188,7 @@ class LabelModel:
         good_share = share(good.sum(), good.sum() + bad.sum(), _PRIOR_GOOD_SHARE)
         on_good = share(good @ (votes == GOOD), good @ cast, _PRIOR_ACCURACY_ON_GOOD)
         on_bad = share(bad @ (votes == BAD), bad @ cast, _PRIOR_ACCURACY_ON_BAD)
-        return cls(good_share, on_good, on_bad.clip(*_ACCURACY_ON_BAD_BOUNDS))
+        return cls(good_share, on_good, on_bad.clip(*bounds))
 
 
 def _repeated_words(words: str) -> str:
