@@ -1,5 +1,7 @@
 """The models on made-up sessions whose answer is plain."""
 
+import random
+
 import pytest
 
 from tests import small_site
@@ -42,6 +44,22 @@ def test_profiles_do_not_depend_on_held_out_labels_or_on_layout(frame):
     assert_same_rows([(row.mac_address, row.predicted) for row in found], expected)
 
 
+def test_every_profile_is_learnt_however_many_there_are(frame):
+    rows = [(n % 70, f"d{n}", "ap", at_minute(20 * (n % 70)), 60 * (n % 7)) for n in range(1400)]
+    placed = small_site.placed(frame, rows).selectExpr("*", "string(record_id) AS profile")
+    found = rows_of(profiles.infer_profiles(placed, small_site.DOMAIN))
+    assert len({row.label for row in found if row.predicted == row.label}) == 70
+
+
+def test_clusters_that_have_not_converged_are_refused(frame):
+    draw = random.Random(0)
+    hours = [(n, draw.randrange(6)) for n in range(200) for _ in range(10)]
+    rows = [(0, f"d{k}", f"ap{n}", at_minute(60 * hour), 1) for k, (n, hour) in enumerate(hours)]
+    directory = frame([(f"ap{n}",) for n in range(200)], "access_point string")
+    with pytest.raises(RuntimeError, match="settled only"):
+        rhythms.cluster_access_points(small_site.placed(frame, rows), directory, max_iterations=0)
+
+
 def test_a_habit_outweighs_the_crowd(frame):
     def trip(mac, minute, origin, goal):
         return [(0, mac, origin, at_minute(minute), 60), (0, mac, goal, at_minute(minute + 1), 60)]

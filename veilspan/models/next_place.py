@@ -11,7 +11,10 @@ from veilspan.sources import scratch
 CROWD_WEIGHT = 30
 
 
-def predict_next_places(placed: DataFrame, learn_before_s: int) -> DataFrame:
+@scratch.result_only
+def predict_next_places(
+    placed: DataFrame, learn_before_s: int, crowd_weight: float = CROWD_WEIGHT
+) -> DataFrame:
     """Learn from the moves that arrive before a Unix time, and predict all later ones.
 
     A destination scores the device's own moves to it plus its share of everyone's, weighted. So a
@@ -36,7 +39,7 @@ def predict_next_places(placed: DataFrame, learn_before_s: int) -> DataFrame:
     own = counts.join(own, ["from_ap", "to_ap"], crowding=Crowding(learned, ["from_ap", "to_ap"]))
     own = usual.join(own, ["from_ap"], crowding=Crowding(learned, ["from_ap"]))
     # The lead over a usual destination to which the device itself never went.
-    lead = f"n_own + {CROWD_WEIGHT} * (n_all - n_usual) / n_leaving AS lead"
+    lead = f"n_own + {crowd_weight} * (n_all - n_usual) / n_leaving AS lead"
     habits = aggregate(
         own.selectExpr("*", lead).where("lead > 0"),
         ["mac_address", "from_ap", "usual_ap"],

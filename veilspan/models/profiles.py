@@ -2,17 +2,19 @@
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from veilspan.domain import MINUTES_PER_DAY, TimeDomain
 from veilspan.functions.masks import MASK_BITS
 from veilspan.functions.times import day_date
 from veilspan.models.training import SEED, training_set, with_vector
 from veilspan.operators.frames import aggregate
+from veilspan.operators.numbering import number_rows
+from veilspan.operators.skew import Lookup
 from veilspan.sources import scratch
 
-# The classifier tells apart this many of the commonest profiles; rarer ones are never predicted.
-MAX_CLASSES = 64
+# Levels beyond those that give each profile a leaf, and the most that MLlib allows.
+_SPARE_LEVELS = 3
+_DEEPEST_TREE = 30
 
 # A quarter of the devices, chosen by address so that the split never changes.
 HELD_OUT = "left(sha2(mac_address, 256), 1) < '4'"
@@ -54,24 +56,30 @@ def device_labels(placed: DataFrame) -> DataFrame:
     return labels.selectExpr("*", f"{HELD_OUT} AS held_out")
 
 
+@scratch.result_only
 def infer_profiles(placed: DataFrame, domain: TimeDomain) -> DataFrame:
-    """Every labelled device with the profile ``predicted`` by a forest that saw no held-out one."""
-    devices = scratch.save(device_labels(placed).join(device_habits(placed, domain), "mac_address"))
-    sizes = aggregate(devices.where("NOT held_out"), ["label"], n="count(*)")
-    classes = dict(sizes.orderBy(F.desc("n"), "label").limit(MAX_CLASSES).collect())
-    names = F.lit(list(classes)).cast("array<string>")
+    """Every labelled device with the profile ``predicted`` by a forest that saw no held-out one.
 
-    if len(classes) > 1:
-        vectors = with_vector(devices, "habits")
-        numbered = vectors.withColumn("class_no", F.array_position(names, vectors["label"]) - 1)
+    The forest learns from all other devices, and grows deeper the more profiles they have.
+    """
+    described = device_labels(placed).join(device_habits(placed, domain), "mac_address")
+    devices, totals = scratch.save_with_totals(described, n_taught="count_if(NOT held_out)")
+    taught = devices.where("NOT held_out")
+    numbered, n_classes = number_rows(taught.select("label").distinct(), ["label"], "class_no", 0)
+    classes = Lookup.measure(numbered)
+
+    if n_classes > 1:
         # A forest of exactly two classes keeps a training summary that can't be sent to tasks.
-        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 3)}}
-        taught = numbered.where("NOT held_out AND class_no >= 0")
-        examples = taught.withMetadata("class_no", declared)
-        forest = RandomForestClassifier(labelCol="class_no", numTrees=20, maxDepth=6, seed=SEED)
-        with training_set(examples, "mac_address", sum(classes.values())) as training:
-            guessed = forest.fit(training).transform(vectors)
+        declared = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 3)}}
+        examples = with_vector(classes.join(taught, ["label"]), "habits")
+        depth = min(n_classes.bit_length() + _SPARE_LEVELS, _DEEPEST_TREE)
+        forest = RandomForestClassifier(labelCol="class_no", numTrees=20, maxDepth=depth, seed=SEED)
+        with training_set(examples, "mac_address", totals["n_taught"]) as training:
+            model = forest.fit(training.withMetadata("class_no", declared))
+        guessed = model.transform(with_vector(devices, "habits"))
     else:
         guessed = devices.selectExpr("*", "0 AS prediction")
-    predicted = F.get(names, F.expr("int(prediction)")).alias("predicted")
-    return guessed.select("mac_address", "label", "held_out", predicted)
+    device = ("mac_address", "label", "held_out")
+    guesses = guessed.selectExpr(*device, "bigint(prediction) AS class_no")
+    named = classes.view("class_no", "label AS predicted").join(guesses, ["class_no"], "left")
+    return named.select(*device, "predicted")

@@ -10,7 +10,8 @@ from veilspan.operators.minutes import HOURS_PER_DAY
 from veilspan.operators.sessions import STAY
 from veilspan.sources import scratch
 
-MAX_ITERATIONS = 60
+# A fit counts as converged if this share of the rhythms lies nearest to its own cluster's mean.
+MIN_SETTLED_SHARE = 0.95
 
 # Below this, a rhythm differs from its cluster's mean by floating point alone.
 _NO_DISTANCE = 1e-12
@@ -25,13 +26,18 @@ def daily_rhythms(placed: DataFrame, directory: DataFrame) -> DataFrame:
     return rhythms.join(directory, "access_point", "semi")
 
 
-def cluster_access_points(placed: DataFrame, directory: DataFrame, k: int = 5) -> DataFrame:
-    """Each access point's k-means ``cluster`` and its ``distance`` from that cluster's mean."""
+def cluster_access_points(
+    placed: DataFrame, directory: DataFrame, k: int = 5, max_iterations: int = 300
+) -> DataFrame:
+    """Each access point's k-means ``cluster`` and its ``distance`` from that cluster's mean.
+
+    Fails if ``max_iterations`` were too few for the fit to converge.
+    """
     rhythms, totals = scratch.save_with_totals(daily_rhythms(placed, directory), n="count(*)")
     clustered = rhythms.selectExpr("*", "0 AS cluster")
     if totals["n"] > k:
         vectors = with_vector(rhythms, "rhythm")
-        means = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=1e-6, predictionCol="cluster")
+        means = KMeans(k=k, seed=SEED, maxIter=max_iterations, tol=1e-6, predictionCol="cluster")
         with training_set(vectors, "access_point", totals["n"]) as training:
             clustered = means.fit(training).transform(vectors).drop("features")
 
@@ -44,14 +50,24 @@ def cluster_access_points(placed: DataFrame, directory: DataFrame, k: int = 5) -
             break
         moved = with_columns(measured, cluster=f"IF(rhythm = {doubles(worst)}, {unused}, cluster)")
         measured, _ = _with_distance(moved, k)
+    settled = measured.selectExpr("coalesce(avg(int(settled)), 1)").first()[0]
+    if settled < MIN_SETTLED_SHARE:
+        raise RuntimeError(f"k-means settled only {settled:.0%} in {max_iterations} iterations")
     return measured.selectExpr("access_point", "n_sessions", "cluster", "distance")
 
 
 def _with_distance(clustered: DataFrame, k: int) -> tuple[DataFrame, set[int]]:
-    """Add the distance from the plain mean of the row's cluster; also say which are in use."""
+    """Add the distance from the plain mean of the row's cluster, and as ``settled`` that no other
+    mean is nearer. Also say which clusters are in use."""
     mean = ", ".join(f"avg(rhythm[{hour}])" for hour in range(HOURS_PER_DAY))
     means = dict(aggregate(clustered, ["cluster"], mean=f"array({mean})").collect())
     centres = ", ".join(doubles(means.get(cluster, [0] * HOURS_PER_DAY)) for cluster in range(k))
-    squares = f"zip_with(rhythm, array({centres})[cluster], (a, b) -> pow(a - b, 2))"
+    squares = "zip_with(rhythm, centre, (a, b) -> pow(a - b, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    return with_columns(clustered, distance=distance), set(means)
+    nearest = f"array_min(array({', '.join(f'distances[{cluster}]' for cluster in means)}))"
+    measured = with_columns(
+        with_columns(clustered, distances=f"transform(array({centres}), centre -> {distance})"),
+        distance="distances[cluster]",
+        settled=f"distances[cluster] <= {nearest} + {double(_NO_DISTANCE)}",
+    )
+    return measured, set(means)
