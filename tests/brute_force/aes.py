@@ -61,3 +61,28 @@ def decrypt_block(block, key):
         state = [_UNBOX[state[13 * i % 16]] ^ subkey[i] for i in range(16)]
         state = _mix(state, (14, 11, 13, 9)) if step < 10 else state
     return bytes(state)
+
+
+def _field_product(a, b):
+    product = 0
+    for bit in reversed(range(128)):
+        product ^= b * (a >> bit & 1)
+        b = b >> 1 ^ (0xE1 << 120) * (b & 1)
+    return product
+
+
+def gcm_open(sealed, key, context):
+    """The plaintext of nonce, ciphertext and tag under AES-GCM, or None if the tag is wrong."""
+    if len(sealed) < 28:
+        return None
+    nonce, body, tag = sealed[:12], sealed[12:-16], sealed[-16:]
+    counters = range(1, len(body) // 16 + 3)
+    stream = b"".join(encrypt_block(nonce + count.to_bytes(4), key) for count in counters)
+    signed = b"".join(part + bytes(-len(part) % 16) for part in (context, body))
+    signed += (8 * len(context)).to_bytes(8) + (8 * len(body)).to_bytes(8)
+    digest, point = 0, int.from_bytes(encrypt_block(bytes(16), key))
+    for at in range(0, len(signed), 16):
+        digest = _field_product(digest ^ int.from_bytes(signed[at : at + 16]), point)
+    if digest ^ int.from_bytes(stream[:16]) != int.from_bytes(tag):
+        return None
+    return bytes(a ^ b for a, b in zip(body, stream[16:]))

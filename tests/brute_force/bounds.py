@@ -109,7 +109,9 @@ def token_order_recovery(site, rows):
         assert row.n_pairs == sum(starts[lo + 2**d + row.minutes_between] for lo, d in seen)
         assert row.n_correct <= row.n_decided <= row.n_pairs
     scores = {(row.clue, row.minutes_between): row for row in rows}
-    assert scores["record_ids", 1440].n_correct > 0.5 * scores["record_ids", 1440].n_decided
+    for clue in ("record_ids", "written_depths", "co_occurrence"):
+        assert scores[clue, 1440].n_correct > 0.5 * scores[clue, 1440].n_decided
+        assert scores[clue, 64].recovered > 0.6
     assert scores["list_order", 0].n_correct > 0.9 * scores["list_order", 0].n_decided > 0
     assert scores["combined", 0].recovered > scores["record_ids", 0].recovered
 

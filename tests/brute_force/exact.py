@@ -1,5 +1,6 @@
 """The rows of every plan whose result is fixed, one function per plan."""
 
+import hmac
 import math
 from collections import Counter
 from itertools import combinations, pairwise
@@ -684,3 +685,94 @@ def stream_presence_alerts(site):
         for message in by_device.get(question.mac, [])
         if satisfies(message.session, question)
     }
+
+
+@result
+def indexed_range_search(site):
+    for question, rows in site.matches("range_queries", site.store):
+        nodes = {(row.record_id, node) for row in rows for node in row.nodes}
+        hit = (n for n, (lo, depth) in nodes if overlaps(range(lo, lo + 2**depth), question))
+        yield from ((question.query_id, *found) for found in Counter(hit).items())
+
+
+@result
+def store_side_search(site):
+    for source in ("range", "presence"):
+        for question, rows in site.matches(f"{source}_queries", site.store):
+            yield from ((source, question.query_id, *r.row[:3], r.row.c4) for r in rows)
+
+
+@result
+def search_across_periods(site):
+    parts = []
+    for row, values in site.session_rows:
+        if session := terms.valid_session(*values, minutes=10 * terms.MINUTES):
+            for period, inside in grouped(divmod(m, terms.MINUTES) for m in session.minutes).items():
+                cut = terms.pieces(inside[0], inside[-1])
+                nodes = {n for piece in cut for n in terms.uniform_cover(*piece) if n in site.tokens}
+                starts = ((period * terms.MINUTES + lo, 2**depth) for lo, depth in nodes)
+                parts.append((row.record_id, session, period, [(s, s + n) for s, n in starts]))
+    for question in site.questions("range_queries"):
+        if question.usable:
+            first, last = terms.minute(question.start), terms.minute(question.end)
+            found = grouped(
+                (record_id, (session, period))
+                for record_id, session, period, spans in parts
+                if question.ap in (None, session.ap)
+                if any(start <= last and stop > first for start, stop in spans)
+            )
+            for record_id, matches in found.items():
+                sessions, periods = zip(*matches)
+                yield question.query_id, record_id, len(set(sessions)), min(periods), max(periods)
+
+
+@result
+def access_pattern_leakage(site):
+    matches = site.matches("range_queries", site.store)
+    hit_by = grouped(((id(row), q.query_id) for q, rows in matches for row in rows), sorted)
+    patterns = ((",".join(map(str, hit_by.get(id(row), []))), row) for row in site.store)
+    for pattern, rows in grouped(patterns).items():
+        minutes = set().union(*(row.minutes for row in rows))
+        ends = min(minutes, default=None), max(minutes, default=None)
+        yield pattern, len(rows), n_distinct(row.c1 for row in rows), *ends
+
+
+@result
+def store_upkeep_cycle(site):
+    """The later cutoff and the remembered requests delete whatever the first run left."""
+    rows, devices = site.interpret(append_encrypted(site)), opted_out(site)
+    kept = (r for r in rows if r.c1 not in devices and max(r.minutes, default=7200) >= 7200)
+    for record_id, lists in grouped((row.record_id, row.tokens) for row in kept).items():
+        yield record_id, len(lists), len(set().union(*lists)), sum(map(len, lists))
+
+
+@result
+def legacy_duration_impact(site):
+    seen = set()
+    for line in site.good_lines:
+        for legacy, seconds in enumerate((line.duration, terms.legacy_duration(line.fields[11]))):
+            if stay := terms.valid_session(line.fields[1], line.fields[4], line.start, seconds):
+                days = range(stay.minutes[0] // 1440, stay.minutes[-1] // 1440 + 1)
+                seen |= {((stay.ap, on_day(day)), legacy, stay.mac) for day in days}
+    for cell, readings in grouped((each[:2] for each in seen), Counter).items():
+        yield *cell, readings[0], readings[1]
+
+
+@result
+def audit_sealed_store(site):
+    for row in site.table("sealed_sessions"):
+        texts = {}
+        for column in ("mac_enc", "ap_enc", "stay_enc"):
+            value = getattr(row, column)
+            texts[column] = terms.opened(value, row.record_id, column)
+            if texts[column] is None:
+                yield row.record_id, column, "missing" if value is None else "not_authentic"
+        for name, first in (("mac", 64), ("ap", 96)):
+            if text := texts[f"{name}_enc"]:
+                tag = hmac.digest(bytes(range(first, first + 32)), text.encode(), "sha256").hex()
+                if getattr(row, f"{name}_tag") != tag:
+                    yield row.record_id, f"{name}_tag", "wrong_tag"
+        if stay := texts["stay_enc"]:
+            session = terms.Session("", "", *map(terms.message_time, (stay[:19], stay[20:])))
+            if set(row.tokens or []) != set(terms.sealed_tokens(session)):
+                yield row.record_id, "tokens", "wrong_tokens"

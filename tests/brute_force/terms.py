@@ -70,6 +70,17 @@ def log_duration(text):
     return total
 
 
+def legacy_duration(text):
+    words = text.split(" ")
+    numbers, units = words[::2], words[1::2]
+    limits = [range(1, 32), range(24), range(60), range(60)][-len(units) :]
+    if units != ["days", "hrs", "min", "sec"][-len(units) :]:
+        return None
+    if any(len(number) > 2 or int(number) not in limit for number, limit in zip(numbers, limits)):
+        return None
+    return log_duration(text) + 86400 * ("days" not in units)
+
+
 def log_fields(line):
     """The first 14 fields of a line, or None if it is malformed."""
     fields, rest = [], line + ","
@@ -193,6 +204,16 @@ def plaintext(value):
     return text if ciphertext(text) == value else None
 
 
+def opened(value, record_id, column):
+    """The text of a sealed value in base64, or None."""
+    try:
+        data = base64.b64decode(value or "")
+    except ValueError:
+        return None
+    text = aes.gcm_open(data, bytes(range(32, 48)), f"{record_id}:{column}".encode())
+    return text.decode() if text and base64.b64encode(data).decode() == value else None
+
+
 def encrypted_fields(session):
     stay = f"{time_text(session.start)} {time_text(session.end)}"
     return ciphertext(session.mac), ciphertext(session.ap), ciphertext(stay)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.brute_force import terms
+from tests.brute_force.exact import RESULTS
 from tests.brute_force.site import Site
 from tests.brute_force.terms import EPOCH, Session, at_minute, ciphertext
 
@@ -185,6 +186,22 @@ def stored_rows(site):
     yield from ((FIRST_ID + 1, c1, c2, c3, ciphertext(stay)) for stay in stays)
 
 
+def _sealed_rows(site):
+    """Two sound rows, altered, moved and retagged for the test."""
+    faulty = {record_id for record_id, *_ in RESULTS["audit_sealed_store"](site)}
+    row, *_, other = (each for each in site.table("sealed_sessions") if each.record_id not in faulty)
+    changes = {
+        "record_id": [-1, other.record_id],
+        "mac_enc": [None, "", "!", "AAAA", row.mac_enc[:-4], f"{row.mac_enc}\n", row.ap_enc],
+        "ap_enc": [other.ap_enc, row.ap_enc.swapcase()],
+        "stay_enc": [None, other.stay_enc, row.stay_enc[:-3] + chr(ord(row.stay_enc[-3]) + 1) + "=="],
+        "mac_tag": [None, "", row.mac_tag.upper(), row.ap_tag],
+        "ap_tag": [row.mac_tag],
+        "tokens": [None, [], [*row.tokens, None], row.tokens[::-1] * 2, other.tokens],
+    }
+    return [row._replace(**{name: value}) for name, values in changes.items() for value in values]
+
+
 def _session_rows():
     blanks = [(None, "odd-hall", EPOCH, 1), ("edge", "odd-hall", None, 1), ("a", "b", EPOCH, None)]
     extremes = [("edge", "odd-hall", EPOCH, 2**63 - 1), ("tab\t", "odd-hall", EPOCH, 1)]
@@ -213,6 +230,7 @@ def write_odd_site(sample_dir, target):
         "access_points": PLACES,
         "wifi_sessions": _session_rows(),
         "encrypted_sessions": stored_rows(site),
+        "sealed_sessions": _sealed_rows(site),
         "token_map": [(4094, "too-deep"), (262142 + terms.MINUTES, "beyond"), (2**63 - 1, "last")],
     }
     numbered = {

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.brute_force.terms import at_minute
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import log_line
 from veilspan.cli import main
@@ -50,7 +51,8 @@ def test_from_log_files_to_answers(spark, veilspan, tmp_path):
     ask_sealed = ask.replace("@store", "@sealed").replace("--token-map keyed", "--sealed")
     assert "|odd-hall    |2 " in veilspan(f"--days 2 ask people {ask_sealed}")
 
-    expired = veilspan(f"--days 2 expire --store @store {secrets} --before 2015-10-15T12:00")
+    expire = f"expire --store @store {secrets} --reports @reports --before 2015-10-15T12:00"
+    expired = veilspan(f"--days 2 {expire}")
     assert "safe to delete" in expired
     assert "ann " not in veilspan("preview --store @store --keys @keys.json")
 
@@ -74,11 +76,43 @@ def test_replay_and_upkeep(spark, frame, veilspan, tmp_path):
     assert "token-2076,1" in veilspan("preview --store @store --rows 1")
 
     veilspan("copy --store @store --target @copy --load-id first")
-    veilspan(f"erase --store @copy {trusted} --requests @requests")
+    veilspan(f"--days 2 erase --store @copy {trusted} --requests @requests")
     veilspan(f"--days 2 repair --store @copy {trusted} --token-map @map.txt")
     assert veilspan("compact --store @copy").count("safe to delete") == 3
-    veilspan(f"rotate-key --store @copy --target @rotated {trusted}")
+    veilspan(f"--days 2 rotate-key --store @copy --target @rotated {trusted}")
     assert ids(FolderStore, "rotated") == [12, 14]
+    with pytest.raises(SystemExit, match="2"):
+        veilspan(f"--days 3 repair --store @copy {trusted} --token-map keyed")
+
+
+def test_reloading_indexing_and_asking_the_store_side(spark, frame, veilspan, tmp_path):
+    def ids(name):
+        return sorted(row.record_id for row in spark.read.parquet(f"{tmp_path}/{name}").collect())
+
+    (tmp_path / "log.csv").write_text("\n".join(["header", log_line("ann"), log_line("bo")]))
+    frame([(1, "ann", 0)], schemas.OPT_OUTS).write.parquet(str(tmp_path / "requests"))
+    at_noon = frame([(1, at_minute(720), at_minute(720), None)], schemas.RANGE_QUESTIONS)
+    at_noon.write.parquet(str(tmp_path / "questions"))
+    veilspan("new-keys @keys.json")
+    store = "--store @store --keys @keys.json --token-map keyed --reports @reports"
+
+    veilspan(f"--days 2 load {store} --source @log.csv --load-id old --first-id 7")
+    reloaded = veilspan(f"--days 2 load {store} --source @log.csv --load-id new --empty-first")
+    assert "safe to delete" in reloaded and ids("store") == [1, 2]
+
+    publish = "publish --source @log.csv --target @topic --reports @reports --load-id legacy"
+    veilspan(f"{publish} --first-id 3 --legacy-durations")
+    veilspan(
+        f"--days 2 upkeep {store} --index @index --messages @topic --requests @requests"
+        " --opt-outs @opt-outs --before 2015-10-15T00:00 --load-id nightly"
+    )
+    assert ids("store") == [2, 4]
+
+    # Only the legacy reading makes a stay of the night last until noon.
+    veilspan(f"--days 2 ask records {store} --index @index --questions @questions --out @found")
+    veilspan(f"--days 2 send {store} --range @questions --target @sent")
+    veilspan("match --store @store --index @index --questions @sent --out @matched")
+    assert ids("found") == ids("matched") == [4]
 
 
 def test_plans_can_be_listed_and_run(veilspan, sample_dir):

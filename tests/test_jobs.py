@@ -1,6 +1,10 @@
 """Jobs that fail, run twice, or must keep a secret."""
 
-from datetime import datetime
+import shutil
+from dataclasses import replace
+from datetime import date, datetime
+from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,17 +13,24 @@ from tests import small_site
 from tests.brute_force.terms import KEY, NEW_KEY, at_minute
 from tests.compare import assert_same_rows, rows_of
 from tests.small_site import INVALID_SESSION, SESSION_COLUMNS, SESSIONS
+from veilspan.domain import DomainMismatch, TimeDomain
 from veilspan.jobs import maintenance, producer
 from veilspan.jobs.encryptor import Encryptor
 from veilspan.jobs.sealing import Sealer
-from veilspan.keys import SAMPLE_KEYS
+from veilspan.jobs.upkeep import Upkeep
+from veilspan.keys import KEYS_VARIABLE, SAMPLE_KEYS
 from veilspan.operators import releases, sealed
-from veilspan.operators.encryption import decrypt_sessions, stored_form
+from veilspan.operators.encryption import Scheme, decrypt_sessions, stored_form
 from veilspan.operators.frames import with_columns
 from veilspan.operators.questions import open_questions
-from veilspan.sources import schemas, scratch
+from veilspan.operators.token_map import TokenMap
+from veilspan.plans.catalog import PLANS
+from veilspan.plans.workspace import SAMPLE, Settings
+from veilspan.sources import schemas, scratch, topics
+from veilspan.sources.files import Folder
 from veilspan.sources.reports import Reports
 from veilspan.sources.stores import FolderStore, SealedStore
+from veilspan.sources.token_index import TokenIndex
 from veilspan.sources.topics import stream_parquet
 from veilspan.streaming import ingest
 from veilspan.streaming.runner import Schedule
@@ -99,16 +110,65 @@ def test_a_repeated_erasure_keeps_its_first_receipts(spark, frame, store, report
     for _ in range(2):
         maintenance.erase_devices(store, requests, KEY, reports)
         assert ids(store) == [3, 4]
-    assert [row.n_rows for row in rows_of(reports.read(spark, "erasure_receipts"))] == [2]
+    receipts = rows_of(reports.read(spark, "erasure_receipts"))
+    assert [(row.n_rows, row.complete) for row in receipts] == [(2, True)]
 
 
-def test_expiry_keeps_a_session_that_reaches_the_cutoff(store, scheme):
-    maintenance.expire_records(store, scheme.token_map, datetime(2015, 10, 15, 2, 7))
+@pytest.mark.parametrize("renames_before_the_stop", [0, 1])
+def test_a_stopped_erasure_of_an_earlier_store_is_finished_and_says_what_is_left(
+    spark, frame, store, reports, tmp_path, monkeypatch, renames_before_the_stop
+):
+    def erase():
+        requests = frame([(1, "device-a", 0)], schemas.OPT_OUTS)
+        later_run = FolderStore(spark, store.folder.path), requests, KEY, Reports(reports.path)
+        maintenance.erase_devices(*later_run)
+        return rows_of(reports.read(spark, "erasure_receipts").orderBy("complete"))[-1]
+
+    def stopping(folder, name):
+        if not next(renames_left):
+            raise OSError("stopped")
+        rename(folder, name)
+
+    rename, renames_left = Folder.rename, count(renames_before_the_stop, -1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "rename", stopping)
+        erase()
+    assert ids(store) == [3, 4]
+
+    receipt = erase()
+    assert sorted(row.record_id for row in spark.read.parquet(store.folder.path).collect()) == [3, 4]
+    (left,) = [row.folder for row in rows_of(reports.read(spark, "retired_folders"))]
+    assert (receipt.n_rows, receipt.complete, receipt.left_to_delete) == (2, False, [left])
+
+    assert Path(left).is_relative_to(tmp_path)
+    shutil.rmtree(left)
+    assert erase()[3:6] == (2, True, [])
+
+
+def test_expiry_keeps_a_session_that_reaches_the_cutoff(store, scheme, reports):
+    maintenance.expire_records(store, scheme.token_map, datetime(2015, 10, 15, 2, 7), reports)
     assert ids(store) == [2, 3, 4]
-    maintenance.expire_records(store, scheme.token_map, datetime(2015, 10, 15, 2, 8))
+    maintenance.expire_records(store, scheme.token_map, datetime(2015, 10, 15, 2, 8), reports)
     assert ids(store) == [3, 4]
 
 
+def test_upkeep_remembers_opt_outs_and_can_be_repeated(spark, frame, store, scheme, reports):
+    def run(run_id, sessions, requests):
+        encryptor = Encryptor.open(FolderStore(spark, store.folder.path), scheme, reports)
+        index = TokenIndex(spark, f"{reports.path}-index")
+        inputs = small_site.messages(frame, sessions), frame(requests, schemas.OPT_OUTS)
+        job = Upkeep(encryptor, index, f"{reports.path}-opt-outs")
+        job.run(*inputs, datetime(2015, 10, 15), run_id)
+        indexed = {row.record_id for row in spark.read.parquet(index.folder.path).collect()}
+        assert sorted(indexed) == ids(store)
+        return ids(store)
+
+    assert run("monday", [INVALID_SESSION], [(1, "device-a", 0)]) == [3, 4]
+    later = [(8, *SESSIONS[0][1:]), (9, *SESSIONS[3][1:]), INVALID_SESSION]
+    assert run("tuesday", later, []) == run("tuesday", later, []) == [3, 4, 9]
+    assert reports.read(spark, "rejected_messages").count() == 2
+
+
 def test_repair_restores_cut_lists(store, stored, scheme, reports):
     store.replace(with_columns(stored, c3="left(c3, 70)"))
     maintenance.repair_time_index(store, scheme, reports)
@@ -118,12 +178,92 @@ def test_repair_restores_cut_lists(store, stored, scheme, reports):
 def test_a_repeated_key_rotation_loses_no_row(spark, store, reports, tmp_path):
     target = FolderStore(spark, tmp_path / "rotated")
     for _ in range(2):
-        maintenance.rotate_key(store.read(), target, KEY, NEW_KEY, reports)
+        maintenance.rotate_key(store.read(), target, KEY, NEW_KEY, small_site.DOMAIN, reports)
     opened = rows_of(decrypt_sessions(target.read(), NEW_KEY, small_site.DOMAIN))
     found = [(r.record_id, r.mac_address, r.access_point, r.start_s) for r in opened]
     assert_same_rows(found, [session[:4] for session in SESSIONS])
 
 
+def test_rotations_that_share_their_reports_each_account_for_every_row(
+    spark, stored, reports, tmp_path
+):
+    def rotate(rows, name):
+        target = FolderStore(spark, tmp_path / name)
+        maintenance.rotate_key(rows, target, KEY, NEW_KEY, small_site.DOMAIN, reports)
+        return len(ids(target)), reports.read(spark, "unrotated_rows").count()
+
+    # The damage is made up for the test.
+    damaged = scratch.save(with_columns(stored, c4="IF(record_id = 1, 'cut', c4)"))
+    assert rotate(damaged, "first") == rotate(damaged, "first") == (3, 1)
+    assert rotate(damaged, "second") == (3, 2)
+    with pytest.raises(ValueError, match="use a new store"):
+        rotate(damaged.union(stored), "second")
+
+
+def test_migrating_a_grown_store_adds_just_what_is_new(spark, stored, reports, tmp_path):
+    target = SealedStore(spark, tmp_path / "sealed")
+    sealer = Sealer.open(target, SAMPLE_KEYS.seal, small_site.DOMAIN, reports).prepared()
+    for rows in (stored.where("record_id < 3"), stored, stored):
+        sealer.migrate(rows, KEY)
+    assert ids(target) == [1, 2, 3, 4]
+
+
+def test_damaged_names_are_reported_and_blank_no_answer(spark, frame, reports):
+    keys, domain = SAMPLE_KEYS.seal, small_site.DOMAIN
+    rows = sealed.seal(small_site.placed(frame), keys, sealed.sealed_indexer(spark, keys, domain))
+    # Made up for the test: the lobby's first row is altered, and the library's is retagged.
+    lobby = sealed.tag("access_point", keys).replace("access_point)", "'lobby')")
+    tampered = with_columns(rows, ap_enc="IF(record_id = 1, stay_enc, ap_enc)", ap_tag=lobby)
+    question = frame([(1, at_minute(0), at_minute(100), None)], schemas.RANGE_QUESTIONS)
+    counts = sealed.count_people(scratch.save(tampered), question, keys, domain, reports)
+    assert rows_of(counts) == [(1, "lobby", 2, 3)]
+    assert sorted(row.record_id for row in rows_of(reports.read(spark, "damaged_names"))) == [1, 2]
+
+
+def test_a_store_refuses_another_domain(spark, store, scheme, reports):
+    Encryptor.open(store, scheme, reports)
+    shifted = replace(small_site.DOMAIN, first_day=date(2015, 10, 16))
+    with pytest.raises(DomainMismatch):
+        Encryptor.open(store, Scheme(KEY, TokenMap.keyed(spark, NEW_KEY, shifted)), reports)
+
+
+@pytest.mark.parametrize("days", [50, 200])
+def test_a_token_map_refuses_a_domain_of_another_length(spark, sample_dir, days):
+    with pytest.raises(DomainMismatch):
+        PLANS["people_count"](spark, sample_dir, Settings(SAMPLE_KEYS, TimeDomain(days=days)))
+
+
+def test_plans_assume_no_keys(spark, sample_dir, monkeypatch):
+    monkeypatch.delenv(KEYS_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match=KEYS_VARIABLE):
+        PLANS["encrypt_identifiers"](spark, sample_dir)
+
+
+def test_no_plaintext_is_left_in_scratch_space(spark, sample_dir):
+    def tables_left_by(name):
+        shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+        earlier = set(shared.glob("*-scratch-*"))
+        PLANS[name](spark, sample_dir, SAMPLE).count()
+        return set(shared.glob("*-scratch-*")) - earlier
+
+    assert not tables_left_by("publish_wifi_log")
+    for table in tables_left_by("reconcile_topic_with_store"):
+        assert spark.read.parquet(str(table)).columns == ["record_id", "c1", "c2", "c4", "readable"]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(
+    spark, frame, scheme, reports, tmp_path, monkeypatch
+):
+    small_site.messages(frame, SESSIONS).repartition(3).write.parquet(str(tmp_path / "topic"))
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    messages = stream_parquet(spark, tmp_path / "topic", schemas.MESSAGES)
+    encryptor = Encryptor.open(FolderStore(spark, tmp_path / "store"), scheme, reports)
+    schedule = Schedule(tmp_path / "checkpoint", interval=None)
+    ingest.encrypt_messages(messages, encryptor, schedule).awaitTermination()
+    assert ids(encryptor.store) == [1, 2, 3, 4] and encryptor.store.n_loads() > 1
+    assert len(list((tmp_path / "reports").glob("rejected_messages/*/load=*"))) == 1
+
+
 def test_a_sealed_search_skips_other_days_but_misses_nothing(spark, frame, reports, tmp_path):
     keys, domain = SAMPLE_KEYS.seal, small_site.DOMAIN
     overnight = (6, "device-e", "lobby", at_minute(2879), 3 * 3600)

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 
 from tests.brute_force.site import grouped
 from tests.compare import assert_same_rows, rows_of
-from veilspan.sources import schemas, scratch, text_files, topics
+from veilspan.domain import DomainMismatch
+from veilspan.sources import live_tables, schemas, scratch, text_files, topics
 from veilspan.sources.live_tables import TallyTable, UpsertTable
 from veilspan.sources.reports import Reports
-from veilspan.sources.stores import FolderStore, JdbcStore
+from veilspan.sources.stores import FolderStore, JdbcStore, bind_stamp
 
 FIRST = [(1, "a", "b", "t,0", "d"), (1, "a", "b", "t,0", "d"), (2, None, "é", "x" * 70_000, "")]
 SECOND = [(-7, "e", "f", None, "h")]
@@ -60,6 +61,40 @@ def test_replaced_files_of_earlier_runs_are_left_to_their_owner(spark, frame, tm
     assert_same_rows(rows_of(FolderStore(spark, retired).read()), FIRST)
 
 
+def test_no_replaced_row_of_a_long_run_stays_on_disk(spark, frame, tmp_path):
+    store, rows = FolderStore(spark, tmp_path), frame(SECOND, schemas.STORE)
+    for number in range(150):
+        store.append(rows, f"batch-{number}")
+    store.replace(rows)
+    store.replace(rows.limit(0))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 0
+    assert store.retired_folders() == []
+    assert not FolderStore(spark, tmp_path).append(rows, "batch-0")
+
+
+def test_a_store_keeps_its_stamp(store, frame):
+    assert store.stamp() is None
+    bind_stamp(store, "abc")
+    store.replace(frame(SECOND, schemas.STORE))
+    bind_stamp(store, "abc")
+    with pytest.raises(DomainMismatch):
+        bind_stamp(store, "def")
+
+
+def test_a_backfill_is_cut_into_successive_slices(spark):
+    parts = topics.id_slices(spark.range(1000).selectExpr("id * id AS record_id"), 300)
+    ids = [sorted(row.record_id for row in part.collect()) for part in parts]
+    assert sum(ids, []) == [n * n for n in range(1000)] and max(map(len, ids)) <= 300
+
+
+def test_a_live_table_compacts_itself(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "MAX_LOADS", 2)
+    table = TallyTable(spark, tmp_path, {"k": "string"}, {"n": "sum"})
+    for number in (0, 1, 2, 2):
+        table.update(frame([("a", 1)], "k string, n bigint"), number, f"b{number}")
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("k", "n")) == [("a", 3)]
+
+
 def test_foreign_folders_and_unfit_load_ids_are_refused(spark, frame, tmp_path):
     rows = frame(SECOND, schemas.STORE)
     rows.write.parquet(str(tmp_path / "foreign"))

@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from veilspan import commands
-from veilspan.domain import TimeDomain
+from veilspan.domain import DomainMismatch, TimeDomain
 from veilspan.plans.catalog import PLANS
+from veilspan.sources import scratch
 
 # Adds a command, given its name, what it runs and its shared options, and returns its parser.
 AddCommand = Callable[..., ArgumentParser]
@@ -17,6 +18,7 @@ AddCommand = Callable[..., ArgumentParser]
 _SECRETS = ("--keys", "--token-map")
 _TOPIC = "a folder, or kafka://<servers>/<topic>"
 _STORE = "a folder, or jdbc:<url>#<table>"
+_INDEX = "the folder of the store's token index"
 
 # Options that several commands share, with the arguments of ``add_argument``.
 _SHARED = {
@@ -68,6 +70,18 @@ def _add_loading(command: AddCommand) -> None:
     sub.add_argument("--copies", type=int, default=1, help="replay a load this many times")
     sub.add_argument("--days-apart", type=int, default=11, help="shift between replayed copies")
 
+    sub.add_argument(
+        "--legacy-durations",
+        action="store_true",
+        help="add a day to durations without days, as the old producer did",
+    )
+
+    sub = command("load", commands.load, "--store", *_SECRETS, "--reports")
+    sub.add_argument("--source", required=True, help="a CSV file, or a folder of them")
+    sub.add_argument("--load-id", required=True)
+    sub.add_argument("--first-id", type=int, default=1)
+    sub.add_argument("--empty-first", action="store_true", help="replace all rows of the store")
+
     sub = command("encrypt", commands.encrypt, *_SECRETS, "--reports", "--interval", "--once")
     sub.add_argument("--source", required=True, help=_TOPIC)
     sub.add_argument("--target", required=True, help=_STORE)
@@ -98,18 +112,38 @@ def _add_reading(command: AddCommand) -> None:
     source.add_argument("--between", nargs=2, type=datetime.fromisoformat, metavar="TIME")
     sub.add_argument("--access-point")
     sub.add_argument("--mac-address")
+    sub.add_argument("--index", help=_INDEX)
     sub.add_argument("--out", help="folder to write all answers to")
 
+    sub = command("send", commands.send, "--store", *_SECRETS, "--reports")
+    sub.add_argument("--range", help="a Parquet table of questions about places")
+    sub.add_argument("--presence", help="a Parquet table of questions about devices")
+    sub.add_argument("--target", required=True, help="a folder that the store's side may read")
+
+    sub = command("match", commands.match, "--store", "--rows")
+    sub.add_argument("--questions", required=True, help="the folder that send wrote")
+    sub.add_argument("--index", help=_INDEX)
+    sub.add_argument("--out", help="folder to write all matching rows to")
+
 
 def _add_upkeep(command: AddCommand) -> None:
     sub = command("erase", commands.erase, "--store", "--keys", "--reports")
     sub.add_argument("--requests", required=True, help="a Parquet table of opt-out requests")
 
-    sub = command("expire", commands.expire, "--store", *_SECRETS)
+    sub = command("expire", commands.expire, "--store", *_SECRETS, "--reports")
     sub.add_argument("--before", required=True, type=datetime.fromisoformat, metavar="TIME")
 
     command("repair", commands.repair, "--store", *_SECRETS, "--reports")
     command("compact", commands.compact, "--store")
+    command("index", commands.index, "--store").add_argument("--index", required=True, help=_INDEX)
+
+    sub = command("upkeep", commands.upkeep, "--store", *_SECRETS, "--reports")
+    sub.add_argument("--index", required=True, help=_INDEX)
+    sub.add_argument("--messages", required=True, help="a Parquet table of new messages")
+    sub.add_argument("--requests", required=True, help="a Parquet table of new opt-out requests")
+    sub.add_argument("--opt-outs", required=True, help="folder that remembers earlier requests")
+    sub.add_argument("--before", required=True, type=datetime.fromisoformat, metavar="TIME")
+    sub.add_argument("--load-id", required=True, help="names this run; repeat it after a failure")
 
     sub = command("copy", commands.copy, "--store")
     sub.add_argument("--target", required=True, help=_STORE)
@@ -138,6 +172,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
     try:
-        args.run(commands.Context(args))
-    except commands.UsageError as error:
+        with scratch.scope():
+            args.run(commands.Context(args))
+    except (commands.UsageError, DomainMismatch) as error:
         parser.error(str(error))

@@ -13,9 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.domain import TimeDomain
-from veilspan.jobs import maintenance, producer
+from veilspan.jobs import answering, asking, maintenance, producer
 from veilspan.jobs.encryptor import Encryptor
 from veilspan.jobs.sealing import Sealer
+from veilspan.jobs.upkeep import Upkeep
 from veilspan.keys import SAMPLE_KEYS, Keyring, new_key_file
 from veilspan.operators import presence, sealed, search, store_side
 from veilspan.operators.encryption import Scheme
@@ -27,8 +28,16 @@ from veilspan.plans.workspace import Settings
 from veilspan.session import start_session
 from veilspan.sources import schemas, text_files
 from veilspan.sources.reports import Reports
-from veilspan.sources.stores import FolderStore, JdbcStore, SealedStore, Store
+from veilspan.sources.stores import (
+    FolderStore,
+    JdbcStore,
+    SealedStore,
+    Store,
+    bind_stamp,
+    check_domain,
+)
 from veilspan.sources.tables import FolderTable, write_table
+from veilspan.sources.token_index import TokenIndex
 from veilspan.sources.topics import FolderTopic, KafkaTopic, Topic
 from veilspan.streaming import ingest
 from veilspan.streaming.runner import Batch, Schedule
@@ -42,7 +51,7 @@ QUESTION_KINDS = {
     "whereabouts": (schemas.PRESENCE_QUESTIONS, presence.detail_presence),
     "contacts": (schemas.PRESENCE_QUESTIONS, presence.count_contacts),
 }
-SEALED_ANSWERS = {"people": sealed.count_people, "presence": sealed.check_presence}
+SEALED_ANSWERS = ("people", "presence")
 
 
 class UsageError(Exception):
@@ -89,6 +98,17 @@ class Context:
         """The store of ``--store``."""
         return self.open_store(self.args.store)
 
+    @cached_property
+    def checked_store(self) -> Store:
+        """The same, once it is clear that it was written with this time domain and key."""
+        check_domain(self.store, self.domain, self.keys.store)
+        return self.store
+
+    @cached_property
+    def index(self) -> TokenIndex | None:
+        """The token index of ``--index``, if that is given."""
+        return TokenIndex(self.spark, self.args.index) if self.args.index else None
+
     @property
     def schedule(self) -> Schedule:
         """The checkpoint and pace of a stream."""
@@ -125,11 +145,12 @@ class Context:
         """Write a result if there is a path for it, and print its first rows."""
         (write_table(result, path) if path else result).show(self.args.rows, truncate=False)
 
-    def name_retired_folders(self) -> None:
-        """Tell the store's owner what is left to delete."""
-        if isinstance(self.store, FolderStore):
-            for folder in self.store.retired_folders():
-                print(f"no longer read, and safe to delete: {folder}")
+
+def _name_retired_folders(*tables: Store | FolderTable) -> None:
+    """Tell the owner what is left to delete."""
+    for table in tables:
+        for folder in table.retired_folders():
+            print(f"no longer read, and safe to delete: {folder}")
 
 
 def new_keys(context: Context) -> None:
@@ -145,18 +166,28 @@ def publish(context: Context) -> None:
     if args.checkpoint and args.copies != 1:
         raise UsageError("--copies needs --load-id")
     topic = context.open_topic(args.target)
+    reading = {"first_id": args.first_id, "legacy_durations": args.legacy_durations}
     if args.checkpoint:
         files = text_files.stream_splits(context.spark, args.source)
-        query = ingest.publish_lines(files, topic, reports, context.schedule, args.first_id)
-        query.awaitTermination()
+        ingest.publish_lines(files, topic, reports, context.schedule, **reading).awaitTermination()
         return
     lines = text_files.read_lines(context.spark, args.source)
     next_id = producer.replay_log(
-        lines, topic, reports, args.load_id, args.copies, args.days_apart, args.first_id
+        lines, topic, reports, args.load_id, args.copies, args.days_apart, **reading
     )
     print(f"next free record id: {next_id}")
 
 
+def load(context: Context) -> None:
+    """Encrypt CSV logs straight into a store, adding to it or in place of all that it holds."""
+    args = context.args
+    encryptor = Encryptor.open(context.store, context.scheme, context.reports)
+    lines = text_files.read_lines(context.spark, args.source)
+    next_id = encryptor.load_log(lines, args.load_id, args.first_id, args.empty_first)
+    print(f"next free record id: {next_id}")
+    _name_retired_folders(context.store)
+
+
 def encrypt(context: Context) -> None:
     """Encrypt and store the messages of a topic as they arrive."""
     args = context.args
@@ -183,7 +214,7 @@ def seal(context: Context) -> None:
 
 def migrate(context: Context) -> None:
     """Copy the records of a five-column store into a sealed one."""
-    context.open_sealer().migrate(spread(context.store.read()), context.keys.store)
+    context.open_sealer().migrate(spread(context.checked_store.read()), context.keys.store)
 
 
 def preview(context: Context) -> None:
@@ -200,17 +231,50 @@ def ask(context: Context) -> None:
     args = context.args
     if args.sealed and args.kind not in SEALED_ANSWERS:
         raise UsageError(f"a sealed store answers {' and '.join(SEALED_ANSWERS)}")
+    if args.index and (args.sealed or args.kind != "records"):
+        raise UsageError("an index answers for the records of a five-column store")
     schema, answer = QUESTION_KINDS[args.kind]
     questions = _questions(context, schema)
     with context.reports.adding("unusable_questions", unusable_questions(questions)):
         if args.sealed:
-            rows = spread(SealedStore(context.spark, args.store).read())
-            result = SEALED_ANSWERS[args.kind](rows, questions, context.keys.seal, context.domain)
+            result = _ask_sealed(context, questions)
         else:
-            result = answer(spread(context.store.read()), questions, context.scheme)
+            stored = context.checked_store.read()
+            if context.index:
+                result = search.search_index(context.index, questions, context.scheme)
+            else:
+                result = answer(spread(stored), questions, context.scheme)
         context.deliver(result, args.out)
 
 
+def _ask_sealed(context: Context, questions: DataFrame) -> DataFrame:
+    store, keys = SealedStore(context.spark, context.args.store), context.keys.seal
+    check_domain(store, context.domain, keys.tokens)
+    if context.args.kind == "people":
+        return sealed.count_people(store.read(), questions, keys, context.domain, context.reports)
+    return sealed.check_presence(store.read(), questions, keys, context.domain)
+
+
+def send(context: Context) -> None:
+    """Write encrypted questions for the store's own side to answer."""
+    args = context.args
+    kinds = {"range": schemas.RANGE_QUESTIONS, "presence": schemas.PRESENCE_QUESTIONS}
+    paths = {source: vars(args)[source] for source in kinds}
+    sources = {source: context.table(path, kinds[source]) for source, path in paths.items() if path}
+    if not sources:
+        raise UsageError("give --range or --presence questions")
+    check_domain(context.store, context.domain, context.keys.store)
+    target = answering.EncryptedQuestions(context.spark, args.target)
+    asking.send_questions(sources, context.scheme, target, context.reports)
+
+
+def match(context: Context) -> None:
+    """On the store's side, find the rows that match encrypted questions. Needs no secret."""
+    questions = answering.EncryptedQuestions(context.spark, context.args.questions)
+    found = answering.answer_questions(context.store.read(), questions, context.index)
+    context.deliver(found, context.args.out)
+
+
 def _questions(context: Context, schema: schemas.Schema) -> DataFrame:
     """The table of ``--questions``, or the one question that the other options spell out."""
     args = context.args
@@ -227,31 +291,52 @@ def _questions(context: Context, schema: schemas.Schema) -> DataFrame:
 def erase(context: Context) -> None:
     """Delete the sessions of the devices that opted out."""
     requests = context.table(context.args.requests, schemas.OPT_OUTS)
-    maintenance.erase_devices(context.store, requests, context.keys.store, context.reports)
-    context.name_retired_folders()
+    maintenance.erase_devices(context.checked_store, requests, context.keys.store, context.reports)
+    _name_retired_folders(context.store)
 
 
 def expire(context: Context) -> None:
     """Delete the sessions that ended before a time."""
-    maintenance.expire_records(context.store, context.scheme.token_map, context.args.before)
-    context.name_retired_folders()
+    token_map, cutoff = context.scheme.token_map, context.args.before
+    maintenance.expire_records(context.checked_store, token_map, cutoff, context.reports)
+    _name_retired_folders(context.store)
 
 
 def repair(context: Context) -> None:
     """Rebuild damaged token lists from the encrypted stays."""
     maintenance.repair_time_index(context.store, context.scheme, context.reports)
-    context.name_retired_folders()
+    _name_retired_folders(context.store)
+
+
+def index(context: Context) -> None:
+    """Write the token index of a store as it is now. Needs no secret."""
+    context.index.rebuild(spread(context.store.read()))
+    _name_retired_folders(context.index)
+
+
+def upkeep(context: Context) -> None:
+    """Load new messages, erase and expire rows, and bring the token index up to date."""
+    args = context.args
+    encryptor = Encryptor.open(context.store, context.scheme, context.reports)
+    messages = context.table(args.messages, schemas.MESSAGES)
+    requests = context.table(args.requests, schemas.OPT_OUTS)
+    job = Upkeep(encryptor, context.index, args.opt_outs)
+    job.run(spread(messages), requests, args.before, args.load_id)
+    _name_retired_folders(context.store, context.index)
 
 
 def compact(context: Context) -> None:
     """Rewrite the many small loads of a stream as one."""
     maintenance.compact(context.store)
-    context.name_retired_folders()
+    _name_retired_folders(context.store)
 
 
 def copy(context: Context) -> None:
     """Append the rows of one store to another, such as from a database to a folder."""
-    context.open_store(context.args.target).append(context.store.read(), context.args.load_id)
+    target = context.open_store(context.args.target)
+    if stamp := context.store.stamp():
+        bind_stamp(target, stamp)
+    target.append(context.store.read(), context.args.load_id)
 
 
 def rotate_key(context: Context) -> None:
@@ -260,8 +345,8 @@ def rotate_key(context: Context) -> None:
     if args.target.rstrip("/") == args.store.rstrip("/"):
         raise UsageError("rotate into a new store, so that no store mixes keys")
     keys, target = context.keys, context.open_store(args.target)
-    stored = spread(context.store.read())
-    maintenance.rotate_key(stored, target, keys.store, keys.next_store, context.reports)
+    stored, domain = spread(context.checked_store.read()), context.domain
+    maintenance.rotate_key(stored, target, keys.store, keys.next_store, domain, context.reports)
 
 
 def list_plans(context: Context) -> None:

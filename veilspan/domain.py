@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hmac
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
 
 MINUTES_PER_DAY = 1440
 CHUNK_LENGTHS = tuple(2**depth for depth in range(2, 11))
 
 
+class DomainMismatch(ValueError):
+    """A store or token map is opened with another time domain than it was made for."""
+
+
 @dataclass(frozen=True)
 class TimeDomain:
     """A run of whole UTC days, seen as the leaves of a binary tree of minutes.
@@ -63,6 +68,15 @@ class TimeDomain:
         """How many nodes a complete token map labels."""
         return sum(len(self.node_numbers(depth)) for depth in self.depths)
 
+    def repeated(self, periods: int) -> TimeDomain:
+        """The time that so many successive domains of this length hold."""
+        return replace(self, days=periods * self.days)
+
+    def stamp(self, key: bytes) -> str:
+        """A keyed digest by which a store remembers its domain without learning its dates."""
+        description = f"domain:{self.first_day}:{self.days}:{self.chunk_minutes}"
+        return hmac.digest(key, description.encode(), "sha256").hex()
+
     def node_numbers(self, depth: int) -> range:
         """Numbers of the domain's nodes of one depth, counted breadth-first below the root."""
         first = (self.leaves >> depth) - 2

@@ -13,6 +13,11 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 # The units of a duration, in the order in which they are written, and their seconds.
 DURATION_UNITS = {"days": 86400, "hrs": 3600, "min": 60, "sec": 1}
 
+# What the old producer accepted: the fields of a date's day and time, from the seconds upwards.
+_LEGACY_DURATION = (
+    r"\A((((0?[1-9]|[12]\d|3[01]) days )?([01]?\d|2[0-3]) hrs )?[0-5]?\d min )?[0-5]?\d sec\z"
+)
+
 # A field and its comma. \G ties each match to the end of the last, so matching stops at broken
 # quoting. Possessive quantifiers keep the work linear in the length of the line.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
@@ -50,3 +55,12 @@ def parse_log_duration(text: str) -> str:
         for unit, seconds in DURATION_UNITS.items()
     )
     return rf"IF(concat({text}, ' ') RLIKE r'\A{shape}\z', {total}, NULL)"
+
+
+def parse_legacy_duration(text: str) -> str:
+    """A duration's seconds as the old producer read them, else null.
+
+    It took the text for a date, whose day is 1 unless written, so short durations gain a day.
+    """
+    extra = f"IF(contains({text}, 'days'), 0, {DURATION_UNITS['days']})"
+    return f"IF({text} RLIKE r'{_LEGACY_DURATION}', {parse_log_duration(text)} + {extra}, NULL)"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from veilspan.domain import TimeDomain
 from veilspan.jobs.intake import accepting_messages, accepting_sessions
+from veilspan.jobs.maintenance import rewrite
 from veilspan.jobs.producer import number_good_lines
 from veilspan.operators import store_side
 from veilspan.operators.encryption import Scheme, encrypt_fields, stored_form
@@ -20,8 +21,9 @@ from veilspan.operators.sessions import STAY
 from veilspan.operators.skew import Lookup
 from veilspan.operators.time_index import split_into_periods
 from veilspan.operators.token_map import TokenMap
+from veilspan.sources import scratch
 from veilspan.sources.reports import Reports
-from veilspan.sources.stores import Store
+from veilspan.sources.stores import PeriodStore, Store, bind_domain
 from veilspan.sources.tables import write_table
 
 # Two stored rows that agree in these columns are the same record.
@@ -44,9 +46,9 @@ class Encryptor:
 
     @classmethod
     def open(cls, store: Store, scheme: Scheme, reports: Reports) -> Encryptor:
-        """Create the store if need be, and check the token map before anything is written."""
-        store.create()
+        """Create the store if need be, and check map and domain before anything is written."""
         report_missing_nodes(scheme.token_map, reports)
+        bind_domain(store, scheme.domain, scheme.key)
         return cls(store, scheme, reports)
 
     @property
@@ -63,38 +65,33 @@ class Encryptor:
         with accepting_messages(messages, self.domain, self.reports.for_load(load_id)) as valid:
             self.store.append(stored_form(valid, self.scheme), load_id)
 
+    @scratch.scope()
     def load_new_messages(self, messages: DataFrame, load_id: str) -> None:
-        """Append, once each, the records among the valid messages that the store lacks.
-
-        Only stored rows in the load's range of ids are read. Ids count up, so Parquet statistics
-        or the database's index skip most of a large store.
-        """
+        """Append, once each, the records among the valid messages that the store lacks."""
         with accepting_messages(messages, self.domain, self.reports.for_load(load_id)) as valid:
             records = valid.selectExpr("record_id", *STAY, "first_minute", "last_minute")
             arrived = Lookup.save(encrypt_fields(records.distinct(), self.scheme.key).drop(*STAY))
-        if arrived.is_empty:
-            return
-        least, greatest = arrived.table.selectExpr("min(record_id)", "max(record_id)").first()
-        nearby = self.store.read().where(f"record_id BETWEEN {least}L AND {greatest}L")
-        held = arrived.view(*RECORD).join(nearby.selectExpr(*RECORD), RECORD, "semi").distinct()
-        lacking = Lookup(held, arrived.n_bytes).join(spread(arrived.table), RECORD, "anti")
-        self.store.append(self.scheme.indexer.with_token_list(lacking), load_id)
+        if not arrived.is_empty:
+            lacking = store_side.lacking_rows(arrived, self.store.read(), RECORD)
+            self.store.append(self.scheme.indexer.with_token_list(lacking), load_id)
 
     def load_sessions(self, sessions: DataFrame, load_id: str, empty_first: bool = False) -> None:
         """Store one row per valid session; earlier rows go only if ``empty_first`` is set."""
         with accepting_sessions(sessions, self.domain, self.reports.for_load(load_id)) as valid:
             rows = stored_form(valid, self.scheme)
             if empty_first:
-                self.store.replace(rows)
+                rewrite(self.store, rows, self.reports)
             else:
                 self.store.append(rows, load_id)
 
+    @scratch.scope()
     def load_log(
         self, lines: DataFrame, load_id: str, first_id: int = 1, empty_first: bool = False
-    ) -> None:
-        """Store a log without passing it through a topic, numbering it like the producer."""
-        numbered, _ = number_good_lines(lines, self.reports.for_load(load_id), first_id)
-        self.load_sessions(spread(numbered), load_id, empty_first)
+    ) -> int:
+        """Store a log without a topic, numbering it like the producer; return the next free id."""
+        numbered, next_id = number_good_lines(lines, self.reports.for_load(load_id), first_id)
+        self.load_sessions(spread(scratch.save(numbered)), load_id, empty_first)
+        return next_id
 
     def merge_sessions(self, sessions: DataFrame, load_id: str) -> None:
         """Leave one row per record id: a stored one if there is any, else an incoming one.
@@ -105,7 +102,8 @@ class Encryptor:
             incoming = stored_form(valid, self.scheme).selectExpr("*", "true AS is_new")
             both = self.store.read().selectExpr("*", "false AS is_new").unionByName(incoming)
             origin = "IF(is_new, 'incoming', 'stored') AS origin"
-            self.store.replace(store_side.first_per_id(both, "is_new").selectExpr("*", origin))
+            merged = store_side.first_per_id(both, "is_new").selectExpr("*", origin)
+            rewrite(self.store, merged, self.reports)
 
 
 def index_periods(
@@ -115,9 +113,28 @@ def index_periods(
 
     The table shows each row's minutes in clear, so it belongs to the trusted side.
     """
-    all_periods = replace(scheme.domain, days=periods * scheme.domain.days)
-    with accepting_sessions(sessions, all_periods, reports) as valid:
+    with accepting_sessions(sessions, scheme.domain.repeated(periods), reports) as valid:
         report_missing_nodes(scheme.token_map, reports)
         parts = split_into_periods(valid, scheme.domain)
         rows = parts.selectExpr("record_id", "period_no", "first_minute", "last_minute")
         return write_table(scheme.indexer.with_token_list(rows), target, ["period_no"])
+
+
+def load_periods(
+    sessions: DataFrame,
+    store: PeriodStore,
+    scheme: Scheme,
+    reports: Reports,
+    load_id: str,
+    periods: int = 10,
+) -> None:
+    """Append sessions over several successive domains, encrypted, once for each that they touch.
+
+    Every part keeps the whole stay in ``c4`` and indexes only its own period's minutes.
+    """
+    report_missing_nodes(scheme.token_map, reports)
+    bind_domain(store, scheme.domain, scheme.key)
+    all_periods = scheme.domain.repeated(periods)
+    with accepting_sessions(sessions, all_periods, reports.for_load(load_id)) as valid:
+        indexed = scheme.indexer.with_token_list(split_into_periods(valid, scheme.domain))
+        store.append(encrypt_fields(indexed, scheme.key), load_id)

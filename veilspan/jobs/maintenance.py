@@ -1,25 +1,42 @@
 """Jobs that rewrite a store.
 
 Each replaces the store's content in one step, so a stopped job has changed nothing and can simply
-be run again. A folder store keeps the files of earlier runs until their owner deletes them:
-see ``FolderTable.retired_folders``. Erasure and expiry are complete only once that is done.
+be run again. Readers of a folder store never see replaced rows, but the files of earlier runs
+stay until their owner deletes them. The report ``retired_folders`` names them, and erasure and
+expiry are complete only once they are gone.
 """
 
 import logging
 from datetime import datetime
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from veilspan.domain import TimeDomain
+from veilspan.functions.literals import literal
 from veilspan.operators import integrity, store_side
 from veilspan.operators.encryption import Scheme, encrypt_columns, rekey
-from veilspan.operators.frames import aggregate, spread
+from veilspan.operators.frames import aggregate, content_digest, spread
 from veilspan.operators.skew import Lookup
 from veilspan.operators.token_map import TokenMap
 from veilspan.sources import scratch
 from veilspan.sources.reports import Reports
 from veilspan.sources.schemas import STORE
-from veilspan.sources.stores import Store
-from veilspan.sources.tables import write_table
+from veilspan.sources.stores import Store, bind_domain, check_domain
+from veilspan.sources.tables import FolderTable, write_table
+
+
+def rewrite(store: Store, rows: DataFrame, reports: Reports) -> None:
+    """Replace the store's content, and report what is left for its owner to delete."""
+    store.replace(rows)
+    report_retired(rows.sparkSession, reports, store)
+
+
+def report_retired(spark: SparkSession, reports: Reports, *tables: Store | FolderTable) -> None:
+    """Add to ``retired_folders`` each ``folder`` in which replaced rows of the tables still lie."""
+    if folders := [folder for table in tables for folder in table.retired_folders()]:
+        listed = spark.sql(f"SELECT explode(array({', '.join(map(literal, folders))})) AS folder")
+        reports.for_load(content_digest(listed)).add("retired_folders", listed)
 
 
 def compact(store: Store) -> None:
@@ -32,46 +49,69 @@ def dedup_records(stored: DataFrame, target: Store) -> None:
     target.replace(store_side.dedup_records(stored))
 
 
+@scratch.scope()
 def erase_devices(store: Store, requests: DataFrame, key: bytes, reports: Reports) -> None:
     """Delete every row of the devices that asked for it. The store sees only their ciphertexts.
 
-    The ``erasure_receipts`` name no device. They are written first, so that even a job that is
-    stopped afterwards has recorded how many rows it found.
+    The ``erasure_findings`` are written first, so that a job that is stopped and run again still
+    knows how many rows it found. The ``erasure_receipts`` follow the deletion. They are
+    ``complete`` only if no folder is ``left_to_delete``; delete those and run the job again to get
+    complete ones. Neither report names a device.
     """
+    spark, request = requests.sparkSession, ["request_id", "requested_at"]
     hidden = Lookup.save(encrypt_columns(requests, key, c1="mac_address").drop("mac_address"))
     devices = Lookup(hidden.table.selectExpr("c1").distinct(), hidden.n_bytes)
+    store.create()
     stored = store.read()
-    found = aggregate(store_side.rows_of_devices(stored, devices), ["c1"], n="count(*)")
-    receipts = Lookup(found, devices.n_bytes).join(hidden.table, ["c1"], "left")
-    reports.add(
-        "erasure_receipts",
-        receipts.selectExpr("request_id", "requested_at", "coalesce(n, 0) AS n_rows"),
-        logging.INFO,
+    counts = aggregate(store_side.rows_of_devices(stored, devices), ["c1"], n="count(*)")
+    found, which = Lookup.save(counts), literal(sha256(store.address.encode()).hexdigest()[:16])
+    findings = found.join(hidden.table, ["c1"], "left").selectExpr(
+        f"{which} AS store_id", *request, "coalesce(n, 0) AS n_rows"
     )
-    store.replace(store_side.without_devices(stored, devices))
+    reports.for_load(content_digest(findings)).add("erasure_findings", findings, logging.DEBUG)
+
+    if not found.is_empty:
+        store.replace(store_side.without_devices(stored, devices))
+    report_retired(spark, reports, store)
+
+    so_far = reports.read(spark, "erasure_findings").where(f"store_id = {which}")
+    most = aggregate(so_far, ["store_id", *request], n_rows="max(n_rows)")
+    pending = store.retired_folders()
+    receipts = hidden.view(*request).join(most, request, "semi").selectExpr(
+        "*",
+        f"{not pending} AS complete",
+        f"CAST(array({', '.join(map(literal, pending))}) AS array<string>) AS left_to_delete",
+    )
+    reports.for_load(content_digest(receipts)).add("erasure_receipts", receipts, logging.INFO)
 
 
-def expire_records(store: Store, token_map: TokenMap, cutoff: datetime) -> None:
+def expire_records(store: Store, token_map: TokenMap, cutoff: datetime, reports: Reports) -> None:
     """Delete the rows whose indexed minutes all lie before the minute of ``cutoff``.
 
-    The store is told only which tokens are recent. A row without a known token can't be dated
-    and stays, noted as ``undated``.
+    A row without a known token can't be dated and stays, noted as ``undated``.
     """
+    kept = store_side.without_expired(spread(store.read()), dated_tokens(token_map, cutoff))
+    rewrite(store, kept, reports)
+
+
+def dated_tokens(token_map: TokenMap, cutoff: datetime) -> Lookup:
+    """All that the store is told of a cutoff: which tokens are ``recent``."""
     recent = f"last_minute >= {token_map.domain.minute_at(cutoff)} AS recent"
-    tokens = token_map.lookup("token", recent)
-    store.replace(store_side.without_expired(spread(store.read()), tokens))
+    return token_map.lookup("token", recent)
 
 
+@scratch.scope()
 def repair_time_index(store: Store, scheme: Scheme, reports: Reports) -> None:
     """Rebuild every token list that disagrees with its row's encrypted stay.
 
     ``unreadable_rows`` are reported and left alone. The others are noted as ``repaired`` or not.
     """
+    check_domain(store, scheme.domain, scheme.key)
     stored = store.read()
     faults = Lookup.save(integrity.faulty_rows(spread(stored), scheme).drop("n_missing", "n_extra"))
     unreadable = faults.table.where("finding = 'unreadable'").selectExpr(*STORE)
     with reports.adding("unreadable_rows", unreadable):
-        store.replace(integrity.with_repairs(stored, faults))
+        rewrite(store, integrity.with_repairs(stored, faults), reports)
 
 
 def sort_token_lists(store: Store) -> None:
@@ -82,15 +122,22 @@ def sort_token_lists(store: Store) -> None:
     store.replace(store_side.with_sorted_lists(spread(store.read())))
 
 
+@scratch.scope()
 def rotate_key(
-    stored: DataFrame, target: Store, old_key: bytes, new_key: bytes, reports: Reports
+    stored: DataFrame,
+    target: Store,
+    old_key: bytes,
+    new_key: bytes,
+    domain: TimeDomain,
+    reports: Reports,
 ) -> None:
     """Write the rows under a new key; those that don't decrypt go to ``unrotated_rows``.
 
     The target is a new store and the source is left as it is, so a second run can lose nothing.
     In place it would, for it would find no row under the old key.
     """
-    load_id = "key-rotation"
+    load_id = _sole_load_id("key-rotation", stored, target)
+    bind_domain(target, domain, new_key)
     outcome = scratch.save(rekey(stored, old_key, new_key))
     unrotated = outcome.where("NOT rotated").selectExpr(*STORE)
     with reports.for_load(load_id).adding("unrotated_rows", unrotated):
@@ -104,15 +151,18 @@ def rotate_token_map(
 
     Each row is noted with ``n_dropped``, the number of its entries that the old map didn't know.
     """
+    load_id = _sole_load_id("token-rotation", stored, target, old_map.domain.stamp(token_key))
     keyed = TokenMap.keyed(stored.sparkSession, token_key, old_map.domain)
     written = write_table(keyed.nodes.selectExpr("node_no", "token"), map_path)
     new_map = TokenMap(written, old_map.domain)
     new_map.check_distinct()
-    target.append(integrity.relabel_tokens(stored, old_map, new_map), "token-rotation")
+    target.append(integrity.relabel_tokens(stored, old_map, new_map), load_id)
 
 
-def build_token_index(stored: DataFrame, path: str) -> DataFrame:
-    """Write a table from token to record id, sorted so that a lookup reads one run of files."""
-    index = store_side.token_index(stored)
-    ranges = index.repartitionByRange("token", "record_id")
-    return write_table(ranges.sortWithinPartitions("token", "record_id"), path)
+def _sole_load_id(job: str, stored: DataFrame, target: Store, *context: str) -> str:
+    """The load id for filling a new store from these rows, which only a true retry has again."""
+    load_id = f"{job}-{content_digest(stored, target.address, *context)}"
+    target.create()
+    if not target.has_load(load_id) and not target.read().isEmpty():
+        raise ValueError("the target holds rows of another source or state of it; use a new store")
+    return load_id

@@ -1,46 +1,69 @@
 """The producer: from exported logs or parsed sessions to a topic."""
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from veilspan.operators import logs, messages
-from veilspan.operators.frames import spread
-from veilspan.operators.numbering import number_rows
+from veilspan.operators.numbering import number_in_blocks
 from veilspan.sources import scratch
 from veilspan.sources.reports import Reports
 from veilspan.sources.topics import Topic
 
 
+class LineOrder(NamedTuple):
+    """The columns by which lines are numbered, and SQL for their blocks of 2**14 lines."""
+
+    block: str
+    columns: tuple[str, ...]
+
+
+BY_LINE_ID = LineOrder("shiftright(line_id, 14)", ("line_id",))
+BY_FILE = LineOrder(
+    "struct(file_name, shiftright(line_no, 14))", ("file_name", "line_no", "line_id")
+)
+
+
 def number_good_lines(
-    lines: DataFrame, reports: Reports, first_id: int, order: Sequence[str] = ("line_id",)
+    lines: DataFrame,
+    reports: Reports,
+    first_id: int,
+    order: LineOrder = BY_LINE_ID,
+    legacy_durations: bool = False,
 ) -> tuple[DataFrame, int]:
-    """Parse a log once; return the good lines' sessions with record ids, and the next free id.
+    """Parse a log once; return the good lines' sessions in id order, and the next free id.
 
-    The ``bad_lines`` are quarantined and use no id.
+    The ``bad_lines`` are quarantined and use no id. The parsed log is saved in plaintext, so call
+    this within a ``scratch.scope``.
     """
-    parsed = scratch.save(logs.parse_lines(lines))
+    parsed, totals = scratch.save_with_totals(
+        logs.parse_lines(lines, legacy_durations), n_good="count_if(reason IS NULL)"
+    )
     with reports.adding("bad_lines", logs.bad_lines(parsed)):
-        numbered, n_lines = number_rows(logs.good_lines(parsed), order, "record_id", first_id)
-    return numbered, first_id + n_lines
+        numbered = number_in_blocks(logs.good_lines(parsed), *order, "record_id", first_id)
+    return numbered, first_id + totals["n_good"]
 
 
+@scratch.scope()
 def publish_log(
     lines: DataFrame,
     topic: Topic,
     reports: Reports,
     load_id: str,
     first_id: int = 1,
-    order: Sequence[str] = ("line_id",),
+    order: LineOrder = BY_LINE_ID,
+    legacy_durations: bool = False,
 ) -> int:
     """Publish the good lines, numbered from ``first_id``, and return the next free id."""
     if topic is None:
         raise ValueError("the producer needs a topic to publish to")
-    numbered, next_id = number_good_lines(lines, reports.for_load(load_id), first_id, order)
-    topic.publish(messages.encode_messages(numbered, "line_id"), load_id)
+    reports = reports.for_load(load_id)
+    numbered, next_id = number_good_lines(lines, reports, first_id, order, legacy_durations)
+    topic.publish(messages.encode_messages(numbered, "line_id"), load_id, in_id_order=True)
     return next_id
 
 
+@scratch.scope()
 def replay_log(
     lines: DataFrame,
     topic: Topic,
@@ -49,12 +72,14 @@ def replay_log(
     copies: int,
     days_apart: int,
     first_id: int = 1,
+    legacy_durations: bool = False,
 ) -> int:
     """Publish a log several times over, each copy ``days_apart`` later; return the next free id."""
-    numbered, next_id = number_good_lines(lines, reports.for_load(load_id), first_id)
+    reports = reports.for_load(load_id)
+    numbered, next_id = number_good_lines(lines, reports, first_id, BY_LINE_ID, legacy_durations)
     n_sessions = next_id - first_id
-    shifted = logs.time_shifted_copies(spread(numbered), n_sessions, copies, days_apart)
-    topic.publish(messages.encode_messages(shifted, "line_id"), load_id)
+    shifted = logs.time_shifted_copies(numbered, n_sessions, copies, days_apart)
+    topic.publish(messages.encode_messages(shifted, "line_id"), load_id, in_id_order=copies == 1)
     return first_id + copies * n_sessions
 
 

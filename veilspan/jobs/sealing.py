@@ -7,14 +7,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from veilspan.domain import TimeDomain
+from veilspan.jobs.encryptor import RECORD
 from veilspan.jobs.intake import accepting_messages, accepting_sessions
 from veilspan.keys import SealKeys
-from veilspan.operators.encryption import decrypt_sessions
-from veilspan.operators.sealed import seal, sealed_indexer
+from veilspan.operators.encryption import decrypt_sessions, encrypt_fields
+from veilspan.operators.frames import content_digest
+from veilspan.operators.sealed import seal, sealed_indexer, unseal
 from veilspan.operators.time_index import Indexer
 from veilspan.sources.reports import Reports
 from veilspan.sources.schemas import STORE
-from veilspan.sources.stores import SealedStore
+from veilspan.sources.stores import SealedStore, bind_domain
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class Sealer:
     def open(
         cls, store: SealedStore, keys: SealKeys, domain: TimeDomain, reports: Reports
     ) -> Sealer:
-        """Create the store if need be."""
-        store.create()
+        """Create the store if need be, and check its domain."""
+        bind_domain(store, domain, keys.tokens)
         return cls(store, keys, domain, reports, sealed_indexer(store.spark, keys, domain))
 
     def prepared(self) -> Sealer:
@@ -49,17 +51,21 @@ class Sealer:
         with accepting_sessions(sessions, self.domain, self.reports.for_load(load_id)) as valid:
             self._append(valid, load_id)
 
-    def migrate(self, stored: DataFrame, old_key: bytes, load_id: str = "migration") -> None:
-        """Append each distinct readable record of a five-column store, indexed from its stay.
+    def migrate(self, stored: DataFrame, old_key: bytes) -> None:
+        """Add each readable record of a five-column store that this one lacks, indexed anew.
 
-        ``unreadable_rows`` are quarantined as they are. Replays collapse while still encrypted,
-        so a plaintext exists only inside the task that seals it, never in a shuffle or a file.
+        So it can be run again whenever the old store has grown. ``unreadable_rows`` are quarantined
+        as they are. Records are compared under the old key, so a plaintext exists only inside a
+        task, never in a shuffle or a file.
         """
+        load_id = f"migration-{content_digest(stored, self.store.address)}"
+        lacking = stored.select(*RECORD).distinct()
+        if not (sealed := self.store.read()).isEmpty():
+            held = encrypt_fields(unseal(sealed, self.keys), old_key).select(*RECORD)
+            lacking = lacking.join(held.distinct(), list(RECORD), "anti")
         unreadable = decrypt_sessions(stored, old_key, self.domain).where("NOT readable")
-        reports = self.reports.for_load(load_id)
-        with reports.adding("unreadable_rows", unreadable.selectExpr(*STORE)):
-            records = decrypt_sessions(stored.drop("c3").distinct(), old_key, self.domain)
-            self._append(records.where("readable"), load_id)
+        with self.reports.for_load(load_id).adding("unreadable_rows", unreadable.select(*STORE)):
+            self._append(decrypt_sessions(lacking, old_key, self.domain).where("readable"), load_id)
 
     def _append(self, placed: DataFrame, load_id: str) -> None:
         self.store.append(seal(placed, self.keys, self.indexer), load_id)

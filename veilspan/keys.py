@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 import secrets
 from dataclasses import dataclass
+from pathlib import Path
+
+KEYS_VARIABLE = "VEILSPAN_KEYS"
 
 AES_KEY_BYTES = (16, 24, 32)
 MIN_SECRET_BYTES = 16
 KEY_NAMES = ("store", "next_store", "seal_values", "seal_tags", "seal_tokens", "noise")
+TEXT_SEAL_KEY_NAMES = ("text_values", "text_device_tags", "text_place_tags", "text_tokens")
 
 
 def _check_aes_key(name: str, key: bytes) -> None:
@@ -38,18 +43,33 @@ class SealKeys:
             raise ValueError("values, tags and tokens each need a key of their own")
 
 
+@dataclass(frozen=True, repr=False)
+class TextSealKeys:
+    """Keys of a sealed store of text columns, which has a tag key for each column."""
+
+    values: bytes
+    device_tags: bytes
+    place_tags: bytes
+    tokens: bytes
+
+    def __post_init__(self) -> None:
+        _check_aes_key("value", self.values)
+
+
 @dataclass(frozen=True, repr=False)
 class Keyring:
     """Every key of one site.
 
     ``store`` encrypts the five-column store and ``next_store`` replaces it at the next rotation.
-    ``noise`` seeds the noise of published counts.
+    ``noise`` seeds the noise of published counts. ``text_seal`` is needed only to audit a sealed
+    store of text columns.
     """
 
     store: bytes
     next_store: bytes
     seal: SealKeys
     noise: bytes
+    text_seal: TextSealKeys | None = None
 
     def __post_init__(self) -> None:
         _check_aes_key("store", self.store)
@@ -58,13 +78,23 @@ class Keyring:
 
     @classmethod
     def from_json(cls, text: str) -> Keyring:
-        """Read a JSON object that gives each of ``KEY_NAMES`` in base64."""
+        """Read a JSON object with ``KEY_NAMES``, and maybe ``TEXT_SEAL_KEY_NAMES``, in base64."""
         encoded = json.loads(text)
-        if missing := [name for name in KEY_NAMES if name not in encoded]:
+        optional = TEXT_SEAL_KEY_NAMES if encoded.keys() & TEXT_SEAL_KEY_NAMES else ()
+        names = (*KEY_NAMES, *optional)
+        if missing := [name for name in names if name not in encoded]:
             raise ValueError(f"the key file lacks: {', '.join(missing)}")
-        key = {name: base64.b64decode(encoded[name], validate=True) for name in KEY_NAMES}
+        key = {name: base64.b64decode(encoded[name], validate=True) for name in names}
         seal = SealKeys(key["seal_values"], key["seal_tags"], key["seal_tokens"])
-        return cls(key["store"], key["next_store"], seal, key["noise"])
+        text_seal = TextSealKeys(*map(key.get, optional)) if optional else None
+        return cls(key["store"], key["next_store"], seal, key["noise"], text_seal)
+
+    @classmethod
+    def from_environment(cls) -> Keyring:
+        """Read the key file that ``VEILSPAN_KEYS`` names; the word ``sample`` gives public keys."""
+        if not (source := os.environ.get(KEYS_VARIABLE)):
+            raise ValueError(f"pass settings with keys, or name a key file in {KEYS_VARIABLE}")
+        return SAMPLE_KEYS if source == "sample" else cls.from_json(Path(source).read_text())
 
 
 def new_key_file() -> str:
@@ -79,4 +109,10 @@ SAMPLE_KEYS = Keyring(
     next_store=bytes(range(16, 32)),
     seal=SealKeys(values=bytes(range(32, 64)), tags=bytes(range(64, 96)), tokens=bytes(range(32))),
     noise=bytes(range(96, 128)),
+    text_seal=TextSealKeys(
+        values=bytes(range(32, 48)),
+        device_tags=bytes(range(64, 96)),
+        place_tags=bytes(range(96, 128)),
+        tokens=bytes(range(32)),
+    ),
 )

@@ -1,7 +1,9 @@
 """Small DataFrame idioms that the operators share."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,23 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     """
     ordered = rows.sortWithinPartitions(*rows.columns)
     return ordered.selectExpr("*", "monotonically_increasing_id() AS row_id")
+
+
+def with_scan_id(scan: DataFrame) -> DataFrame:
+    """Like ``with_row_id``, but without the sort if the rows know their place in Parquet files.
+
+    They may have been filtered or spread since they were read, but not multiplied by a join.
+    """
+    place = "struct(xxhash64(_metadata.file_path, spark_partition_id()), _metadata.row_index)"
+    try:
+        scan.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_row_id(scan)
+    return scan.selectExpr("*", f"{place} AS row_id")
+
+
+def content_digest(rows: DataFrame, *context: str) -> str:
+    """A short name for these rows, in any order, together with some texts. Takes one pass."""
+    hashed = ", ".join(f"{name} IS NULL, {name}" for name in rows.columns)
+    totals = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({hashed}) AS decimal(28)))").first()
+    return sha256(repr((*totals, *context)).encode()).hexdigest()[:24]

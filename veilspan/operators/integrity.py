@@ -6,7 +6,7 @@ from veilspan.domain import TimeDomain
 from veilspan.functions.masks import bit_runs
 from veilspan.functions.rules import first_broken
 from veilspan.functions.token_lists import entries_of, entry_for, pack
-from veilspan.operators.encryption import Scheme, decrypt_sessions
+from veilspan.operators.encryption import Scheme, decrypt_sessions, encrypt_fields
 from veilspan.operators.frames import aggregate, with_costly_columns
 from veilspan.operators.numbering import number_rows
 from veilspan.operators.sessions import STAY
@@ -126,14 +126,15 @@ def reconcile(messages: DataFrame, stored: DataFrame, key: bytes, domain: TimeDo
     """For each valid message, whether its session is ``stored`` and otherwise why not.
 
     Its id may be ``missing``, held by ``unreadable`` rows only, or ``id_taken`` by another session.
+    The messages are encrypted to meet the store, so no decrypted value is saved or shuffled.
     """
-    record = ["record_id", *STAY]
+    record = ["record_id", "c1", "c2", "c4"]
     held = Lookup.save(
         decrypt_sessions(stored, key, domain).selectExpr(*record, "readable").distinct()
     )
     ids = aggregate(held.table, ["record_id"], any_readable="bool_or(readable)")
-    sent = messages.selectExpr("message_id", *record)
-    crowding = Crowding(sent, ["record_id"])
+    sent = encrypt_fields(messages, key).selectExpr("message_id", *record)
+    crowding = Crowding(messages, ["record_id"])
     found = held.join(sent, record, "left", crowding)
     found = Lookup(ids, held.n_bytes).join(found, ["record_id"], "left", crowding)
     status = """

@@ -2,13 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from veilspan.functions.log_text import parse_log_duration, parse_log_time, raw_fields, unquote
+from veilspan.functions.log_text import (
+    parse_legacy_duration,
+    parse_log_duration,
+    parse_log_time,
+    raw_fields,
+    unquote,
+)
 from veilspan.functions.rules import first_broken
 from veilspan.operators.frames import with_columns, with_costly_columns
 from veilspan.sources.schemas import LOG_FIELDS, LOG_LINES
 
 SECONDS_PER_DAY = 86400
 
+# The reason of a line that is good but for the legacy reading of its duration.
+LEGACY_REJECT = "no_legacy_duration"
+
 TEXT_FIELDS = tuple(
     name for name in LOG_FIELDS if name not in ("association_time", "session_duration")
 )
@@ -26,26 +35,26 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return checked.selectExpr(*LOG_LINES, "whole IS NULL AS malformed", *fields)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, legacy_durations: bool = False) -> DataFrame:
     """Type the time and duration of every line but the headers, and check the line.
 
     ``reason`` says why a line can't be published and is null for a good one. Only bad lines
     keep their ``line_text``. A tab is a fault because it would shift the fields of a message.
+
+    ``legacy_durations`` reads durations as the old producer did, to reproduce the stays it stored.
     """
+    parse_duration = parse_legacy_duration if legacy_durations else parse_log_duration
     typed = with_costly_columns(
         split_lines(lines),
         start_s=parse_log_time("association_time"),
-        duration_s=parse_log_duration("session_duration"),
+        duration_s=parse_duration("session_duration"),
         has_tab=rf"contains(line_text, '\t') AND contains(concat({', '.join(LOG_FIELDS)}), '\t')",
     )
-    reason = first_broken(
-        {
-            "malformed": "malformed",
-            "tab_in_field": "has_tab",
-            "bad_time": "start_s IS NULL",
-            "bad_duration": "duration_s IS NULL",
-        }
-    )
+    rules = {"malformed": "malformed", "tab_in_field": "has_tab", "bad_time": "start_s IS NULL"}
+    if legacy_durations:
+        is_duration = f"{parse_log_duration('session_duration')} IS NOT NULL"
+        rules[LEGACY_REJECT] = f"duration_s IS NULL AND {is_duration}"
+    reason = first_broken(rules | {"bad_duration": "duration_s IS NULL"})
     return typed.selectExpr(
         "line_id",
         "file_name",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from veilspan.operators.frames import aggregate, with_row_id
+from veilspan.operators.skew import Lookup
 from veilspan.sources import scratch
 
 # The order in which sessions get new ids.
@@ -36,6 +37,26 @@ def number_rows(
     return saved.selectExpr(*rows.columns, number), total
 
 
+def number_in_blocks(
+    rows: DataFrame, block: str, order: Sequence[str], name: str, first: int = 1
+) -> DataFrame:
+    """Like ``number_rows`` for rows that are cheap to read twice, and without saving them.
+
+    The SQL expression ``block`` must rise with the order and be shared by a bounded number of rows.
+    Numbers then follow from the blocks' sizes alone, wherever the ranges of the one shuffle fall.
+    Successive partitions of the result hold successive numbers.
+    """
+    keyed = rows.selectExpr("*", f"{block} AS block")
+    sizes = aggregate(keyed, ["block"], n="count(*)")
+    n_bytes = Lookup.measure(sizes.selectExpr("string(block) AS block", "n")).n_bytes
+    earlier = Lookup(sizes, n_bytes).view("block", "sum(n) OVER (ORDER BY block) - n AS earlier")
+    if not earlier.is_small:
+        return number_rows(rows, order, name, first)[0].repartitionByRange(name)
+    within = f"row_number() OVER (PARTITION BY block ORDER BY {', '.join(order)}) AS nth"
+    ranked = earlier.join(keyed.repartitionByRange("block").selectExpr("*", within), ["block"])
+    return ranked.selectExpr(*rows.columns, f"{first - 1}L + earlier + nth AS {name}")
+
+
 def next_record_id(store: DataFrame) -> int:
     """The id after the greatest in the store; 1 if the store is empty."""
     return store.selectExpr("coalesce(max(record_id), 0) + 1").first()[0]

@@ -7,10 +7,10 @@ within that share of its limit.
 
 Plain steps gain only a factor ``damping`` each. So steps are taken in cycles, and each cycle ends
 on the mix of its steps with the least residual (reduced rank extrapolation). That needs only the
-inner products of the steps, a small matrix whatever the size of the graph.
+inner products of the steps, a small matrix whatever the size of the graph. A cycle is one query
+and saves one table.
 """
 
-from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from veilspan.functions.numbers import double
 from veilspan.operators.frames import aggregate
-from veilspan.operators.skew import Crowding, Lookup
+from veilspan.operators.skew import Lookup, repeated_join
 from veilspan.sources import scratch
 
 STEPS_PER_CYCLE = 12
@@ -26,6 +26,9 @@ MAX_CYCLES = 200
 
 _STEPS = [f"step_{nth}" for nth in range(STEPS_PER_CYCLE + 1)]
 
+# A vertex with all steps of a cycle takes less than this many times its bytes with one.
+_HISTORY_GROWTH = 3
+
 
 def pagerank(
     vertices: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
@@ -36,54 +39,51 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    shares = _shares(links, damping)
-    crowding = Crowding(shares, ["vertex"])
     start = Lookup.save(vertices.selectExpr("vertex", "0D AS value", "1D AS step"))
-
-    def next_step(step: DataFrame) -> DataFrame:
-        flows = Lookup(step, start.n_bytes).join(shares, ["vertex"], crowding=crowding)
-        return scratch.save(aggregate(flows, ["target AS vertex"], step="sum(share * step)"))
-
-    state = start.table
-    for _ in range(MAX_CYCLES):
-        steps = [state]
-        for _ in range(STEPS_PER_CYCLE):
-            steps.append(next_step(steps[-1]))
-        state, error, total = _extrapolate(_side_by_side(steps))
-        if error <= tolerance:
-            return state.selectExpr("vertex", f"(value + step) / {double(total)} AS score")
+    state, history_bytes = start.table, start.n_bytes * _HISTORY_GROWTH
+    folder = scratch.new_folder(state.sparkSession)
+    with repeated_join(_shares(state, links, damping), "vertex", history_bytes) as along_links:
+        for _ in range(MAX_CYCLES):
+            history = state.withColumnRenamed("step", _STEPS[0])
+            for step in _STEPS[1:]:
+                history = _with_step(along_links(history), history.columns[1:], step)
+            earlier, folder = folder, scratch.new_folder(state.sparkSession)
+            state, error, total = _extrapolate(scratch.save_in(folder, history))
+            earlier.discard()
+            if error <= tolerance:
+                return state.selectExpr("vertex", f"(value + step) / {double(total)} AS score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _shares(links: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of each vertex's step that goes to each ``target``."""
+def _shares(vertices: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of each vertex's step that goes to each ``target``.
+
+    Each vertex also has a link without a share to itself, along which its earlier steps travel.
+    A step therefore reads the one before only once, and a cycle's plan stays a plain chain.
+    """
     saved = Lookup.save(links)
     leaving = Lookup(aggregate(saved.table, ["source"], total="sum(weight)"), saved.n_bytes)
     share = f"{double(damping)} * weight / total AS share"
-    weighed = leaving.join(saved.table, ["source"])
-    return scratch.save(weighed.selectExpr("source AS vertex", "target", share))
+    weighed = leaving.join(saved.table, ["source"]).selectExpr("source AS vertex", "target", share)
+    return scratch.save(weighed.union(vertices.selectExpr("vertex", "vertex", "double(NULL)")))
 
 
-def _side_by_side(steps: list[DataFrame]) -> DataFrame:
-    """One row per vertex with its ``value`` before a cycle and a column for each step."""
-    numbered = (
-        step.selectExpr("vertex", f"{nth} AS nth", "step", "0D" if nth else "value")
-        for nth, step in enumerate(steps)
-    )
-    columns = {name: f"sum(IF(nth = {nth}, step, 0D))" for nth, name in enumerate(_STEPS)}
-    return aggregate(reduce(DataFrame.union, numbered), ["vertex"], value="sum(value)", **columns)
+def _with_step(flows: DataFrame, earlier: list[str], step: str) -> DataFrame:
+    """Each vertex with its ``earlier`` columns and the step that follows the last of them."""
+    carried = {name: f"sum(IF(share IS NULL, {name}, 0D))" for name in earlier}
+    arriving = {step: f"coalesce(sum(share * {earlier[-1]}), 0D)"}
+    return aggregate(flows, ["target AS vertex"], **carried, **arriving)
 
 
-def _extrapolate(history: DataFrame) -> tuple[DataFrame, float, float]:
+def _extrapolate(cycle: DataFrame) -> tuple[DataFrame, float, float]:
     """The state to go on from, its largest step, and the sum of its values after that step.
 
     The last plain step competes with the mix. It is sure to have shrunk, so no cycle stalls.
     """
     pairs = list(combinations_with_replacement(range(len(_STEPS)), 2))
     products = ", ".join(f"coalesce(sum({_STEPS[i]} * {_STEPS[j]}), 0D)" for i, j in pairs)
-    cycle, totals = scratch.save_with_totals(history, products=f"array({products})")
     gram = np.zeros((len(_STEPS), len(_STEPS)))
-    for (i, j), product in zip(pairs, totals["products"]):
+    for (i, j), product in zip(pairs, cycle.selectExpr(f"array({products})").first()[0]):
         gram[i, j] = gram[j, i] = product
 
     options = [_mixed(weights) for weights in (_shortest_mix(gram), np.eye(len(gram))[-1])]

@@ -6,7 +6,7 @@
 * ``mac_tag`` and ``ap_tag`` are keyed hashes that allow equality search and counting.
 * ``tokens`` are keyed hashes of node numbers, sorted and without depths. They need no map file.
 * ``day_tag`` is a keyed hash of the day on which the session starts, or one common tag for the few
-  that last beyond the next day. Files are sorted by it, so a search skips the pages of other days.
+  that last beyond the next day. Each has its own folder, so a search opens no file of other days.
 """
 
 import hmac
@@ -21,8 +21,11 @@ from veilspan.operators.frames import aggregate, with_columns, with_costly_colum
 from veilspan.operators.minutes import token_minutes
 from veilspan.operators.presence import DeviceQuestions, presence_answers
 from veilspan.operators.questions import open_questions, search_tokens
+from veilspan.operators.skew import Lookup
 from veilspan.operators.time_index import Indexer
 from veilspan.operators.token_map import TokenMap
+from veilspan.sources import scratch
+from veilspan.sources.reports import Reports
 
 _DAY_TAG_BYTES = 7
 _FIRST_DAY = f"first_minute div {MINUTES_PER_DAY}"
@@ -96,11 +99,16 @@ def rows_near(sealed: DataFrame, ranges: DataFrame, keys: SealKeys) -> DataFrame
 
 
 def count_people(
-    sealed: DataFrame, questions: DataFrame, keys: SealKeys, domain: TimeDomain
+    sealed: DataFrame,
+    questions: DataFrame,
+    keys: SealKeys,
+    domain: TimeDomain,
+    reports: Reports | None = None,
 ) -> DataFrame:
     """Distinct devices and record ids per question and access point, by tags and tokens alone.
 
-    One stored name per group comes back with the counts, and only that is decrypted.
+    One stored name per access point of the result is decrypted, unless it proves damaged. Then the
+    other rows of that tag are tried, and those that fail are reported as ``damaged_names``.
     """
     asked = open_questions(questions, domain).selectExpr(
         "query_id", "first_minute", "last_minute", f"{tag('access_point', keys)} AS asked_tag"
@@ -113,11 +121,34 @@ def count_people(
         people="count(DISTINCT mac_tag)",
         n_sessions="count(DISTINCT record_id)",
     )
+    counts = scratch.save(counts)
+    names = _place_names(sealed, nearby, Lookup.measure(counts.select("ap_tag")), keys, reports)
+    named = names.join(counts, ["ap_tag"], "left")
+    return named.select("query_id", "access_point", "people", "n_sessions")
+
+
+def _place_names(
+    sealed: DataFrame, nearby: DataFrame, tags: Lookup, keys: SealKeys, reports: Reports | None
+) -> Lookup:
+    """The ``access_point`` of each ``ap_tag`` of which any row is intact."""
+
+    def opened(rows: DataFrame) -> DataFrame:
+        rows = with_costly_columns(
+            rows.select("ap_tag", "record_id", "ap_enc"),
+            access_point=gcm_decrypt("ap_enc", keys.values, _context("ap_enc")),
+        )
+        return with_columns(rows, intact=f"{tag('access_point', keys)} <=> ap_tag")
+
     examples = aggregate(nearby, ["ap_tag"], example="min(struct(record_id, ap_enc))")
-    name = gcm_decrypt("example.ap_enc", keys.values, _context("ap_enc", "example.record_id"))
-    return counts.join(examples, "ap_tag").selectExpr(
-        "query_id", f"{name} AS access_point", "people", "n_sessions"
-    )
+    tried = Lookup.save(opened(tags.restrict(examples, "ap_tag").selectExpr("ap_tag", "example.*")))
+    damaged = Lookup.measure(tried.table.where("NOT intact").select("ap_tag"))
+    names = tried.table.where("intact")
+    if not damaged.is_empty:
+        others = opened(damaged.restrict(sealed, "ap_tag"))
+        if reports:
+            reports.add("damaged_names", others.where("NOT intact").drop("access_point", "intact"))
+        names = names.unionByName(others.where("intact"))
+    return Lookup(names.select("ap_tag", "access_point").distinct(), tried.n_bytes)
 
 
 def check_presence(
@@ -127,13 +158,12 @@ def check_presence(
 
     Nothing is decrypted, so the value key is not used.
     """
+    ranges = open_questions(questions, domain)
     hidden = with_columns(
-        open_questions(questions, domain),
-        c1=tag("mac_address", keys),
-        place=f"hex({tag('access_point', keys)})",
+        ranges, c1=tag("mac_address", keys), place=f"hex({tag('access_point', keys)})"
     )
-    asked = DeviceQuestions(hidden, domain)
-    tagged = sealed.selectExpr("mac_tag AS c1", "hex(ap_tag) AS c2", "record_id", "tokens")
+    asked, nearby = DeviceQuestions(hidden, domain), rows_near(sealed, ranges, keys)
+    tagged = nearby.selectExpr("mac_tag AS c1", "hex(ap_tag) AS c2", "record_id", "tokens")
     tokens = store_side.rows_of_devices(tagged, asked.devices).selectExpr(
         "c1", "c2", "record_id AS member", "explode(tokens) AS token"
     )

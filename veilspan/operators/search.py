@@ -14,25 +14,88 @@ from veilspan.operators.encryption import (
     decrypt_sessions,
     encrypt_columns,
 )
-from veilspan.operators.frames import aggregate, with_row_id
+from veilspan.operators.frames import aggregate, with_scan_id
 from veilspan.operators.places import place_names
-from veilspan.operators.questions import checked_questions, encrypt_range_questions
+from veilspan.operators.questions import (
+    checked_questions,
+    encrypt_range_questions,
+    open_questions,
+    search_tokens,
+)
+from veilspan.operators.sessions import STAY
 from veilspan.operators.skew import Crowding, Lookup
+from veilspan.operators.time_index import split_into_periods
+from veilspan.sources.stores import PeriodStore, check_domain
+from veilspan.sources.token_index import TokenIndex
 
 
 def search_ranges(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> DataFrame:
     """Per question and ``record_id``, the ``n_rows`` that share a minute with the range."""
+    rows = with_scan_id(at_asked_places(stored.select("record_id", "c2", "c3"), questions, scheme))
     asked = encrypt_range_questions(questions, scheme)
-    rows = with_row_id(stored.selectExpr("record_id", "c2", "c3"))
     hits = store_side.match_ranges(rows, asked, "record_id", "row_id")
     return aggregate(hits, ["query_id", "record_id"], n_rows="count(DISTINCT row_id)")
 
 
-def search_exactly(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> DataFrame:
-    """The distinct decrypted sessions that share a second, not just a minute, with each range."""
+def search_index(index: TokenIndex, questions: DataFrame, scheme: Scheme) -> DataFrame:
+    """The same pairs of question and ``record_id`` from the index, with the ``n_tokens`` hit."""
+    hits = _index_hits(index, questions, scheme)
+    return aggregate(hits, ["query_id", "record_id"], n_tokens="count(DISTINCT token)")
+
+
+def search_periods(
+    store: PeriodStore, questions: DataFrame, scheme: Scheme, periods: int
+) -> DataFrame:
+    """Per question and ``record_id``, the distinct sessions that match, and in which periods.
+
+    Each period labels its minutes with the same tokens, so a question is cut at the periods'
+    borders and each part is put only to its own period. Other periods are not read.
+    """
+    check_domain(store, scheme.domain, scheme.key)
+    all_periods = scheme.domain.repeated(periods)
+    parts = split_into_periods(open_questions(questions, all_periods), scheme.domain)
+    hidden = encrypt_columns(parts, scheme.key, ap_enc="access_point")
+    ranges = hidden.selectExpr("query_id", "period_no", "ap_enc", "first_minute", "last_minute")
+    touched = Lookup.measure(parts.select("period_no").distinct())
+    stored = at_asked_places(touched.restrict(store.read(), "period_no"), questions, scheme)
+    asked = search_tokens(ranges, scheme.token_map)
+    return aggregate(
+        store_side.match_ranges(stored, asked, "record_id", "c1", "c4", "period_no"),
+        ["query_id", "record_id"],
+        n_sessions="count(DISTINCT c1, c2, c4)",
+        first_period="min(period_no)",
+        last_period="max(period_no)",
+    )
+
+
+def at_asked_places(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> DataFrame:
+    """If the questions all name a place, and few ones, a filter on ``c2`` that reaches the scan."""
+    places = checked_questions(questions).where("reason IS NULL").select("access_point")
+    if not places.where("access_point IS NULL").isEmpty():
+        return stored
+    hidden = encrypt_columns(places.distinct(), scheme.key, c2="access_point").select("c2")
+    return stored.where(Lookup.measure(hidden).as_condition("c2") or "true")
+
+
+def _hits(stored: DataFrame, questions: DataFrame, scheme: Scheme, *columns: str) -> DataFrame:
     asked = encrypt_range_questions(questions, scheme)
-    found = store_side.match_ranges(stored, asked, "record_id", "c1", "c4").distinct()
-    sessions = decrypt_sessions(found, scheme.key, scheme.domain).where("readable")
+    return store_side.match_ranges(at_asked_places(stored, questions, scheme), asked, *columns)
+
+
+def _index_hits(index: TokenIndex, questions: DataFrame, scheme: Scheme) -> DataFrame:
+    asked = encrypt_range_questions(questions, scheme)
+    return store_side.match_tokens(at_asked_places(index.read_for(asked), questions, scheme), asked)
+
+
+def search_exactly(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> DataFrame:
+    """The distinct decrypted sessions that share a second, not just a minute, with each range.
+
+    A record is decrypted once, however many of the questions hit it.
+    """
+    hits = _hits(stored, questions, scheme, "record_id", "c1", "c4")
+    found = aggregate(hits, ["record_id", "c1", "c2", "c4"], query_ids="collect_set(query_id)")
+    readable = decrypt_sessions(found, scheme.key, scheme.domain).where("readable")
+    sessions = readable.selectExpr("record_id", *STAY, "explode(query_ids) AS query_id")
     bounds = questions.selectExpr(
         "query_id", "unix_seconds(range_start) AS from_s", "unix_seconds(range_end) AS until_s"
     )
@@ -51,8 +114,7 @@ def count_people(
     stored: DataFrame, questions: DataFrame, scheme: Scheme, with_sessions: bool = False
 ) -> DataFrame:
     """Distinct devices per question and access point, and optionally distinct record ids."""
-    asked = encrypt_range_questions(questions, scheme)
-    hits = store_side.match_ranges(stored.where("c1 IS NOT NULL"), asked, "c1", "record_id")
+    hits = _hits(stored.where("c1 IS NOT NULL"), questions, scheme, "c1", "record_id")
     figures = {"people": "count(DISTINCT c1)"}
     if with_sessions:
         figures["n_sessions"] = "count(DISTINCT record_id)"
@@ -65,6 +127,7 @@ def count_people_by_level(
     stored: DataFrame, questions: DataFrame, directory: DataFrame, scheme: Scheme
 ) -> DataFrame:
     """Distinct devices per question on each floor, in each building and on the whole site."""
+    stored = at_asked_places(stored, questions, scheme)
     asked = encrypt_range_questions(questions, scheme)
     hits = store_side.match_ranges(stored.where("c1 IS NOT NULL"), asked, "c1")
     places = place_names(stored, scheme.key).join(directory, "access_point", "left")
@@ -83,10 +146,9 @@ def count_people_by_level(
     return aggregate(levels, group, people="count(DISTINCT c1)")
 
 
-def summarize_ranges(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> DataFrame:
+def summarize_ranges(index: TokenIndex, questions: DataFrame, scheme: Scheme) -> DataFrame:
     """One row per question: its ``status`` and the distinct records, devices and places found."""
-    asked = encrypt_range_questions(questions, scheme)
-    hits = store_side.match_ranges(stored, asked, "record_id", "c1").distinct()
+    hits = _index_hits(index, questions, scheme).drop("token", "n_entries").distinct()
     counted = {"n_records": "record_id", "people": "c1", "n_access_points": "c2"}
     counts = aggregate(
         hits, ["query_id"], **{name: f"count(DISTINCT {col})" for name, col in counted.items()}

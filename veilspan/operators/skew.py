@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilspan.functions.literals import literal
 from veilspan.operators.frames import aggregate
 from veilspan.sources import scratch
 
 BROADCAST_SETTING = "spark.veilspan.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+STREAM_SALTS_SETTING = "spark.veilspan.streamSalts"
+DEFAULT_STREAM_SALTS = 8
+
+# A list of values up to this size is written into the plan, where it reaches the scan.
+MAX_LITERAL_BYTES = 64 * 2**10
 
 ROW_OVERHEAD_BYTES = 32
 _BROADCASTS_PER_HEAP = 32
 _SLOTS_PER_TASK = 16
 _MAX_SLOTS = 2**17
-_STREAM_SALTS = 8
 
 
 class Crowding:
@@ -50,6 +56,12 @@ class Crowding:
         """SQL condition that picks the rows of the frequent keys."""
         return f"{self._slot} IN ({', '.join(map(str, self.splits))})" if self.splits else "false"
 
+    @property
+    def salts(self) -> str:
+        """SQL for the number of parts into which a row's key is split."""
+        pairs = ", ".join(f"{slot}, {n}" for slot, n in self.splits.items())
+        return f"coalesce(map({pairs})[{self._slot}], 1)" if pairs else "1"
+
     def join(
         self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
@@ -59,8 +71,7 @@ class Crowding:
         """
         if not self.splits:
             return rows.join(table, list(on), how)
-        pairs = ", ".join(f"{slot}, {n}" for slot, n in self.splits.items())
-        return _salted_join(rows, table, on, how, f"coalesce(map({pairs})[{self._slot}], 1)")
+        return _salted_join(rows, table, on, how, self.salts)
 
 
 @dataclass(frozen=True)
@@ -99,6 +110,22 @@ class Lookup:
         """The same rows with fewer or renamed columns."""
         return Lookup(self.table.selectExpr(*columns), self.n_bytes)
 
+    def as_condition(self, column: str) -> str | None:
+        """SQL for whether ``column`` has one of this table's values, if they are few enough.
+
+        Unlike a join, it lets Parquet skip pages and a database use its indexes.
+        """
+        if self.n_bytes > MAX_LITERAL_BYTES:
+            return None
+        values = {row[0] for row in self.table.select(column).collect()} - {None}
+        return f"{column} IN ({', '.join(map(literal, sorted(values)))})" if values else "false"
+
+    def restrict(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` has one of this table's values."""
+        if condition := self.as_condition(column):
+            return rows.where(condition)
+        return self.view(column).join(rows, [column], "semi").select(*rows.columns)
+
     def join(
         self,
         rows: DataFrame,
@@ -115,7 +142,8 @@ class Lookup:
         table = self.table.selectExpr(*on).distinct() if how in ("semi", "anti") else self.table
         if rows.isStreaming:
             # A stream can't be measured beforehand, so all its keys are split.
-            return _salted_join(rows, table, on, how, str(_STREAM_SALTS))
+            salts = rows.sparkSession.conf.get(STREAM_SALTS_SETTING, str(DEFAULT_STREAM_SALTS))
+            return _salted_join(rows, table, on, how, salts)
         return (crowding or Crowding(rows, on)).join(rows, table, on, how)
 
 
@@ -127,19 +155,44 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(DEFAULT_BROADCAST_BYTES, heap // _BROADCASTS_PER_HEAP)
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, key: str, table_bytes: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the saved ``rows`` to one table after another, as iterations do.
+
+    If the tables are too large to broadcast, the rows are salted, shuffled and cached just once.
+    """
+    if table_bytes <= broadcast_limit(rows.sparkSession):
+        yield lambda table: Lookup(table, table_bytes).join(rows, [key])
+        return
+    salts, on = Crowding(rows, [key]).salts, [key, "salt"]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = _salted(rows, salts).repartition(tasks, *on).sortWithinPartitions(*on).persist()
+    try:
+        yield lambda table: placed.join(_repeated(table, salts), on).drop("salt")
+    finally:
+        placed.unpersist()
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, salts: str
 ) -> DataFrame:
-    """Deal each key's rows out over ``salts`` parts, and repeat the table's rows for each part.
+    """Deal each key's rows out over ``salts`` parts, and repeat the table's rows for each part."""
+    return _salted(rows, salts).join(_repeated(table, salts), [*on, "salt"], how).drop("salt")
+
 
-    The salt depends on a row's content and its input split, never on chance or on the order of
+def _salted(rows: DataFrame, salts: str) -> DataFrame:
+    """The salt depends on a row's content and its input split, never on chance or on the order of
     rows, so a task that runs again sends every row the same way. Exact copies within one split
     stay together, which gives a task no more than one split's worth of them.
     """
     salt = f"IF({salts} > 1, int(pmod(xxhash64(spark_partition_id(), *), {salts})), 0)"
-    salted = rows.selectExpr("*", f"{salt} AS salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    return rows.selectExpr("*", f"{salt} AS salt")
+
+
+def _repeated(table: DataFrame, salts: str) -> DataFrame:
+    return table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
 
 
 def total_bytes(table: DataFrame) -> str:

@@ -4,10 +4,18 @@ No function here takes a key, a token map or a plaintext. Their inputs are store
 of tokens, tags and ciphertexts, so they can run wherever the store lives.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from veilspan.functions.token_lists import entries_of, pack, token_of
-from veilspan.operators.frames import aggregate, with_costly_columns, with_row_id
+from veilspan.operators.frames import (
+    aggregate,
+    spread,
+    with_columns,
+    with_costly_columns,
+    with_row_id,
+)
 from veilspan.operators.skew import Crowding, Lookup
 from veilspan.sources.schemas import STORE
 
@@ -26,8 +34,20 @@ def match_ranges(stored: DataFrame, questions: Lookup, *columns: str) -> DataFra
     This is an interval join run as an equi-join on tokens. A row comes once for each of its
     tokens that hits, so callers count distinct values.
     """
-    hits = questions.join(with_tokens(stored, "c2", *columns), ["token"])
-    return hits.where("ap_enc IS NULL OR ap_enc = c2").selectExpr("query_id", "c2", *columns)
+    hits = match_tokens(with_tokens(stored, "c2", *columns), questions)
+    return hits.selectExpr("query_id", "c2", *columns)
+
+
+def match_tokens(tokens: DataFrame, questions: Lookup) -> DataFrame:
+    """Join rows of ``token`` and ``c2`` to the questions that ask for them.
+
+    The place is part of the key, so a row never meets the questions about other places. Any other
+    column that both sides have must agree too.
+    """
+    placed = tokens.selectExpr("*", "explode(array(nullif(c2, ''), '')) AS place")
+    asked = questions.view("* EXCEPT (ap_enc)", "coalesce(ap_enc, '') AS place")
+    shared = [name for name in asked.table.columns if name in placed.columns]
+    return asked.join(placed, shared).drop("place")
 
 
 def match_sealed(sealed: DataFrame, questions: Lookup) -> DataFrame:
@@ -40,7 +60,7 @@ def match_sealed(sealed: DataFrame, questions: Lookup) -> DataFrame:
 
 def rows_of_devices(stored: DataFrame, devices: Lookup) -> DataFrame:
     """The rows whose ``c1`` is listed."""
-    return devices.join(stored, ["c1"], "semi").selectExpr(*stored.columns)
+    return devices.restrict(stored, "c1")
 
 
 def without_devices(stored: DataFrame, devices: Lookup) -> DataFrame:
@@ -50,15 +70,31 @@ def without_devices(stored: DataFrame, devices: Lookup) -> DataFrame:
 
 def rows_equal_to(stored: DataFrame, devices: Lookup, places: Lookup) -> DataFrame:
     """The rows with a listed ``c1`` or ``c2``, saying which. Neither list may have repeats."""
-    marked = devices.view("c1", "true AS by_device").join(stored, ["c1"], "left")
-    marked = places.view("c2", "true AS by_access_point").join(
-        marked, ["c2"], "left", Crowding(stored, ["c2"])
-    )
+    by_device, by_place = devices.as_condition("c1"), places.as_condition("c2")
+    if by_device and by_place:
+        marked = with_columns(stored, by_device=by_device, by_access_point=by_place)
+    else:
+        marked = devices.view("c1", "true AS by_device").join(stored, ["c1"], "left")
+        marked = places.view("c2", "true AS by_access_point").join(
+            marked, ["c2"], "left", Crowding(stored, ["c2"])
+        )
     return marked.where("by_device OR by_access_point").selectExpr(
         *STORE, "by_device IS TRUE AS by_device", "by_access_point IS TRUE AS by_access_point"
     )
 
 
+def lacking_rows(arrived: Lookup, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``arrived`` rows, of which there are some, that no stored row equals in ``columns``.
+
+    Only stored rows in their range of record ids are read. Ids count up, so Parquet statistics or
+    the database's index skip most of a large table.
+    """
+    least, greatest = arrived.table.selectExpr("min(record_id)", "max(record_id)").first()
+    nearby = stored.where(f"record_id BETWEEN {least}L AND {greatest}L").select(*columns)
+    held = arrived.view(*columns).join(nearby, columns, "semi").distinct()
+    return Lookup(held, arrived.n_bytes).join(spread(arrived.table), columns, "anti")
+
+
 def fold_entries(rows: DataFrame, tokens: Lookup, **aggregates: str) -> DataFrame:
     """Add to each row aggregates over what ``tokens`` says about the entries of its ``c3``.
 
@@ -100,10 +136,10 @@ def with_sorted_lists(stored: DataFrame) -> DataFrame:
     )
 
 
-def token_index(stored: DataFrame) -> DataFrame:
-    """How many entries each ``record_id`` has under each non-empty ``token``."""
-    tokens = with_tokens(stored, "record_id").where("token != ''")
-    return aggregate(tokens, ["token", "record_id"], n_entries="count(*)")
+def token_postings(stored: DataFrame) -> DataFrame:
+    """How many entries each ``record_id``, ``c1`` and ``c2`` have under each non-empty ``token``."""
+    tokens = with_tokens(stored, "record_id", "c1", "c2").where("token != ''")
+    return aggregate(tokens, ["token", "record_id", "c1", "c2"], n_entries="count(*)")
 
 
 def first_rows(stored: DataFrame, n: int) -> DataFrame:

@@ -68,11 +68,9 @@ class Indexer:
 
     def saved(self) -> Indexer:
         """The same indexer with its tables computed once, for use on many batches."""
-        shapes, chunks, stretches = (
-            replace(lookup, table=scratch.save(lookup.table))
-            for lookup in (self.shapes, self.chunks, self.stretches)
-        )
-        return Indexer(self.cuts, shapes, chunks, stretches)
+        lookups = self.shapes, self.chunks, self.stretches
+        tables = scratch.save_together([lookup.table for lookup in lookups])
+        return Indexer(self.cuts, *(replace(old, table=new) for old, new in zip(lookups, tables)))
 
     def with_labels(self, intervals: DataFrame) -> DataFrame:
         """Add ``labels``, an unordered array for ``first_minute`` to ``last_minute``."""

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.domain import TimeDomain
+from veilspan.domain import DomainMismatch, TimeDomain
 from veilspan.functions.cipher import hmac_hex
 from veilspan.operators.frames import aggregate
 from veilspan.operators.skew import ROW_OVERHEAD_BYTES, Lookup
@@ -24,10 +24,15 @@ def keyed_token(node_no: str, key: bytes) -> str:
     return hmac_hex(f"string({node_no})", key)
 
 
+def _depth_conditions(domain: TimeDomain) -> dict[int, str]:
+    """For each stored depth, SQL for whether ``node_no`` is a node of it in this domain."""
+    numbers = {depth: domain.node_numbers(depth) for depth in domain.depths}
+    return {depth: f"node_no BETWEEN {each[0]} AND {each[-1]}" for depth, each in numbers.items()}
+
+
 def _placed_nodes(numbered: DataFrame, domain: TimeDomain) -> DataFrame:
     """The rows whose ``node_no`` is stored in this domain, with the node's depth and minutes."""
-    numbers = {depth: domain.node_numbers(depth) for depth in domain.depths}
-    within = {depth: f"node_no BETWEEN {each[0]} AND {each[-1]}" for depth, each in numbers.items()}
+    within = _depth_conditions(domain)
     branches = " ".join(f"WHEN {condition} THEN {depth}" for depth, condition in within.items())
     deep = numbered.where(" OR ".join(within.values())).selectExpr(
         "*", f"CASE {branches} END AS depth"
@@ -55,6 +60,7 @@ class TokenMap:
     ) -> None:
         self.domain = domain
         self.nodes = _placed_nodes(labels.selectExpr("node_no", "token"), domain)
+        self._labels = labels
         self._known_extent = extent
 
     @classmethod
@@ -70,9 +76,25 @@ class TokenMap:
 
     @cached_property
     def _extent(self) -> tuple[int, int]:
-        """The number of labelled nodes and the bytes of the longest token."""
-        measures = ("count(*)", "coalesce(max(octet_length(token)), 0)")
-        return self._known_extent or tuple(self.nodes.selectExpr(*measures).first())
+        """The number of labelled nodes and the bytes of the longest token.
+
+        Node numbers depend on the tree's height, so they also show a map that was made for a
+        domain of another length: its minutes lie below this tree's leaves, or above them.
+        """
+        if self._known_extent:
+            return self._known_extent
+        domain = self.domain
+        stored = " OR ".join(_depth_conditions(domain).values())
+        n_nodes, longest, n_minutes, n_below, n_above = self._labels.selectExpr(
+            f"count_if({stored})",
+            f"coalesce(max(IF({stored}, octet_length(token), 0)), 0)",
+            f"count_if({_depth_conditions(domain)[0]})",
+            f"count_if(node_no >= {2 * domain.leaves - 2})",
+            f"count_if(node_no < {domain.node_numbers(domain.depths[-1])[0]})",
+        ).first()
+        if n_below > max(n_minutes, domain.minutes) or (n_above and not n_minutes):
+            raise DomainMismatch(f"the token map was not made for {domain}")
+        return n_nodes, longest
 
     @property
     def is_complete(self) -> bool:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.operators import integrity
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.keys import TEXT_SEAL_KEY_NAMES
+from veilspan.operators import integrity, sealed_audit
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 
 
 def audit_store_integrity(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Find the rows that don't decrypt or whose index disagrees with their encrypted stay."""
     work = Workspace(spark, data_dir, settings)
@@ -15,13 +16,23 @@ def audit_store_integrity(
     return faults.selectExpr("record_id", "finding", "n_missing", "n_extra")
 
 
-def record_id_gaps(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def audit_sealed_store(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
+    """Find the sealed values that were altered or moved, and tags and tokens that belie them."""
+    work = Workspace(spark, data_dir, settings)
+    if not (keys := work.keys.text_seal):
+        raise ValueError(f"the key file needs {', '.join(TEXT_SEAL_KEY_NAMES)} for this audit")
+    return sealed_audit.tampered_fields(work.spread("sealed_sessions"), keys, work.domain)
+
+
+def record_id_gaps(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Find the stretches of record ids that never reached the store."""
     return integrity.id_gaps(Workspace(spark, data_dir, settings).table("encrypted_sessions"))
 
 
 def reconcile_topic_with_store(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Tell for every valid message whether it is stored, to find what must be loaded again."""
     work = Workspace(spark, data_dir, settings)
@@ -29,7 +40,7 @@ def reconcile_topic_with_store(
 
 
 def record_id_conflicts(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Find the ids that stand for different sessions, which reading one row per id would hide."""
     work = Workspace(spark, data_dir, settings)

@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.operators import occupancy, releases
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 from veilspan.sources.tables import write_table
 
 
-def hourly_occupancy(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def hourly_occupancy(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Count devices and device-minutes at every access point, hour by hour."""
     work = Workspace(spark, data_dir, settings)
     return occupancy.hourly_occupancy(work.stored(), work.scheme)
 
 
-def peak_occupancy(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def peak_occupancy(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Find each building's daily peak of simultaneous devices, and when it was reached."""
     work = Workspace(spark, data_dir, settings)
     return occupancy.peak_occupancy(work.stored(), work.table("access_points"), work.scheme)
 
 
 def busiest_access_points(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, top: int = 10
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, top: int = 10
 ) -> DataFrame:
     """Rank the busiest access points of each day."""
     work = Workspace(spark, data_dir, settings)
@@ -28,7 +30,7 @@ def busiest_access_points(
 
 
 def vacant_periods(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, min_minutes: int = 60
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, min_minutes: int = 60
 ) -> DataFrame:
     """Find when each floor stood empty, for heating, lighting and cleaning schedules."""
     work = Workspace(spark, data_dir, settings)
@@ -37,7 +39,7 @@ def vacant_periods(
 
 
 def approx_people_count(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Estimate visitors per building by day, week and overall from small ``daily_sketches``."""
     work = Workspace(spark, data_dir, settings)
@@ -48,7 +50,7 @@ def approx_people_count(
 
 
 def suppressed_occupancy_release(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, min_people: int = 5
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, min_people: int = 5
 ) -> DataFrame:
     """Write a ``release`` of hourly counts in which no figure stands for only a few devices."""
     work = Workspace(spark, data_dir, settings)
@@ -58,7 +60,7 @@ def suppressed_occupancy_release(
 
 
 def noisy_occupancy_release(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, epsilon: float = 1.0
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, epsilon: float = 1.0
 ) -> DataFrame:
     """Write a ``release`` of daily counts whose noise hides whether any one device came."""
     work = Workspace(spark, data_dir, settings)

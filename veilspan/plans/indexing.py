@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.jobs import encryptor, maintenance
+from veilspan.jobs import encryptor
 from veilspan.operators import covers, time_index
+from veilspan.operators.frames import aggregate
 from veilspan.operators.questions import open_questions
 from veilspan.operators.sessions import place_sessions, valid_sessions
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 
 
 def _intervals(work: Workspace) -> DataFrame:
@@ -16,7 +17,9 @@ def _intervals(work: Workspace) -> DataFrame:
     return sessions.selectExpr("record_id", "first_minute", "last_minute")
 
 
-def session_intervals(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def session_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Place each session on the minute axis, or say why it can't be indexed."""
     work = Workspace(spark, data_dir, settings)
     return place_sessions(work.table("wifi_sessions"), work.domain).selectExpr(
@@ -30,20 +33,20 @@ def session_intervals(spark: SparkSession, data_dir: str, settings: Settings = S
     )
 
 
-def split_intervals(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def split_intervals(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Cut each session at the borders of the chunks, which bounds the depth of its nodes."""
     work = Workspace(spark, data_dir, settings)
     intervals = work.valid_sessions().selectExpr("record_id", "first_minute", "last_minute")
     return covers.split_intervals(intervals, covers.Cuts(work.domain))
 
 
-def dyadic_cover(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def dyadic_cover(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Tile every piece of every session with aligned power-of-two blocks of minutes."""
     work = Workspace(spark, data_dir, settings)
     return covers.cover_intervals(_intervals(work), covers.Cuts(work.domain), uniform=False)
 
 
-def uniform_cover(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def uniform_cover(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Cover every piece so that depths show its length but not its place, and add the tokens."""
     work = Workspace(spark, data_dir, settings)
     token_map = work.scheme.token_map
@@ -54,7 +57,7 @@ def uniform_cover(spark: SparkSession, data_dir: str, settings: Settings = SAMPL
 def index_cost_by_chunk(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = SAMPLE,
+    settings: Settings = FROM_ENV,
     chunk_lengths: Sequence[int] = (16, 32, 64, 128, 256, 1024),
 ) -> DataFrame:
     """Compare chunk lengths by the size of the index and of the searches."""
@@ -64,7 +67,7 @@ def index_cost_by_chunk(
 
 
 def roll_time_domain(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, periods: int = 10
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, periods: int = 10
 ) -> DataFrame:
     """Go on indexing after the domain's last day, in ``periods`` that can each be dropped."""
     work = Workspace(spark, data_dir, settings)
@@ -72,7 +75,9 @@ def roll_time_domain(
     return encryptor.index_periods(sessions, target, work.scheme, work.reports, periods)
 
 
-def build_token_index(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def build_token_index(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Unpack the stored token lists into a ``token_index`` from token to record. Needs no key."""
-    work = Workspace(spark, data_dir, settings)
-    return maintenance.build_token_index(work.stored(), work.output("token_index"))
+    postings = Workspace(spark, data_dir, settings).token_index().read()
+    return aggregate(postings, ["token", "record_id"], n_entries="sum(n_entries)")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.models import building_load, next_place, profiles, rhythms
 from veilspan.operators.logs import SECONDS_PER_DAY
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 
 
 def forecast_occupancy(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, history_weeks: int = 3
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, history_weeks: int = 3
 ) -> DataFrame:
     """Forecast a week of hourly occupancy for each building from the domain's first weeks."""
     work = Workspace(spark, data_dir, settings)
@@ -17,7 +17,7 @@ def forecast_occupancy(
 
 
 def occupancy_anomalies(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Flag the hours in which a building holds far more people than in the week before."""
     work = Workspace(spark, data_dir, settings)
@@ -26,15 +26,20 @@ def occupancy_anomalies(
 
 
 def cluster_access_points(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = FROM_ENV,
+    k: int = 5,
+    max_iterations: int = 300,
 ) -> DataFrame:
     """Group access points by daily rhythm, to tell offices, canteens and residences apart."""
     work = Workspace(spark, data_dir, settings)
-    return rhythms.cluster_access_points(work.valid_sessions(), work.table("access_points"), k)
+    sessions, directory = work.valid_sessions(), work.table("access_points")
+    return rhythms.cluster_access_points(sessions, directory, k, max_iterations)
 
 
 def infer_device_profile(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Guess each device's kind of user from its habits, to show what hashed logs reveal."""
     work = Workspace(spark, data_dir, settings)
@@ -42,7 +47,7 @@ def infer_device_profile(
 
 
 def predict_next_access_point(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, history_days: int = 21
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, history_days: int = 21
 ) -> DataFrame:
     """Predict where each roaming device connects next, having learned from the first days."""
     work = Workspace(spark, data_dir, settings)

@@ -3,54 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.operators import companions, movement, roaming
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
+from veilspan.sources import scratch
 
 
 def building_visits(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, max_gap_s: int = 900
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, max_gap_s: int = 900
 ) -> DataFrame:
     """Join a device's many short sessions in a building into visits."""
     work = Workspace(spark, data_dir, settings)
     return movement.building_visits(work.valid_sessions(), work.table("access_points"), max_gap_s)
 
 
-def daily_attendance(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def daily_attendance(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Give each device's days: first and last seen, minutes on site, and days since the last."""
     work = Workspace(spark, data_dir, settings)
     return movement.daily_attendance(work.valid_sessions(), work.domain)
 
 
 def approx_stay_quantiles(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Estimate typical and extreme lengths of stay at every access point."""
     return movement.stay_quantiles(Workspace(spark, data_dir, settings).valid_sessions())
 
 
 def resolve_overlapping_sessions(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Trim stale sessions, so that a device is at one access point at a time."""
     return movement.resolve_overlaps(Workspace(spark, data_dir, settings).valid_sessions())
 
 
-def roaming_flows(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def roaming_flows(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Count how devices move from one access point to the next."""
     return roaming.roaming_flows(Workspace(spark, data_dir, settings).valid_sessions())
 
 
-def roaming_zones(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+@scratch.result_only
+def roaming_zones(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Discover zones of access points that people move among, without a floor plan."""
     return roaming.roaming_zones(Workspace(spark, data_dir, settings).valid_sessions())
 
 
-def access_point_rank(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+@scratch.result_only
+def access_point_rank(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Rank access points by how central they are to people's movement."""
     return roaming.rank_access_points(Workspace(spark, data_dir, settings).valid_sessions())
 
 
+@scratch.result_only
 def group_devices_into_people(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Group the devices that are carried together, so that their owner is counted once."""
     return companions.group_devices(Workspace(spark, data_dir, settings).valid_sessions())

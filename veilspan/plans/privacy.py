@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.operators import leakage, movement, token_order
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
+from veilspan.sources import scratch
 
 
 def ciphertext_frequency_leakage(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Measure the repetition that the store can see in each deterministic column."""
     return leakage.repetition_by_field(Workspace(spark, data_dir, settings).stored())
 
 
 def approx_heavy_ciphertexts(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, one_in: int = 200
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, one_in: int = 200
 ) -> DataFrame:
     """Spot the encrypted devices and places that dominate the store, such as placeholders."""
     work = Workspace(spark, data_dir, settings)
@@ -22,7 +23,7 @@ def approx_heavy_ciphertexts(
 
 
 def frequency_attack_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Test which encrypted access points could be named from their frequency in another log."""
     work = Workspace(spark, data_dir, settings)
@@ -31,22 +32,23 @@ def frequency_attack_audit(
 
 
 def depth_profile_leakage(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Show how closely the depths written in clear give away a session's length."""
     work = Workspace(spark, data_dir, settings)
     return leakage.lengths_by_depth_profile(work.stored(), work.keys.store, work.domain)
 
 
+@scratch.result_only
 def linkable_token_groups(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Find the tokens that the store can chain into stretches of time as they occur together."""
     return leakage.linkable_tokens(Workspace(spark, data_dir, settings).stored())
 
 
 def token_order_recovery(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Audit how much of the tokens' time order the store could rebuild, clue by clue."""
     work = Workspace(spark, data_dir, settings)
@@ -54,7 +56,15 @@ def token_order_recovery(
 
 
 def trajectory_uniqueness(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Measure how easily a hashed device is singled out by the two places it uses most."""
     return movement.trajectory_uniqueness(Workspace(spark, data_dir, settings).valid_sessions())
+
+
+def access_pattern_leakage(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
+    """Show how finely the store can group and date its rows by which questions hit them."""
+    work = Workspace(spark, data_dir, settings)
+    return leakage.access_patterns(work.stored(), work.table("range_queries"), work.scheme)

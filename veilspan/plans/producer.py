@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.jobs import producer
-from veilspan.operators import logs, numbering
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.operators import legacy_durations, logs, numbering
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 from veilspan.sources import scratch
 from veilspan.sources.schemas import LOG_FIELDS
 from veilspan.sources.tables import write_table
@@ -15,14 +15,14 @@ def _published(topic: FolderTopic) -> DataFrame:
     return topic.read().selectExpr("message_id AS record_id", "msg_key", "msg_value")
 
 
-def scan_wifi_csv(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def scan_wifi_csv(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Split the log into its 14 text fields, marking the lines that don't fit."""
     lines = Workspace(spark, data_dir, settings).spread("wifi_log")
     return logs.split_lines(lines).selectExpr("line_id", "malformed", *LOG_FIELDS)
 
 
 def normalize_wifi_log(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Turn the log's times into timestamps and its worded durations into seconds."""
     parsed = logs.parse_lines(Workspace(spark, data_dir, settings).spread("wifi_log"))
@@ -30,8 +30,9 @@ def normalize_wifi_log(
     return whole.selectExpr("line_id", "association_time", "duration_s")
 
 
+@scratch.scope()
 def quarantine_bad_rows(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """List the lines that can't be published, and why, so that they can be fixed at the source.
 
@@ -44,7 +45,7 @@ def quarantine_bad_rows(
 
 
 def publish_wifi_log(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, first_id: int = 1
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, first_id: int = 1
 ) -> DataFrame:
     """Publish the log's good lines as numbered messages, and read them back from the ``topic``."""
     work = Workspace(spark, data_dir, settings)
@@ -53,7 +54,7 @@ def publish_wifi_log(
     return _published(topic)
 
 
-def encode_messages(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def encode_messages(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Publish parsed sessions to a ``topic`` under their own ids, to replay them."""
     work = Workspace(spark, data_dir, settings)
     topic = FolderTopic(spark, work.output("topic"))
@@ -61,7 +62,9 @@ def encode_messages(spark: SparkSession, data_dir: str, settings: Settings = SAM
     return _published(topic)
 
 
-def assign_record_ids(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def assign_record_ids(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Give sessions fresh, gap-free ids that continue after the store's highest."""
     work = Workspace(spark, data_dir, settings)
     first_id = numbering.next_record_id(work.table("encrypted_sessions"))
@@ -71,7 +74,7 @@ def assign_record_ids(spark: SparkSession, data_dir: str, settings: Settings = S
 def time_shift_expand(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = SAMPLE,
+    settings: Settings = FROM_ENV,
     copies: int = 9,
     days_apart: int = 11,
 ) -> DataFrame:
@@ -87,7 +90,7 @@ def time_shift_expand(
 def replay_wifi_log(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = SAMPLE,
+    settings: Settings = FROM_ENV,
     copies: int = 9,
     days_apart: int = 11,
 ) -> DataFrame:
@@ -96,3 +99,13 @@ def replay_wifi_log(
     topic, lines = FolderTopic(spark, work.output("topic")), work.spread("wifi_log")
     producer.replay_log(lines, topic, work.reports, "wifi_log", copies, days_apart)
     return _published(topic)
+
+
+def legacy_duration_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
+    """Compare daily people counts with those of the old producer, which added a day to stays."""
+    work = Workspace(spark, data_dir, settings)
+    lines = work.spread("wifi_log")
+    with work.reports.adding("legacy_rejects", legacy_durations.rejected_lines(lines)):
+        return legacy_durations.daily_people_by_reading(lines, work.domain)

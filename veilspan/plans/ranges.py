@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.jobs.encryptor import report_missing_nodes
+from veilspan.jobs import answering, asking
+from veilspan.jobs.encryptor import load_periods, report_missing_nodes
 from veilspan.operators import search
 from veilspan.operators.questions import encrypt_range_questions
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
+from veilspan.sources.stores import PeriodStore
 
 
-def encrypt_queries(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def encrypt_queries(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Rewrite plaintext questions into the tokens and ciphertexts that the store may see."""
     work = Workspace(spark, data_dir, settings)
     with work.questions("range_queries") as asked:
@@ -18,7 +20,7 @@ def encrypt_queries(spark: SparkSession, data_dir: str, settings: Settings = SAM
 
 
 def encrypted_range_search(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Find the records that overlap each range, in whole minutes, decrypting nothing."""
     work = Workspace(spark, data_dir, settings)
@@ -26,8 +28,39 @@ def encrypted_range_search(
         return search.search_ranges(work.stored(), asked, work.scheme)
 
 
+def indexed_range_search(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
+    """Write the ``token_index`` and find the records of each range in it, reading no token list."""
+    work = Workspace(spark, data_dir, settings)
+    with work.questions("range_queries") as asked:
+        return search.search_index(work.token_index(), asked, work.scheme)
+
+
+def store_side_search(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
+    """Write ``encrypted_questions``, and get the rows that the store finds without any secret."""
+    work = Workspace(spark, data_dir, settings)
+    sources = {source: work.table(f"{source}_queries") for source in ("range", "presence")}
+    sent = answering.EncryptedQuestions(spark, work.output("encrypted_questions"))
+    asking.send_questions(sources, work.scheme, sent, work.reports)
+    return answering.answer_questions(work.stored(), sent, work.token_index())
+
+
+def search_across_periods(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, periods: int = 10
+) -> DataFrame:
+    """Encrypt sessions into successive ``periods``, and search them past the domain's last day."""
+    work = Workspace(spark, data_dir, settings)
+    store, sessions = PeriodStore(spark, work.output("periods")), work.spread("wifi_sessions")
+    load_periods(sessions, store, work.scheme, work.reports, "wifi_sessions", periods)
+    with work.questions("range_queries") as asked:
+        return search.search_periods(store, asked, work.scheme, periods)
+
+
 def exact_range_search(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Find by tokens, then decrypt, the sessions that overlap each range to the second."""
     work = Workspace(spark, data_dir, settings)
@@ -35,7 +68,7 @@ def exact_range_search(
         return search.search_exactly(work.stored(), asked, work.scheme)
 
 
-def people_count(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def people_count(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Count the distinct devices at each access point in each range."""
     work = Workspace(spark, data_dir, settings)
     with work.questions("range_queries") as asked:
@@ -43,7 +76,7 @@ def people_count(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
 
 
 def building_people_count(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Count people per floor, building and site, a roaming device once at each level."""
     work = Workspace(spark, data_dir, settings)
@@ -53,7 +86,7 @@ def building_people_count(
 
 
 def filter_encrypted_equals(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Select, still encrypted, the rows of opted-out devices and of the places asked about."""
     work = Workspace(spark, data_dir, settings)

@@ -6,7 +6,7 @@ arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 from veilspan.sources.schemas import STORE
 from veilspan.sources.tables import FolderTable
 from veilspan.sources.topics import FolderTopic
@@ -15,7 +15,7 @@ from veilspan.streaming.runner import Batch
 
 
 def stream_publish_wifi_log(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, first_id: int = 1
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, first_id: int = 1
 ) -> DataFrame:
     """Publish log files as they arrive, with ids that count on across batches and restarts."""
     work = Workspace(spark, data_dir, settings)
@@ -29,7 +29,7 @@ def stream_publish_wifi_log(
     return topic.read().selectExpr("line_id", "message_id AS record_id", "msg_key", body)
 
 
-def decode_messages(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def decode_messages(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Land the message stream as a typed table of ``sessions`` on the trusted side."""
     work = Workspace(spark, data_dir, settings)
     table = FolderTable(spark, work.output("sessions"), ingest.LANDED_SESSIONS)
@@ -46,21 +46,21 @@ def _encrypt_stream(work: Workspace, **options: object) -> DataFrame:
 
 
 def stream_encrypt_ingest(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Decode, encrypt, index and store session messages as they arrive."""
     return _encrypt_stream(Workspace(spark, data_dir, settings))
 
 
 def stream_dedup_ingest(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Encrypt an at-least-once stream so that a redelivered record is stored only once."""
     return _encrypt_stream(Workspace(spark, data_dir, settings), deduplicate=True)
 
 
 def sample_micro_batches(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Run the encryptor and keep the first ten stored rows of every batch as ``samples``."""
     work = Workspace(spark, data_dir, settings)
@@ -77,11 +77,13 @@ def sample_micro_batches(
 def _caught_up(work: Workspace, monitor: monitors.Monitor) -> DataFrame:
     path = work.output("table")
     monitor.start(path, work.until_caught_up()).awaitTermination()
-    return monitor.table_at(path).read()
+    table = monitor.table_at(path)
+    table.compact()
+    return table.read()
 
 
 def stream_people_count(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Keep live hourly people counts per access point."""
     work = Workspace(spark, data_dir, settings)
@@ -89,7 +91,7 @@ def stream_people_count(
 
 
 def stream_sliding_arrivals(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Track arrivals per building over a sliding quarter of an hour, to spot rushes."""
     work = Workspace(spark, data_dir, settings)
@@ -98,7 +100,7 @@ def stream_sliding_arrivals(
 
 
 def stream_device_last_seen(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Keep an encrypted table of each device's latest session."""
     work = Workspace(spark, data_dir, settings)
@@ -107,7 +109,7 @@ def stream_device_last_seen(
 
 
 def stream_ingest_health(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Watch hourly volume, rejects and lateness, to notice a broken producer or a full domain."""
     work = Workspace(spark, data_dir, settings)
@@ -115,35 +117,36 @@ def stream_ingest_health(
 
 
 def stream_device_visits(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, max_gap_s: int = 1800
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, max_gap_s: int = 1800
 ) -> DataFrame:
     """Assemble each device's visits to the site from sessions that follow each other closely."""
     work = Workspace(spark, data_dir, settings)
     table = visits.visit_table(spark, work.output("table"))
     messages, schedule = work.stream("session_messages"), work.until_caught_up()
     visits.track_visits(messages, table, work.domain, schedule, max_gap_s).awaitTermination()
-    return table.read()
+    table.compact()
+    return table.read().select("mac_address", "visit_start", "visit_end", "n_sessions")
 
 
 def stream_presence_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, salts: int = 4
 ) -> DataFrame:
     """Raise ``alerts`` when a session satisfies a standing question, whichever arrives first."""
     work = Workspace(spark, data_dir, settings)
     alerts = FolderTable(spark, work.output("alerts"), questions.ALERTS)
     messages, asked = work.stream("session_messages"), work.stream("presence_queries")
-    query = questions.raise_alerts(messages, asked, alerts, work.domain, work.until_caught_up())
-    query.awaitTermination()
+    schedule = work.until_caught_up()
+    questions.raise_alerts(messages, asked, alerts, work.domain, schedule, salts).awaitTermination()
     return alerts.read()
 
 
 def stream_answer_questions(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
-    """Write ``answers`` to time-range questions as they arrive, from the encrypted store."""
+    """Write ``answers`` to time-range questions as they arrive, from the store's token index."""
     work = Workspace(spark, data_dir, settings)
     answers = FolderTable(spark, work.output("answers"), questions.ANSWERS)
     asked, schedule = work.stream("range_queries"), work.until_caught_up()
-    query = questions.answer_questions(asked, work.given_store(), work.scheme, answers, schedule)
+    query = questions.answer_questions(asked, work.token_index(), work.scheme, answers, schedule)
     query.awaitTermination()
     return answers.read()

@@ -4,13 +4,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilspan.functions.times import minute_start
 from veilspan.jobs import maintenance
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.jobs.upkeep import Upkeep
+from veilspan.operators.frames import aggregate
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 
 SAMPLE_CUTOFF = datetime(2015, 10, 20, tzinfo=UTC)
 
 
-def dedup_records(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def dedup_records(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Reduce the store to one row per id, telling harmless replays from reused ids."""
     work = Workspace(spark, data_dir, settings)
     store = work.new_store(n_rows="bigint", n_versions="bigint")
@@ -18,7 +21,7 @@ def dedup_records(spark: SparkSession, data_dir: str, settings: Settings = SAMPL
     return store.read_with_notes()
 
 
-def erase_devices(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def erase_devices(spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV) -> DataFrame:
     """Delete the sessions of the devices that opted out, without decrypting the store."""
     work = Workspace(spark, data_dir, settings)
     store = work.copy_of_store()
@@ -29,17 +32,49 @@ def erase_devices(spark: SparkSession, data_dir: str, settings: Settings = SAMPL
 def expire_old_records(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = SAMPLE,
+    settings: Settings = FROM_ENV,
     cutoff: datetime = SAMPLE_CUTOFF,
 ) -> DataFrame:
     """Delete what ended before a cutoff, by tokens alone, marking the rows that can't be dated."""
     work = Workspace(spark, data_dir, settings)
     store = work.copy_of_store(undated="boolean")
-    maintenance.expire_records(store, work.scheme.token_map, cutoff)
+    maintenance.expire_records(store, work.scheme.token_map, cutoff, work.reports)
     return store.read_with_notes()
 
 
-def repair_time_index(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def store_upkeep_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = FROM_ENV,
+    first_run_at: datetime = datetime(2015, 10, 21, tzinfo=UTC),
+    first_cutoff: datetime = datetime(2015, 10, 17, tzinfo=UTC),
+    second_cutoff: datetime = SAMPLE_CUTOFF,
+) -> DataFrame:
+    """Run a live store's upkeep twice, and count what store and index then hold of each id.
+
+    The first run takes the messages and opt-outs that came before ``first_run_at``, and the second
+    one all others.
+    """
+    work = Workspace(spark, data_dir, settings)
+    store, index = work.copy_of_store(), work.token_index()
+    upkeep = Upkeep(work.encryptor(store).prepared(), index, work.output("opt_outs"))
+    messages, requests = work.spread("session_messages"), work.table("device_optouts")
+    split = minute_start(str(work.domain.minute_at(first_run_at)), work.domain)
+    for run_id, when, cutoff in (("first", "<", first_cutoff), ("second", ">=", second_cutoff)):
+        arrived = messages.where(f"sent_at {when} {split}")
+        upkeep.run(arrived, requests.where(f"requested_at {when} {split}"), cutoff, run_id)
+    return aggregate(
+        store.read().select("record_id").unionByName(index.read(), allowMissingColumns=True),
+        ["record_id"],
+        n_rows="count_if(token IS NULL)",
+        n_tokens="count(DISTINCT token)",
+        n_entries="coalesce(sum(n_entries), 0)",
+    )
+
+
+def repair_time_index(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Rebuild damaged token lists from the encrypted stays, so that searches find them again."""
     work = Workspace(spark, data_dir, settings)
     store = work.copy_of_store(repaired="boolean")
@@ -47,7 +82,9 @@ def repair_time_index(spark: SparkSession, data_dir: str, settings: Settings = S
     return store.read_with_notes()
 
 
-def sort_token_lists(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def sort_token_lists(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Repack the token lists that older loads wrote in time order, which gives that order away."""
     store = Workspace(spark, data_dir, settings).copy_of_store(reordered="boolean")
     maintenance.sort_token_lists(store)
@@ -55,16 +92,18 @@ def sort_token_lists(spark: SparkSession, data_dir: str, settings: Settings = SA
 
 
 def rotate_encryption_key(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Encrypt the whole store anew under the keyring's next key."""
     work = Workspace(spark, data_dir, settings)
-    store, keys = work.new_store(), work.keys
-    maintenance.rotate_key(work.stored(), store, keys.store, keys.next_store, work.reports)
+    store, old_key, new_key = work.new_store(), work.keys.store, work.keys.next_store
+    maintenance.rotate_key(work.stored(), store, old_key, new_key, work.domain, work.reports)
     return store.read()
 
 
-def rotate_token_map(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def rotate_token_map(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Retire the token map: write a keyed one, and relabel every stored node by it."""
     work = Workspace(spark, data_dir, settings)
     store, map_path = work.new_store(n_dropped="bigint"), work.output("token_map")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.operators import encryption, search, store_side
-from veilspan.plans.workspace import SAMPLE, Settings, Workspace
+from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 
 
 def preview_encrypted(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, n: int = 2
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, n: int = 2
 ) -> DataFrame:
     """Show the first rows exactly as the untrusted store holds them."""
     work = Workspace(spark, data_dir, settings)
@@ -15,14 +15,16 @@ def preview_encrypted(
 
 
 def preview_decrypted(
-    spark: SparkSession, data_dir: str, settings: Settings = SAMPLE, n: int = 20
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV, n: int = 20
 ) -> DataFrame:
     """Decrypt the first rows of the store and show one per record id."""
     work = Workspace(spark, data_dir, settings)
     return search.preview_decrypted(work.table("encrypted_sessions"), work.keys.store, n)
 
 
-def decrypt_sessions(spark: SparkSession, data_dir: str, settings: Settings = SAMPLE) -> DataFrame:
+def decrypt_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
     """Decrypt the whole store into typed sessions, marking the rows that are damaged."""
     work = Workspace(spark, data_dir, settings)
     return encryption.decrypt_sessions(work.stored(), work.keys.store, work.domain).selectExpr(

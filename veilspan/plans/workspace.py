@@ -21,8 +21,9 @@ from veilspan.operators.sessions import valid_sessions
 from veilspan.operators.token_map import TokenMap
 from veilspan.sources import schemas, scratch
 from veilspan.sources.reports import Reports
-from veilspan.sources.stores import FolderStore, SealedStore
+from veilspan.sources.stores import FolderStore, SealedStore, check_domain
 from veilspan.sources.tables import FolderTable
+from veilspan.sources.token_index import TokenIndex
 from veilspan.sources.topics import stream_parquet
 from veilspan.streaming.runner import Schedule
 
@@ -31,6 +32,7 @@ TABLES = {
     "session_messages": schemas.MESSAGES,
     "wifi_sessions": schemas.SESSIONS,
     "encrypted_sessions": schemas.STORE,
+    "sealed_sessions": schemas.TEXT_SEALED_STORE,
     "token_map": schemas.TOKEN_MAP,
     "access_points": schemas.ACCESS_POINTS,
     "range_queries": schemas.RANGE_QUESTIONS,
@@ -43,11 +45,13 @@ TABLES = {
 class Settings:
     """What a plan takes from its caller.
 
+    Without ``keys``, a plan that needs some reads them as by ``Keyring.from_environment``.
+
     Without an ``output_dir`` every run writes to a fresh folder under ``spark.checkpoint.dir``.
     With one, running the same plan again resumes it: finished loads and batches are not repeated.
     """
 
-    keys: Keyring
+    keys: Keyring | None
     domain: TimeDomain = TimeDomain()
     output_dir: str | None = None
 
@@ -55,6 +59,9 @@ class Settings:
 # For the sample tables only: these keys are public.
 SAMPLE = Settings(SAMPLE_KEYS)
 
+# What plans use unless they are given settings. No key is ever assumed.
+FROM_ENV = Settings(keys=None)
+
 
 class Workspace:
     """Opens the tables of ``data_dir`` with their declared schemas, and names the outputs."""
@@ -63,9 +70,13 @@ class Workspace:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
-        self.keys = settings.keys
         self.domain = settings.domain
 
+    @cached_property
+    def keys(self) -> Keyring:
+        """The site's keys."""
+        return self.settings.keys or Keyring.from_environment()
+
     def table(self, name: str) -> DataFrame:
         """One input table."""
         return FolderTable(self.spark, self._input(name), TABLES[name]).read()
@@ -97,13 +108,17 @@ class Workspace:
         """The rows of ``encrypted_sessions``, ready to be unpacked or decrypted."""
         return self.spread("encrypted_sessions")
 
-    def given_store(self) -> FolderStore:
-        """``encrypted_sessions`` as a store, for jobs that read it more than once."""
-        return FolderStore(self.spark, self._input("encrypted_sessions"))
+    def token_index(self) -> TokenIndex:
+        """Write this run's ``token_index`` of ``encrypted_sessions``."""
+        index = TokenIndex(self.spark, self.output("token_index"))
+        index.rebuild(self.stored())
+        return index
 
     @cached_property
     def scheme(self) -> Scheme:
-        """The store's key with the ``token_map`` table."""
+        """The store's key with the ``token_map`` table, unless the domain is not the store's."""
+        store = FolderStore(self.spark, self._input("encrypted_sessions"))
+        check_domain(store, self.domain, self.keys.store)
         return Scheme(self.keys.store, TokenMap(self.table("token_map"), self.domain))
 
     def output(self, name: str) -> str:

@@ -39,6 +39,12 @@ class Folder:
         if not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
 
+    def rename(self, name: str) -> None:
+        """Give the folder another name, which must be free, in the same parent."""
+        target = Folder(self.spark, f"{self.path.rpartition('/')[0]}/{name}", self._system)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {name}")
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:
@@ -67,7 +73,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run has made: the only kind that is ever moved or removed.
+    """A folder that this run has made: the only kind that is ever removed.
 
     Unless it is given a lasting place, it goes at the latest when Spark exits.
     """
@@ -84,6 +90,10 @@ class OwnFolder(Folder):
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
+        self.follow(target)
+
+    def follow(self, target: Folder) -> None:
+        """Note the lasting place that the folder got when one above it was moved."""
         self._system.cancelDeleteOnExit(self._path)
         self.path, self._path = target.path, target._path
 

@@ -1,7 +1,7 @@
 """Tables of one row per key that a stream keeps up to date.
 
 A batch appends only what it changed, so its cost does not grow with the table. Reading folds the
-changes of each key together.
+changes of each key together, and so does the stream itself whenever many have piled up.
 """
 
 from abc import ABC, abstractmethod
@@ -13,6 +13,8 @@ from veilspan.operators.frames import aggregate
 from veilspan.sources.schemas import Schema
 from veilspan.sources.tables import FolderTable
 
+MAX_LOADS = 256
+
 
 class LiveTable(ABC):
     """A folder of changes, and a rule for folding them."""
@@ -24,9 +26,15 @@ class LiveTable(ABC):
         self.values = list(values)
         self.changes = FolderTable(spark, path, {**keys, **values, **bookkeeping})
 
-    @abstractmethod
     def update(self, rows: DataFrame, batch_no: int, load_id: str) -> None:
         """Take in the changes of one batch, once."""
+        self.changes.append(self._sorted(self.as_changes(rows, batch_no)), load_id)
+        if self.changes.n_loads() > MAX_LOADS:
+            self.compact()
+
+    @abstractmethod
+    def as_changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """A batch's rows as they are written."""
 
     @abstractmethod
     def fold(self, changes: DataFrame) -> DataFrame:
@@ -37,8 +45,13 @@ class LiveTable(ABC):
         return self.fold(self.changes.read()).selectExpr(*self.keys, *self.values)
 
     def compact(self) -> None:
-        """Rewrite all changes as one load. Run it while the stream is down."""
-        self.changes.replace(self.fold(self.changes.read()))
+        """Leave one row per key, for any Parquet reader. Only the table's writer may call it."""
+        if self.changes.n_loads() > 1:
+            self.changes.replace(self._sorted(self.fold(self.changes.read())))
+
+    def _sorted(self, changes: DataFrame) -> DataFrame:
+        """Lets Parquet statistics skip the pages of other keys."""
+        return changes.sortWithinPartitions(*self.keys)
 
 
 class UpsertTable(LiveTable):
@@ -47,10 +60,10 @@ class UpsertTable(LiveTable):
     def __init__(self, spark: SparkSession, path: str, keys: Schema, values: Schema) -> None:
         super().__init__(spark, path, keys, values, batch_no="bigint", removed="boolean")
 
-    def update(self, rows: DataFrame, batch_no: int, load_id: str) -> None:
+    def as_changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Insert, replace or delete the keys of ``rows``."""
         flag = [] if "removed" in rows.columns else ["false AS removed"]
-        self.changes.append(rows.selectExpr("*", f"{batch_no}L AS batch_no", *flag), load_id)
+        return rows.selectExpr("*", f"{batch_no}L AS batch_no", *flag)
 
     def fold(self, changes: DataFrame) -> DataFrame:
         """The newest change of each key, unless that removed it."""
@@ -68,9 +81,9 @@ class TallyTable(LiveTable):
         super().__init__(spark, path, keys, dict.fromkeys(counts, "bigint"))
         self._totals = {name: f"{function}({name})" for name, function in counts.items()}
 
-    def update(self, rows: DataFrame, batch_no: int, load_id: str) -> None:
+    def as_changes(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Count in ``rows``, which may name a key many times."""
-        self.changes.append(self.fold(rows), load_id)
+        return self.fold(rows)
 
     def fold(self, changes: DataFrame) -> DataFrame:
         """The counts of each key."""

@@ -29,12 +29,19 @@ class Reports:
         return Reports(self.path, load_id)
 
     def add(self, name: str, rows: DataFrame, level: int = logging.WARNING) -> None:
-        """Append ``rows`` to the report ``name``, and log how many there are, if any."""
+        """Append ``rows`` to the report ``name``, and log how many there are, if any.
+
+        Only a report's first load is kept when empty, so a stream of sound batches adds no files.
+        """
         table = FolderTable(rows.sparkSession, f"{self.path}/{name}", dict(rows.dtypes))
         written = Observation()
-        added = table.append(rows.observe(written, F.expr("count(*) AS n")), self.load_id)
-        if added and (count := written.get.get("n")):
-            log.log(level, "%s: %d rows, see %s", name, count, table.folder.path)
+
+        def worth_keeping() -> bool:
+            if count := written.get.get("n"):
+                log.log(level, "%s: %d rows, see %s", name, count, table.folder.path)
+            return bool(count) or not table.n_loads()
+
+        table.append(rows.observe(written, F.expr("count(*) AS n")), self.load_id, worth_keeping)
 
     @contextmanager
     def adding(self, name: str, rows: DataFrame) -> Iterator[None]:

@@ -43,6 +43,7 @@ MESSAGES = {
 
 # c1 is the device, c2 the access point, c3 the token list and c4 the stay.
 STORE = {"record_id": "bigint", "c1": "string", "c2": "string", "c3": "string", "c4": "string"}
+PERIOD_STORE = STORE | {"period_no": "int"}
 SEALED_STORE = {
     "record_id": "bigint",
     "day_tag": "bigint",
@@ -52,6 +53,16 @@ SEALED_STORE = {
     "ap_enc": "binary",
     "stay_enc": "binary",
 }
+# The sealed layout as a store of text columns holds it: values in base64, tags and tokens in hex.
+TEXT_SEALED_STORE = {
+    "record_id": "bigint",
+    "mac_enc": "string",
+    "ap_enc": "string",
+    "stay_enc": "string",
+    "mac_tag": "string",
+    "ap_tag": "string",
+    "tokens": "array<string>",
+}
 TOKEN_MAP = {"node_no": "bigint", "token": "string"}
 ACCESS_POINTS = {
     "access_point": "string",

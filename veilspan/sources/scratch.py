@@ -7,12 +7,14 @@ the planner a true size. It may hold plaintext, so the folder belongs to the tru
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import wraps
+from functools import cache, wraps
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="veilspan-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='veilspan-')}"
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
@@ -49,10 +55,25 @@ def new_folder(spark: SparkSession) -> OwnFolder:
 
 def save(rows: DataFrame) -> DataFrame:
     """Write ``rows`` now and read them back. They last until the scope ends or Spark exits."""
-    spark = rows.sparkSession
-    folder = new_folder(spark)
+    return save_in(new_folder(rows.sparkSession), rows)
+
+
+def save_together(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Save several small tables side by side; one alone would leave most of the cluster idle."""
+    spark = tables[0].sparkSession
+    folders = [new_folder(spark) for _ in tables]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(save_in), *pair)
+            for pair in zip(folders, tables)
+        ]
+    return [write.result() for write in writes]
+
+
+def save_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    """Like ``save``, into a ``new_folder`` that the caller may want to discard early."""
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def save_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

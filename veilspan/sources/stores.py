@@ -7,8 +7,10 @@ from contextlib import contextmanager
 from typing import Any, Protocol
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from veilspan.domain import DomainMismatch, TimeDomain
 from veilspan.sources import schemas, scratch
 from veilspan.sources.tables import FolderTable, check_load_id
 
@@ -19,9 +21,20 @@ JDBC_ID_COLUMN = "recordID"
 class Store(Protocol):
     """What jobs need from a store. Each write happens whole or not at all."""
 
+    address: str
+
     def create(self) -> None:
         """Make the store, empty, unless it exists."""
 
+    def stamp(self) -> str | None:
+        """The digest of the time domain that the store was written with, if it has one."""
+
+    def set_stamp(self, stamp: str) -> None:
+        """Give that digest to a store that has none."""
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether this load was ever appended."""
+
     def read(self) -> DataFrame:
         """The stored rows."""
 
@@ -31,8 +44,52 @@ class Store(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from ``read()``, the whole content."""
 
+    def retired_folders(self) -> list[str]:
+        """Where replaced rows still lie until their owner deletes them."""
+
+
+def check_domain(store: Store, domain: TimeDomain, key: bytes) -> None:
+    """Refuse a domain under which the store's tokens would silently mean other minutes."""
+    if store.stamp() not in (None, domain.stamp(key)):
+        raise DomainMismatch(f"the store was not written with this key and {domain}")
+
+
+def bind_domain(store: Store, domain: TimeDomain, key: bytes) -> None:
+    """Before writing: create the store and note its domain if need be, else check the domain."""
+    bind_stamp(store, domain.stamp(key))
+
+
+def bind_stamp(store: Store, stamp: str) -> None:
+    """The same by a stamp, for a writer that has no key."""
+    store.create()
+    if (held := store.stamp()) is None:
+        store.set_stamp(stamp)
+    elif held != stamp:
+        raise DomainMismatch("the store was written with another key or time domain")
+
+
+class StampedTable(FolderTable):
+    """A folder of encrypted rows, with the stamp of its time domain in a hidden file."""
+
+    _STAMP = "_domain"
+
+    @property
+    def address(self) -> str:
+        """What tells this store from others."""
+        return self.folder.uri
 
-class FolderStore(FolderTable):
+    def stamp(self) -> str | None:
+        """The digest of the time domain that the store was written with, if it has one."""
+        if not self.folder.count(self._STAMP):
+            return None
+        return (self.folder / self._STAMP).read_bytes().decode()
+
+    def set_stamp(self, stamp: str) -> None:
+        """Give that digest to a store that has none."""
+        (self.folder / self._STAMP).write_bytes(stamp.encode())
+
+
+class FolderStore(StampedTable):
     """A store in Parquet files; the choice for large sites.
 
     Jobs that rewrite a store remark on each row in extra columns. Those named in ``notes`` are
@@ -51,20 +108,30 @@ class FolderStore(FolderTable):
         return [*self.schema, *(name for name in self.notes if name in rows.columns)]
 
 
-class SealedStore(FolderTable):
-    """A store in the sealed layout."""
+class SealedStore(StampedTable):
+    """A store in the sealed layout, with a folder for each day tag."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, schemas.SEALED_STORE, partition_by=["day_tag"])
+
+
+class PeriodStore(StampedTable):
+    """Five-column rows over successive time domains, with a folder for each ``period_no``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.SEALED_STORE)
+        super().__init__(spark, path, schemas.PERIOD_STORE, partition_by=["period_no"])
 
 
 class JdbcStore:
     """A store in a database table with the columns ``recordID, c1, c2, c3, c4``, in that order.
 
     Executors fill a staging table in parallel. One transaction then moves its rows into the
-    store and notes the load's id in ``<table>_loads``.
+    store and notes the load's id in ``<table>_loads``, which also keeps the domain's stamp.
     """
 
+    # No load id holds a colon.
+    _STAMP = "domain:"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -78,6 +145,7 @@ class JdbcStore:
         self.spark = spark
         self.url = url
         self.table = table
+        self.address = f"{url}#{table}"
         self.ledger = f"{table}_loads"
         self.properties = dict(properties or {})
         self.connections = connections
@@ -90,6 +158,25 @@ class JdbcStore:
         loads = nothing.selectExpr("string(id) AS load_id")
         self._write(loads, self.ledger, "ignore", createTableColumnTypes="load_id VARCHAR(200)")
 
+    def stamp(self) -> str | None:
+        """The digest of the time domain that the store was written with, if it has one."""
+        entry = self._ledger_entry(f"load_id LIKE '{self._STAMP}%'")
+        return entry and entry.removeprefix(self._STAMP)
+
+    def set_stamp(self, stamp: str) -> None:
+        """Give that digest to a store that has none."""
+        entry = self._STAMP + check_load_id(stamp)
+        with self._transaction() as statement:
+            statement.execute(f"INSERT INTO {self.ledger} VALUES ('{entry}')")
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether this load was ever appended."""
+        return self._ledger_entry(f"load_id = '{check_load_id(load_id)}'") is not None
+
+    def retired_folders(self) -> list[str]:
+        """None, since the database deletes replaced rows itself."""
+        return []
+
     def read(self) -> DataFrame:
         """The stored rows, read over several connections by ranges of record ids."""
         ids = self._read(self.table).selectExpr(f"min({JDBC_ID_COLUMN})", f"max({JDBC_ID_COLUMN})")
@@ -106,7 +193,7 @@ class JdbcStore:
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add ``rows`` unless this load is already in; return whether they were added."""
         self.create()
-        if not self._read(self.ledger).where(f"load_id = '{check_load_id(load_id)}'").isEmpty():
+        if self.has_load(load_id):
             return False
         self._move_in(rows, f"INSERT INTO {self.ledger} VALUES ('{load_id}')")
         return True
@@ -116,6 +203,18 @@ class JdbcStore:
         self.create()
         self._move_in(rows, f"DELETE FROM {self.table}")
 
+    def _ledger_entry(self, condition: str) -> str | None:
+        with self._transaction() as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {self.ledger} WHERE 1 = 0").close()
+            except Py4JJavaError as error:
+                # SQL states of class 42 include a missing table, as with a store of another tool.
+                if error.java_exception.getSQLState().startswith("42"):
+                    return None
+                raise
+        row = self._read(self.ledger).where(condition).first()
+        return row and row.load_id
+
     def _move_in(self, rows: DataFrame, first_statement: str) -> None:
         staging = f"{self.table}_{uuid4().hex[:12]}"
         stored = scratch.save(rows.selectExpr(*schemas.STORE))

@@ -1,17 +1,17 @@
 """Parquet tables that take each write whole or not at all.
 
 A write goes to a hidden folder and is then renamed to ``generation=<n>/load=<id>``. Appending
-adds a load to the newest generation, and replacing starts the next one. Nothing is changed in
-place, so a job may read the table that it replaces, and a stopped job leaves the table as it
-was. This needs a file system that renames folders atomically, and one writer at a time.
+adds a load. Replacing hides the generation as ``_retired-<n>`` and only then shows the next one,
+so any Parquet reader that opens the table's folder sees one generation at most. A job may read
+the table that it replaces, and a stopped job leaves the table as it was. This needs a file system
+that renames folders atomically, and one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -22,12 +22,12 @@ from veilspan.sources.schemas import Schema, ddl
 
 log = logging.getLogger(__name__)
 
-_GENERATION = "generation="
+# A generation is complete but not yet shown, current, or replaced.
+_NEXT, _CURRENT, _RETIRED = "_next-", "generation=", "_retired-"
+_NUMBER_DIGITS = 8
+_EARLIER_LOADS = "_earlier-loads"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}")
 
-# A stream appends without end, so a table object keeps hold of only this many of its loads.
-_REMEMBERED_LOADS = 100
-
 
 def check_load_id(load_id: str) -> str:
     """Return a load id if it is fit to name a folder."""
@@ -49,72 +49,95 @@ class FolderTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._own_loads: deque[OwnFolder] = deque(maxlen=_REMEMBERED_LOADS)
+        self._own_loads: list[OwnFolder] = []
+        self._inherited: tuple[str, set[str]] = "", set()
 
     def create(self) -> None:
-        """Make the table, empty, unless it exists."""
-        if not self._writable_generations():
-            (self.folder / _generation_name(1)).create()
-
-    def current_folder(self) -> str:
-        """The folder that holds the current rows as plain Parquet, for any other reader."""
-        return "/".join([self.folder.path, *self._generations()[-1:]])
+        """Make the table, empty, unless it exists, and finish a replacement that was stopped."""
+        generations = self._generations()
+        if not generations:
+            if self.folder.is_file() or self.folder.count("[^_.]*"):
+                raise ValueError(f"{self.folder.path} holds other data; copy it into a new table")
+            (self.folder / _name(_CURRENT, 1)).create()
+        for name in generations[:-1]:
+            (self.folder / name).rename(_name(_RETIRED, _number(name)))
+        if generations and generations[-1].startswith(_NEXT):
+            (self.folder / generations[-1]).rename(_name(_CURRENT, _number(generations[-1])))
+
+    def current_folder(self) -> Folder:
+        """The folder that holds the current rows."""
+        generations = self._generations()
+        return self.folder / generations[-1] if generations else self.folder
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.current_folder())
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.current_folder().path)
         return rows.selectExpr(*self.schema)
 
-    def append(self, rows: DataFrame, load_id: str) -> bool:
-        """Add ``rows`` and return true, unless any generation still there has had this load."""
-        load = f"load={check_load_id(load_id)}"
-        generations = self._writable_generations() or [_generation_name(1)]
-        if any((self.folder / f"{generation}/{load}").exists() for generation in generations):
+    def n_loads(self) -> int:
+        """Of how many writes the current rows consist."""
+        return self.current_folder().count("load=*")
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether this load was ever appended, even if its rows have been replaced since."""
+        load, current = f"load={check_load_id(load_id)}", self.current_folder()
+        return (current / load).exists() or load in self._earlier_loads(current)
+
+    def append(self, rows: DataFrame, load_id: str, keep: Callable[[], bool] | None = None) -> bool:
+        """Add ``rows`` unless the table has had this load; return whether they were added.
+
+        ``keep`` is asked once the rows are written, and may turn them down.
+        """
+        self.create()
+        if self.has_load(load_id):
             log.warning("%s already holds load %s; nothing was added", self.folder.path, load_id)
             return False
         with self._staging() as staged:
             self._write(rows, staged.path)
-            staged.move_to(self.folder / f"{generations[-1]}/{load}")
+            if keep and not keep():
+                staged.discard()
+                return False
+            staged.move_to(self.current_folder() / f"load={load_id}")
         self._own_loads.append(staged)
         return True
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table.
 
-        Of what is replaced, only the latest loads that this very object appended are deleted.
-        Each leaves an empty folder behind, by which a retry still knows it.
+        Of what is replaced, all that this very object wrote is deleted. Files of other runs are
+        never deleted: see ``retired_folders``.
         """
-        before = self._version()
+        self.create()
+        old, name = self.current_folder(), f"load=rewrite-{uuid4().hex}"
+        loads = old.names("load=*")
         with self._staging() as staged:
-            self._write(rows, f"{staged.path}/load=rewrite-{uuid4().hex}")
-            if self._version() != before:
+            written = OwnFolder(self.spark, (staged / name).path)
+            self._write(rows, written.path)
+            if (self.current_folder().path, self.n_loads()) != (old.path, len(loads)):
                 raise RuntimeError(f"{self.folder.path} was written to meanwhile; run again")
-            staged.move_to(self.folder / _generation_name(before[0] + 1))
+            ledger = "\n".join(sorted(self._earlier_loads(old).union(loads)))
+            (staged / _EARLIER_LOADS).write_bytes(ledger.encode())
+            staged.move_to(self.folder / _name(_NEXT, _number(old.path) + 1))
         while self._own_loads:
-            replaced = self._own_loads.pop()
-            replaced.discard()
-            replaced.create()
+            self._own_loads.pop().discard()
+        self.create()
+        written.follow(self.current_folder() / name)
+        self._own_loads.append(written)
 
     def retired_folders(self) -> list[str]:
-        """Replaced generations. They are no longer read, and are their owner's to delete."""
-        return [f"{self.folder.path}/{name}" for name in self._generations()[:-1]]
+        """Replaced generations that still hold rows. Nothing reads them; their owner deletes them."""
+        names = [*self.folder.names(f"{_RETIRED}*"), *self._generations()[:-1]]
+        folders = (self.folder / name for name in names)
+        return [folder.path for folder in folders if folder.count("load=*")]
 
     def _generations(self) -> list[str]:
-        return self.folder.names(f"{_GENERATION}*")
+        return sorted(self.folder.names(f"{{{_CURRENT},{_NEXT}}}*"), key=_number)
 
-    def _writable_generations(self) -> list[str]:
-        generations = self._generations()
-        if not generations and (self.folder.is_file() or self.folder.count("[^_.]*")):
-            raise ValueError(f"{self.folder.path} holds other data; copy it into a new table")
-        return generations
-
-    def _version(self) -> tuple[int, int]:
-        """The newest generation's number and how many loads it has."""
-        generations = self._writable_generations()
-        if not generations:
-            return 0, 0
-        newest = generations[-1]
-        return int(newest.removeprefix(_GENERATION)), (self.folder / newest).count("load=*")
+    def _earlier_loads(self, generation: Folder) -> set[str]:
+        if self._inherited[0] != generation.path:
+            listed = generation.count(_EARLIER_LOADS) and (generation / _EARLIER_LOADS).read_bytes()
+            self._inherited = generation.path, set((listed or b"").decode().split())
+        return self._inherited[1]
 
     def _columns_to_write(self, rows: DataFrame) -> list[str]:
         return list(self.schema)
@@ -134,8 +157,12 @@ class FolderTable:
             raise
 
 
-def _generation_name(number: int) -> str:
-    return f"{_GENERATION}{number:08}"
+def _name(state: str, number: int) -> str:
+    return f"{state}{number:0{_NUMBER_DIGITS}}"
+
+
+def _number(generation: str) -> int:
+    return int(generation[-_NUMBER_DIGITS:])
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

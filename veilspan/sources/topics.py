@@ -6,12 +6,14 @@ msg_value``. Both keep a device's messages in one partition, in record id order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.sources import schemas
+from veilspan.sources import schemas, scratch
 from veilspan.sources.tables import FolderTable
 
 # A backlog is worked off in batches of this size.
@@ -22,8 +24,8 @@ BATCH_MESSAGES_PER_CORE = 1_000_000
 class Topic(Protocol):
     """What jobs need from a topic."""
 
-    def publish(self, messages: DataFrame, load_id: str) -> None:
-        """Send the messages of one load."""
+    def publish(self, messages: DataFrame, load_id: str, in_id_order: bool = False) -> None:
+        """Send one load. ``in_id_order`` promises that later partitions hold later record ids."""
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -60,7 +62,7 @@ class FolderTopic:
         schema = {**schemas.MESSAGES, **(headers or {}), "partition": "int"}
         self.table = FolderTable(spark, path, schema, partition_by=["partition"])
 
-    def publish(self, messages: DataFrame, load_id: str) -> None:
+    def publish(self, messages: DataFrame, load_id: str, in_id_order: bool = False) -> None:
         """Write one load, once. A message's id is its record id.
 
         A partition is written as consecutive files by many tasks, so that a busy device does not
@@ -73,8 +75,9 @@ class FolderTopic:
             f"pmod(hash(msg_key), {self.partitions}) AS partition",
             "spark_partition_id() AS input_split",
         )
-        segments = addressed.repartitionByRange("partition", "message_id", "input_split")
-        self.table.append(segments.sortWithinPartitions("partition", "message_id"), load_id)
+        if not in_id_order:
+            addressed = addressed.repartitionByRange("partition", "message_id", "input_split")
+        self.table.append(addressed.sortWithinPartitions("partition", "message_id"), load_id)
 
     def read(self) -> DataFrame:
         """All messages so far, with their headers and ``partition``."""
@@ -108,9 +111,15 @@ class KafkaTopic:
             **shared,
         }
 
-    def publish(self, messages: DataFrame, load_id: str) -> None:
-        """Send the messages. Kafka keeps no list of loads, so a retry sends them again."""
-        to_kafka_records(messages).write.format("kafka").options(**self.write_options).save()
+    def publish(self, messages: DataFrame, load_id: str, in_id_order: bool = False) -> None:
+        """Send the messages. Kafka keeps no list of loads, so a retry sends them again.
+
+        A backfill goes in successive slices, which bounds what a busy device gives one task.
+        """
+        slice_rows = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        with scratch.scope():
+            for part in id_slices(messages, slice_rows):
+                to_kafka_records(part).write.format("kafka").options(**self.write_options).save()
 
     def read(self) -> DataFrame:
         """All messages that the brokers retain."""
@@ -121,6 +130,18 @@ class KafkaTopic:
         return from_kafka_records(self.spark.readStream.format("kafka").load(**self.read_options))
 
 
+def id_slices(messages: DataFrame, slice_rows: int) -> list[DataFrame]:
+    """The messages in successive ranges of record ids, of about ``slice_rows`` each."""
+    saved, totals = scratch.save_with_totals(messages, n="count(*)")
+    n_slices = math.ceil(totals["n"] / slice_rows)
+    if n_slices < 2:
+        return [saved]
+    shares = ", ".join(f"{nth / n_slices}D" for nth in range(1, n_slices))
+    cuts = saved.selectExpr(f"approx_percentile(record_id, array({shares}))").first()[0]
+    below = ["false", *(f"record_id <= {cut}L" for cut in sorted(set(cuts))), "true"]
+    return [saved.where(f"NOT {earlier} AND {within}") for earlier, within in pairwise(below)]
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Kafka keeps order only per sender, so here one task must send all of a device's messages."""
     ordered = messages.repartition("msg_key").sortWithinPartitions("record_id")

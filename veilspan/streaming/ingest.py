@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from veilspan.jobs.encryptor import Encryptor
-from veilspan.jobs.producer import publish_log
+from veilspan.jobs.producer import BY_FILE, publish_log
 from veilspan.jobs.sealing import Sealer
 from veilspan.operators.encryption import stored_form
 from veilspan.operators.messages import (
@@ -30,7 +30,12 @@ SAMPLE_ROWS = 10
 
 
 def publish_lines(
-    lines: DataFrame, topic: Topic, reports: Reports, schedule: Schedule, first_id: int = 1
+    lines: DataFrame,
+    topic: Topic,
+    reports: Reports,
+    schedule: Schedule,
+    first_id: int = 1,
+    legacy_durations: bool = False,
 ) -> StreamingQuery:
     """Publish log lines as they arrive, under ids that count on across batches and restarts.
 
@@ -49,13 +54,14 @@ def publish_lines(
         if next_id is None:
             earlier = ledger.read().where(f"batch < {batch.number}")
             next_id = earlier.selectExpr(f"coalesce(max(next_id), {first_id}L)").first()[0]
-        order = ["file_name", "line_no", "line_id"]
-        next_id = publish_log(batch.rows, topic, reports, batch.load_id, next_id, order)
+        log = batch.rows if "line_id" in lines.columns else number_lines(batch.rows)
+        next_id = publish_log(
+            log, topic, reports, batch.load_id, next_id, BY_FILE, legacy_durations
+        )
         entry = f"SELECT {batch.number}L AS batch, {next_id}L AS next_id"
         ledger.append(ledger.spark.sql(entry), batch.load_id)
 
-    prepare = None if "line_id" in lines.columns else number_lines
-    return start(lines, publish, schedule, prepare=prepare)
+    return start(lines, publish, schedule, reads_once=True)
 
 
 def land_sessions(
@@ -87,8 +93,7 @@ def encrypt_messages(
 
     ``on_sample`` is shown the first few stored rows of each batch once they are written.
     """
-    if schedule.interval:
-        encryptor = encryptor.prepared()
+    encryptor = encryptor.prepared()
     load = encryptor.load_new_messages if deduplicate else encryptor.load_messages
 
     def store(batch: Batch) -> None:
@@ -103,6 +108,5 @@ def encrypt_messages(
 
 def seal_messages(messages: DataFrame, sealer: Sealer, schedule: Schedule) -> StreamingQuery:
     """Store messages in the sealed layout as they arrive, however late they are."""
-    if schedule.interval:
-        sealer = sealer.prepared()
+    sealer = sealer.prepared()
     return start(messages, lambda batch: sealer.load_messages(batch.rows, batch.load_id), schedule)

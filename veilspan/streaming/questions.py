@@ -5,13 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilspan.domain import MINUTES_PER_DAY, TimeDomain
 from veilspan.operators.encryption import Scheme
-from veilspan.operators.frames import spread
 from veilspan.operators.messages import decode_messages, valid_messages
 from veilspan.operators.questions import open_questions
 from veilspan.operators.search import summarize_ranges
 from veilspan.operators.sessions import STAY
-from veilspan.sources.stores import Store
+from veilspan.operators.skew import Lookup
+from veilspan.operators.store_side import lacking_rows
 from veilspan.sources.tables import FolderTable
+from veilspan.sources.token_index import TokenIndex
 from veilspan.streaming.runner import Batch, Schedule, start
 
 ANSWERS = {
@@ -31,13 +32,17 @@ ALERTS = {
 
 
 def answer_questions(
-    questions: DataFrame, store: Store, scheme: Scheme, answers: FolderTable, schedule: Schedule
+    questions: DataFrame,
+    index: TokenIndex,
+    scheme: Scheme,
+    answers: FolderTable,
+    schedule: Schedule,
 ) -> StreamingQuery:
-    """Answer each range question once, from the store as it is when the question arrives."""
+    """Answer each range question once, from the store's index as it is when the question arrives."""
     answers.create()
 
     def answer(batch: Batch) -> None:
-        answers.append(summarize_ranges(spread(store.read()), batch.rows, scheme), batch.load_id)
+        answers.append(summarize_ranges(index, batch.rows, scheme), batch.load_id)
 
     return start(questions, answer, schedule)
 
@@ -55,18 +60,15 @@ def raise_alerts(
     The streams meet by device and day, and a device's sessions of one day are further dealt out
     over ``salts`` keys, so that a placeholder address does not pile up in one part of the state.
     ``salts`` must stay the same for the life of a checkpoint.
+
+    The join is the only state. Redeliveries are told by the alerts that are already written, which
+    are far fewer than the sessions.
     """
     alerts.create()
     days = f"sequence(first_minute div {MINUTES_PER_DAY}, last_minute div {MINUTES_PER_DAY})"
     record = ("record_id", *STAY, "first_minute", "last_minute")
-    # Copies are first dropped split by split, so that a flood of one does not fall to one task.
-    sessions = (
-        valid_messages(decode_messages(messages), domain)
-        .selectExpr(*record, "spark_partition_id() AS input_split")
-        .distinct()
-        .selectExpr("* EXCEPT (input_split)", f"pmod(hash(record_id, start_s), {salts}) AS salt")
-        .distinct()
-        .selectExpr("*", f"explode({days}) AS day")
+    sessions = valid_messages(decode_messages(messages), domain).selectExpr(
+        *record, f"pmod(hash(message_id), {salts}) AS salt", f"explode({days}) AS day"
     )
     standing = (
         open_questions(questions, domain)
@@ -93,4 +95,9 @@ def raise_alerts(
         "timestamp_seconds(start_s) AS start_time",
         "timestamp_seconds(end_s) AS end_time",
     )
-    return start(raised, lambda batch: alerts.append(batch.rows, batch.load_id), schedule)
+
+    def append_new(batch: Batch) -> None:
+        due = Lookup.save(batch.rows.distinct())
+        alerts.append(lacking_rows(due, alerts.read(), list(ALERTS)), batch.load_id)
+
+    return start(raised, append_new, schedule)

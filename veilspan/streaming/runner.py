@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -48,23 +48,28 @@ def start(
     handle: Callable[[Batch], object],
     schedule: Schedule,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    reads_once: bool = False,
 ) -> StreamingQuery:
     """Call ``handle`` on every batch that has rows. An error in it stops the query.
 
-    ``prepare`` sees a batch first, while its rows are still in the order of the source.
+    Batches are cached and evened out, unless ``handle`` ``reads_once``. It then gets every batch
+    as the source gives it, so that not even a very large one takes up memory.
     """
 
-    def run(arrived: DataFrame, number: int) -> None:
-        query_id = arrived.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        with scratch.scope():
-            rows = (prepare(arrived) if prepare else arrived).persist()
-            try:
-                # Counting also commits upstream state, even if every sink skips a repeated load.
-                if sizes := _partition_sizes(rows):
-                    handle(Batch(_shared_out(rows, sizes), number, f"{query_id}-{number:010}"))
-            finally:
-                rows.unpersist()
+    @scratch.scope()
+    def run(rows: DataFrame, number: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        batch = Batch(rows, number, f"{query_id}-{number:010}")
+        if reads_once:
+            handle(batch)
+            return
+        rows.persist()
+        try:
+            # Counting also commits upstream state, even if every sink skips a repeated load.
+            if sizes := _partition_sizes(rows):
+                handle(replace(batch, rows=_shared_out(rows, sizes)))
+        finally:
+            rows.unpersist()
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)

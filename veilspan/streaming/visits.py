@@ -16,10 +16,12 @@ from veilspan.operators.skew import Lookup
 from veilspan.sources.live_tables import UpsertTable
 from veilspan.streaming.runner import Batch, Schedule, count_repeats, start
 
+_BUCKET = "pmod(hash(mac_address), 32) AS bucket"
+
 
 def visit_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table of visits at ``path``."""
-    keys = {"mac_address": "string", "visit_start": "timestamp"}
+    """The table of visits at ``path``. Its files are sorted by a ``bucket`` of devices and time."""
+    keys = {"bucket": "int", "visit_start": "timestamp", "mac_address": "string"}
     return UpsertTable(spark, path, keys, {"visit_end": "timestamp", "n_sessions": "bigint"})
 
 
@@ -55,10 +57,7 @@ def visit_changes(new_stays: DataFrame, table: UpsertTable, max_gap_s: int) -> D
     )
     fresh = Lookup.save(arrived.selectExpr("* EXCEPT (cell)", "false AS is_stored"))
 
-    # A visit's end never moves back, so this filter can't uncover an outdated version.
-    earliest = fresh.table.selectExpr("coalesce(min(start_s), 0)").first()[0] - max_gap_s
-    within_reach = table.changes.read().where(f"visit_end >= timestamp_seconds({earliest}L)")
-    touched = fresh.view("mac_address").join(within_reach, ["mac_address"], "semi")
+    touched = _within_reach(table.changes.read(), fresh, max_gap_s)
     stored = table.fold(touched).selectExpr(
         "mac_address",
         "unix_seconds(visit_start) AS start_s",
@@ -79,9 +78,24 @@ def visit_changes(new_stays: DataFrame, table: UpsertTable, max_gap_s: int) -> D
         "*", "explode(array_union(stored_starts, array(visit_s))) AS start_s"
     )
     return starts.selectExpr(
+        _BUCKET,
         "mac_address",
         "timestamp_seconds(start_s) AS visit_start",
         "visit_end",
         "n_sessions",
         "start_s != visit_s AS removed",
     )
+
+
+def _within_reach(changes: DataFrame, fresh: Lookup, max_gap_s: int) -> DataFrame:
+    """The stored changes that each device's new stays could touch.
+
+    The scan is bounded in time bucket by bucket, so a late message rereads the past of one bucket
+    only. A visit's end never moves back, so these filters can't uncover an outdated version.
+    """
+    devices = aggregate(fresh.table, ["mac_address"], reach_s=f"min(start_s) - {max_gap_s}")
+    buckets = aggregate(devices, [_BUCKET], reach_s="min(reach_s)").collect()
+    bounds = [f"bucket = {n} AND visit_end >= timestamp_seconds({s}L)" for n, s in sorted(buckets)]
+    recent = changes.where(" OR ".join(bounds or ["false"]))
+    own = Lookup(devices, fresh.n_bytes).join(recent, ["mac_address"])
+    return own.where("visit_end >= timestamp_seconds(reach_s)")
