@@ -11,7 +11,6 @@ from veilspan.llm.decontamination import drop_contaminated
 from veilspan.llm.near_duplicates import drop_near_duplicates
 from veilspan.llm.personal_data import redact
 from veilspan.llm.queries import fit_classifier, read_table, read_vocabulary
-from veilspan.operators.frames import with_columns
 from veilspan.sources import scratch
 
 
@@ -32,8 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and bring ``n_chars`` up to date."""
-    masked = redact(docs)
-    return with_columns(masked, n_chars="bigint(length(text))")
+    return redact(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +52,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to shared storage for the next."""
-
-    @scratch.result_only
-    def through(n_stages: int) -> DataFrame:
-        docs = through(n_stages - 1) if n_stages > 1 else read_table(spark, sf_dir, "documents")
-        return STAGES[n_stages - 1][1](spark, docs, sf_dir)
-
-    return through(len(STAGES))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        folder = scratch.new_folder(spark)
+        with scratch.scope():
+            docs = scratch.save_in(folder, stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        previous = folder
+    return docs

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -50,12 +51,12 @@ def find_leaks(
     items = items.selectExpr("bigint(item_id) AS item_id", f"{WHOLE_TEXT} AS text").distinct()
     n_bytes = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0]
     n_blocks = max(1, math.ceil(n_bytes / block_bytes))
-    spare = "_".join(["more", *(name for name in docs.columns if name.isidentifier())])
+    spare = f"leaks_{uuid4().hex}"
     found = with_columns(docs, leaks=f"CAST(array() AS array<{LEAK}>)")
     for number in range(n_blocks):
         block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
         found = _search(found, PieceIndex(block, error_rate, min_words), spare)
-        found = with_columns(found, leaks=f"sort_array(leaks || `{spare}`)").drop(spare)
+        found = with_columns(found, leaks=f"sort_array(leaks || {spare})").drop(spare)
     return found
 
 
@@ -131,7 +132,7 @@ def edit_distances(pattern: Sequence, symbols: Iterable) -> Iterator[int]:
 
 def _search(docs: DataFrame, index: PieceIndex, column: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    ddl = f"`{column}` array<{LEAK}>"
+    ddl = f"{column} array<{LEAK}>"
     return with_computed(docs, ddl, lambda texts: {column: shared.value.search(texts)})
 
 

@@ -16,6 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veilspan.llm.deobfuscation import deobfuscate, telltale_pattern
 from veilspan.llm.tasks import Columns, with_computed
@@ -60,11 +61,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return with_columns(found, redacted="coalesce(redacted, text)")
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """The rows and columns of ``docs``, with the personal data in ``text`` masked."""
+def redact(docs: DataFrame, length_column: str = "n_chars") -> DataFrame:
+    """The rows and columns of ``docs``, with the personal data in ``text`` masked.
+
+    Where that changes a text, ``length_column`` is brought up to date, if there is such a column.
+    """
     found = find_personal_data(docs.selectExpr("text", "struct(*) AS doc"))
     masked = found["doc"].withField("text", found["redacted"])
-    return found.select(masked.alias("doc")).select("doc.*")
+    if length_column in docs.columns:
+        length = F.length("redacted").cast(docs.schema[length_column].dataType)
+        masked = masked.withField(length_column, length)
+    either = F.when(F.size("spans") > 0, masked).otherwise(found["doc"])
+    return found.select(either.alias("doc")).select("doc.*")
 
 
 def find_spans(text: str) -> list[Span]:
