@@ -1,7 +1,10 @@
 """From raw documents to token ids for training.
 
 Every stage takes a session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names.
+
+A null text counts as empty, and long texts are processed whole. Of repeated rows one passes the
+second stage. A row without an id is never taken for a duplicate. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -14,7 +14,7 @@ def prose(seed, n_words, vocabulary=50_000):
     """Sentences of random words that no other seed is likely to share a phrase with."""
     draw = random.Random(seed)
     letters = str.maketrans("0123456789", "aeioubdlmn")
-    words = [str(draw.randrange(1000, 1000 + vocabulary)).translate(letters) for _ in range(n_words)]
+    words = [str(1000 + draw.randrange(vocabulary)).translate(letters) for _ in range(n_words)]
     return " ".join(word + "." * (n % 12 == 11) for n, word in enumerate(words))
 
 

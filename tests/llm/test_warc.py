@@ -73,7 +73,8 @@ def test_reading_everything_restores_every_payload(site, no_broadcasts):
 
 def test_one_url_takes_one_block(site, frame):
     *_, index = site
-    requests = frame([("https://H4.example.org/4#top",), ("http://h4.example.org/4",)], "url string")
+    spellings = [("https://H4.example.org/4#top",), ("http://h4.example.org/4",)]
+    requests = frame(spellings, "url string")
     assert index.blocks_for(requests).count() == 1
     fetched = counted(index.fetch(requests), "page_id", "refers_to", "payload")
     assert fetched == Counter([(4, 1, b"the same page")])

@@ -2,4 +2,5 @@
 
 They read ``doc_id`` and ``text``, or ``page_id``, ``url`` and ``html``. A null text counts as
 empty. Operators that add columns keep all others, and replace those whose names they need.
+Texts are never cut: a very long one is processed whole, in memory proportional to its length.
 """

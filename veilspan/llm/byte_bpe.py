@@ -107,8 +107,8 @@ def encode_texts(
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, without special tokens.
 
     The ids don't depend on the chunk sizes. A null or empty text has none, and bytes that aren't
-    UTF-8 are read as U+FFFD. Every row gives one row, whatever its id. Other columns are ignored,
-    and an empty table gives an empty one.
+    UTF-8 are read as U+FFFD. Every row gives one row, even if it is repeated or has no id. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     if not 3 * CONTEXT_BYTES <= overlap_bytes <= chunk_bytes:
         raise ValueError(f"the overlap must be between {3 * CONTEXT_BYTES} bytes and a chunk")

@@ -42,7 +42,8 @@ def find_leaks(
     Case, punctuation and spacing don't count. Of equally close passages the one that ends first
     is given, and of those the shortest. An item that is null or has under ``min_words`` words is
     no evidence of a leak and matches nothing; repeated items count once. A null or empty text has
-    no leaks, and every row of ``docs`` gives one row, whatever its id.
+    no leaks, and a long one is searched whole. Every row of ``docs`` gives one row, even if it is
+    repeated or has no id, so an empty table stays empty. A column ``leaks`` is replaced.
 
     The items are measured and sent to the executors in blocks of about ``block_bytes``.
     """

@@ -84,7 +84,8 @@ class DigestArray:
             places = np.searchsorted(listed, digests[pending])
             # Keys that share a digest lie side by side; step through them until one is confirmed.
             while len(pending):
-                hit = (places < len(listed)) & (listed.take(places, mode="clip") == digests[pending])
+                hit = listed.take(places, mode="clip") == digests[pending]
+                hit &= places < len(listed)
                 pending, places = pending[hit], places[hit]
                 rows = stored.take(places)
                 same = pc.equal(rows["key"], asked.take(pending)).to_numpy(zero_copy_only=False)

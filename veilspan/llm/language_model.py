@@ -45,7 +45,7 @@ def score_texts(
 
     Repeated rows count and are scored each time. A condition that is null, as for a null id, is
     not met. Without training rows all tokens are the one unknown token and every score is 0.
-    Other columns are ignored, and an empty table gives an empty one.
+    Long texts are scored whole, other columns are ignored, and an empty table gives an empty one.
     """
     role = f"IF({training}, IF({deleted}, {Role.DELETED}, {Role.RETAINED}), {Role.UNSEEN})"
     counts = NgramCounts.of(docs, role, order, block_bytes)

@@ -86,7 +86,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
     Words are split at ASCII characters other than letters and digits. A null or empty text has no
     words or detections and scores 0. Between detections of equal priority on the same words, the
-    earlier rule wins. Every row gives one row, whatever its id.
+    earlier rule wins. A long text is scanned whole. Every row gives one row, even if it is repeated
+    or has no id, so an empty table stays empty. Columns with the new names are replaced.
     """
     rules = default_rules() if rules is None else rules
     scanner = docs.sparkSession.sparkContext.broadcast(Scanner(rules))

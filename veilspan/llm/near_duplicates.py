@@ -52,7 +52,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     Words are split at ASCII white space, with A-Z lower-cased. A text too short for a shingle is
     linked only to texts of the same words, so null, empty and blank texts form one class. Rows
     with the same id are taken for one document. A row without an id is compared with nothing
-    and has no class. Other columns are ignored, and an empty table gives an empty one.
+    and has no class. A similarity just at the threshold is a link. Long texts are compared whole,
+    other columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{WHOLE_TEXT} AS text")
     members = _with_representatives(scratch.save(_sketch(texts, likeness)))

@@ -43,8 +43,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans that need no deobfuscation are always reported, as not ``disguised``; a disguised one is
     added unless such a span of its kind contains it. Overlapping spans share one mark. A null or
-    empty text has no spans and stays as it is. Every row gives one row, whatever its id, and the
-    work is linear in a text's length.
+    empty text has no spans and stays as it is, and a long one is searched whole in linear time.
+    Every row gives one row, even if it is repeated or has no id, so an empty table stays empty.
+    Columns with the two new names are replaced.
     """
     telltale = telltale_pattern()
 

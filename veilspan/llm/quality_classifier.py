@@ -93,8 +93,9 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 up.
 
-        Only the text is looked at. Null, empty and blank texts share one score. Every row gives
-        one row, whatever its id.
+        Only the text is looked at, and all of it. Null, empty and blank texts share one score.
+        Every row gives one row, even if it is repeated or has no id, so an empty table stays
+        empty. Columns with the two new names are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(
             np.column_stack([self.ratios * self.weights, self.ratios**2])

@@ -21,6 +21,9 @@ from veilspan.sources import scratch
 GOOD, ABSTAIN, BAD = 1, 0, -1
 WINDOW_WORDS = 5
 
+# Bounds the patterns of votes, which are collected to fit the model.
+MAX_RULES = 12
+
 # Texts that no vote can save: too short to judge, or in large part repetition.
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
@@ -34,7 +37,7 @@ _PRIOR_ACCURACY_ON_BAD = 0.3
 _PRIOR_TEXTS = 10
 
 # The accuracy on bad texts that a rule for one kind of defect can have. Without these bounds "bad"
-# would shrink to the commonest kind of junk, and the rules for that kind would vouch for all others.
+# would shrink to the commonest kind of junk, whose rules would then vouch for every other kind.
 SINGLE_DEFECT_BOUNDS = (0.1, 0.6)
 
 
@@ -87,8 +90,10 @@ def judge_quality(
 
     A text is kept if it is no base failure and its quality is at least ``min_quality``. Null and
     empty texts have no words and fail. Repeated rows and null ids are judged like any other row,
-    other columns are ignored, and an empty table gives an empty one.
+    long texts are counted whole, other columns are ignored, and an empty table gives an empty one.
     """
+    if not 0 < len(rules) <= MAX_RULES:
+        raise ValueError(f"give between 1 and {MAX_RULES} rules")
     votes = f"array({', '.join(rule.vote for rule in rules)})"
     voted = with_columns(scratch.save(text_signals(docs)), votes=votes)
     model = LabelModel.fit(voted, len(rules), bounds_on_bad)

@@ -55,7 +55,8 @@ class UrlFilter:
 
         A rule fits its host and all subdomains if the path begins with the rule's. The longest
         rule wins, and of equally long ones that with the longer host. A URL that is null or has
-        no ``://`` has an empty host and path, which no rule fits. Every row gives one row.
+        no ``://`` has an empty host and path, which no rule fits. URLs may be of any length. Every
+        row gives one row, so an empty table stays empty. Columns with the new names are replaced.
         """
         parsed = with_columns(pages, host=urls.host("url"), path=urls.path("url"))
         address = "make_valid_utf8(host || path)"

@@ -53,7 +53,7 @@ class Archive:
         file_bytes: int = 2**30,
         captured_at: datetime | None = None,
     ) -> Archive:
-        """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to a new folder.
+        """Write a record for each page (``page_id``, ``url``, ``html``) to a new folder.
 
         Of equal payloads of at least ``min_revisit_bytes``, those with the least id are responses
         and the rest revisit them. A null id ranks last, null html is an empty payload, and a null
