@@ -707,10 +707,12 @@ def search_across_periods(site):
     parts = []
     for row, values in site.session_rows:
         if session := terms.valid_session(*values, minutes=10 * terms.MINUTES):
-            for period, inside in grouped(divmod(m, terms.MINUTES) for m in session.minutes).items():
+            periods = grouped(divmod(m, terms.MINUTES) for m in session.minutes)
+            for period, inside in periods.items():
                 cut = terms.pieces(inside[0], inside[-1])
-                nodes = {n for piece in cut for n in terms.uniform_cover(*piece) if n in site.tokens}
-                starts = ((period * terms.MINUTES + lo, 2**depth) for lo, depth in nodes)
+                nodes = {node for piece in cut for node in terms.uniform_cover(*piece)}
+                known = (node for node in nodes if node in site.tokens)
+                starts = ((period * terms.MINUTES + lo, 2**depth) for lo, depth in known)
                 parts.append((row.record_id, session, period, [(s, s + n) for s, n in starts]))
     for question in site.questions("range_queries"):
         if question.usable:

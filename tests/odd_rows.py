@@ -189,12 +189,13 @@ def stored_rows(site):
 def _sealed_rows(site):
     """Two sound rows, altered, moved and retagged for the test."""
     faulty = {record_id for record_id, *_ in RESULTS["audit_sealed_store"](site)}
-    row, *_, other = (each for each in site.table("sealed_sessions") if each.record_id not in faulty)
+    row, *_, other = (r for r in site.table("sealed_sessions") if r.record_id not in faulty)
+    misspelled = row.stay_enc[:-3] + chr(ord(row.stay_enc[-3]) + 1) + "=="
     changes = {
         "record_id": [-1, other.record_id],
         "mac_enc": [None, "", "!", "AAAA", row.mac_enc[:-4], f"{row.mac_enc}\n", row.ap_enc],
         "ap_enc": [other.ap_enc, row.ap_enc.swapcase()],
-        "stay_enc": [None, other.stay_enc, row.stay_enc[:-3] + chr(ord(row.stay_enc[-3]) + 1) + "=="],
+        "stay_enc": [None, other.stay_enc, misspelled],
         "mac_tag": [None, "", row.mac_tag.upper(), row.ap_tag],
         "ap_tag": [row.mac_tag],
         "tokens": [None, [], [*row.tokens, None], row.tokens[::-1] * 2, other.tokens],

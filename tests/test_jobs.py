@@ -136,7 +136,8 @@ def test_a_stopped_erasure_of_an_earlier_store_is_finished_and_says_what_is_left
     assert ids(store) == [3, 4]
 
     receipt = erase()
-    assert sorted(row.record_id for row in spark.read.parquet(store.folder.path).collect()) == [3, 4]
+    plain_read = spark.read.parquet(store.folder.path)
+    assert sorted(row.record_id for row in plain_read.collect()) == [3, 4]
     (left,) = [row.folder for row in rows_of(reports.read(spark, "retired_folders"))]
     assert (receipt.n_rows, receipt.complete, receipt.left_to_delete) == (2, False, [left])
 

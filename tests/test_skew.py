@@ -125,7 +125,7 @@ def test_a_device_in_most_questions_is_counted_without_pairing(frame):
     ranges = [(number, chance.choice(devices), "", *interval(150)) for number in range(300)]
     ranges.append((300, "busy", "", 0, small_site.DOMAIN.minutes - 1))
     span = "first_minute bigint, last_minute bigint"
-    asked = presence.DeviceQuestions(
+    asked = presence.DeviceQuestions.file(
         frame(ranges, f"query_id bigint, c1 string, place string, {span}"), small_site.DOMAIN
     )
     members = frame(stays, f"c1 string, place string, member int, {span}")

@@ -18,7 +18,7 @@ from veilspan.jobs.encryptor import Encryptor
 from veilspan.jobs.sealing import Sealer
 from veilspan.jobs.upkeep import Upkeep
 from veilspan.keys import SAMPLE_KEYS, Keyring, new_key_file
-from veilspan.operators import presence, sealed, search, store_side
+from veilspan.operators import contacts, presence, sealed, search, store_side
 from veilspan.operators.encryption import Scheme
 from veilspan.operators.frames import spread
 from veilspan.operators.questions import unusable_questions
@@ -49,7 +49,7 @@ QUESTION_KINDS = {
     "people": (schemas.RANGE_QUESTIONS, search.count_people),
     "presence": (schemas.PRESENCE_QUESTIONS, presence.check_presence),
     "whereabouts": (schemas.PRESENCE_QUESTIONS, presence.detail_presence),
-    "contacts": (schemas.PRESENCE_QUESTIONS, presence.count_contacts),
+    "contacts": (schemas.PRESENCE_QUESTIONS, contacts.count_contacts),
 }
 SEALED_ANSWERS = ("people", "presence")
 

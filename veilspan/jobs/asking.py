@@ -10,11 +10,13 @@ from veilspan.functions.cipher import hmac_hex
 from veilspan.functions.literals import literal
 from veilspan.jobs.answering import EncryptedQuestions
 from veilspan.operators.encryption import Scheme, encrypt_columns
+from veilspan.operators.frames import with_columns
 from veilspan.operators.questions import open_questions, search_tokens, unusable_questions
 from veilspan.sources import scratch
 from veilspan.sources.reports import Reports
 
 _QUESTION = ("source", "query_id", "c1", "ap_enc")
+_LENGTH = "last_minute - first_minute + 1"
 _MINUTES_PER_HOUR = 60
 _LABEL_DIGITS = 24
 
@@ -36,10 +38,10 @@ def send_questions(
     reports.add("unusable_questions", reduce(DataFrame.union, unusable))
     ranges = reduce(DataFrame.union, (_hidden(*source, scheme) for source in sources.items()))
     parts = scratch.save(_cut(_cut(ranges, MINUTES_PER_DAY), _MINUTES_PER_HOUR))
-    is_whole = f"last_minute - first_minute + 1 >= {_MINUTES_PER_HOUR}"
+    is_whole = f"{_LENGTH} >= {_MINUTES_PER_HOUR}"
     # The comma keeps labels apart from tokens, which never hold one.
     digest = hmac_hex("concat_ws(':', 'span', first_minute, last_minute)", scheme.key)
-    whole = parts.where(is_whole).selectExpr("*", f"',' || left({digest}, {_LABEL_DIGITS}) AS label")
+    whole = with_columns(parts.where(is_whole), label=f"',' || left({digest}, {_LABEL_DIGITS})")
 
     edges = search_tokens(parts.where(f"NOT {is_whole}"), scheme.token_map).table
     terms = edges.unionByName(whole.selectExpr(*_QUESTION, "label AS token"))
@@ -60,8 +62,8 @@ def _hidden(source: str, questions: DataFrame, scheme: Scheme) -> DataFrame:
 
 def _cut(ranges: DataFrame, length: int) -> DataFrame:
     """Cut ranges at the multiples of ``length``, except those that are one whole day."""
-    day = MINUTES_PER_DAY
-    step = f"IF(first_minute % {day} = 0 AND last_minute - first_minute = {day - 1}, {day}, {length})"
+    is_day = f"first_minute % {MINUTES_PER_DAY} = 0 AND {_LENGTH} = {MINUTES_PER_DAY}"
+    step = f"IF({is_day}, {MINUTES_PER_DAY}, {length})"
     starts = f"explode(sequence(first_minute div {step} * {step}, last_minute, bigint({step})))"
     return ranges.selectExpr("*", f"{step} AS step", f"{starts} AS start").selectExpr(
         *_QUESTION,

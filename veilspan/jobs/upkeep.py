@@ -37,7 +37,8 @@ class Upkeep:
         remembered.append(encrypt_columns(requests, scheme.key, c1="mac_address"), run_id)
         self.encryptor.load_messages(messages, run_id)
 
-        allowed = store_side.without_devices(spread(store.read()), Lookup.measure(remembered.read()))
+        opted_out = Lookup.measure(remembered.read())
+        allowed = store_side.without_devices(spread(store.read()), opted_out)
         store.replace(store_side.without_expired(allowed, dated_tokens(scheme.token_map, cutoff)))
         self.index.rebuild(spread(store.read()))
         report_retired(spark, self.encryptor.reports, store, self.index)

@@ -162,7 +162,7 @@ def check_presence(
     hidden = with_columns(
         ranges, c1=tag("mac_address", keys), place=f"hex({tag('access_point', keys)})"
     )
-    asked, nearby = DeviceQuestions(hidden, domain), rows_near(sealed, ranges, keys)
+    asked, nearby = DeviceQuestions.file(hidden, domain), rows_near(sealed, ranges, keys)
     tagged = nearby.selectExpr("mac_tag AS c1", "hex(ap_tag) AS c2", "record_id", "tokens")
     tokens = store_side.rows_of_devices(tagged, asked.devices).selectExpr(
         "c1", "c2", "record_id AS member", "explode(tokens) AS token"

@@ -137,7 +137,7 @@ def with_sorted_lists(stored: DataFrame) -> DataFrame:
 
 
 def token_postings(stored: DataFrame) -> DataFrame:
-    """How many entries each ``record_id``, ``c1`` and ``c2`` have under each non-empty ``token``."""
+    """The entries that each ``record_id``, ``c1`` and ``c2`` have under a non-empty ``token``."""
     tokens = with_tokens(stored, "record_id", "c1", "c2").where("token != ''")
     return aggregate(tokens, ["token", "record_id", "c1", "c2"], n_entries="count(*)")
 

@@ -125,7 +125,7 @@ class FolderTable:
         self._own_loads.append(written)
 
     def retired_folders(self) -> list[str]:
-        """Replaced generations that still hold rows. Nothing reads them; their owner deletes them."""
+        """Replaced generations that still hold rows. They are their owner's to delete."""
         names = [*self.folder.names(f"{_RETIRED}*"), *self._generations()[:-1]]
         folders = (self.folder / name for name in names)
         return [folder.path for folder in folders if folder.count("load=*")]

@@ -38,7 +38,7 @@ def answer_questions(
     answers: FolderTable,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Answer each range question once, from the store's index as it is when the question arrives."""
+    """Answer each range question once, from the token index as it is when the question arrives."""
     answers.create()
 
     def answer(batch: Batch) -> None:
