@@ -32,7 +32,7 @@ class Counts:
         return bucket, [uniform, *(self.ngrams[g] / self.contexts[g[:-1]] for g in seen)]
 
 
-def brute_force_scores(docs, order, tolerance):
+def brute_force_scores(docs, order, without_own, tolerance=1e-3):
     retained = Counts([text for n, text in docs if n % 5 > 1], order)
     pooled = Counts([text for n, text in docs if n % 5], order)
     uniform = 1 / (1 + sum(len(ngram) == 1 for ngram in pooled.ngrams))
@@ -54,21 +54,22 @@ def brute_force_scores(docs, order, tolerance):
         if likelihood - reached < tolerance:
             break
         reached = likelihood
-    return {
-        n: sum(math.log10(sum(parts(*pooled.event(g, uniform)))) for g in ngrams_of(text, order))
-        for n, text in docs
-    }
+    for doc_id, text in docs:
+        if without_own:
+            pooled = Counts([other for n, other in docs if n % 5 and n != doc_id], order)
+        events = (pooled.event(ngram, uniform) for ngram in ngrams_of(text, order))
+        yield doc_id, sum(math.log10(sum(parts(*event))) for event in events)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_brute_force_over_many_blocks(frame, order):
+@pytest.mark.parametrize(("order", "without_own"), [(1, False), (3, False), (4, True)])
+def test_scores_equal_brute_force_over_many_blocks(frame, order, without_own):
     docs = [(n, prose(n % 150, n % 60, vocabulary=25)) for n in range(200)]
     docs += [(200, "Unseen words ONLY"), (201, "of the " * 300)]
-    scored = score_texts(
-        frame(docs, DOCS), "doc_id % 5 > 0", "doc_id % 5 = 1", order, block_bytes=2000
-    )
+    folds = "doc_id % 5 > 0", "doc_id % 5 = 1"
+    options = {"order": order, "without_own": without_own}
+    scored = score_texts(frame(docs, DOCS), *folds, **options, block_bytes=2000)
     scores = {row.doc_id: row.score for row in scored.collect()}
-    assert scores == pytest.approx(brute_force_scores(docs, order, 1e-3), rel=1e-6)
+    assert scores == pytest.approx(dict(brute_force_scores(docs, **options)), rel=1e-6)
 
 
 def test_unigram_columns_equal_brute_force(spark, corpus_dir, texts):

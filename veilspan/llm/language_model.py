@@ -33,6 +33,7 @@ def score_texts(
     order: int = 3,
     smoothing: float = 0.1,
     tolerance: float = 1e-3,
+    without_own: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn a model from the rows that meet the SQL condition ``training``, and score all rows.
@@ -43,6 +44,9 @@ def score_texts(
     ``train_tokens``, ``score`` (log10 of the text's probability), ``perplexity`` and, to compare
     with, the ``unigram_score`` of a unigram model that adds ``smoothing`` to every count.
 
+    A model flatters the texts that it was learnt from. To filter those by perplexity, set
+    ``without_own``, which scores each of them by the counts of all the others.
+
     Repeated rows count and are scored each time. A condition that is null, as for a null id, is
     not met. Without training rows all tokens are the one unknown token and every score is 0.
     Long texts are scored whole, other columns are ignored, and an empty table gives an empty one.
@@ -71,7 +75,7 @@ def score_texts(
 
     ddl = """doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint,
         unigram_score double, score double, perplexity double"""
-    return counts.map_all(ddl, score)
+    return counts.map_all(ddl, score, without_own)
 
 
 def fit_weights(counts: NgramCounts, tolerance: float, max_iterations: int = 200) -> np.ndarray:

@@ -24,7 +24,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.llm.arrays import changes, combine, offsets_of
+from veilspan.llm.arrays import changes, combine, offsets_of, owners_of
 from veilspan.llm.tasks import WHOLE_TEXT, Columns, Output, map_partitions, slices
 from veilspan.llm.words import Words
 from veilspan.sources import scratch
@@ -101,10 +101,12 @@ class NgramCounts:
         """How many tokens were counted."""
         return self.n_tokens[Role.RETAINED] + self.n_tokens[Role.DELETED]
 
-    def map_all(self, ddl: str, work: Callable[[CountedBlock], Columns]) -> DataFrame:
-        """Apply ``work`` to all texts, with the counts of all training texts."""
+    def map_all(
+        self, ddl: str, work: Callable[[CountedBlock], Columns], without_own: bool = False
+    ) -> DataFrame:
+        """Apply ``work`` to all texts, with the counts of all training texts or all other ones."""
         n_texts = self.n_texts[Role.RETAINED] + self.n_texts[Role.DELETED]
-        return self._map("true", "counts", n_texts, self.training_tokens, ddl, work)
+        return self._map("true", "counts", n_texts, self.training_tokens, ddl, work, without_own)
 
     def map_deleted(self, ddl: str, work: Callable[[CountedBlock], Columns]) -> DataFrame:
         """Apply ``work`` to the deleted texts, with the counts of the retained ones."""
@@ -119,19 +121,23 @@ class NgramCounts:
         n_tokens: int,
         ddl: str,
         work: Callable[[CountedBlock], Columns],
+        without_own: bool = False,
     ) -> DataFrame:
         order, output = self.order, Output(self.blocks.sparkSession, ddl)
 
         def deliver(block: pa.Table, answers: pa.Table) -> pa.Table:
             tokens = _Tokens.unpack(block)
             answers = answers.sort_by("shard")
+            discounted = without_own and block["role"][0].as_py() != Role.UNSEEN
             counts = []
             for n in range(1, order + 1):
-                parts = answers.filter(pc.field("n") == n)[column].to_pylist()
-                counts.append(np.concatenate([_unpack(part) for part in parts])[tokens.ranks(n)])
+                parts, ranks = answers.filter(pc.field("n") == n)[column], tokens.ranks(n)
+                everywhere = np.concatenate([_unpack(part) for part in parts.to_pylist()])[ranks]
+                counts.append(everywhere - tokens.own_counts(ranks) if discounted else everywhere)
+            lengths = np.diff(tokens.offsets)
             # A context is followed by a token as often as it occurs, since texts have an end.
-            contexts = [np.full(len(tokens.codes), n_tokens)]
-            contexts += [tokens.before(shorter, n_texts) for shorter in counts[:-1]]
+            contexts = [np.repeat(n_tokens - discounted * lengths, lengths)]
+            contexts += [tokens.before(shorter, n_texts - discounted) for shorter in counts[:-1]]
             doc_ids = block["doc_ids"][0].values
             return output.table(work(CountedBlock(doc_ids, tokens.offsets, counts, contexts)))
 
@@ -187,6 +193,12 @@ class _Tokens:
         """The place of each token's n-gram among the block's sorted, distinct ones."""
         return self.codes if n == 1 else np.unique(self.ngrams(n), return_inverse=True)[1]
 
+    def own_counts(self, ranks: np.ndarray) -> np.ndarray:
+        """How often each token's n-gram occurs in the token's own text."""
+        pairs = owners_of(np.diff(self.offsets)) << 32 | ranks
+        _, places, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        return counts[places]
+
 
 def _sums_by_role(value: str) -> str:
     sums = (f"coalesce(sum(IF(role = {role}, {value}, 0)), 0)" for role in Role)
