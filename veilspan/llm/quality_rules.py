@@ -70,8 +70,8 @@ RULES = (
     Rule("word_length", f"{_WORD_LENGTH} NOT BETWEEN 3 AND 12", f"{_WORD_LENGTH} BETWEEN 4 AND 9"),
     Rule("vocabulary", bad=f"{_RICHNESS} < 0.75", good=f"{_RICHNESS} > 0.85"),
     Rule.at_most("symbols", "n_symbols", "n_words", good=0.02, bad=0.1),
-    Rule.at_most("non_letters", "n_non_letters", "word_chars", good=0.08, bad=0.14),
-    Rule.at_most("letterless_words", "n_letterless_words", "n_words", good=0.05, bad=0.2),
+    Rule.at_most("signs", "n_signs", "word_chars", good=0.08, bad=0.14),
+    Rule.at_most("sign_words", "n_sign_words", "n_words", good=0.05, bad=0.2),
     Rule.at_most("capitals", "n_capitals", "word_chars", good=0.15, bad=0.4),
     Rule.at_most("exclamations", "n_exclamations", "n_words", good=0.05, bad=0.2),
     Rule.at_most("sentence_length", "n_words", "n_full_stops + 1", good=40, bad=80),
@@ -111,8 +111,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words("words"),
         "n_lines": "size(lines)",
         "n_distinct_words": "size(array_distinct(words))",
-        "n_non_letters": rf"regexp_count(text, r'[^\p{{L}}{_SPACES}\p{{M}}]')",
-        "n_letterless_words": r"regexp_count(' ' || text, r'\s[^\p{L}\s]++(?!\S)')",
+        "n_signs": r"regexp_count(text, r'[^\p{L}\s\p{N}\p{M}]')",
+        "n_sign_words": r"regexp_count(' ' || text, r'\s[^\p{L}\s\p{N}]++(?!\S)')",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
         "n_full_stops": "octet_length(text) - octet_length(replace(text, '.'))",
