@@ -81,6 +81,10 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_a_valid_number_is_not_extended_by_the_next_word():
+    assert find_spans("+1 555 010 9999 un jour") == [("phone", 0, 15, False)]
+
+
 FRAGMENTS = [*"a@.-+( )_1é", "255", "4111", " at ", " dot ", "[at]", " one", "x.y", "０", "1.2"]
 
 

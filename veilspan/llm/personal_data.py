@@ -42,8 +42,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``, ordered by kind and place, and the text ``redacted`` to marks like ``[IP]``.
 
     Spans that need no deobfuscation are always reported, as not ``disguised``; a disguised one is
-    added unless such a span of its kind contains it. Overlapping spans share one mark. A null or
-    empty text has no spans and stays as it is, and a long one is searched whole in linear time.
+    added unless such a span accounts for it. Overlapping spans share one mark. A null or empty
+    text has no spans and stays as it is, and a long one is searched whole in linear time.
     Every row gives one row, even if it is repeated or has no id, so an empty table stays empty.
     Columns with the two new names are replaced.
     """
@@ -84,10 +84,10 @@ def find_spans(text: str) -> list[Span]:
         written = list(detect(text))
         found = [Span(kind, start, end, False) for start, end in written]
         for span in detect(rewritten.text) if rewritten.source else ():
-            start, end = rewritten.source_span(*span)
-            before = bisect_right(written, start, key=itemgetter(0))
-            if not before or written[before - 1][1] < end:
-                found.append(Span(kind, start, end, True))
+            hidden = Span(kind, *rewritten.source_span(*span), True)
+            nearest = bisect_right(written, hidden.start, key=itemgetter(1))
+            if nearest == len(written) or not _accounts_for(found[nearest], hidden):
+                found.append(hidden)
         spans += sorted(found)
     return spans
 
@@ -102,6 +102,13 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[copied:]
 
 
+def _accounts_for(written: Span, hidden: Span) -> bool:
+    """A number that is valid as written doesn't take in a "one" or "un" that stands beside it."""
+    if written.start <= hidden.start and hidden.end <= written.end:
+        return True
+    return written.kind != "email" and hidden.start <= written.start and written.end <= hidden.end
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Reads the mailbox backwards from each ``@``, so a long word is not tried at every letter."""
     free = 0
