@@ -6,12 +6,14 @@ from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import small_site
 from tests.brute_force.terms import KEY, NEW_KEY, at_minute
 from tests.compare import assert_same_rows, rows_of
+from tests.odd_rows import log_line
 from tests.small_site import INVALID_SESSION, SESSION_COLUMNS, SESSIONS
 from veilspan.domain import DomainMismatch, TimeDomain
 from veilspan.jobs import maintenance, producer
@@ -23,6 +25,7 @@ from veilspan.operators import releases, sealed
 from veilspan.operators.encryption import Scheme, decrypt_sessions, stored_form
 from veilspan.operators.frames import with_columns
 from veilspan.operators.questions import open_questions
+from veilspan.operators.skew import BROADCAST_SETTING
 from veilspan.operators.token_map import TokenMap
 from veilspan.plans.catalog import PLANS
 from veilspan.plans.workspace import SAMPLE, Settings
@@ -291,3 +294,23 @@ def test_noise_depends_on_the_secret_alone(frame, stored, scheme):
 def test_the_producer_needs_a_target(frame, reports):
     with pytest.raises(ValueError, match="needs a topic"):
         producer.publish_log(frame([], schemas.LOG_LINES), None, reports, "load")
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_a_log_of_many_blocks_is_published_in_order(
+    spark, frame, reports, tmp_path, no_broadcasts, broadcast_bytes
+):
+    lines = [(1000 * n - 9999, "log.csv", n + 2, log_line("ann")) for n in reversed(range(200))]
+    spark.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        topic = topics.FolderTopic(spark, tmp_path / "topic", headers={"line_id": "bigint"})
+        assert producer.publish_log(frame(lines, schemas.LOG_LINES), topic, reports, "log") == 201
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "topic").rglob("*.parquet"))
+    written = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert len(files) > 1
+    assert [(row["message_id"], row["line_id"]) for row in written] == [
+        (n + 1, 1000 * n - 9999) for n in range(200)
+    ]

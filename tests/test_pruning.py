@@ -12,7 +12,7 @@ from veilspan.operators import sealed, search
 from veilspan.operators.encryption import stored_form
 from veilspan.sources import schemas, scratch
 from veilspan.sources.reports import Reports
-from veilspan.sources.stores import PeriodStore, SealedStore
+from veilspan.sources.stores import JdbcStore, PeriodStore, SealedStore
 from veilspan.sources.token_index import TokenIndex
 
 # One made-up session of a minute in every other minute of the three days.
@@ -46,8 +46,9 @@ def ids_and_share_read(result, column="c2"):
             return scanned(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return scanned(node.plan())
-        if node.nodeName().startswith("Scan parquet") and column in list(node.schema().names()):
-            return [node.metrics().apply("numOutputRows").value()]
+        if node.nodeName().startswith(("Scan parquet", "Scan JDBC")):
+            wanted = column in list(node.schema().names())
+            return [node.metrics().apply("numOutputRows").value()] if wanted else []
         return sum((scanned(node.children().apply(i)) for i in range(node.children().size())), [])
 
     ids = sorted(row.asDict().get("record_id") for row in result.collect())
@@ -79,6 +80,16 @@ def test_a_named_place_reaches_the_scan(frame, stored, scheme):
     assert ids == list(range(1400, 1600)) and share < 0.2
 
 
+def test_a_database_evaluates_the_named_place_itself(spark, frame, stored, scheme, tmp_path):
+    # Spark ships with Derby, which runs inside this process and opens no port.
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    store = JdbcStore(spark, "jdbc:derby:memory:pruning;create=true", "t", connections=2)
+    store.append(stored, "load")
+    hour = frame([(1, *HOUR, "ap-7")], schemas.RANGE_QUESTIONS)
+    ids, share = ids_and_share_read(search.search_ranges(store.read(), hour, scheme))
+    assert ids == IN_THAT_HOUR and share < 0.1
+
+
 def test_a_sealed_presence_check_skips_other_days(spark, frame, tmp_path):
     keys, domain, reports = SAMPLE_KEYS.seal, small_site.DOMAIN, Reports(tmp_path / "reports")
     sealer = Sealer.open(SealedStore(spark, tmp_path / "sealed"), keys, domain, reports)

@@ -45,12 +45,13 @@ def answer_questions(
     labels = Lookup(by_token, Lookup.measure(members).n_bytes)
 
     def matches(rows: DataFrame, asked: DataFrame) -> DataFrame:
-        tokens = labels.join(with_tokens(rows, "row_id", *_RETURNED), ["token"], "left")
+        unpacked = with_tokens(with_scan_id(rows), "row_id", *_RETURNED)
+        tokens = labels.join(unpacked, ["token"], "left")
         either = "explode(array_append(coalesce(labels, array()), token)) AS token"
         hits = match_tokens(tokens.selectExpr("row_id", *_RETURNED, either), Lookup.measure(asked))
         return hits.select("source", "query_id", "row_id", *_RETURNED)
 
-    candidates = _indexed_rows(stored, sent, index) if index else with_scan_id(stored)
+    candidates = _indexed_rows(stored, sent, index) if index else stored
     about_devices = terms.where("c1 IS NOT NULL")
     devices = Lookup.save(about_devices.select("c1").distinct())
     by_device = matches(devices.restrict(candidates, "c1"), about_devices)
@@ -62,11 +63,9 @@ def _indexed_rows(stored: DataFrame, sent: DataFrame, index: TokenIndex) -> Data
     """The rows that the index doesn't rule out. Ids count up with time, so they lie together."""
     tokens = Lookup.save(sent.where("NOT contains(token, ',')").select("token").distinct())
     if tokens.table.count() > MAX_INDEXED_TOKENS:
-        return with_scan_id(stored)
+        return stored
     postings = tokens.restrict(index.read_for(tokens), "token")
     ids = Lookup.save(postings.select("record_id").distinct())
-    if listed := ids.as_condition("record_id"):
-        return with_scan_id(stored.where(listed))
     least, greatest = ids.table.selectExpr("min(record_id)", "max(record_id)").first()
-    nearby = stored.where(f"record_id BETWEEN {least}L AND {greatest}L")
-    return ids.restrict(with_scan_id(nearby), "record_id")
+    nearby = stored.where(stored["record_id"].between(least, greatest))
+    return ids.restrict(nearby, "record_id")

@@ -65,10 +65,10 @@ def with_scan_id(scan: DataFrame) -> DataFrame:
     """
     place = "struct(xxhash64(_metadata.file_path, spark_partition_id()), _metadata.row_index)"
     try:
-        scan.metadataColumn("_metadata")
+        known = scan.select(scan.metadataColumn("_metadata")).schema[0].dataType.names
     except AnalysisException:
-        return with_row_id(scan)
-    return scan.selectExpr("*", f"{place} AS row_id")
+        known = []
+    return scan.selectExpr("*", f"{place} AS row_id") if "row_index" in known else with_row_id(scan)
 
 
 def content_digest(rows: DataFrame, *context: str) -> str:

@@ -6,6 +6,7 @@ what comes back is decrypted.
 
 from pyspark.sql import DataFrame
 
+from veilspan.functions.cipher import holds_pad
 from veilspan.operators import store_side
 from veilspan.operators.encryption import (
     Scheme,
@@ -52,6 +53,8 @@ def search_periods(
     borders and each part is put only to its own period. Other periods are not read.
     """
     check_domain(store, scheme.domain, scheme.key)
+    # No stored name holds the pad character, but one that ends in it would encrypt like another.
+    questions = questions.where(f"{holds_pad('access_point')} IS NOT TRUE")
     all_periods = scheme.domain.repeated(periods)
     parts = split_into_periods(open_questions(questions, all_periods), scheme.domain)
     hidden = encrypt_columns(parts, scheme.key, ap_enc="access_point")

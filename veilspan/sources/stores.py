@@ -17,6 +17,9 @@ from veilspan.sources.tables import FolderTable, check_load_id
 # The id column as database tables name it.
 JDBC_ID_COLUMN = "recordID"
 
+# Searches have the database compare these columns, which not all can do with large objects.
+_SEARCHABLE_COLUMNS = "c1 VARCHAR(8000), c2 VARCHAR(8000)"
+
 
 class Store(Protocol):
     """What jobs need from a store. Each write happens whole or not at all."""
@@ -80,9 +83,8 @@ class StampedTable(FolderTable):
 
     def stamp(self) -> str | None:
         """The digest of the time domain that the store was written with, if it has one."""
-        if not self.folder.count(self._STAMP):
-            return None
-        return (self.folder / self._STAMP).read_bytes().decode()
+        file = self.folder / self._STAMP
+        return None if self.folder.is_file() or not file.exists() else file.read_bytes().decode()
 
     def set_stamp(self, stamp: str) -> None:
         """Give that digest to a store that has none."""
@@ -154,7 +156,8 @@ class JdbcStore:
         """Make the store and its list of loads, unless they exist."""
         nothing = self.spark.range(0)
         columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in schemas.STORE.items()]
-        self._write(nothing.selectExpr(*columns), self.table, "ignore")
+        rows = nothing.selectExpr(*columns)
+        self._write(rows, self.table, "ignore", createTableColumnTypes=_SEARCHABLE_COLUMNS)
         loads = nothing.selectExpr("string(id) AS load_id")
         self._write(loads, self.ledger, "ignore", createTableColumnTypes="load_id VARCHAR(200)")
 

@@ -135,8 +135,9 @@ class FolderTable:
 
     def _earlier_loads(self, generation: Folder) -> set[str]:
         if self._inherited[0] != generation.path:
-            listed = generation.count(_EARLIER_LOADS) and (generation / _EARLIER_LOADS).read_bytes()
-            self._inherited = generation.path, set((listed or b"").decode().split())
+            ledger = generation / _EARLIER_LOADS
+            listed = ledger.read_bytes().decode().split() if ledger.exists() else []
+            self._inherited = generation.path, set(listed)
         return self._inherited[1]
 
     def _columns_to_write(self, rows: DataFrame) -> list[str]:
