@@ -9,7 +9,7 @@ second stage. A row without an id is never taken for a duplicate. An empty table
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.llm.byte_bpe import decode_tokens, encode_texts
+from veilspan.llm.byte_bpe import encode_texts
 from veilspan.llm.decontamination import drop_contaminated
 from veilspan.llm.near_duplicates import drop_near_duplicates
 from veilspan.llm.personal_data import redact
@@ -39,9 +39,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, and the ``text`` that they decode to."""
-    vocabulary = read_vocabulary(spark)
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "string(decoded) AS text")
+    encoded = encode_texts(docs, read_vocabulary(spark), round_trip=True)
+    return encoded.selectExpr("doc_id", "n_tokens", "token_ids", "string(decoded) AS text")
 
 
 STAGES = [

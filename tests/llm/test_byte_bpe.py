@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCS, counted
 from veilspan.llm import queries
-from veilspan.llm.byte_bpe import encode_texts
+from veilspan.llm.byte_bpe import decode_tokens, encode_texts
 from veilspan.llm.pretokens import SPLIT_PATTERN, Chunk, Pieces, chunk_ranges, stitch
 
 FRAGMENTS = [*"'stredvml  \n\t1½!é東😀𝐀\0\x1c\x85\xa0", "'ll", "a" * 70, " " * 70, "'" * 9]
@@ -77,8 +77,9 @@ def test_report_equals_the_library_and_round_trips(spark, corpus_dir, texts, lib
 def test_ids_do_not_depend_on_the_chunks(frame, texts, vocabulary, library_ids):
     docs = [*texts[:60], texts[0], (0, texts[1][1]), (None, texts[2][1]), (7, "é" * 999)]
     encoded = encode_texts(frame(docs, DOCS), vocabulary, chunk_bytes=101, overlap_bytes=48)
-    expected = Counter((n, library_ids(text)) for n, text in docs)
-    assert counted(encoded, "doc_id", "token_ids") == expected
+    expected = Counter((n, library_ids(text), text.encode()) for n, text in docs)
+    decoded = decode_tokens(encoded, vocabulary)
+    assert counted(decoded, "doc_id", "token_ids", "decoded") == expected
 
 
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(vocabulary):

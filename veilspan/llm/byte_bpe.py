@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, repeat
 from operator import itemgetter
@@ -40,8 +41,7 @@ from veilspan.sources.files import Folder
 ID_TYPE = np.dtype("<u4")
 
 # The more text is merged together, the more of its pieces are repeats.
-_MERGE_BYTES = 8 * 2**20
-_ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary"
+_MERGE_BYTES = 4 * 2**20
 
 
 class Vocabulary:
@@ -102,17 +102,23 @@ class Vocabulary:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 2**16, overlap_bytes: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    round_trip: bool = False,
+    chunk_bytes: int = 2**14,
+    overlap_bytes: int = 256,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, without special tokens.
 
     The ids don't depend on the chunk sizes. A null or empty text has none, and bytes that aren't
     UTF-8 are read as U+FFFD. Every row gives one row, even if it is repeated or has no id. Other
     columns are ignored, and an empty table gives an empty one.
+
+    ``round_trip`` adds what ``decode_tokens`` would, without a second Python process per task.
     """
     if not 3 * CONTEXT_BYTES <= overlap_bytes <= chunk_bytes:
         raise ValueError(f"the overlap must be between {3 * CONTEXT_BYTES} bytes and a chunk")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(vocabulary), round_trip)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     is_long = f"coalesce(octet_length(text), 0) > {chunk_bytes + overlap_bytes}"
     short, long = (
@@ -120,7 +126,7 @@ def encode_texts(
         for wanted in (f"NOT {is_long}", is_long)
     )
     chunks = _pretokenize(_cut(long, chunk_bytes, overlap_bytes))
-    return _encode_whole(short, shared).unionByName(_encode_stitched(chunks, shared))
+    return _encode_whole(short, encoder).unionByName(_encode_stitched(chunks, encoder))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -137,15 +143,37 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(encoded, "decoded binary", decode, "coalesce(token_ids, X'')")
 
 
-def _encode_whole(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+@dataclass(frozen=True)
+class _Encoder:
+    """Turns pre-tokenised texts into the rows of the result."""
+
+    vocabulary: Broadcast
+    round_trip: bool
+
+    @property
+    def ddl(self) -> str:
+        encoded = "doc_id bigint, n_tokens bigint, token_ids binary"
+        return f"{encoded}, decoded binary" if self.round_trip else encoded
+
+    def rows(self, doc_ids: Sequence, parts: Sequence[Pieces]) -> Columns:
+        token_ids = self.vocabulary.value.encode(parts)
+        return {
+            "doc_id": doc_ids,
+            "n_tokens": pc.binary_length(token_ids).to_numpy() // ID_TYPE.itemsize,
+            "token_ids": token_ids,
+            "decoded": self.vocabulary.value.decode(token_ids) if self.round_trip else None,
+        }
+
+
+def _encode_whole(texts: DataFrame, encoder: _Encoder) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows in slices(batch["text"], _MERGE_BYTES):
                 some = batch["text"][rows]
                 parts = [Pieces.of(some[part]) for part in slices(some)]
-                yield _encoded(batch["doc_id"][rows], vocabulary.value.encode(parts))
+                yield encoder.rows(batch["doc_id"][rows], parts)
 
-    return map_partitions(texts, _ENCODED, encode)
+    return map_partitions(texts, encoder.ddl, encode)
 
 
 def _cut(texts: DataFrame, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
@@ -178,7 +206,7 @@ def _pretokenize(chunks: DataFrame) -> DataFrame:
     return with_computed(chunks, "cuts binary", pretokenize, "text")
 
 
-def _encode_stitched(chunks: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _encode_stitched(chunks: DataFrame, encoder: _Encoder) -> DataFrame:
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Pieces]]:
         rows = rows_of(batches, "text")
         for (doc_id, _, copies), own in groupby(rows, itemgetter("doc_id", "digest", "copies")):
@@ -186,12 +214,11 @@ def _encode_stitched(chunks: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for some in runs_of(texts(batches), lambda text: len(text[1].data), _MERGE_BYTES):
-            doc_ids, parts = zip(*some, strict=True)
-            yield _encoded(doc_ids, vocabulary.value.encode(parts))
+            yield encoder.rows(*zip(*some, strict=True))
 
     in_order = chunks.repartition("doc_id", "digest")
     in_order = in_order.sortWithinPartitions("doc_id", "digest", "start")
-    return map_partitions(in_order, _ENCODED, encode)
+    return map_partitions(in_order, encoder.ddl, encode)
 
 
 def _chunk(row: dict) -> Chunk:
@@ -199,11 +226,6 @@ def _chunk(row: dict) -> Chunk:
     return Chunk(row["start"], row["text"], row["start"] + np.flatnonzero(begins))
 
 
-def _encoded(doc_ids: Sequence, token_ids: pa.Array) -> Columns:
-    n_tokens = pc.binary_length(token_ids).to_numpy() // ID_TYPE.itemsize
-    return {"doc_id": doc_ids, "n_tokens": n_tokens, "token_ids": token_ids}
-
-
 def _binaries(data: bytes | pa.Buffer, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``data`` between the offsets, without a copy."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from veilspan.llm.byte_bpe import Vocabulary, encode_texts
 from veilspan.llm.capture_index import CaptureIndex
 from veilspan.llm.decontamination import find_leaks
 from veilspan.llm.language_model import score_texts
@@ -146,8 +146,8 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes they decode to."""
     vocabulary = read_vocabulary(spark, tokenizer_dir)
-    encoded = encode_texts(spread(read_table(spark, folder, "documents")), vocabulary)
-    return decode_tokens(encoded, vocabulary).selectExpr(
+    docs = spread(read_table(spark, folder, "documents"))
+    return encode_texts(docs, vocabulary, round_trip=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
