@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilspan.llm.arrays import offsets_of
 from veilspan.llm.deobfuscation import deobfuscate, telltale_pattern
 from veilspan.llm.tasks import Columns, with_computed
 from veilspan.operators.frames import with_columns
@@ -51,10 +53,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     def find(texts: pa.Array) -> Columns:
         spans, redacted = [[]] * len(texts), [None] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, telltale)).to_pylist():
-            text = texts[row].as_py()
-            if found := find_spans(text):
-                spans[row], redacted[row] = found, mask(text, found)
+        for row, found in _spans_by_row(texts, telltale).items():
+            spans[row], redacted[row] = found, mask(texts[row].as_py(), found)
         return {"spans": spans, "redacted": redacted}
 
     span = "struct<kind: string, start: bigint, end: bigint, disguised: boolean>"
@@ -102,6 +102,22 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[copied:]
 
 
+def _spans_by_row(texts: pa.Array, telltale: str) -> dict[int, list[Span]]:
+    """No identifier or disguise crosses a line, so only the lines with a telltale are searched."""
+    by_text = pc.split_pattern(texts, "\n")
+    lines, rows = by_text.flatten(), pc.list_parent_indices(by_text)
+    starts = offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    origins = starts[by_text.offsets.to_numpy()]
+    found = defaultdict(list)
+    for line in pc.indices_nonzero(pc.match_substring_regex(lines, telltale)).to_pylist():
+        row = rows[line].as_py()
+        shift = int(starts[line] - origins[row])
+        for span in find_spans(lines[line].as_py()):
+            found[row].append(span._replace(start=span.start + shift, end=span.end + shift))
+    kinds = list(DETECTORS)
+    return {row: sorted(own, key=lambda s: kinds.index(s.kind)) for row, own in found.items()}
+
+
 def _accounts_for(written: Span, hidden: Span) -> bool:
     """A number that is valid as written doesn't take in a "one" or "un" that stands beside it."""
     if written.start <= hidden.start and hidden.end <= written.end:
