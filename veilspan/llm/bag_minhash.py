@@ -81,6 +81,13 @@ class Bags:
         entries = combine(self.shingles, self.weights)
         return run_sums(entries, self.offsets), run_sums(mix(entries), self.offsets)
 
+    def parities(self, n_words: int) -> np.ndarray:
+        """For each bag a row of 64-bit words, in which every occurrence has flipped one bit."""
+        words, bits = np.divmod(self.occurrences() % (64 * n_words), 64)
+        bitmaps = np.zeros((len(self.offsets) - 1, n_words), np.uint64)
+        np.bitwise_xor.at(bitmaps, (owners_of(self.sizes), words.view(np.int64)), 1 << bits)
+        return bitmaps
+
     def similarities(self, others: Bags) -> np.ndarray:
         """The exact weighted Jaccard similarity of each bag to the one in the same place."""
         ours, theirs = (

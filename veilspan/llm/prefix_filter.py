@@ -2,7 +2,9 @@
 
 With shingles ordered from rare to common, two similar bags must meet early in that order: from
 their first common shingle on, each must still have as many left as they need to share (Xiao,
-Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
+Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008). Variants of
+one text pass that test in great numbers. They are thinned out by a bitmap in which every shingle
+flips one bit, for two bags differ in at least as many shingles as their bitmaps do in bits.
 """
 
 from __future__ import annotations
@@ -14,39 +16,49 @@ from veilspan.llm.arrays import owners_of
 from veilspan.llm.bag_minhash import Bags
 from veilspan.llm.tasks import Columns, map_slices
 from veilspan.operators.frames import aggregate
-from veilspan.operators.skew import Lookup
+from veilspan.operators.skew import Crowding, Lookup
 from veilspan.sources import scratch
 
 # One instalment meets this many partners per entry on average, which keeps its cost linear.
 PARTNERS_PER_INSTALMENT = 32
 
+_PARITY_WORDS = 8
+
 
 def rare_shingles(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """The shingles at which each text can first meet a similar one.
 
-    A row has ``doc_id``, the bag's ``size``, the ``shingle``, and how many shingles are
-    ``remaining`` from it on. A text with too much of its own has no row.
+    A row has ``doc_id``, the bag's ``size`` and ``parity`` bitmap, the ``shingle``, and how many
+    shingles are ``remaining`` from it on. A text with too much of its own has no row.
     """
 
+    def summarize(batch: pa.RecordBatch) -> Columns:
+        bags = Bags.of(batch["text"], shingle_words)
+        return {
+            "doc_id": batch["doc_id"],
+            "bag": bags.fingerprints()[0].view("i8"),
+            "size": bags.sizes,
+            "parity": list(bags.parities(_PARITY_WORDS).view("i8")),
+        }
+
     def unpack(batch: pa.RecordBatch) -> Columns:
         bags = Bags.of(batch["text"], shingle_words)
         owners = owners_of(bags.sizes)
         return {
             "doc_id": batch["doc_id"].take(owners),
             "bag": bags.fingerprints()[0].view("i8")[owners],
-            "size": bags.sizes[owners],
             "shingle": bags.occurrences().view("i8"),
         }
 
-    ddl = "doc_id bigint, bag bigint, size bigint, shingle bigint"
-    shingles = scratch.save(map_slices(texts, ddl, unpack))
-    shared = Lookup.save(aggregate(shingles, ["shingle"], n="count(*)").where("n > 1"))
+    shingles = scratch.save(map_slices(texts, "doc_id bigint, bag bigint, shingle bigint", unpack))
+    counts = aggregate(shingles, ["shingle"], n="count(*)").where("n > 1")
+    shared = Crowding(shingles, ["shingle"]).join(shingles, counts, ["shingle"])
     # Shingles that no other text has come first in the order, so only the others remain.
     remaining = "row_number() OVER (PARTITION BY doc_id, bag ORDER BY n DESC, shingle DESC)"
-    ranked = shared.join(shingles, ["shingle"]).selectExpr(
-        "doc_id", "size", "shingle", f"{remaining} AS remaining"
-    )
-    return scratch.save(ranked.where(f"remaining >= {threshold}D * size - 1e-6"))
+    ranked = shared.selectExpr("doc_id", "bag", "shingle", f"{remaining} AS remaining")
+    ddl = "doc_id bigint, bag bigint, size bigint, parity array<bigint>"
+    described = ranked.join(map_slices(texts, ddl, summarize), ["doc_id", "bag"]).drop("bag")
+    return scratch.save(described.where(f"remaining >= {threshold}D * size - 1e-6"))
 
 
 class CrossClassPairs:
@@ -99,12 +111,15 @@ class CrossClassPairs:
             "class_id AS class_a",
             "size AS size_a",
             "remaining AS remaining_a",
+            *(f"parity[{word}] AS parity_{word}" for word in range(_PARITY_WORDS)),
         )
         larger = self._entries.selectExpr(
             "*", "explode(IF(outsider, array(true, false), array(true))) AS meets_all"
         )
         met = Lookup.save(smaller).join(larger, ["shingle", "meets_all"])
-        enough = self._suffices("least(remaining, remaining_a)", "size_a")
+        differing = " + ".join(f"bit_count(parity[{w}] ^ parity_{w})" for w in range(_PARITY_WORDS))
+        at_most = f"least(remaining, remaining_a, (size + size_a - ({differing})) div 2)"
+        enough = self._suffices(at_most, "size_a")
         ordered = "(size_a < size OR size_a = size AND a < doc_id)"
         pairs = met.where(f"class_a != class_id AND {ordered} AND {enough}")
         return pairs.selectExpr("a", "doc_id AS b").distinct()
