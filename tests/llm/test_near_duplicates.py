@@ -99,6 +99,11 @@ def test_shared_boilerplate_alone_proposes_no_pair(frame):
     assert prefix_filter.CrossClassPairs(prefixes, 0.8).is_empty
 
 
+def test_an_id_with_two_texts_joins_their_classes(frame):
+    docs = frame([(3, "first"), (5, "first"), (5, "second"), (7, "second"), (9, "third")], DOCS)
+    assert counted(duplicate_classes(docs)) == {(3, 3): 1, (5, 3): 2, (7, 3): 1, (9, 9): 1}
+
+
 def test_one_row_of_each_class_stays(frame):
     text = prose(1, 100)
     kept = [(1, text, "a"), (4, None, "b"), (6, prose(2, 9), None), (None, text, "c")]

@@ -61,7 +61,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     wanted = candidates.view("doc_id").join(texts, ["doc_id"], "semi")
     verifier = _Verifier(Lookup.save(wanted.distinct()), likeness)
 
-    classes = _Classes.of(verifier.links(_pairs_with_centres(candidates.table)))
+    links = verifier.links(_pairs_with_centres(candidates.table)).table
+    classes = _Classes.of(links.unionByName(_links_by_id(members)))
     disputed = _disputed(candidates.table, classes)
     if not disputed.is_empty:
         classes = _settle(disputed.join(verifier.texts.table, ["doc_id"]), classes, verifier)
@@ -114,12 +115,12 @@ class _Classes:
     labels: Lookup
 
     @classmethod
-    def of(cls, found: Lookup, earlier: _Classes | None = None) -> _Classes:
-        if earlier and found.is_empty:
-            return earlier
-        links = found.table.unionByName(earlier.links) if earlier else found.table
+    def of(cls, links: DataFrame) -> _Classes:
         return cls(links, Lookup.save(connected_components(links).drop("size")))
 
+    def merged_by(self, found: Lookup) -> _Classes:
+        return self if found.is_empty else _Classes.of(self.links.unionByName(found.table))
+
     def label(self, rows: DataFrame, by: str = "doc_id") -> DataFrame:
         """Add the ``class_id`` of the text that a column names."""
         joined = self.labels.view(f"vertex AS {by}", "component").join(rows, [by], "left")
@@ -154,6 +155,13 @@ def _with_representatives(sketches: DataFrame) -> DataFrame:
     return copied.selectExpr("doc_id", "buckets", f"{representative} AS representative")
 
 
+def _links_by_id(members: DataFrame) -> DataFrame:
+    """Ties each repeated id to the representatives of all its texts."""
+    ids = aggregate(members.where("doc_id IS NOT NULL"), ["doc_id"], n="count(*)")
+    repeated = Lookup.save(ids.where("n > 1")).restrict(members, "doc_id")
+    return repeated.selectExpr("doc_id AS a", "representative AS b")
+
+
 def _bucket_mates(sketches: DataFrame) -> DataFrame:
     """The texts that share ``buckets``, and their ``centrality``: those buckets' total size."""
     entries = sketches.selectExpr("doc_id", "explode(buckets) AS bucket")
@@ -197,5 +205,5 @@ def _settle(texts: DataFrame, classes: _Classes, verifier: _Verifier) -> _Classe
         if pairs.is_empty:
             break
         start, done = done, done + max(done, pairs.affordable_share)
-        classes = _Classes.of(verifier.links(pairs.between(start, done)), classes)
+        classes = classes.merged_by(verifier.links(pairs.between(start, done)))
     return classes
