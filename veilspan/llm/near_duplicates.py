@@ -59,13 +59,13 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     members = _with_representatives(scratch.save(_sketch(texts, likeness)))
     candidates = Lookup.save(_bucket_mates(members.where("doc_id = representative")))
     wanted = candidates.view("doc_id").join(texts, ["doc_id"], "semi")
-    verifier = _Verifier(Lookup.save(wanted.distinct()), likeness)
+    verifier = _Verifier(scratch.save(wanted.distinct()), likeness)
 
     links = verifier.links(_pairs_with_centres(candidates.table)).table
     classes = _Classes.of(links.unionByName(_links_by_id(members)))
     disputed = _disputed(candidates.table, classes)
     if not disputed.is_empty:
-        classes = _settle(disputed.join(verifier.texts.table, ["doc_id"]), classes, verifier)
+        classes = _settle(disputed.join(verifier.texts, ["doc_id"]), classes, verifier)
     classified = classes.label(members.select("doc_id", "representative"), "representative")
     return classified.select("doc_id", "class_id")
 
@@ -88,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 class _Verifier:
     """Compares pairs of candidates on their whole texts."""
 
-    texts: Lookup
+    texts: DataFrame
     likeness: Likeness
 
     def links(self, pairs: DataFrame) -> Lookup:
@@ -100,10 +100,12 @@ class _Verifier:
             similar = pa.array(a.similarities(b) >= likeness.threshold)
             return {end: batch[end].filter(similar) for end in "ab"}
 
-        joined = pairs = scratch.save(pairs)
+        listed = Lookup.save(pairs)
+        joined = listed.table
         for end in "ab":
-            texts = self.texts.view(f"doc_id AS {end}", f"text AS text_{end}")
-            joined = texts.join(joined, [end], crowding=Crowding(pairs, [end]))
+            texts = self.texts.selectExpr(f"doc_id AS {end}", f"text AS text_{end}")
+            needed = listed.view(end).join(texts, [end], "semi")
+            joined = Crowding(listed.table, [end]).join(joined, needed, [end])
         return Lookup.save(map_slices(joined, "a bigint, b bigint", compare, by="text_a"))
 
 
