@@ -55,7 +55,7 @@ def pagerank(
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _shares(vertices: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+def _shares(vertices: DataFrame, links: DataFrame, damping: float) -> Lookup:
     """The ``share`` of each vertex's step that goes to each ``target``.
 
     Each vertex also has a link without a share to itself, along which its earlier steps travel.
@@ -65,7 +65,7 @@ def _shares(vertices: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     leaving = Lookup(aggregate(saved.table, ["source"], total="sum(weight)"), saved.n_bytes)
     share = f"{double(damping)} * weight / total AS share"
     weighed = leaving.join(saved.table, ["source"]).selectExpr("source AS vertex", "target", share)
-    return scratch.save(weighed.union(vertices.selectExpr("vertex", "vertex", "double(NULL)")))
+    return Lookup.save(weighed.union(vertices.selectExpr("vertex", "vertex", "double(NULL)")))
 
 
 def _with_step(flows: DataFrame, earlier: list[str], step: str) -> DataFrame:

@@ -23,6 +23,9 @@ DEFAULT_STREAM_SALTS = 8
 # A list of values up to this size is written into the plan, where it reaches the scan.
 MAX_LITERAL_BYTES = 64 * 2**10
 
+# Up to this size a task gets through an iteration's rows sooner than a stage can be scheduled.
+MAX_UNSHUFFLED_BYTES = 8 * 2**20
+
 ROW_OVERHEAD_BYTES = 32
 _BROADCASTS_PER_HEAP = 32
 _SLOTS_PER_TASK = 16
@@ -157,12 +160,17 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 @contextmanager
 def repeated_join(
-    rows: DataFrame, key: str, table_bytes: int
+    saved: Lookup, key: str, table_bytes: int
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins the saved ``rows`` to one table after another, as iterations do.
+    """A function that joins the ``saved`` rows to one table after another, as iterations do.
 
-    If the tables are too large to broadcast, the rows are salted, shuffled and cached just once.
+    If both sides are tiny they stay in one partition, so a chain of joins and aggregates is one
+    stage. If the tables are too large to broadcast, the rows are salted, shuffled and cached once.
     """
+    rows = saved.table
+    if saved.is_small and saved.n_bytes + table_bytes <= MAX_UNSHUFFLED_BYTES:
+        yield lambda table: saved.join(table.coalesce(1), [key])
+        return
     if table_bytes <= broadcast_limit(rows.sparkSession):
         yield lambda table: Lookup(table, table_bytes).join(rows, [key])
         return
