@@ -1,5 +1,6 @@
 """Tables, stores, topics, text files and scratch space. All rows are made up."""
 
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,9 +12,11 @@ from tests.brute_force.site import grouped
 from tests.compare import assert_same_rows, rows_of
 from veilspan.domain import DomainMismatch
 from veilspan.sources import live_tables, schemas, scratch, text_files, topics
+from veilspan.sources.files import Folder
 from veilspan.sources.live_tables import TallyTable, UpsertTable
 from veilspan.sources.reports import Reports
 from veilspan.sources.stores import FolderStore, JdbcStore, bind_stamp
+from veilspan.sources.tables import FolderTable
 
 FIRST = [(1, "a", "b", "t,0", "d"), (1, "a", "b", "t,0", "d"), (2, None, "é", "x" * 70_000, "")]
 SECOND = [(-7, "e", "f", None, "h")]
@@ -72,6 +75,48 @@ def test_no_replaced_row_of_a_long_run_stays_on_disk(spark, frame, tmp_path):
     assert not FolderStore(spark, tmp_path).append(rows, "batch-0")
 
 
+def mixed_loads(spark, path):
+    """A table of the ids below 20,003 in two large loads and three of one row."""
+    table = FolderTable(spark, path, {"id": "bigint", "odd": "bigint"}, partition_by=["odd"])
+    for start, stop in pairwise([0, 10_000, 20_000, 20_001, 20_002, 20_003]):
+        table.append(spark.range(start, stop, 1, 1).selectExpr("id", "id % 2 AS odd"), f"n{start}")
+    return table
+
+
+def test_compaction_leaves_large_loads_alone(spark, tmp_path):
+    table = mixed_loads(spark, tmp_path)
+    large = {file.name for file in tmp_path.rglob("*.parquet") if file.stat().st_size > 5000}
+    table.compact(large_bytes=5000)
+    assert table.n_loads() == 3 and table.has_load("n20001") and not table.retired_folders()
+    assert large and large < {file.name for file in tmp_path.rglob("*.parquet")}
+    assert_same_rows(rows_of(table.read()), ((n, n % 2) for n in range(20_003)))
+    table.replace(table.read().limit(0))
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("stop_at", ["load=n0", "load=n10000"])
+def test_a_stopped_compaction_loses_nothing(spark, tmp_path, monkeypatch, stop_at):
+    def reopened():
+        return FolderTable(spark, tmp_path, written.schema, written.partition_by)
+
+    def move_or_stop(folder, target, move=Folder.move_to):
+        if folder.path.endswith(stop_at):
+            raise OSError("power cut")
+        move(folder, target)
+
+    written, everything = mixed_loads(spark, tmp_path), [(n, n % 2) for n in range(20_003)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        reopened().compact(large_bytes=5000)
+    table = reopened()
+    assert table.retired_folders() == []
+    assert_same_rows(rows_of(table.read()), everything)
+
+    table.create()
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path)).select("id", "odd")), everything)
+    assert spark.read.parquet(*table.retired_folders()).count() == 3
+
+
 def test_a_store_keeps_its_stamp(store, frame):
     assert store.stamp() is None
     bind_stamp(store, "abc")

@@ -40,8 +40,9 @@ def report_retired(spark: SparkSession, reports: Reports, *tables: Store | Folde
 
 
 def compact(store: Store) -> None:
-    """Rewrite the many small loads of a stream as one."""
-    store.replace(store.read())
+    """Rewrite the many small loads of a stream as one. A database keeps no loads apart."""
+    if isinstance(store, FolderTable):
+        store.compact()
 
 
 def dedup_records(stored: DataFrame, target: Store) -> None:

@@ -45,6 +45,16 @@ class Folder:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {name}")
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder another place, which must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def n_bytes(self) -> int:
+        """The size of all files under the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:
@@ -87,9 +97,7 @@ class OwnFolder(Folder):
 
     def move_to(self, target: Folder) -> None:
         """Give the folder a lasting place, which must be free."""
-        self._system.mkdirs(target._path.getParent())
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        super().move_to(target)
         self.follow(target)
 
     def follow(self, target: Folder) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -22,10 +22,13 @@ from veilspan.sources.schemas import Schema, ddl
 
 log = logging.getLogger(__name__)
 
-# A generation is complete but not yet shown, current, or replaced.
-_NEXT, _CURRENT, _RETIRED = "_next-", "generation=", "_retired-"
+# Compaction leaves a load of this size as it is.
+LARGE_LOAD_BYTES = 2**30
+
+# A generation is written but not yet shown, current, handing over its large loads, or replaced.
+_NEXT, _CURRENT, _LEAVING, _RETIRED = "_next-", "generation=", "_leaving-", "_retired-"
 _NUMBER_DIGITS = 8
-_EARLIER_LOADS = "_earlier-loads"
+_EARLIER_LOADS, _KEPT_LOADS = "_earlier-loads", "_kept-loads"
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}")
 
 
@@ -49,7 +52,7 @@ class FolderTable:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._own_loads: list[OwnFolder] = []
+        self._own_loads: dict[str, OwnFolder] = {}
         self._inherited: tuple[str, set[str]] = "", set()
 
     def create(self) -> None:
@@ -59,6 +62,13 @@ class FolderTable:
             if self.folder.is_file() or self.folder.count("[^_.]*"):
                 raise ValueError(f"{self.folder.path} holds other data; copy it into a new table")
             (self.folder / _name(_CURRENT, 1)).create()
+        if lagging := self._lagging_loads(generations):
+            old, new = _name(_LEAVING, _number(generations[-2])), generations[-1]
+            if generations[-2] != old:
+                (self.folder / generations[-2]).rename(old)
+            for load in lagging:
+                (self.folder / old / load).move_to(self.folder / new / load)
+            generations[-2] = old
         for name in generations[:-1]:
             (self.folder / name).rename(_name(_RETIRED, _number(name)))
         if generations and generations[-1].startswith(_NEXT):
@@ -71,8 +81,11 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.current_folder().path)
-        return rows.selectExpr(*self.schema)
+        generations = self._generations()
+        rows = self._read(self.folder / generations[-1] if generations else self.folder)
+        if lagging := self._lagging_loads(generations):
+            return rows.union(self._read(self.folder / generations[-2], lagging))
+        return rows
 
     def n_loads(self) -> int:
         """Of how many writes the current rows consist."""
@@ -98,7 +111,7 @@ class FolderTable:
                 staged.discard()
                 return False
             staged.move_to(self.current_folder() / f"load={load_id}")
-        self._own_loads.append(staged)
+        self._own_loads[f"load={load_id}"] = staged
         return True
 
     def replace(self, rows: DataFrame) -> None:
@@ -108,6 +121,27 @@ class FolderTable:
         never deleted: see ``retired_folders``.
         """
         self.create()
+        self._replace(rows)
+
+    def compact(self, large_bytes: int = LARGE_LOAD_BYTES) -> None:
+        """Replace the loads under ``large_bytes`` by one. The others are not even read."""
+        self.create()
+        current = self.current_folder()
+        loads = set(current.names("load=*"))
+        if small := {load for load in loads if (current / load).n_bytes() < large_bytes}:
+            rows = self._read(current, small).hint("rebalance", *self.partition_by)
+            self._replace(rows, kept=loads - small)
+
+    def retired_folders(self) -> list[str]:
+        """Replaced generations that still hold rows. They are their owner's to delete."""
+        generations = self._generations()
+        n_in_use = 2 if self._lagging_loads(generations) else 1
+        names = [*self.folder.names(f"{_RETIRED}*"), *generations[:-n_in_use]]
+        folders = (self.folder / name for name in names)
+        return [folder.path for folder in folders if folder.count("load=*")]
+
+    def _replace(self, rows: DataFrame, kept: Collection[str] = ()) -> None:
+        """Start a generation of ``rows`` and the ``kept`` loads of the current one."""
         old, name = self.current_folder(), f"load=rewrite-{uuid4().hex}"
         loads = old.names("load=*")
         with self._staging() as staged:
@@ -117,27 +151,37 @@ class FolderTable:
                 raise RuntimeError(f"{self.folder.path} was written to meanwhile; run again")
             ledger = "\n".join(sorted(self._earlier_loads(old).union(loads)))
             (staged / _EARLIER_LOADS).write_bytes(ledger.encode())
+            if kept:
+                (staged / _KEPT_LOADS).write_bytes("\n".join(sorted(kept)).encode())
             staged.move_to(self.folder / _name(_NEXT, _number(old.path) + 1))
-        while self._own_loads:
-            self._own_loads.pop().discard()
+        for load in self._own_loads.keys() - kept:
+            self._own_loads.pop(load).discard()
         self.create()
-        written.follow(self.current_folder() / name)
-        self._own_loads.append(written)
-
-    def retired_folders(self) -> list[str]:
-        """Replaced generations that still hold rows. They are their owner's to delete."""
-        names = [*self.folder.names(f"{_RETIRED}*"), *self._generations()[:-1]]
-        folders = (self.folder / name for name in names)
-        return [folder.path for folder in folders if folder.count("load=*")]
+        self._own_loads[name], new = written, self.current_folder()
+        for load, folder in self._own_loads.items():
+            folder.follow(new / load)
 
     def _generations(self) -> list[str]:
-        return sorted(self.folder.names(f"{{{_CURRENT},{_NEXT}}}*"), key=_number)
+        return sorted(self.folder.names(f"{{{_CURRENT},{_NEXT},{_LEAVING}}}*"), key=_number)
+
+    def _lagging_loads(self, generations: list[str]) -> set[str]:
+        """The loads that the last generation keeps, but that still lie in the one before."""
+        if len(generations) < 2:
+            return set()
+        old, new = (self.folder / name for name in generations[-2:])
+        return _listed(new / _KEPT_LOADS).intersection(old.names("load=*"))
+
+    def _read(self, generation: Folder, loads: Collection[str] = ()) -> DataFrame:
+        """The rows of some loads, or else of all."""
+        reader, paths = self.spark.read.schema(ddl(self.schema)), [generation.path]
+        if loads:
+            reader = reader.option("basePath", generation.path)
+            paths = [f"{generation.path}/{load}" for load in sorted(loads)]
+        return reader.parquet(*paths).selectExpr(*self.schema)
 
     def _earlier_loads(self, generation: Folder) -> set[str]:
         if self._inherited[0] != generation.path:
-            ledger = generation / _EARLIER_LOADS
-            listed = ledger.read_bytes().decode().split() if ledger.exists() else []
-            self._inherited = generation.path, set(listed)
+            self._inherited = generation.path, _listed(generation / _EARLIER_LOADS)
         return self._inherited[1]
 
     def _columns_to_write(self, rows: DataFrame) -> list[str]:
@@ -158,6 +202,10 @@ class FolderTable:
             raise
 
 
+def _listed(file: Folder) -> set[str]:
+    return set(file.read_bytes().decode().split()) if file.exists() else set()
+
+
 def _name(state: str, number: int) -> str:
     return f"{state}{number:0{_NUMBER_DIGITS}}"
 
