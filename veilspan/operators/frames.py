@@ -48,6 +48,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def spans_files(scan: DataFrame, column: str) -> bool:
+    """Whether any value of a column occurs in more than one of the scanned files."""
+    places = scan.select(column, "_metadata.file_path").distinct()
+    return not aggregate(places, [column], n="count(*)").where("n > 1").isEmpty()
+
+
 def with_row_id(rows: DataFrame) -> DataFrame:
     """Tell equal rows apart by a unique ``row_id``, without a shuffle.
 

@@ -6,6 +6,7 @@ arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilspan.operators.frames import spans_files
 from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 from veilspan.sources.schemas import STORE
 from veilspan.sources.tables import FolderTable
@@ -21,8 +22,9 @@ def stream_publish_wifi_log(
     work = Workspace(spark, data_dir, settings)
     topic = FolderTopic(spark, work.output("topic"), headers={"line_id": "bigint"})
     topic.table.create()
-    # The lines of one log file may lie in several files of the table, and must share a batch.
-    lines = work.stream("wifi_log", limit_batches=False)
+    # Batches are cut between the table's files, and a log's lines must share one to keep order.
+    whole_logs = not spans_files(work.table("wifi_log"), "file_name")
+    lines = work.stream("wifi_log", limit_batches=whole_logs)
     query = ingest.publish_lines(lines, topic, work.reports, work.until_caught_up(), first_id)
     query.awaitTermination()
     body = "left(msg_value, length(msg_value) - length(string(message_id)) - 1) AS msg_body"
