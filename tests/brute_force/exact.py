@@ -340,6 +340,14 @@ def stream_seal_ingest(site):
         yield message.record_id, *message.session, len(terms.sealed_tokens(message.session))
 
 
+@result
+def sealed_store_upkeep(site):
+    devices = {row.mac_address for row in site.table("device_optouts")}
+    for row, session in site.valid:
+        if session.mac not in devices and max(session.minutes) >= 7200:
+            yield row.record_id, *session, len(terms.sealed_tokens(session))
+
+
 @result
 def sealed_people_count(site):
     for question in site.questions("range_queries"):
@@ -778,3 +786,22 @@ def audit_sealed_store(site):
             session = terms.Session("", "", *map(terms.message_time, (stay[:19], stay[20:])))
             if set(row.tokens or []) != set(terms.sealed_tokens(session)):
                 yield row.record_id, "tokens", "wrong_tokens"
+
+
+@result
+def repair_sealed_store(site):
+    for row in site.table("sealed_sessions"):
+        mended = {}
+        for name, first in (("mac", 64), ("ap", 96)):
+            if text := terms.opened(getattr(row, f"{name}_enc"), row.record_id, f"{name}_enc"):
+                tag = hmac.digest(bytes(range(first, first + 32)), text.encode(), "sha256").hex()
+                if getattr(row, f"{name}_tag") != tag:
+                    mended[f"{name}_tag"] = tag
+        if stay := terms.opened(row.stay_enc, row.record_id, "stay_enc"):
+            session = terms.Session("", "", *map(terms.message_time, (stay[:19], stay[20:])))
+            if set(row.tokens or []) != set(terms.sealed_tokens(session)):
+                mended["tokens"] = sorted(terms.sealed_tokens(session))
+        row = row._replace(**mended)
+        tokens = None if row.tokens is None else ";".join(t for t in row.tokens if t is not None)
+        values = row.mac_enc, row.ap_enc, row.stay_enc
+        yield row.record_id, *values, row.mac_tag, row.ap_tag, ",".join(mended), tokens

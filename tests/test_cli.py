@@ -75,6 +75,12 @@ def test_replay_and_upkeep(spark, frame, veilspan, tmp_path):
     assert ids(SealedStore, "sealed") == ids(FolderStore, "store") == [11, 12, 13, 14]
     assert "token-2076,1" in veilspan("preview --store @store --rows 1")
 
+    veilspan(f"--days 2 erase --store @sealed --sealed {trusted} --requests @requests")
+    assert ids(SealedStore, "sealed") == [12, 14]
+    veilspan(f"--days 2 expire --store @sealed --sealed {trusted} --before 2015-10-16T00:00")
+    veilspan("compact --store @sealed --sealed")
+    assert ids(SealedStore, "sealed") == [14]
+
     veilspan("copy --store @store --target @copy --load-id first")
     veilspan(f"--days 2 erase --store @copy {trusted} --requests @requests")
     veilspan(f"--days 2 repair --store @copy {trusted} --token-map @map.txt")

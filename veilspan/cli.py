@@ -28,6 +28,7 @@ _SHARED = {
         "required": True,
         "help": "a Parquet table, a .txt file with one token per line, or 'keyed'",
     },
+    "--sealed": {"action": "store_true", "help": "the store is in the sealed layout"},
     "--reports": {"required": True, "help": "folder for quarantined rows, on the trusted side"},
     "--interval": {"default": "1 second", "help": "time between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "stop after what has arrived so far"},
@@ -59,6 +60,12 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _add_layout(sub: ArgumentParser) -> None:
+    layout = sub.add_mutually_exclusive_group(required=True)
+    layout.add_argument("--token-map", help=_SHARED["--token-map"]["help"])
+    layout.add_argument("--sealed", **_SHARED["--sealed"])
+
+
 def _add_loading(command: AddCommand) -> None:
     sub = command("publish", commands.publish, "--reports", "--interval", "--once")
     sub.add_argument("--source", required=True, help="a CSV file, or a folder of them")
@@ -104,9 +111,7 @@ def _add_reading(command: AddCommand) -> None:
 
     sub = command("ask", commands.ask, "--store", "--keys", "--reports", "--rows")
     sub.add_argument("kind", choices=commands.QUESTION_KINDS)
-    layout = sub.add_mutually_exclusive_group(required=True)
-    layout.add_argument("--token-map", help=_SHARED["--token-map"]["help"])
-    layout.add_argument("--sealed", action="store_true", help="the store is in the sealed layout")
+    _add_layout(sub)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--questions", help="a Parquet table of questions")
     source.add_argument("--between", nargs=2, type=datetime.fromisoformat, metavar="TIME")
@@ -127,14 +132,15 @@ def _add_reading(command: AddCommand) -> None:
 
 
 def _add_upkeep(command: AddCommand) -> None:
-    sub = command("erase", commands.erase, "--store", "--keys", "--reports")
+    sub = command("erase", commands.erase, "--store", "--keys", "--reports", "--sealed")
     sub.add_argument("--requests", required=True, help="a Parquet table of opt-out requests")
 
-    sub = command("expire", commands.expire, "--store", *_SECRETS, "--reports")
+    sub = command("expire", commands.expire, "--store", "--keys", "--reports")
+    _add_layout(sub)
     sub.add_argument("--before", required=True, type=datetime.fromisoformat, metavar="TIME")
 
     command("repair", commands.repair, "--store", *_SECRETS, "--reports")
-    command("compact", commands.compact, "--store")
+    command("compact", commands.compact, "--store", "--sealed")
     command("index", commands.index, "--store").add_argument("--index", required=True, help=_INDEX)
 
     sub = command("upkeep", commands.upkeep, "--store", *_SECRETS, "--reports")

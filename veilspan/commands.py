@@ -104,6 +104,11 @@ class Context:
         check_domain(self.store, self.domain, self.keys.store)
         return self.store
 
+    @cached_property
+    def sealed_store(self) -> SealedStore:
+        """The store of ``--store`` in the sealed layout."""
+        return SealedStore(self.spark, self.args.store)
+
     @cached_property
     def index(self) -> TokenIndex | None:
         """The token index of ``--index``, if that is given."""
@@ -248,7 +253,7 @@ def ask(context: Context) -> None:
 
 
 def _ask_sealed(context: Context, questions: DataFrame) -> DataFrame:
-    store, keys = SealedStore(context.spark, context.args.store), context.keys.seal
+    store, keys = context.sealed_store, context.keys.seal
     check_domain(store, context.domain, keys.tokens)
     if context.args.kind == "people":
         return sealed.count_people(store.read(), questions, keys, context.domain, context.reports)
@@ -291,14 +296,23 @@ def _questions(context: Context, schema: schemas.Schema) -> DataFrame:
 def erase(context: Context) -> None:
     """Delete the sessions of the devices that opted out."""
     requests = context.table(context.args.requests, schemas.OPT_OUTS)
-    maintenance.erase_devices(context.checked_store, requests, context.keys.store, context.reports)
+    keys, reports = context.keys, context.reports
+    if context.args.sealed:
+        store = context.sealed_store
+        maintenance.erase_sealed_devices(store, requests, keys.seal, context.domain, reports)
+    else:
+        maintenance.erase_devices(context.checked_store, requests, keys.store, reports)
     _name_retired_folders(context.store)
 
 
 def expire(context: Context) -> None:
     """Delete the sessions that ended before a time."""
-    token_map, cutoff = context.scheme.token_map, context.args.before
-    maintenance.expire_records(context.checked_store, token_map, cutoff, context.reports)
+    cutoff, reports = context.args.before, context.reports
+    if context.args.sealed:
+        store, keys = context.sealed_store, context.keys.seal
+        maintenance.expire_sealed_records(store, cutoff, keys, context.domain, reports)
+    else:
+        maintenance.expire_records(context.checked_store, context.scheme.token_map, cutoff, reports)
     _name_retired_folders(context.store)
 
 
@@ -327,7 +341,7 @@ def upkeep(context: Context) -> None:
 
 def compact(context: Context) -> None:
     """Rewrite the many small loads of a stream as one."""
-    maintenance.compact(context.store)
+    maintenance.compact(context.sealed_store if context.args.sealed else context.store)
     _name_retired_folders(context.store)
 
 

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.domain import TimeDomain
 from veilspan.functions.literals import literal
-from veilspan.operators import integrity, store_side
+from veilspan.keys import SealKeys
+from veilspan.operators import integrity, sealed, store_side
 from veilspan.operators.encryption import Scheme, encrypt_columns, rekey
-from veilspan.operators.frames import aggregate, content_digest, spread
+from veilspan.operators.frames import aggregate, content_digest, spread, with_columns
 from veilspan.operators.skew import Lookup
 from veilspan.operators.token_map import TokenMap
 from veilspan.sources import scratch
 from veilspan.sources.reports import Reports
 from veilspan.sources.schemas import STORE
-from veilspan.sources.stores import Store, bind_domain, check_domain
+from veilspan.sources.stores import SealedStore, Store, bind_domain, check_domain
 from veilspan.sources.tables import FolderTable, write_table
 
 
@@ -50,7 +51,6 @@ def dedup_records(stored: DataFrame, target: Store) -> None:
     target.replace(store_side.dedup_records(stored))
 
 
-@scratch.scope()
 def erase_devices(store: Store, requests: DataFrame, key: bytes, reports: Reports) -> None:
     """Delete every row of the devices that asked for it. The store sees only their ciphertexts.
 
@@ -59,11 +59,25 @@ def erase_devices(store: Store, requests: DataFrame, key: bytes, reports: Report
     ``complete`` only if no folder is ``left_to_delete``; delete those and run the job again to get
     complete ones. Neither report names a device.
     """
+    _erase(store, "c1", encrypt_columns(requests, key, c1="mac_address"), reports)
+
+
+def erase_sealed_devices(
+    store: SealedStore, requests: DataFrame, keys: SealKeys, domain: TimeDomain, reports: Reports
+) -> None:
+    """The same in the sealed layout, with the same receipts. The store sees only device tags."""
+    check_domain(store, domain, keys.tokens)
+    _erase(store, "mac_tag", with_columns(requests, c1=sealed.tag("mac_address", keys)), reports)
+
+
+@scratch.scope()
+def _erase(store: Store, device_column: str, requests: DataFrame, reports: Reports) -> None:
+    """``requests`` hold in ``c1`` what the store has in its ``device_column``."""
     spark, request = requests.sparkSession, ["request_id", "requested_at"]
-    hidden = Lookup.save(encrypt_columns(requests, key, c1="mac_address").drop("mac_address"))
+    hidden = Lookup.save(requests.select(*request, "c1"))
     devices = Lookup(hidden.table.selectExpr("c1").distinct(), hidden.n_bytes)
     store.create()
-    stored = store.read()
+    stored = store.read().withColumnRenamed(device_column, "c1")
     counts = aggregate(store_side.rows_of_devices(stored, devices), ["c1"], n="count(*)")
     found, which = Lookup.save(counts), literal(sha256(store.address.encode()).hexdigest()[:16])
     findings = found.join(hidden.table, ["c1"], "left").selectExpr(
@@ -72,7 +86,8 @@ def erase_devices(store: Store, requests: DataFrame, key: bytes, reports: Report
     reports.for_load(content_digest(findings)).add("erasure_findings", findings, logging.DEBUG)
 
     if not found.is_empty:
-        store.replace(store_side.without_devices(stored, devices))
+        others = store_side.without_devices(stored, devices)
+        store.replace(others.withColumnRenamed("c1", device_column))
     report_retired(spark, reports, store)
 
     so_far = reports.read(spark, "erasure_findings").where(f"store_id = {which}")
@@ -95,6 +110,16 @@ def expire_records(store: Store, token_map: TokenMap, cutoff: datetime, reports:
     rewrite(store, kept, reports)
 
 
+@scratch.scope()
+def expire_sealed_records(
+    store: SealedStore, cutoff: datetime, keys: SealKeys, domain: TimeDomain, reports: Reports
+) -> None:
+    """The same in the sealed layout, by day tags and tokens alone."""
+    check_domain(store, domain, keys.tokens)
+    kept = sealed.without_expired(store.read(), keys, domain, domain.minute_at(cutoff))
+    rewrite(store, kept, reports)
+
+
 def dated_tokens(token_map: TokenMap, cutoff: datetime) -> Lookup:
     """All that the store is told of a cutoff: which tokens are ``recent``."""
     recent = f"last_minute >= {token_map.domain.minute_at(cutoff)} AS recent"

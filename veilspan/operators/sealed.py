@@ -10,6 +10,7 @@
 """
 
 import hmac
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,8 +95,36 @@ def unseal(sealed: DataFrame, keys: SealKeys) -> DataFrame:
 def rows_near(sealed: DataFrame, ranges: DataFrame, keys: SealKeys) -> DataFrame:
     """The rows whose day tag allows them to overlap a range. The domain bounds the list of tags."""
     days = ranges.selectExpr(f"explode(sequence({_FIRST_DAY} - 1, {_LAST_DAY})) AS day").distinct()
-    tags = (_day_tag(day, keys) for day in (None, *(row.day for row in days.collect())))
-    return sealed.where(f"day_tag IN ({', '.join(sorted(tags))})")
+    return sealed.where(_tagged_as([None, *(row.day for row in days.collect())], keys))
+
+
+def _tagged_as(days: Iterable[int | None], keys: SealKeys) -> str:
+    """SQL for whether a row has the tag of one of the days."""
+    tags = sorted(_day_tag(day, keys) for day in days)
+    return f"day_tag IN ({', '.join(tags)})" if tags else "false"
+
+
+def without_expired(
+    sealed: DataFrame, keys: SealKeys, domain: TimeDomain, cutoff_minute: int
+) -> DataFrame:
+    """The rows that reach ``cutoff_minute``, and those that no token dates. Decrypts nothing.
+
+    Day tags settle most rows: the folders of days long past are not read, and those of later days
+    are not unpacked. Tokens decide for the cutoff's day, the one before, and long sessions.
+    """
+    day = cutoff_minute // MINUTES_PER_DAY
+    past = _tagged_as(range(min(day - 1, domain.days)), keys)
+    later = _tagged_as(range(max(day + 1, 0), domain.days), keys)
+    doubtful = sealed.where(f"day_tag IS NULL OR NOT ({past} OR {later})").selectExpr(
+        "*", "unhex(sha2(to_json(tokens), 256)) AS list_digest"
+    )
+    recent = f"last_minute >= {cutoff_minute} AS recent"
+    dates = sealed_token_map(sealed.sparkSession, keys, domain).lookup("token", recent)
+    dated = dates.join(doubtful.selectExpr("list_digest", "explode(tokens) AS token"), ["token"])
+    lists = aggregate(dated, ["list_digest"], recent="any(recent)")
+    expired = Lookup.save(lists.where("NOT recent").drop("recent"))
+    kept = expired.join(doubtful, ["list_digest"], "anti").drop("list_digest")
+    return sealed.where(later).unionByName(kept)
 
 
 def count_people(

@@ -1,10 +1,12 @@
-"""Finding what its host has done to a sealed store of text columns.
+"""Finding and mending what its host has done to a sealed store of text columns.
 
 There, device, access point and stay are each an AES-GCM value in base64, bound to the text
 ``<record_id>:<column>``. Tags and tokens are HMACs in hex. They carry no seal of their own, so
 they are checked against the values that open.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from veilspan.domain import TimeDomain
@@ -12,11 +14,13 @@ from veilspan.functions.cipher import gcm_decrypt, hmac_hex, to_base64
 from veilspan.functions.rules import first_broken
 from veilspan.functions.times import UTC_TEXT_LENGTH, minute_of, parse_utc_text
 from veilspan.keys import TextSealKeys
-from veilspan.operators.frames import with_costly_columns
+from veilspan.operators.frames import with_columns, with_costly_columns
 from veilspan.operators.time_index import Indexer
 from veilspan.operators.token_map import TokenMap
 
 _VALUES = ("mac", "ap", "stay")
+_SEALED_FIELDS = ("mac_enc", "ap_enc", "stay_enc")
+_INDEX_FIELDS = ("mac_tag", "ap_tag", "tokens")
 
 
 def tampered_fields(sealed: DataFrame, keys: TextSealKeys, domain: TimeDomain) -> DataFrame:
@@ -26,6 +30,48 @@ def tampered_fields(sealed: DataFrame, keys: TextSealKeys, domain: TimeDomain) -
     told where the value opens; the order and repeats of tokens don't matter. Rows are judged one
     by one in the task that reads them, and nothing that was decrypted is written.
     """
+    return _findings(_judged(sealed, keys, domain), [*_SEALED_FIELDS, *_INDEX_FIELDS])
+
+
+def lost_values(sealed: DataFrame, keys: TextSealKeys, domain: TimeDomain) -> DataFrame:
+    """Those findings that no repair can mend, because a value does not open."""
+    return _findings(_opened(sealed, keys, domain), _SEALED_FIELDS)
+
+
+def with_rebuilt_index(sealed: DataFrame, keys: TextSealKeys, domain: TimeDomain) -> DataFrame:
+    """Every row, with wrong tags and tokens made anew from the values that open.
+
+    ``repaired`` names the columns that changed, joined by commas. All else stays as it is, so a
+    second repair changes nothing.
+    """
+    mended = {
+        name: f"IF({name}_finding IS NULL, {name}, due_{name}) AS {name}" for name in _INDEX_FIELDS
+    }
+    names = ", ".join(f"nvl2({name}_finding, '{name}', NULL)" for name in _INDEX_FIELDS)
+    return _judged(sealed, keys, domain).selectExpr(
+        *(mended.get(name, name) for name in sealed.columns), f"concat_ws(',', {names}) AS repaired"
+    )
+
+
+def _findings(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    pairs = ", ".join(f"'{field}', {field}_finding" for field in fields)
+    found = judged.selectExpr("record_id", f"stack({len(fields)}, {pairs}) AS (field, finding)")
+    return found.where("finding IS NOT NULL")
+
+
+def _judged(sealed: DataFrame, keys: TextSealKeys, domain: TimeDomain) -> DataFrame:
+    """Add a finding for every field, and the tags and tokens that are due."""
+    indexer = Indexer.of_tokens(TokenMap.keyed(sealed.sparkSession, keys.tokens, domain))
+    stored = "sort_array(array_distinct(nvl(tokens, array())))"
+    return with_columns(
+        indexer.with_labels(_opened(sealed, keys, domain)),
+        due_tokens="sort_array(labels)",
+        tokens_finding=first_broken({"wrong_tokens": f"{stored} != sort_array(labels)"}),
+    )
+
+
+def _opened(sealed: DataFrame, keys: TextSealKeys, domain: TimeDomain) -> DataFrame:
+    """Add the findings on values and tags, the tags that are due, and the stay's minutes."""
     decoded = with_costly_columns(
         sealed, **{f"{name}_bytes": f"try_to_binary({name}_enc, 'base64')" for name in _VALUES}
     )
@@ -35,24 +81,20 @@ def tampered_fields(sealed: DataFrame, keys: TextSealKeys, domain: TimeDomain) -
         f"{name}_enc": {"missing": f"{name}_enc IS NULL", "not_authentic": f"{name} IS NULL"}
         for name in _VALUES
     }
-    for name, key in (("mac", keys.device_tags), ("ap", keys.place_tags)):
-        findings[f"{name}_tag"] = {"wrong_tag": f"{hmac_hex(name, key)} != nvl({name}_tag, '')"}
+    tag_keys = {"mac": keys.device_tags, "ap": keys.place_tags}
+    tagged = with_costly_columns(
+        opened, **{f"due_{name}_tag": hmac_hex(name, key) for name, key in tag_keys.items()}
+    )
+    for name in tag_keys:
+        findings[f"{name}_tag"] = {"wrong_tag": f"due_{name}_tag != nvl({name}_tag, '')"}
     start, end = (parse_utc_text(f"{side}(stay, {UTC_TEXT_LENGTH})") for side in ("left", "right"))
-    judged = with_costly_columns(
-        opened,
+    return with_costly_columns(
+        tagged,
         first_minute=minute_of(start, domain),
         last_minute=minute_of(end, domain),
         **{f"{field}_finding": first_broken(rules) for field, rules in findings.items()},
     ).drop(*_VALUES)
 
-    indexer = Indexer.of_tokens(TokenMap.keyed(sealed.sparkSession, keys.tokens, domain))
-    stored = "sort_array(array_distinct(nvl(tokens, array())))"
-    wrong_tokens = first_broken({"wrong_tokens": f"{stored} != sort_array(labels)"})
-    fields = ", ".join(f"'{field}', {field}_finding" for field in findings)
-    each_field = f"stack({len(findings) + 1}, {fields}, 'tokens', {wrong_tokens})"
-    found = indexer.with_labels(judged).selectExpr("record_id", f"{each_field} AS (field, finding)")
-    return found.where("finding IS NOT NULL")
-
 
 def _open(name: str, key: bytes) -> str:
     """SQL for a value's text. Base64 has spare bits, so the spelling must be checked as well."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.keys import TEXT_SEAL_KEY_NAMES
 from veilspan.operators import integrity, sealed_audit
 from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 
@@ -21,8 +20,7 @@ def audit_sealed_store(
 ) -> DataFrame:
     """Find the sealed values that were altered or moved, and tags and tokens that belie them."""
     work = Workspace(spark, data_dir, settings)
-    if not (keys := work.keys.text_seal):
-        raise ValueError(f"the key file needs {', '.join(TEXT_SEAL_KEY_NAMES)} for this audit")
+    keys = work.text_seal_keys
     return sealed_audit.tampered_fields(work.spread("sealed_sessions"), keys, work.domain)
 
 

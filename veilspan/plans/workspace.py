@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from veilspan.domain import TimeDomain
 from veilspan.jobs.encryptor import Encryptor
 from veilspan.jobs.sealing import Sealer
-from veilspan.keys import SAMPLE_KEYS, Keyring
+from veilspan.keys import SAMPLE_KEYS, TEXT_SEAL_KEY_NAMES, Keyring, TextSealKeys
 from veilspan.operators.encryption import Scheme
 from veilspan.operators.frames import spread
 from veilspan.operators.messages import decode_messages, valid_messages
@@ -77,6 +77,13 @@ class Workspace:
         """The site's keys."""
         return self.settings.keys or Keyring.from_environment()
 
+    @property
+    def text_seal_keys(self) -> TextSealKeys:
+        """The keys of ``sealed_sessions``, which not every site has."""
+        if not self.keys.text_seal:
+            raise ValueError(f"the key file needs {', '.join(TEXT_SEAL_KEY_NAMES)} for this plan")
+        return self.keys.text_seal
+
     def table(self, name: str) -> DataFrame:
         """One input table."""
         return FolderTable(self.spark, self._input(name), TABLES[name]).read()

@@ -13,6 +13,7 @@ import logging
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,8 +130,9 @@ class FolderTable:
         current = self.current_folder()
         loads = set(current.names("load=*"))
         if small := {load for load in loads if (current / load).n_bytes() < large_bytes}:
-            rows = self._read(current, small).hint("rebalance", *self.partition_by)
-            self._replace(rows, kept=loads - small)
+            rows = self._read(current, small)
+            self._check_layout(rows)
+            self._replace(rows.hint("rebalance", *self.partition_by), kept=loads - small)
 
     def retired_folders(self) -> list[str]:
         """Replaced generations that still hold rows. They are their owner's to delete."""
@@ -171,6 +173,13 @@ class FolderTable:
         old, new = (self.folder / name for name in generations[-2:])
         return _listed(new / _KEPT_LOADS).intersection(old.names("load=*"))
 
+    def _check_layout(self, scan: DataFrame) -> None:
+        """Refuse the files of another layout, which would be read and rewritten as nulls."""
+        if files := scan.inputFiles():
+            held = self.spark.read.parquet(unquote(files[0])).columns
+            if lacking := sorted(self.schema.keys() - {*held, *self.partition_by}):
+                raise ValueError(f"{self.folder.path} has another layout: it lacks {lacking}")
+
     def _read(self, generation: Folder, loads: Collection[str] = ()) -> DataFrame:
         """The rows of some loads, or else of all."""
         reader, paths = self.spark.read.schema(ddl(self.schema)), [generation.path]
