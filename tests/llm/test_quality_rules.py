@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from tests.llm.corpus import DOCS, counted, prose, rows_in, words_of
 from veilspan.llm import queries
@@ -32,6 +33,27 @@ def test_counts_equal_brute_force(spark, corpus_dir, texts):
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
+def test_signs_and_capitals_equal_brute_force(frame):
+    patterns = {
+        "n_words": r"[^ \t-\r]+",
+        "n_symbols": r"[#*$%&|<>]",
+        "n_signs": r"[^\p{L} \t-\r\p{N}\p{M}]",
+        "n_sign_words": r"(?<![^ \t-\r])[^\p{L} \t-\r\p{N}]+(?![^ \t-\r])",
+        "n_capitals": r"\p{Lu}",
+        "n_exclamations": "!",
+        "n_full_stops": r"\.",
+    }
+    # Made-up jumbles, so that every kind of character meets every other.
+    draw, characters = np.random.default_rng(2), list("aabz    \n\x0b\xa0\x85AÉé7.!#-\u0301😀")
+    jumbles = ["".join(draw.choice(characters, n % 60)) for n in range(600)]
+    expected = Counter(
+        (doc_id, *(len(regex.findall(pattern, text)) for pattern in patterns.values()))
+        for doc_id, text in enumerate(jumbles)
+    )
+    signals = text_signals(frame(list(enumerate(jumbles)), DOCS))
+    assert counted(signals, "doc_id", *patterns) == expected
+
+
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, clean_dir):
     labels = {row["doc_id"]: row["quality"] for row in rows_in(clean_dir, "labels")}
     judged = queries.rule_quality(spark, clean_dir).where("NOT base_failed").collect()

@@ -27,7 +27,9 @@ MAX_RULES = 12
 # Texts that no vote can save: too short to judge, or in large part repetition.
 BASE_FAILURE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-_SPACES = r"\x20\x09-\x0D"
+# A text with each stretch of small letters and blanks cut down to one letter. It keeps every sign
+# and capital, and which of them stand alone, at a fraction of the length of prose.
+_OUTLINE = "regexp_replace(text, '[a-z][a-z ]*[a-z]', 'a')"
 
 # What is believed before the corpus is seen, and as how many texts that belief counts: a rule
 # rarely objects to a good text, but knows only one of the ways in which a text can be bad.
@@ -106,21 +108,23 @@ def text_signals(docs: DataFrame) -> DataFrame:
     signals = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
-        "n_symbols": "regexp_count(text, r'[#*$%&|<>]')",
+        "n_symbols": "regexp_count(outline, r'[#*$%&|<>]')",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeated_words("words"),
         "n_lines": "size(lines)",
         "n_distinct_words": "size(array_distinct(words))",
-        "n_signs": r"regexp_count(text, r'[^\p{L}\s\p{N}\p{M}]')",
-        "n_sign_words": r"regexp_count(' ' || text, r'\s[^\p{L}\s\p{N}]++(?!\S)')",
-        "n_capitals": r"regexp_count(text, r'\p{Lu}')",
-        "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
-        "n_full_stops": "octet_length(text) - octet_length(replace(text, '.'))",
+        "n_signs": r"regexp_count(outline, r'[^\p{L}\s\p{N}\p{M}]')",
+        "n_sign_words": r"regexp_count(' ' || outline, r'\s[^\p{L}\s\p{N}]++(?!\S)')",
+        "n_capitals": r"regexp_count(outline, r'\p{Lu}')",
+        "n_exclamations": "octet_length(outline) - octet_length(replace(outline, '!'))",
+        "n_full_stops": "octet_length(outline) - octet_length(replace(outline, '.'))",
     }
-    words = f"regexp_extract_all(text, r'[^{_SPACES}]+', 0)"
-    lines = rf"filter(split(text, '\n'), line -> line RLIKE r'[^{_SPACES}]')"
+    words = r"regexp_extract_all(text, r'\S+', 0)"
+    lines = r"filter(split(text, '\n'), line -> line RLIKE r'\S')"
     fields = ", ".join(f"bigint({sql}) AS {name}" for name, sql in signals.items())
-    counted = _let("words", words, _let("lines", lines, f"struct({fields})"))
+    counted = f"struct({fields})"
+    for name, value in {"outline": _OUTLINE, "lines": lines, "words": words}.items():
+        counted = _let(name, value, counted)
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
     return texts.selectExpr("doc_id", f"inline(array({counted}))")
 
