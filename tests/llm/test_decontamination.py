@@ -1,11 +1,12 @@
 import re
+from unittest.mock import Mock
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCS, counted, prose, rows_in
-from veilspan.llm import queries
+from veilspan.llm import decontamination, queries
 from veilspan.llm.decontamination import PieceIndex, drop_contaminated, edit_distances, find_leaks
 
 ITEMS = "item_id bigint, text string"
@@ -44,6 +45,18 @@ def test_pieces_miss_no_match_within_the_budget(items, texts, rate):
             assert table_distances(items[n], text[first:end], anywhere=False)[-1] == distance
 
 
+def test_a_phrase_that_all_items_share_is_not_verified_for_each(monkeypatch):
+    opening = "which of the following is true"
+    items = [f"{opening} {' '.join(f'word{n}x{k}' for k in range(24))}" for n in range(500)]
+    index = PieceIndex(pa.table({"item_id": range(500), "text": items}), 0.2, min_words=5)
+    closest = Mock(wraps=decontamination._closest)
+    monkeypatch.setattr(decontamination, "_closest", closest)
+    monkeypatch.setattr(decontamination, "_BATCH_SIZE", 100)
+    texts = [f"{opening} {prose(n, 40)}" for n in range(5)] + [f"{opening} {items[7]}"]
+    assert index.search(pa.array(texts)) == [[]] * 5 + [[(7, 0, 6, 36)]]
+    assert closest.call_count == 1
+
+
 def test_edited_items_are_found_in_any_block(frame):
     items = [(n, prose(n, 30)) for n in range(4)]
     words = items[2][1].split()

@@ -1,5 +1,7 @@
 """NumPy idioms for 64-bit hashes and for ragged arrays, which are flat values plus offsets."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # The increment and the multipliers of the SplitMix64 generator.
@@ -56,6 +58,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def batches_of(sizes: np.ndarray, total: int) -> list[np.ndarray]:
+    """The places of ``sizes`` in runs which, but for their first, add up to less than ``total``."""
+    cuts = np.flatnonzero(changes(np.cumsum(sizes) // total))
+    return np.split(np.arange(len(sizes)), cuts[1:])
+
+
 class HashIndex:
     """Finds a fixed list of hashes in long arrays. A bitmap turns most values away at once."""
 
@@ -67,9 +75,22 @@ class HashIndex:
         self._bitmap = np.zeros(2**bits, bool)
         self._bitmap[hashes >> self._shift] = True
 
+    def may_hold(self, values: np.ndarray) -> np.ndarray:
+        """Marks all values that are in the list, and a few others."""
+        return self._bitmap[(values >> self._shift).view(np.int64)]
+
     def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a place in ``values`` and a place in the list that hold the same hash."""
-        likely = np.flatnonzero(self._bitmap[(values >> self._shift).view(np.int64)])
+        (pairs,) = self.find_in_batches(values, np.iinfo(np.int64).max)
+        return pairs
+
+    def find_in_batches(
+        self, values: np.ndarray, n_pairs: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same pairs, about ``n_pairs`` at a time."""
+        likely = np.flatnonzero(self.may_hold(values))
         first = np.searchsorted(self._sorted, values[likely], "left")
         counts = np.searchsorted(self._sorted, values[likely], "right") - first
-        return np.repeat(likely, counts), self._order[np.repeat(first, counts) + places_of(counts)]
+        for part in batches_of(counts, n_pairs):
+            listed = np.repeat(first[part], counts[part]) + places_of(counts[part])
+            yield np.repeat(likely[part], counts[part]), self._order[listed]

@@ -3,7 +3,9 @@
 An item of m words may differ from a passage by k = floor(error_rate * m) inserted, deleted or
 replaced words. Cut into k + 1 pieces, at least one piece then survives unchanged (the pigeonhole
 principle), so looking for exact pieces misses no match. The words around each hit are verified
-with the bit-parallel edit distance of Myers (1999). Documents are never shuffled.
+with the bit-parallel edit distance of Myers (1999), unless fewer than m - k of them occur in the
+item at all. That count disposes of most hits on a phrase that many items share, such as their
+instructions. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,13 +20,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from veilspan.llm.arrays import STRIDE, HashIndex, owners_of, places_of
+from veilspan.llm.arrays import (
+    STRIDE,
+    HashIndex,
+    batches_of,
+    combine,
+    offsets_of,
+    owners_of,
+    places_of,
+    run_sums,
+)
 from veilspan.llm.tasks import WHOLE_TEXT, with_computed
 from veilspan.llm.words import BY_PUNCTUATION, Words
 from veilspan.operators.frames import with_columns
 
 LEAK = "struct<item_id: bigint, distance: int, first_word: bigint, end_word: bigint>"
 
+# So many hits, or words around hits, are looked at together.
+_BATCH_SIZE = 2**16
+
 # Spaces, quotation marks, dashes and other punctuation beyond ASCII.
 _WIDE_PUNCTUATION = "[\u0085\u00a0\u00a1\u00ab\u00bb\u00bf\u2000-\u206f\u3000-\u3002\ufeff\uff0c]"
 
@@ -75,6 +89,7 @@ class PieceIndex:
         self._ids = items["item_id"].to_pylist()
         self._hashes, self._offsets, self._sizes = words.hashes, words.offsets, words.counts
         self._budgets = np.floor(self._sizes * error_rate + 1e-9).astype(np.int64)
+        self._item_words = HashIndex(combine(owners_of(self._sizes), self._hashes))
 
         n_pieces = np.where(self._sizes >= max(min_words, 1), self._budgets + 1, 0)
         item, piece = owners_of(n_pieces), places_of(n_pieces)
@@ -101,13 +116,29 @@ class PieceIndex:
         hits = defaultdict(set)
         for length, runs in _runs(words.hashes, self._pieces.keys()):
             index, items, starts = self._pieces[length]
-            place, piece = index.find(runs)
-            texts = words.text_of(place)
-            anchors = place - words.offsets[texts] - starts[piece]
-            for text, item, anchor in zip(texts.tolist(), items[piece].tolist(), anchors.tolist()):
-                hits[text, item].add(anchor)
+            for place, piece in index.find_in_batches(runs, _BATCH_SIZE):
+                texts = words.text_of(place)
+                anchors = place - words.offsets[texts] - starts[piece]
+                found = np.unique(np.column_stack([texts, items[piece], anchors]), axis=0)
+                for text, item, anchor in found[self._plausible(words, *found.T)].tolist():
+                    hits[text, item].add(anchor)
         return hits
 
+    def _plausible(
+        self, words: Words, texts: np.ndarray, items: np.ndarray, anchors: np.ndarray
+    ) -> np.ndarray:
+        """Marks the hits that have enough of their item's words around them for a match."""
+        sizes, budgets = self._sizes[items], self._budgets[items]
+        starts = np.maximum(anchors - budgets, 0)
+        widths = np.minimum(anchors + sizes + budgets, words.counts[texts]) - starts
+        starts, n_shared = starts + words.offsets[texts], np.zeros(len(items), np.int64)
+        for part in batches_of(widths, _BATCH_SIZE):
+            hit = np.repeat(part, widths[part])
+            nearby = words.hashes[starts[hit] + places_of(widths[part])]
+            shared = self._item_words.may_hold(combine(items[hit], nearby))
+            n_shared[part] = run_sums(shared.astype(np.int64), offsets_of(widths[part]))
+        return n_shared >= sizes - budgets
+
 
 def edit_distances(pattern: Sequence, symbols: Iterable) -> Iterator[int]:
     """For each symbol, the least edit distance from ``pattern`` to a passage that ends with it.
