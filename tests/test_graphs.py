@@ -8,6 +8,7 @@ import pytest
 
 from tests.brute_force import exact, terms
 from tests.compare import assert_same_rows, rows_of
+from veilspan.operators import skew
 from veilspan.operators.components import connected_components
 from veilspan.operators.pagerank import pagerank
 
@@ -36,3 +37,11 @@ def test_pagerank_solves_the_walk(frame, links):
     weighted = [(*link, n) for link, n in Counter(links).items()]
     scores = pagerank(vertices, frame(weighted, "source int, target int, weight int"))
     assert_same_rows(rows_of(scores), exact.walk_shares(range(11), links))
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_pagerank_by_the_plans_for_large_graphs(frame, request, monkeypatch, broadcasts):
+    monkeypatch.setattr(skew, "MAX_UNSHUFFLED_BYTES", 0)
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    test_pagerank_solves_the_walk(frame, [(0, 1), (1, 2), (0, 2), (0, 2)])
