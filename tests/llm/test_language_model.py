@@ -72,6 +72,15 @@ def test_scores_equal_brute_force_over_many_blocks(frame, order, without_own):
     assert scores == pytest.approx(dict(brute_force_scores(docs, **options)), rel=1e-6)
 
 
+def test_counting_in_levels_changes_no_score(frame):
+    docs = [(n, prose(n % 150, n % 60, vocabulary=25)) for n in range(200)]
+    docs += [(200, "Unseen words ONLY"), (201, "of the " * 300)]
+    folds = "doc_id % 5 > 0", "doc_id % 5 = 1"
+    scored = score_texts(frame(docs, DOCS), *folds, order=2, block_bytes=2000, max_fan_out=3)
+    scores = {row.doc_id: row.score for row in scored.collect()}
+    assert scores == pytest.approx(dict(brute_force_scores(docs, 2, False)), rel=1e-6)
+
+
 def test_unigram_columns_equal_brute_force(spark, corpus_dir, texts):
     counts = Counter(token for n, text in texts if fold(n, 10) for token in tokens_of(text))
     mass = counts.total() + 0.1 * (len(counts) + 1)

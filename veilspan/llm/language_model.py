@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from veilspan.llm.arrays import run_sums
 from veilspan.llm.ngram_counts import BLOCK_BYTES, CountedBlock, NgramCounts, Role
+from veilspan.llm.tallies import MAX_FAN_OUT
 from veilspan.llm.tasks import Columns
 from veilspan.operators.frames import aggregate
 from veilspan.sources import scratch
@@ -35,6 +36,7 @@ def score_texts(
     tolerance: float = 1e-3,
     without_own: bool = False,
     block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Learn a model from the rows that meet the SQL condition ``training``, and score all rows.
 
@@ -46,13 +48,14 @@ def score_texts(
 
     A model flatters the texts that it was learnt from. To filter those by perplexity, set
     ``without_own``, which scores each of them by the counts of all the others.
+    ``block_bytes`` and ``max_fan_out`` shape how the counting is spread out, never its result.
 
     Repeated rows count and are scored each time. A condition that is null, as for a null id, is
     not met. Without training rows all tokens are the one unknown token and every score is 0.
     Long texts are scored whole, other columns are ignored, and an empty table gives an empty one.
     """
     role = f"IF({training}, IF({deleted}, {Role.DELETED}, {Role.RETAINED}), {Role.UNSEEN})"
-    counts = NgramCounts.of(docs, role, order, block_bytes)
+    counts = NgramCounts.of(docs, role, order, block_bytes, max_fan_out)
     weights = fit_weights(counts, tolerance)
     n_outcomes, train_tokens = counts.vocabulary + 1, counts.training_tokens
 

@@ -2,9 +2,8 @@
 
 A row per n-gram would make the shuffle many times larger than the corpus. Instead, texts are
 gathered in blocks. A block sends its distinct n-grams, counted, sorted and packed, to the shards
-that own their hashes; a shard adds up what all blocks sent and answers each with bare counts in
-the order asked. However frequent an n-gram is, it travels once per block. Nothing is pruned.
-N-grams are told apart by 64-bit hashes.
+of ``tallies``, and gets their sums back. However frequent an n-gram is, it leaves a block once.
+Nothing is pruned. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -20,11 +19,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.llm.arrays import changes, combine, offsets_of, owners_of
+from veilspan.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from veilspan.llm.tallies import MAX_FAN_OUT, QUESTIONS, Shards, Tally, joined_counts
 from veilspan.llm.tasks import WHOLE_TEXT, Columns, Output, map_partitions, slices
 from veilspan.llm.words import Words
 from veilspan.sources import scratch
@@ -71,7 +71,12 @@ class NgramCounts:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, role: str, order: int, block_bytes: int = BLOCK_BYTES
+        cls,
+        docs: DataFrame,
+        role: str,
+        order: int,
+        block_bytes: int = BLOCK_BYTES,
+        max_fan_out: int = MAX_FAN_OUT,
     ) -> NgramCounts:
         """Count the n-grams up to ``order``. ``role`` is SQL for each row's ``Role``."""
         spark = docs.sparkSession
@@ -86,15 +91,16 @@ class NgramCounts:
         n_texts, n_tokens = (dict(zip(Role, totals[name])) for name in ("n_texts", "n_tokens"))
         n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_shards = max(n_tasks, math.ceil(sum(n_tokens.values()) / SHARD_TOKENS))
+        shards = Shards.at_least(n_shards, max_fan_out)
         with _discarding_shuffles(spark):
             answered = [
-                scratch.save_with_totals(
-                    _answer(_ask(blocks, n, n_shards), n), n_seen="coalesce(sum(n_seen), 0)"
-                )
+                table.selectExpr("*", f"{n} AS n")
                 for n in range(1, order + 1)
+                for table in shards.answers(_ask(blocks, n, shards))
             ]
-        answers = reduce(DataFrame.unionByName, (table for table, _ in answered))
-        return cls(order, blocks, answers, n_texts, n_tokens, answered[0][1]["n_seen"])
+        answers = reduce(DataFrame.unionByName, answered).withColumnRenamed("sender", "block")
+        vocabulary = answers.where("n = 1").selectExpr("coalesce(sum(n_seen), 0)").first()[0]
+        return cls(order, blocks, answers, n_texts, n_tokens, vocabulary)
 
     @property
     def training_tokens(self) -> int:
@@ -127,12 +133,11 @@ class NgramCounts:
 
         def deliver(block: pa.Table, answers: pa.Table) -> pa.Table:
             tokens = _Tokens.unpack(block)
-            answers = answers.sort_by("shard")
             discounted = without_own and block["role"][0].as_py() != Role.UNSEEN
             counts = []
             for n in range(1, order + 1):
-                parts, ranks = answers.filter(pc.field("n") == n)[column], tokens.ranks(n)
-                everywhere = np.concatenate([_unpack(part) for part in parts.to_pylist()])[ranks]
+                ranks = tokens.ranks(n)
+                everywhere = joined_counts(answers.filter(pc.equal(answers["n"], n)), column)[ranks]
                 counts.append(everywhere - tokens.own_counts(ranks) if discounted else everywhere)
             lengths = np.diff(tokens.offsets)
             # A context is followed by a token as often as it occurs, since texts have an end.
@@ -141,7 +146,7 @@ class NgramCounts:
             doc_ids = block["doc_ids"][0].values
             return output.table(work(CountedBlock(doc_ids, tokens.offsets, counts, contexts)))
 
-        answers = self.answers.where(wanted).select("block", "n", "shard", column)
+        answers = self.answers.where(f"{column} IS NOT NULL").select("block", "n", "shard", column)
         together = self.blocks.where(wanted).groupBy("block").cogroup(answers.groupBy("block"))
         return together.applyInArrow(deliver, output.schema)
 
@@ -163,17 +168,15 @@ class _Tokens:
 
     @classmethod
     def unpack(cls, block: pa.Table | pa.RecordBatch) -> _Tokens:
-        steps, codes, lengths = (
-            _unpack(block[name][0].as_py()) for name in ("vocabulary", "codes", "lengths")
-        )
-        return cls(np.cumsum(steps.view(np.uint64)), codes, offsets_of(lengths))
+        codes, lengths = (unpack(block[name][0].as_py()) for name in ("codes", "lengths"))
+        return cls(unpack_sorted(block["vocabulary"][0].as_py()), codes, offsets_of(lengths))
 
     def pack(self) -> Columns:
         return {
             "n_tokens": [len(self.codes)],
-            "vocabulary": [_pack_sorted(self.vocabulary)],
-            "codes": [_pack(self.codes)],
-            "lengths": [_pack(np.diff(self.offsets))],
+            "vocabulary": [pack_sorted(self.vocabulary)],
+            "codes": [pack(self.codes)],
+            "lengths": [pack(np.diff(self.offsets))],
         }
 
     def before(self, values: np.ndarray, at_start: int) -> np.ndarray:
@@ -228,78 +231,20 @@ def _gather_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     return map_partitions(texts, ddl, gather)
 
 
-def _ask(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """One row per block and shard, with the block's n-grams in the shard's range of hashes."""
+def _ask(blocks: DataFrame, n: int, shards: Shards) -> DataFrame:
+    """Every block's questions about its n-grams of one order."""
 
     def ask(block: pa.RecordBatch) -> Columns:
         hashes = np.sort(_Tokens.unpack(block).ngrams(n))
         firsts = np.flatnonzero(changes(hashes))
-        ngrams, counts = hashes[firsts], np.diff(firsts, append=len(hashes))
-        shards = ((ngrams >> 32) * n_shards >> 32).astype(np.int32)
-        cuts = np.flatnonzero(changes(shards))
-        return {
-            "shard": shards[cuts],
-            "block": pa.repeat(block["block"][0], len(cuts)),
-            "role": pa.repeat(block["role"][0], len(cuts)),
-            "ngrams": [_pack_sorted(part) for part in np.split(ngrams, cuts[1:])],
-            "counts": [_pack(part) for part in np.split(counts, cuts[1:])],
-        }
+        counts = {block["role"][0].as_py(): np.diff(firsts, append=len(hashes))}
+        tally = Tally(hashes[firsts], counts.get(Role.RETAINED), counts.get(Role.DELETED))
+        return shards.ask(block["block"][0].as_py(), tally)
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (ask(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
-    ddl = "shard int, block bigint, role int, ngrams binary, counts binary"
-    return map_partitions(blocks.drop("doc_ids"), ddl, each_block)
-
-
-def _answer(questions: DataFrame, n: int) -> DataFrame:
-    """The corpus counts for each question. ``n_seen`` adds up to the distinct training n-grams."""
-    ddl = "block bigint, role int, n int, shard int, counts binary, retained_counts binary"
-    output = Output(questions.sparkSession, f"{ddl}, n_seen bigint")
-
-    def answer(shard: pa.Table) -> pa.Table:
-        asked = [np.cumsum(_unpack(part).view(np.uint64)) for part in shard["ngrams"].to_pylist()]
-        sizes, roles = [len(ngrams) for ngrams in asked], shard["role"].to_numpy()
-        ranks = np.unique(np.concatenate(asked), return_inverse=True)[1]
-        sent = np.concatenate([_unpack(part) for part in shard["counts"].to_pylist()])
-        total, retained = (
-            np.bincount(ranks, sent * np.repeat(counted, sizes)).astype(np.int64)
-            for counted in (roles != Role.UNSEEN, roles == Role.RETAINED)
-        )
-        by_block = np.split(ranks, np.cumsum(sizes)[:-1])
-        return output.table(
-            {
-                **shard.select(["block", "role", "shard"]).to_pydict(),
-                "n": [n] * len(shard),
-                "counts": [_pack(total[own]) for own in by_block],
-                "retained_counts": [
-                    _pack(retained[own]) if role == Role.DELETED else None
-                    for own, role in zip(by_block, roles, strict=True)
-                ],
-                "n_seen": [np.count_nonzero(total)] + [0] * (len(shard) - 1),
-            }
-        )
-
-    return questions.groupBy("shard").applyInArrow(answer, output.schema)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Integers from 0 up as compressed planes of bytes, without the planes that are all zero."""
-    width = max(1, (int(values.max()).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    return _pack(np.diff(hashes, prepend=np.uint64(0)))
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        values[:, place] = plane
-    return values.view("<i8").ravel()
+    return map_partitions(blocks.drop("doc_ids"), QUESTIONS, each_block)
 
 
 @contextmanager
