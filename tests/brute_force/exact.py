@@ -170,6 +170,16 @@ def stream_dedup_ingest(site):
     return set(stream_encrypt_ingest(site))
 
 
+@result
+def stream_index_ingest(site):
+    counts = Counter(
+        (entry.partition(",")[0], record_id)
+        for record_id, _, _, token_list, _ in stream_encrypt_ingest(site)
+        for entry in token_list.split(";")
+    )
+    return [(token, record_id, n) for (token, record_id), n in counts.items() if token]
+
+
 @result
 def append_encrypted(site):
     return [row.row for row in site.store] + stream_encrypt_ingest(site)

@@ -120,6 +120,13 @@ def test_reloading_indexing_and_asking_the_store_side(spark, frame, veilspan, tm
     veilspan("match --store @store --index @index --questions @sent --out @matched")
     assert ids("found") == ids("matched") == [4]
 
+    follow = store.replace("--store", "--source @topic --checkpoint @followed --once --target")
+    veilspan(f"--days 2 encrypt {follow} --index @index")
+    assert set(ids("index")) == {2, 3, 4}
+    erase = f"erase {store.replace('--token-map keyed', '--requests @requests')} --index @index"
+    assert "index/_retired-" in veilspan(f"--days 2 {erase}")
+    assert set(ids("index")) == {2, 4}
+
 
 def test_plans_can_be_listed_and_run(veilspan, sample_dir):
     assert [line.split()[0] for line in veilspan("plans").splitlines()] == list(PLANS)
@@ -133,6 +140,9 @@ def test_plans_can_be_listed_and_run(veilspan, sample_dir):
         "publish --source @logs --reports @reports --load-id first",
         "run people_count --data @tables",
         "run people_count --data @tables --sample-keys --set speed=9",
+        "compact --store @store --sealed --index @index",
+        "encrypt --source @topic --target jdbc:mysql://host/database#table --keys @keys.json"
+        " --token-map keyed --reports @reports --checkpoint @stored --index @index",
         "preview --store jdbc:mysql://host/database",
         "rotate-key --store @store --target @store --keys @keys.json --reports @reports",
     ],

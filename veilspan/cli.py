@@ -29,6 +29,7 @@ _SHARED = {
         "help": "a Parquet table, a .txt file with one token per line, or 'keyed'",
     },
     "--sealed": {"action": "store_true", "help": "the store is in the sealed layout"},
+    "--index": {"help": f"{_INDEX}, to keep up to date"},
     "--reports": {"required": True, "help": "folder for quarantined rows, on the trusted side"},
     "--interval": {"default": "1 second", "help": "time between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "stop after what has arrived so far"},
@@ -83,7 +84,7 @@ def _add_loading(command: AddCommand) -> None:
         help="add a day to durations without days, as the old producer did",
     )
 
-    sub = command("load", commands.load, "--store", *_SECRETS, "--reports")
+    sub = command("load", commands.load, "--store", *_SECRETS, "--reports", "--index")
     sub.add_argument("--source", required=True, help="a CSV file, or a folder of them")
     sub.add_argument("--load-id", required=True)
     sub.add_argument("--first-id", type=int, default=1)
@@ -93,6 +94,7 @@ def _add_loading(command: AddCommand) -> None:
     sub.add_argument("--source", required=True, help=_TOPIC)
     sub.add_argument("--target", required=True, help=_STORE)
     sub.add_argument("--checkpoint", required=True, help="where to resume from after a stop")
+    sub.add_argument("--index", **_SHARED["--index"])
     sub.add_argument("--deduplicate", action="store_true", help="store redeliveries only once")
     sub.add_argument("--show", action="store_true", help="print each batch's first stored rows")
 
@@ -132,15 +134,15 @@ def _add_reading(command: AddCommand) -> None:
 
 
 def _add_upkeep(command: AddCommand) -> None:
-    sub = command("erase", commands.erase, "--store", "--keys", "--reports", "--sealed")
+    sub = command("erase", commands.erase, "--store", "--keys", "--reports", "--sealed", "--index")
     sub.add_argument("--requests", required=True, help="a Parquet table of opt-out requests")
 
-    sub = command("expire", commands.expire, "--store", "--keys", "--reports")
+    sub = command("expire", commands.expire, "--store", "--keys", "--reports", "--index")
     _add_layout(sub)
     sub.add_argument("--before", required=True, type=datetime.fromisoformat, metavar="TIME")
 
-    command("repair", commands.repair, "--store", *_SECRETS, "--reports")
-    command("compact", commands.compact, "--store", "--sealed")
+    command("repair", commands.repair, "--store", *_SECRETS, "--reports", "--index")
+    command("compact", commands.compact, "--store", "--sealed", "--index")
     command("index", commands.index, "--store").add_argument("--index", required=True, help=_INDEX)
 
     sub = command("upkeep", commands.upkeep, "--store", *_SECRETS, "--reports")

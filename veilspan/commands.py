@@ -62,6 +62,8 @@ class Context:
     """Opens what the options of a command name. Spark starts when it is first needed."""
 
     def __init__(self, args: Namespace) -> None:
+        if vars(args).get("sealed") and vars(args).get("index"):
+            raise UsageError("a sealed store has no token index")
         self.args = args
         self.domain = TimeDomain(args.first_day, args.days, args.chunk_minutes)
         self.connection = json.loads(Path(args.connection).read_text()) if args.connection else {}
@@ -158,6 +160,14 @@ def _name_retired_folders(*tables: Store | FolderTable) -> None:
             print(f"no longer read, and safe to delete: {folder}")
 
 
+def _finish_writing(context: Context) -> None:
+    """Let the index, if one is given, follow the changed store."""
+    _name_retired_folders(context.store)
+    if context.index:
+        context.index.catch_up(context.store)
+        _name_retired_folders(context.index)
+
+
 def new_keys(context: Context) -> None:
     """Write a key file with fresh keys, readable by its owner only."""
     descriptor = os.open(context.args.file, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o600)
@@ -190,12 +200,14 @@ def load(context: Context) -> None:
     lines = text_files.read_lines(context.spark, args.source)
     next_id = encryptor.load_log(lines, args.load_id, args.first_id, args.empty_first)
     print(f"next free record id: {next_id}")
-    _name_retired_folders(context.store)
+    _finish_writing(context)
 
 
 def encrypt(context: Context) -> None:
     """Encrypt and store the messages of a topic as they arrive."""
     args = context.args
+    if args.index and args.target.startswith("jdbc:"):
+        raise UsageError("a stream can keep the index of a store in a folder only")
 
     def show(batch: Batch) -> None:
         print(f"batch {batch.number}")
@@ -207,6 +219,7 @@ def encrypt(context: Context) -> None:
         context.schedule,
         args.deduplicate,
         show if args.show else None,
+        context.index,
     )
     query.awaitTermination()
 
@@ -236,7 +249,7 @@ def ask(context: Context) -> None:
     args = context.args
     if args.sealed and args.kind not in SEALED_ANSWERS:
         raise UsageError(f"a sealed store answers {' and '.join(SEALED_ANSWERS)}")
-    if args.index and (args.sealed or args.kind != "records"):
+    if args.index and args.kind != "records":
         raise UsageError("an index answers for the records of a five-column store")
     schema, answer = QUESTION_KINDS[args.kind]
     questions = _questions(context, schema)
@@ -302,7 +315,7 @@ def erase(context: Context) -> None:
         maintenance.erase_sealed_devices(store, requests, keys.seal, context.domain, reports)
     else:
         maintenance.erase_devices(context.checked_store, requests, keys.store, reports)
-    _name_retired_folders(context.store)
+    _finish_writing(context)
 
 
 def expire(context: Context) -> None:
@@ -313,18 +326,18 @@ def expire(context: Context) -> None:
         maintenance.expire_sealed_records(store, cutoff, keys, context.domain, reports)
     else:
         maintenance.expire_records(context.checked_store, context.scheme.token_map, cutoff, reports)
-    _name_retired_folders(context.store)
+    _finish_writing(context)
 
 
 def repair(context: Context) -> None:
     """Rebuild damaged token lists from the encrypted stays."""
     maintenance.repair_time_index(context.store, context.scheme, context.reports)
-    _name_retired_folders(context.store)
+    _finish_writing(context)
 
 
 def index(context: Context) -> None:
     """Write the token index of a store as it is now. Needs no secret."""
-    context.index.rebuild(spread(context.store.read()))
+    context.index.rebuild_from(context.store)
     _name_retired_folders(context.index)
 
 
@@ -342,7 +355,7 @@ def upkeep(context: Context) -> None:
 def compact(context: Context) -> None:
     """Rewrite the many small loads of a stream as one."""
     maintenance.compact(context.sealed_store if context.args.sealed else context.store)
-    _name_retired_folders(context.store)
+    _finish_writing(context)
 
 
 def copy(context: Context) -> None:

@@ -40,5 +40,5 @@ class Upkeep:
         opted_out = Lookup.measure(remembered.read())
         allowed = store_side.without_devices(spread(store.read()), opted_out)
         store.replace(store_side.without_expired(allowed, dated_tokens(scheme.token_map, cutoff)))
-        self.index.rebuild(spread(store.read()))
+        self.index.rebuild_from(store)
         report_retired(spark, self.encryptor.reports, store, self.index)

@@ -6,10 +6,11 @@ arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.operators.frames import spans_files
+from veilspan.operators.frames import aggregate, spans_files
 from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 from veilspan.sources.schemas import STORE
 from veilspan.sources.tables import FolderTable
+from veilspan.sources.token_index import TokenIndex
 from veilspan.sources.topics import FolderTopic
 from veilspan.streaming import ingest, monitors, questions, visits
 from veilspan.streaming.runner import Batch
@@ -61,6 +62,17 @@ def stream_dedup_ingest(
     return _encrypt_stream(Workspace(spark, data_dir, settings), deduplicate=True)
 
 
+def stream_index_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
+) -> DataFrame:
+    """Run the encryptor and add each batch to the ``token_index``, so that searches see it."""
+    work = Workspace(spark, data_dir, settings)
+    index = TokenIndex(spark, work.output("token_index"))
+    index.create()
+    _encrypt_stream(work, index=index)
+    return aggregate(index.read(), ["token", "record_id"], n_entries="sum(n_entries)")
+
+
 def sample_micro_batches(
     spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:

@@ -88,6 +88,17 @@ class FolderTable:
             return rows.union(self._read(self.folder / generations[-2], lagging))
         return rows
 
+    def loads(self) -> set[str]:
+        """The ids of the writes that the current rows consist of."""
+        names = {*self.current_folder().names("load=*"), *self._lagging_loads(self._generations())}
+        return {name.removeprefix("load=") for name in names}
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one of those ``loads``."""
+        generations, load = self._generations(), f"load={check_load_id(load_id)}"
+        holder = generations[-2 if load in self._lagging_loads(generations) else -1]
+        return self._read(self.folder / holder, [load])
+
     def n_loads(self) -> int:
         """Of how many writes the current rows consist."""
         return self.current_folder().count("load=*")

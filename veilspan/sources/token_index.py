@@ -5,6 +5,7 @@ It holds nothing that the store doesn't, and is built and searched without any s
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from veilspan.operators.frames import spread
 from veilspan.operators.skew import Lookup
 from veilspan.operators.store_side import token_postings
+from veilspan.sources.files import Folder
+from veilspan.sources.stores import Store
 from veilspan.sources.tables import FolderTable
 
 POSTINGS = {
@@ -23,6 +26,9 @@ POSTINGS = {
     "bucket": "int",
 }
 
+ROWS_PER_BUCKET = 100_000
+
+_BASIS = "_basis"
 _SLOTS = 2**14
 _SLOT = f"int(pmod(xxhash64(token), {_SLOTS}))"
 
@@ -31,30 +37,73 @@ class TokenIndex(FolderTable):
     """Tokens hash to slots, and a run of slots is a ``bucket=`` folder named by its first slot.
 
     An hour's question has some 125 tokens, so of a large index it opens under a hundredth.
+    Each load has as many buckets as suit its size. A record that came in several loads has its
+    postings in each of them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, POSTINGS, partition_by=["bucket"])
 
-    def rebuild(self, stored: DataFrame, rows_per_bucket: int = 100_000) -> None:
+    def rebuild(self, stored: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
         """Make this the index of ``stored``. A bucket with a very frequent token is split."""
-        width = max(1, _SLOTS // (stored.count() // rows_per_bucket + 1))
-        postings = token_postings(stored).selectExpr("*", f"{_SLOT} - {_SLOT} % {width} AS bucket")
-        self.replace(postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "token"))
+        self.replace(_bucketed_postings(stored, rows_per_bucket))
+
+    def rebuild_from(self, store: Store, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+        """Index a whole store, and note which of its loads that was for ``catch_up``."""
+        loads = _loads_of(store)
+        self.rebuild(spread(store.read()), rows_per_bucket)
+        basis = {"store": store.address, "loads": sorted(loads), "own": sorted(self.loads())}
+        draft = self.current_folder() / f"{_BASIS}-draft"
+        draft.write_bytes(json.dumps(basis).encode())
+        draft.rename(_BASIS)
+
+    def catch_up(self, store: Store, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+        """Bring the index up to date by reading only the loads that the store has gained.
+
+        It is rebuilt instead if the store was rewritten, as by an erasure, is another one than
+        last time, or keeps no loads apart, like a database. A stopped call is finished by the next.
+        """
+        held, indexed = _loads_of(store), self._indexed_loads(store)
+        if not held or indexed is None or indexed - held or any(map(self.has_load, held - indexed)):
+            self.rebuild_from(store, rows_per_bucket)
+            return
+        for load in sorted(held - indexed):
+            self.append(_bucketed_postings(store.read_load(load), rows_per_bucket), load)
 
     def read_for(self, questions: Lookup) -> DataFrame:
         """The part of the index that can hold a ``token`` of the questions."""
-        current = self.current_folder()
-        buckets = sorted(
-            int(name.removeprefix("bucket="))
-            for load in current.names("load=*")
-            for name in (current / load).names("bucket=*")
-        )
-        postings = self.read()
-        if len(buckets) > 1:
+        current, postings = self.current_folder(), self.read()
+        layouts = {_buckets_in(current / load) for load in current.names("load=*")} - {()}
+        if any(len(buckets) > 1 for buckets in layouts):
             slots = questions.table.selectExpr(_SLOT).distinct().collect()
-            wanted = {buckets[max(bisect_right(buckets, slot) - 1, 0)] for (slot,) in slots}
+            wanted = {
+                buckets[max(bisect_right(buckets, slot) - 1, 0)]
+                for buckets in layouts
+                for (slot,) in slots
+            }
             postings = postings.where(f"bucket IN ({', '.join(map(str, wanted or [-1]))})")
         else:
             postings = spread(postings)
         return postings.where(questions.as_condition("token") or "true").drop("bucket")
+
+    def _indexed_loads(self, store: Store) -> set[str] | None:
+        """The store's loads that the index holds; None unless it is known to be that store's."""
+        note = self.current_folder() / _BASIS
+        basis = json.loads(note.read_bytes()) if note.exists() else {}
+        if basis.get("store") != store.address:
+            return None
+        return self.loads().difference(basis["own"]).union(basis["loads"])
+
+
+def _bucketed_postings(stored: DataFrame, rows_per_bucket: int) -> DataFrame:
+    width = max(1, _SLOTS // (stored.count() // rows_per_bucket + 1))
+    postings = token_postings(stored).selectExpr("*", f"{_SLOT} - {_SLOT} % {width} AS bucket")
+    return postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "token")
+
+
+def _buckets_in(load: Folder) -> tuple[int, ...]:
+    return tuple(sorted(int(name.removeprefix("bucket=")) for name in load.names("bucket=*")))
+
+
+def _loads_of(store: Store) -> set[str]:
+    return store.loads() if isinstance(store, FolderTable) else set()

@@ -22,6 +22,7 @@ from veilspan.sources import schemas
 from veilspan.sources.reports import Reports
 from veilspan.sources.tables import FolderTable
 from veilspan.sources.text_files import number_lines
+from veilspan.sources.token_index import TokenIndex
 from veilspan.sources.topics import Topic
 from veilspan.streaming.runner import Batch, Schedule, start
 
@@ -85,6 +86,7 @@ def encrypt_messages(
     schedule: Schedule,
     deduplicate: bool = False,
     on_sample: Callable[[Batch], object] | None = None,
+    index: TokenIndex | None = None,
 ) -> StreamingQuery:
     """Encrypt and store messages as they arrive, however late they are.
 
@@ -92,12 +94,15 @@ def encrypt_messages(
     the memory, so the stream keeps no state and may even be replayed under a new checkpoint.
 
     ``on_sample`` is shown the first few stored rows of each batch once they are written.
+    An ``index`` is brought up to date before the batch counts as done.
     """
     encryptor = encryptor.prepared()
     load = encryptor.load_new_messages if deduplicate else encryptor.load_messages
 
     def store(batch: Batch) -> None:
         load(batch.rows, batch.load_id)
+        if index:
+            index.catch_up(encryptor.store)
         if on_sample:
             valid = valid_messages(decode_messages(batch.rows), encryptor.domain)
             first = valid.orderBy("message_id").limit(SAMPLE_ROWS)
