@@ -28,7 +28,7 @@ def questions_of(spark, shards, tallies):
     return spark.createDataFrame(pa.concat_tables(tables).combine_chunks())
 
 
-@pytest.mark.parametrize("shards", [Shards(1, 1), Shards(5, 1), Shards(3, 2), Shards(2, 3)], ids=str)
+@pytest.mark.parametrize("shards", [Shards(1, 1), Shards(5, 1), Shards(3, 2), Shards(2, 3)])
 def test_every_block_learns_the_sums_of_its_ngrams(spark, shards):
     tallies, retained, deleted = list(random_tallies(30)), Counter(), Counter()
     for _, tally in tallies:
