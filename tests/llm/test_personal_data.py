@@ -37,6 +37,9 @@ DISGUISES = [
     ("email", "jane dot doe at example dot co dot uk"),
     ("email", "jane_at_example_dot_com"),
     ("email", "jane.doe at gmail.com"),
+    ("email", "jane at example[.]com"),
+    ("email", "jane at gmail[.]com"),
+    ("email", "jane at example (.) org"),
     ("email", "juan arroba ejemplo punto es"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jane@\N{CYRILLIC SMALL LETTER IE}xample.\N{CYRILLIC SMALL LETTER ES}om"),
@@ -86,6 +89,7 @@ def test_a_valid_number_is_not_extended_by_the_next_word():
 
 
 FRAGMENTS = [*"a@.-+( )_1é", "255", "4111", " at ", " dot ", "[at]", " one", "x.y", "０", "1.2"]
+FRAGMENTS += ["[.]", " (.) "]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
@@ -120,3 +124,11 @@ def test_redaction_changes_only_the_spans(frame):
     assert counted(redact(frame(rows, "doc_id bigint, text string, spans string"))) == Counter(
         [(1, "Write to [EMAIL] or [PHONE].", "kept"), (2, "[EMAIL]", None), *rows[2:]]
     )
+
+
+def test_a_bracketed_dot_is_masked_on_a_line_without_other_telltales(frame):
+    dots = ["[.]", "(.)", "{.}", "<.>", " [.] ", "[ . ]"]
+    rows = [(n, f"Room 12\nWrite to jane at example{dot}com today") for n, dot in enumerate(dots)]
+    assert counted(redact(frame(rows, "doc_id bigint, text string"))) == Counter(
+        (n, "Room 12\nWrite to [EMAIL] today") for n, _ in rows
+    )

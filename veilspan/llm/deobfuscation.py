@@ -108,9 +108,9 @@ def telltale_pattern() -> str:
     close together. It spares the transducers most prose."""
     words = [
         rf"{_DIGIT}\W+{_DIGIT}",
-        rf"{_OPEN}(?:{_AT}|point){_CLOSE}",
+        rf"{_OPEN}{_AT}{_CLOSE}",
         rf"_{_AT}_",
-        rf"[\W_]{_DOT}[\W_]",
+        _HIDDEN_DOT,
         r" (?:point|dash) ",
         _MAIL_HOST,
     ]
