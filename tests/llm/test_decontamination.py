@@ -92,3 +92,59 @@ def test_exactly_the_documents_with_an_item_are_flagged(spark, corpus_dir, texts
 def test_an_empty_benchmark_drops_nothing(frame):
     docs = frame([(1, prose(1, 20)), (None, None)], DOCS)
     assert counted(drop_contaminated(docs, frame([], ITEMS))) == counted(docs)
+
+
+# The questions and their edited copies are made up for the tests.
+CHINESE = "小明每天早上骑自行车去学校，路上一共要经过几座桥"
+JAPANESE = "次の文章を読んで正しい答えを一つ選びなさい"
+COMPOUNDS = "Hochwasserschutzanlagen benötigen Wartungsverträge"
+
+
+def leaks_in(frame, texts, items):
+    found = find_leaks(frame(list(enumerate(texts)), DOCS), frame(list(enumerate(items)), ITEMS))
+    return [list(map(tuple, row.leaks)) for row in found.orderBy("doc_id").collect()]
+
+
+def test_items_of_few_words_are_searched_on_characters(frame):
+    expected = {
+        f"see also 请问{CHINESE}呢 and so on": [(0, 0, 2, 4)],
+        CHINESE.replace("小明", "小红").replace("，", "！「"): [(0, 1, 0, 1)],
+        f"😀 問題：{JAPANESE[:9]}\n{JAPANESE[9:]}。": [(1, 0, 1, 3)],
+        f"Alle {COMPOUNDS.upper()}!": [(2, 0, 1, 4)],
+        CHINESE[:12]: [],
+        CHINESE[12:]: [],
+        "": [],
+        None: [],
+    }
+    assert leaks_in(frame, expected, [CHINESE, JAPANESE, COMPOUNDS]) == list(expected.values())
+
+
+def test_an_item_of_many_clauses_is_found_once_even_inside_other_clauses(frame):
+    item = "甲有三个苹果，乙有五个，丙有两个，丁没有，一共有几个"
+    assert leaks_in(frame, [item, f"已知{item}苹果"], [item]) == [[(0, 0, 0, 5)]] * 2
+
+
+def test_items_too_short_to_search_are_counted(frame, caplog):
+    items = [None, "", "of the", "你好", CHINESE, prose(1, 20)]
+    docs = frame([(1, "one of the 你好")], DOCS)
+    found = find_leaks(docs, frame(list(enumerate(items)) * 2, ITEMS), block_bytes=100)
+    assert found.first().leaks == []
+    assert "4 of 6 benchmark items are too short" in caplog.text
+
+
+@given(
+    st.lists(st.text("山𠮷é", min_size=1, max_size=14), min_size=1, max_size=4),
+    st.lists(st.text("山𠮷éa ？", max_size=40), min_size=1, max_size=5),
+    st.sampled_from([0, 0.2, 0.5]),
+)
+@settings(deadline=None, database=None, max_examples=300)
+def test_characters_miss_no_match_within_the_budget(items, texts, rate):
+    table = pa.table({"item_id": range(len(items)), "text": items})
+    index = decontamination.ItemIndex(table, rate, min_words=5, min_characters=1)
+    for text, leaks in zip(texts, index.search(pa.array(texts)), strict=True):
+        words = [word.replace("？", "") for word in text.split()]
+        best = [min(table_distances(item, "".join(words)), default=99) for item in items]
+        within = {n: d for n, d in enumerate(best) if d <= int(rate * len(items[n]))}
+        assert {n: distance for n, distance, *_ in leaks} == within
+        for n, distance, first, end in leaks:
+            assert min(table_distances(items[n], "".join(words[first:end]))) == distance

@@ -6,13 +6,20 @@ principle), so looking for exact pieces misses no match. The words around each h
 with the bit-parallel edit distance of Myers (1999), unless fewer than m - k of them occur in the
 item at all. That count disposes of most hits on a phrase that many items share, such as their
 instructions. Documents are never shuffled.
+
+Items of a few long words, or in a script without spaces, go through the same steps on characters.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -25,6 +32,7 @@ from veilspan.llm.arrays import (
     HashIndex,
     batches_of,
     combine,
+    mix,
     offsets_of,
     owners_of,
     places_of,
@@ -34,6 +42,8 @@ from veilspan.llm.tasks import WHOLE_TEXT, with_computed
 from veilspan.llm.words import BY_PUNCTUATION, Words
 from veilspan.operators.frames import with_columns
 
+log = logging.getLogger(__name__)
+
 LEAK = "struct<item_id: bigint, distance: int, first_word: bigint, end_word: bigint>"
 
 # So many hits, or words around hits, are looked at together.
@@ -42,6 +52,10 @@ _BATCH_SIZE = 2**16
 # Spaces, quotation marks, dashes and other punctuation beyond ASCII.
 _WIDE_PUNCTUATION = "[\u0085\u00a0\u00a1\u00ab\u00bb\u00bf\u2000-\u206f\u3000-\u3002\ufeff\uff0c]"
 
+# Scripts with a syllable to a character, and scripts that put no spaces between words.
+_SYLLABIC = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 
 def find_leaks(
     docs: DataFrame,
@@ -49,16 +63,22 @@ def find_leaks(
     error_rate: float = 0.2,
     min_words: int = 5,
     block_bytes: int = 16 * 2**20,
+    min_characters: int = 20,
 ) -> DataFrame:
     """Add ``leaks``: for each of the ``items`` (``item_id``, ``text``) that a text holds, the
     closest passage, as ``item_id``, ``distance`` and the words ``first_word`` up to ``end_word``.
 
     Case, punctuation and spacing don't count. Of equally close passages the one that ends first
-    is given, and of those the shortest. An item that is null or has under ``min_words`` words is
-    no evidence of a leak and matches nothing; repeated items count once. A null or empty text has
+    is given, and of those the shortest. Repeated items count once. A null or empty text has
     no leaks, and a long one is searched whole. Every row of ``docs`` gives one row, even if it is
     repeated or has no id, so an empty table stays empty. A column ``leaks`` is replaced.
 
+    An item of at least ``min_words`` words is searched on words. One that has fewer, or that uses
+    a script without spaces, is searched on characters if it has at least ``min_characters``, of
+    which a Chinese, Japanese or Korean one counts as two. The ``distance`` of such a match is in
+    characters, and its passage is the words that it touches. An item that is null or too short for
+    either search is no evidence of a leak and matches nothing; a warning says how many there are.
+
     The items are measured and sent to the executors in blocks of about ``block_bytes``.
     """
     if not 0 <= error_rate < 1:
@@ -68,10 +88,15 @@ def find_leaks(
     n_blocks = max(1, math.ceil(n_bytes / block_bytes))
     spare = f"leaks_{uuid4().hex}"
     found = with_columns(docs, leaks=f"CAST(array() AS array<{LEAK}>)")
+    n_items = n_skipped = 0
     for number in range(n_blocks):
         block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
-        found = _search(found, PieceIndex(block, error_rate, min_words), spare)
+        index = ItemIndex(block, error_rate, min_words, min_characters)
+        n_items, n_skipped = n_items + len(block), n_skipped + index.n_skipped
+        found = _search(found, index, spare)
         found = with_columns(found, leaks=f"sort_array(leaks || {spare})").drop(spare)
+    if n_skipped:
+        log.warning("%d of %d benchmark items are too short to be searched", n_skipped, n_items)
     return found
 
 
@@ -81,15 +106,53 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> Da
     return found.where("size(leaks) = 0").select("doc.*")
 
 
+class ItemIndex:
+    """A block of items, searched on words, on characters or on both, but for ``n_skipped``."""
+
+    def __init__(
+        self, items: pa.Table, error_rate: float, min_words: int, min_characters: int
+    ) -> None:
+        texts = items["text"].combine_chunks()
+        words = _words(texts)
+        few_words = words.counts < max(min_words, 1)
+        unspaced = pc.match_substring_regex(texts, _UNSPACED).to_numpy(zero_copy_only=False)
+        lengths = _characters(words).counts + pc.count_substring_regex(texts, _SYLLABIC).to_numpy()
+        by_character = (few_words | unspaced) & (lengths >= max(min_characters, 1))
+        self.n_skipped = int(np.sum(few_words & ~by_character))
+
+        # Ids may be null or shared, so the two searches know an item by its row.
+        self._ids = items["item_id"].to_pylist()
+        rows = pa.table({"item_id": np.arange(len(texts)), "text": texts})
+        self._indexes = [PieceIndex(rows, error_rate, min_words)]
+        if by_character.any():
+            self._indexes.append(CharacterIndex(rows.filter(by_character), error_rate, 1))
+
+    def search(self, texts: pa.Array) -> list[list[tuple]]:
+        """The leaks of each text, one for each item that it holds."""
+        leaks = []
+        for found in zip(*(index.search(texts) for index in self._indexes)):
+            closest = {}
+            for row, *match in sorted(chain(*found), key=lambda m: (m[1], m[3], -m[2])):
+                closest.setdefault(row, (self._ids[row], *match))
+            leaks.append(list(closest.values()))
+        return leaks
+
+
 class PieceIndex:
     """The pieces of a block of items, by their length in words."""
 
+    # The lengths of the runs that are counted around a hit.
+    _COUNTED_RUNS = (1,)
+
     def __init__(self, items: pa.Table, error_rate: float, min_words: int) -> None:
-        words = _words(items["text"].combine_chunks())
+        words = self._symbols(_words(items["text"].combine_chunks()))
         self._ids = items["item_id"].to_pylist()
         self._hashes, self._offsets, self._sizes = words.hashes, words.offsets, words.counts
         self._budgets = np.floor(self._sizes * error_rate + 1e-9).astype(np.int64)
-        self._item_words = HashIndex(combine(owners_of(self._sizes), self._hashes))
+        self._item_runs = {
+            length: HashIndex(combine(owners_of(self._sizes)[: len(runs)], runs))
+            for length, runs in _runs(self._hashes, self._COUNTED_RUNS)
+        }
 
         n_pieces = np.where(self._sizes >= max(min_words, 1), self._budgets + 1, 0)
         item, piece = owners_of(n_pieces), places_of(n_pieces)
@@ -103,14 +166,22 @@ class PieceIndex:
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """The leaks of each text."""
         words = _words(texts)
+        symbols = self._symbols(words)
         leaks = [[] for _ in range(len(texts))]
-        for (text, item), anchors in self._hits(words).items():
+        for (text, item), anchors in self._hits(symbols).items():
             pattern = self._hashes[self._offsets[item] : self._offsets[item + 1]].tolist()
-            symbols = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            if match := _closest(pattern, symbols, anchors, int(self._budgets[item])):
-                leaks[text].append((self._ids[item], *match))
+            own = slice(symbols.offsets[text], symbols.offsets[text + 1])
+            if match := _closest(pattern, symbols.hashes[own], anchors, int(self._budgets[item])):
+                distance, first, end = match
+                edges = symbols.starts[own][[first, end - 1]]
+                reached = np.searchsorted(words.starts, edges, "right") - words.offsets[text]
+                leaks[text].append((self._ids[item], distance, *(reached - [1, 0]).tolist()))
         return leaks
 
+    def _symbols(self, words: Words) -> Words:
+        """What an edit inserts, deletes or replaces."""
+        return words
+
     def _hits(self, words: Words) -> dict[tuple[int, int], set[int]]:
         """By text and item, where the item would begin if it stood unedited around a piece."""
         hits = defaultdict(set)
@@ -127,17 +198,32 @@ class PieceIndex:
     def _plausible(
         self, words: Words, texts: np.ndarray, items: np.ndarray, anchors: np.ndarray
     ) -> np.ndarray:
-        """Marks the hits that have enough of their item's words around them for a match."""
+        """Marks the hits that have enough of their item's words around them for a match.
+
+        An edit spoils at most n of an item's runs of n words, so a match keeps all the others.
+        """
         sizes, budgets = self._sizes[items], self._budgets[items]
         starts = np.maximum(anchors - budgets, 0)
         widths = np.minimum(anchors + sizes + budgets, words.counts[texts]) - starts
-        starts, n_shared = starts + words.offsets[texts], np.zeros(len(items), np.int64)
+        starts, enough = starts + words.offsets[texts], np.ones(len(items), bool)
         for part in batches_of(widths, _BATCH_SIZE):
-            hit = np.repeat(part, widths[part])
+            hit, offsets = np.repeat(part, widths[part]), offsets_of(widths[part])
             nearby = words.hashes[starts[hit] + places_of(widths[part])]
-            shared = self._item_words.may_hold(combine(items[hit], nearby))
-            n_shared[part] = run_sums(shared.astype(np.int64), offsets_of(widths[part]))
-        return n_shared >= sizes - budgets
+            for length, runs in _runs(nearby, self._COUNTED_RUNS):
+                shared = self._item_runs[length].may_hold(combine(items[hit[: len(runs)]], runs))
+                n_shared = run_sums(shared.astype(np.int64), np.minimum(offsets, len(runs)))
+                enough[part] &= n_shared >= sizes[part] - length + 1 - length * budgets[part]
+        return enough
+
+
+class CharacterIndex(PieceIndex):
+    """The same search, with each character in the place of a word."""
+
+    # Any passage shares most of its single letters with any item.
+    _COUNTED_RUNS = (2, 3, 4)
+
+    def _symbols(self, words: Words) -> Words:
+        return _characters(words)
 
 
 def edit_distances(pattern: Sequence, symbols: Iterable) -> Iterator[int]:
@@ -162,7 +248,7 @@ def edit_distances(pattern: Sequence, symbols: Iterable) -> Iterator[int]:
         yield distance
 
 
-def _search(docs: DataFrame, index: PieceIndex, column: str) -> DataFrame:
+def _search(docs: DataFrame, index: ItemIndex, column: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
     ddl = f"{column} array<{LEAK}>"
     return with_computed(docs, ddl, lambda texts: {column: shared.value.search(texts)})
@@ -196,6 +282,24 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(plain, BY_PUNCTUATION)
 
 
+def _characters(words: Words) -> Words:
+    """The same texts, with every character but spaces and punctuation as a word of its own."""
+    folded = words.data.translate(BY_PUNCTUATION)
+    points = np.frombuffer(folded.decode().encode("utf-32-le"), "<u4")
+    first_bytes = np.flatnonzero((np.frombuffer(folded, np.uint8) & 0xC0) != 0x80)
+    kept = np.flatnonzero(~_separators()[points])
+    starts, ends = first_bytes[kept], first_bytes[kept + 1]
+    offsets = np.searchsorted(starts, words.origins)
+    return Words(words.data, words.origins, offsets, starts, ends, mix(points[kept]))
+
+
+@cache
+def _separators() -> np.ndarray:
+    """Marks the code points of spaces and punctuation."""
+    points = range(sys.maxunicode + 1)
+    return np.fromiter((unicodedata.category(chr(point))[0] in "PZ" for point in points), bool)
+
+
 def _runs(hashes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each of the lengths, the hash of the run of that many words from every place."""
     runs, reached = hashes, 1

@@ -86,7 +86,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items, which, and the fewest word edits of any."""
+    """Whether each document holds benchmark items, which, and the fewest edits of any."""
     docs = spread(read_table(spark, folder, "documents"))
     return find_leaks(docs, read_table(spark, folder, "benchmark")).selectExpr(
         "doc_id",
