@@ -7,6 +7,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.odd_rows import to_arrow, write_odd_site
+from tests.workload import Workload
 from veilspan.operators.skew import BROADCAST_SETTING
 from veilspan.sources.schemas import ddl
 
@@ -66,3 +67,11 @@ def no_broadcasts(spark):
     yield
     for limit in limits:
         spark.conf.unset(limit)
+
+
+@pytest.fixture
+def workload(spark, monkeypatch):
+    """Watches a job, in which only the library decides what is broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield Workload(monkeypatch)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -17,7 +17,7 @@ from veilspan.jobs.producer import number_good_lines
 from veilspan.operators import store_side
 from veilspan.operators.encryption import Scheme, encrypt_fields, stored_form
 from veilspan.operators.frames import spread
-from veilspan.operators.sessions import STAY
+from veilspan.operators.sessions import STAY, records_in_portions, with_minutes
 from veilspan.operators.skew import Lookup
 from veilspan.operators.time_index import split_into_periods
 from veilspan.operators.token_map import TokenMap
@@ -136,5 +136,6 @@ def load_periods(
     bind_domain(store, scheme.domain, scheme.key)
     all_periods = scheme.domain.repeated(periods)
     with accepting_sessions(sessions, all_periods, reports.for_load(load_id)) as valid:
-        indexed = scheme.indexer.with_token_list(split_into_periods(valid, scheme.domain))
+        records = records_in_portions(valid, all_periods)
+        indexed = scheme.indexer.with_token_list(split_into_periods(records, scheme.domain))
         store.append(encrypt_fields(indexed, scheme.key), load_id)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _NEIGHBOURING_ROWS = 64
 _MAX_SPREAD_TASKS = 64
 
+# So many sessions fit in the memory of one task, even with all their tokens.
+ROWS_PER_TASK = 200_000
+
 
 def with_columns(rows: DataFrame, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
@@ -48,6 +51,22 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes to sort or group these rows without spilling. Takes one pass."""
+    needed = rows.count() // ROWS_PER_TASK + 1
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
+def in_portions(rows: DataFrame, *keys: str, by_range: bool = False) -> DataFrame:
+    """Deal the rows out by ``keys``, if they are more than one task can sort in memory.
+
+    For rows that are about to grow: moving them now costs far less than spilling them later.
+    """
+    if (tasks := tasks_for(rows)) == 1:
+        return rows
+    return rows.repartitionByRange(tasks, *keys) if by_range else rows.repartition(tasks, *keys)
+
+
 def spans_files(scan: DataFrame, column: str) -> bool:
     """Whether any value of a column occurs in more than one of the scanned files."""
     places = scan.select(column, "_metadata.file_path").distinct()

@@ -10,7 +10,7 @@ from veilspan.domain import TimeDomain
 from veilspan.functions.cipher import holds_pad
 from veilspan.functions.rules import first_broken, none_broken
 from veilspan.functions.times import minute_of
-from veilspan.operators.frames import with_columns
+from veilspan.operators.frames import in_portions, with_columns
 from veilspan.operators.skew import Lookup
 
 # The columns that identify a session whatever its record id.
@@ -62,6 +62,18 @@ def invalid_sessions(sessions: DataFrame, domain: TimeDomain) -> DataFrame:
     return invalid.selectExpr(*sessions.columns, "reason")
 
 
+def records_in_portions(placed: DataFrame, domain: TimeDomain) -> DataFrame:
+    """What a store keeps of placed sessions, in runs of ids that a task can sort into folders."""
+    records = in_portions(placed.select("record_id", *STAY), "record_id", *STAY, by_range=True)
+    return with_minutes(records, domain)
+
+
+def with_minutes(stays: DataFrame, domain: TimeDomain) -> DataFrame:
+    """Add the ``first_minute`` and ``last_minute`` of ``start_s`` and ``end_s``."""
+    first, last = minute_of("start_s", domain), minute_of("end_s", domain)
+    return with_columns(stays, first_minute=first, last_minute=last)
+
+
 def in_buildings(sessions: DataFrame, directory: DataFrame) -> DataFrame:
     """The sessions whose access point the directory puts in a building, with that ``building``."""
     listed = directory.where("building IS NOT NULL").selectExpr("access_point", "building")

@@ -30,6 +30,8 @@ ROW_OVERHEAD_BYTES = 32
 _BROADCASTS_PER_HEAP = 32
 _SLOTS_PER_TASK = 16
 _MAX_SLOTS = 2**17
+_SIEVE_WORD_BYTES = ROW_OVERHEAD_BYTES + 16
+_TABLE_BYTES_PER_SIEVE_WORD = 256
 
 
 class Crowding:
@@ -129,6 +131,24 @@ class Lookup:
             return rows.where(condition)
         return self.view(column).join(rows, [column], "semi").select(*rows.columns)
 
+    def sieve(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Ahead of a join that must shuffle, drop most of the rows that have no partner here.
+
+        Each key sets three bits in one of so few words that these can be broadcast (a blocked
+        Bloom filter). No row with a partner is dropped, and the join removes the others.
+        """
+        most_words = broadcast_limit(self.table.sparkSession) // _SIEVE_WORD_BYTES
+        if self.is_small or most_words < 1:
+            return rows
+        n_words = min(most_words, self.n_bytes // _TABLE_BYTES_PER_SIEVE_WORD + 1)
+        hashed = f"xxhash64({', '.join(f'string({key})' for key in on)}) AS key_hash"
+        word = f"shiftrightunsigned(key_hash, 18) % {n_words} AS key_word"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {n}) & 63))" for n in (0, 6, 12))
+        words = aggregate(self.table.selectExpr(hashed), [word], key_bits=f"bit_or({bits})")
+        keyed = rows.selectExpr("*", hashed).selectExpr("*", word)
+        probed = keyed.join(F.broadcast(scratch.save(words)), "key_word")
+        return probed.where(f"(({bits}) & ~key_bits) = 0").select(*rows.columns)
+
     def join(
         self,
         rows: DataFrame,

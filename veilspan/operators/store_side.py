@@ -47,7 +47,32 @@ def match_tokens(tokens: DataFrame, questions: Lookup) -> DataFrame:
     placed = tokens.selectExpr("*", "explode(array(nullif(c2, ''), '')) AS place")
     asked = questions.view("* EXCEPT (ap_enc)", "coalesce(ap_enc, '') AS place")
     shared = [name for name in asked.table.columns if name in placed.columns]
-    return asked.join(placed, shared).drop("place")
+    return join_questions(placed, asked, shared).drop("place")
+
+
+def join_questions(
+    tokens: DataFrame, questions: Lookup, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to the questions by ``token`` and the rest of ``on``; ``how`` is inner or left.
+
+    A few long ranges are too many rows to broadcast, but most of their tokens are asked for by
+    the very same questions. Such tokens form a class, named by a 128-bit digest of the questions,
+    and these are listed once for the class. Then the unpacked store need not be shuffled.
+    """
+    if questions.is_small:
+        return questions.join(tokens, on, how)
+    terms = ", ".join(name for name in questions.table.columns if name != "token")
+    sums = (f"sum(CAST(xxhash64({n}, to_json(struct({terms}))) AS decimal(28)))" for n in (1, 2))
+    digest = f"unhex(left(sha2(concat_ws(':', {', '.join(sums)}), 256), 32))"
+    classes = Lookup.save(aggregate(questions.table, ["token"], token_class=digest))
+    least = aggregate(classes.table, ["token_class"], token="min(token)")
+    examples = Lookup(least, classes.n_bytes)
+    asked = Lookup.save(examples.join(questions.table, ["token"]).drop("token"))
+    keys = ["token_class" if name == "token" else name for name in on]
+    classed = classes.join(tokens, ["token"], how)
+    if how == "inner":
+        classed = asked.sieve(classed, keys)
+    return asked.join(classed, keys, how).drop("token_class")
 
 
 def match_sealed(sealed: DataFrame, questions: Lookup) -> DataFrame:
