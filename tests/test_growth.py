@@ -63,3 +63,17 @@ def test_long_ranges_shuffle_only_their_matches(spark, frame, scheme, reports, w
     expected = [*((q, n, 1, 0, 0) for q in range(4) for n in range(60)), (4, 0, 1, 0, 0)]
     assert shuffled_rows(found, "c4") <= len(expected)
     assert sorted(found.collect()) == expected
+
+
+def test_the_store_answers_about_more_devices_than_a_filter_holds(
+    spark, frame, stored, scheme, reports, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(skew, "MAX_LITERAL_BYTES", 0)
+    sent = answering.EncryptedQuestions(spark, tmp_path / "sent")
+    sources = {
+        "range": frame([(1, *FIRST_HOUR, None)], schemas.RANGE_QUESTIONS),
+        "presence": frame([(1, *FIRST_HOUR, None, "device-0")], schemas.PRESENCE_QUESTIONS),
+    }
+    asking.send_questions(sources, scheme, sent, reports)
+    found = answering.answer_questions(scratch.save(stored.union(stored)), sent).collect()
+    assert sorted(row[:3] for row in found) == [("presence", 1, 0)] * 2 + [("range", 1, 0)] * 2

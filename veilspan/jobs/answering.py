@@ -49,14 +49,14 @@ def answer_questions(
         tokens = labels.join(unpacked, ["token"], "left")
         either = "explode(array_append(coalesce(labels, array()), token)) AS token"
         hits = match_tokens(tokens.selectExpr("row_id", *_RETURNED, either), Lookup.measure(asked))
-        return hits.select("source", "query_id", "row_id", *_RETURNED)
+        return hits.select("source", "query_id", "row_id", *_RETURNED).distinct().drop("row_id")
 
     candidates = _indexed_rows(stored, sent, index) if index else stored
     about_devices = terms.where("c1 IS NOT NULL")
     devices = Lookup.save(about_devices.select("c1").distinct())
     by_device = matches(devices.restrict(candidates, "c1"), about_devices)
     by_time = matches(candidates, terms.where("c1 IS NULL").drop("c1"))
-    return by_time.union(by_device).distinct().drop("row_id")
+    return by_time.union(by_device)
 
 
 def _indexed_rows(stored: DataFrame, sent: DataFrame, index: TokenIndex) -> DataFrame:
