@@ -77,3 +77,15 @@ def test_the_store_answers_about_more_devices_than_a_filter_holds(
     asking.send_questions(sources, scheme, sent, reports)
     found = answering.answer_questions(scratch.save(stored.union(stored)), sent).collect()
     assert sorted(row[:3] for row in found) == [("presence", 1, 0)] * 2 + [("range", 1, 0)] * 2
+
+
+def test_many_presence_questions_save_only_the_hours_asked_about(frame, workload):
+    workload.limit_broadcasts_to(2000)
+    columns = "query_id bigint, c1 binary, place string, first_minute bigint, last_minute bigint"
+    hidden = frame([(n, bytes([200 + n]), None, 1439, 1440) for n in range(50)], columns)
+    asked = presence.DeviceQuestions.file(hidden, DOMAIN)
+    hours = hidden.selectExpr("c1", "'' AS place", "explode(sequence(0L, 71L)) AS hour")
+    clipped = asked.clip(hours.selectExpr("*", f"{2**60 - 1} AS mask"))
+    expected = [(n, *part) for n in range(50) for part in ((23, 2**59), (24, 1))]
+    assert sorted(clipped.select("query_id", "hour", "mask").collect()) == expected
+    assert workload.saved[-1].count() < 2 * len(expected)
