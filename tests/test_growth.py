@@ -89,3 +89,12 @@ def test_many_presence_questions_save_only_the_hours_asked_about(frame, workload
     expected = [(n, *part) for n in range(50) for part in ((23, 2**59), (24, 1))]
     assert sorted(clipped.select("query_id", "hour", "mask").collect()) == expected
     assert workload.saved[-1].count() < 2 * len(expected)
+
+
+def test_indexing_shuffles_rows_and_not_their_postings(spark, stored, workload, tmp_path):
+    workload.limit_tasks_to(10)
+    index, twice = TokenIndex(spark, tmp_path / "index"), stored.union(stored)
+    index.rebuild(twice)
+    assert shuffled_rows(workload.written[-1], "c1") == 2 * len(SESSIONS)
+    expected = store_side.token_postings(twice).collect()
+    assert sorted(index.read().drop("bucket").collect()) == sorted(expected)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from veilspan.functions.times import minute_start
 from veilspan.jobs import maintenance
 from veilspan.jobs.upkeep import Upkeep
-from veilspan.operators.frames import aggregate
+from veilspan.operators.frames import aggregate, tasks_for
 from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 
 SAMPLE_CUTOFF = datetime(2015, 10, 20, tzinfo=UTC)
@@ -63,8 +63,10 @@ def store_upkeep_cycle(
     for run_id, when, cutoff in (("first", "<", first_cutoff), ("second", ">=", second_cutoff)):
         arrived = messages.where(f"sent_at {when} {split}")
         upkeep.run(arrived, requests.where(f"requested_at {when} {split}"), cutoff, run_id)
+    ids, postings = store.read().select("record_id"), index.read().drop("c1", "c2", "bucket")
+    both = ids.unionByName(postings, allowMissingColumns=True)
     return aggregate(
-        store.read().select("record_id").unionByName(index.read(), allowMissingColumns=True),
+        both.repartition(tasks_for(ids), "record_id"),
         ["record_id"],
         n_rows="count_if(token IS NULL)",
         n_tokens="count(DISTINCT token)",

@@ -10,7 +10,7 @@ from bisect import bisect_right
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.operators.frames import spread
+from veilspan.operators.frames import spread, tasks_for
 from veilspan.operators.skew import Lookup
 from veilspan.operators.store_side import token_postings
 from veilspan.sources.files import Folder
@@ -36,16 +36,17 @@ _SLOT = f"int(pmod(xxhash64(token), {_SLOTS}))"
 class TokenIndex(FolderTable):
     """Tokens hash to slots, and a run of slots is a ``bucket=`` folder named by its first slot.
 
-    An hour's question has some 125 tokens, so of a large index it opens under a hundredth.
-    Each load has as many buckets as suit its size. A record that came in several loads has its
-    postings in each of them.
+    A large load is indexed in portions of neighbouring devices, each with a file in every bucket.
+    Files are sorted by token, so an hour's question, which has some 125 tokens, reads about that
+    many of a portion's pages of 1,000 postings. Each load has as many buckets as suit the size of
+    its portions. A record that came in several loads has its postings in each of them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, POSTINGS, partition_by=["bucket"])
 
     def rebuild(self, stored: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-        """Make this the index of ``stored``. A bucket with a very frequent token is split."""
+        """Make this the index of ``stored``."""
         self.replace(_bucketed_postings(stored, rows_per_bucket))
 
     def rebuild_from(self, store: Store, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
@@ -96,9 +97,13 @@ class TokenIndex(FolderTable):
 
 
 def _bucketed_postings(stored: DataFrame, rows_per_bucket: int) -> DataFrame:
-    width = max(1, _SLOTS // (stored.count() // rows_per_bucket + 1))
-    postings = token_postings(stored).selectExpr("*", f"{_SLOT} - {_SLOT} % {width} AS bucket")
-    return postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "token")
+    """Rows are shuffled while their lists are still packed; their postings are never shuffled."""
+    tasks = tasks_for(stored)
+    width = max(1, _SLOTS // (stored.count() // tasks // rows_per_bucket + 1))
+    rows = stored.select("record_id", "c1", "c2", "c3")
+    postings = token_postings(rows.repartitionByRange(tasks, "c1", "record_id", "c2"))
+    bucketed = postings.selectExpr("*", f"{_SLOT} - {_SLOT} % {width} AS bucket")
+    return bucketed.sortWithinPartitions("bucket", "token")
 
 
 def _buckets_in(load: Folder) -> tuple[int, ...]:
