@@ -98,3 +98,12 @@ def test_indexing_shuffles_rows_and_not_their_postings(spark, stored, workload,
     assert shuffled_rows(workload.written[-1], "c1") == 2 * len(SESSIONS)
     expected = store_side.token_postings(twice).collect()
     assert sorted(index.read().drop("bucket").collect()) == sorted(expected)
+
+
+def test_many_trails_shuffle_only_the_hours_that_they_cross(spark, workload):
+    workload.limit_broadcasts_to(2000)
+    cells = spark.range(2000).selectExpr("'lobby' AS c2", "id AS hour", "1L AS mask")
+    trails = cells.where("hour < 50").selectExpr("*", "'device-a' AS c1")
+    met = contacts._meet(trails, cells.selectExpr("*", "'device-b' AS c1"), "c1")
+    assert shuffled_rows(met, "their_mask") < 100
+    assert sorted(row.hour for row in met.collect()) == list(range(50))
