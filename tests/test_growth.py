@@ -107,3 +107,11 @@ def test_many_trails_shuffle_only_the_hours_that_they_cross(spark, workload):
     met = contacts._meet(trails, cells.selectExpr("*", "'device-b' AS c1"), "c1")
     assert shuffled_rows(met, "their_mask") < 100
     assert sorted(row.hour for row in met.collect()) == list(range(50))
+
+
+def test_an_iteration_does_not_broadcast_megabytes_in_every_step(spark):
+    links = skew.Lookup.save(spark.range(100).selectExpr("id AS vertex", "id + 1 AS target"))
+    with skew.repeated_join(links, "vertex", 16 * 2**20) as along_links:
+        flows = along_links(spark.range(100).toDF("vertex"))
+        assert len(flows.collect()) == 100
+        assert "Broadcast" not in plan_of(flows)

@@ -26,6 +26,9 @@ MAX_LITERAL_BYTES = 64 * 2**10
 # Up to this size a task gets through an iteration's rows sooner than a stage can be scheduled.
 MAX_UNSHUFFLED_BYTES = 8 * 2**20
 
+# Every broadcast passes through the application's own process, and an iteration makes dozens.
+MAX_REPEATED_BROADCAST_BYTES = 2**20
+
 ROW_OVERHEAD_BYTES = 32
 _BROADCASTS_PER_HEAP = 32
 _SLOTS_PER_TASK = 16
@@ -185,20 +188,21 @@ def repeated_join(
     """A function that joins the ``saved`` rows to one table after another, as iterations do.
 
     If both sides are tiny they stay in one partition, so a chain of joins and aggregates is one
-    stage. If the tables are too large to broadcast, the rows are salted, shuffled and cached once.
+    stage. Unless the tables are small enough to broadcast again and again, the rows are salted,
+    shuffled and cached once.
     """
     rows = saved.table
     if saved.is_small and saved.n_bytes + table_bytes <= MAX_UNSHUFFLED_BYTES:
         yield lambda table: saved.join(table.coalesce(1), [key])
         return
-    if table_bytes <= broadcast_limit(rows.sparkSession):
+    if table_bytes <= min(MAX_REPEATED_BROADCAST_BYTES, broadcast_limit(rows.sparkSession)):
         yield lambda table: Lookup(table, table_bytes).join(rows, [key])
         return
     salts, on = Crowding(rows, [key]).salts, [key, "salt"]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = _salted(rows, salts).repartition(tasks, *on).sortWithinPartitions(*on).persist()
     try:
-        yield lambda table: placed.join(_repeated(table, salts), on).drop("salt")
+        yield lambda table: placed.join(_repeated(table, salts).hint("merge"), on).drop("salt")
     finally:
         placed.unpersist()
 
