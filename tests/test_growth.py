@@ -115,3 +115,19 @@ def test_an_iteration_does_not_broadcast_megabytes_in_every_step(spark):
         flows = along_links(spark.range(100).toDF("vertex"))
         assert len(flows.collect()) == 100
         assert "Broadcast" not in plan_of(flows)
+
+
+def test_a_sealed_search_for_many_tokens_shuffles_only_its_matches(spark, workload):
+    workload.limit_broadcasts_to(20_000)
+    rows = spark.range(4).selectExpr(
+        "id AS record_id",
+        "X'01' AS mac_tag",
+        "X'02' AS ap_tag",
+        "transform(sequence(50 * id, 50 * id + 49), n -> unhex(hex(n))) AS tokens",
+    )
+    asked = spark.range(1000).selectExpr(
+        "id div 100 AS query_id", "X'02' AS asked_tag", "unhex(hex(id % 100)) AS token"
+    )
+    found = store_side.match_sealed(rows, skew.Lookup.measure(asked))
+    assert shuffled_rows(found, "mac_tag") <= 20
+    assert sorted(row[:2] for row in found.collect()) == [(n // 2, n % 2) for n in range(20)]

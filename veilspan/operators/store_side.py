@@ -78,7 +78,8 @@ def join_questions(
 def match_sealed(sealed: DataFrame, questions: Lookup) -> DataFrame:
     """The distinct ``query_id, record_id, mac_tag, ap_tag`` that match in a sealed store."""
     row = ("record_id", "mac_tag", "ap_tag")
-    hits = questions.join(sealed.selectExpr(*row, "explode(tokens) AS token"), ["token"])
+    tokens = sealed.selectExpr(*row, "explode(tokens) AS token")
+    hits = join_questions(tokens, questions, ["token"])
     matches = hits.where("asked_tag IS NULL OR asked_tag = ap_tag")
     return matches.selectExpr("query_id", *row).distinct()
 
