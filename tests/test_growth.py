@@ -131,3 +131,22 @@ def test_a_sealed_search_for_many_tokens_shuffles_only_its_matches(spark, worklo
     found = store_side.match_sealed(rows, skew.Lookup.measure(asked))
     assert shuffled_rows(found, "mac_tag") <= 20
     assert sorted(row[:2] for row in found.collect()) == [(n // 2, n % 2) for n in range(20)]
+
+
+def test_a_merge_compares_only_rows_that_share_an_id(
+    spark, frame, stored, scheme, reports, monkeypatch, tmp_path
+):
+    compared, first_per_id = set(), store_side.first_per_id
+
+    def noting_ids(rows, *precedence):
+        compared.update(row.record_id for row in rows.select("record_id").collect())
+        return first_per_id(rows, *precedence)
+
+    monkeypatch.setattr(store_side, "first_per_id", noting_ids)
+    store = FolderStore(spark, tmp_path / "store", {"origin": "string"})
+    store.append(stored.where("record_id < 10").union(stored.where("record_id = 3")), "old")
+    incoming = frame([*SESSIONS, SESSIONS[30]], SESSION_COLUMNS)
+    Encryptor.open(store, scheme, reports).merge_sessions(incoming, "new")
+    assert compared == {3, 30}
+    expected = [(*row, "stored" if row.record_id < 10 else "incoming") for row in stored.collect()]
+    assert sorted(store.read_with_notes().collect()) == sorted(expected)
