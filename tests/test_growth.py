@@ -150,3 +150,11 @@ def test_a_merge_compares_only_rows_that_share_an_id(
     assert compared == {3, 30}
     expected = [(*row, "stored" if row.record_id < 10 else "incoming") for row in stored.collect()]
     assert sorted(store.read_with_notes().collect()) == sorted(expected)
+
+
+def test_a_large_load_is_sealed_in_portions(spark, frame, reports, workload, tmp_path):
+    workload.limit_tasks_to(10)
+    sealer = Sealer.open(SealedStore(spark, tmp_path / "sealed"), SAMPLE_KEYS.seal, DOMAIN, reports)
+    sealer.load_sessions(frame(SESSIONS, SESSION_COLUMNS).coalesce(1), "load")
+    files = sealer.store.read().groupBy("_metadata.file_path").count().collect()
+    assert max(n for _, n in files) <= 10 and sum(n for _, n in files) == len(SESSIONS)
