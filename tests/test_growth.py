@@ -158,3 +158,15 @@ def test_a_large_load_is_sealed_in_portions(spark, frame, reports, workload, tmp
     sealer.load_sessions(frame(SESSIONS, SESSION_COLUMNS).coalesce(1), "load")
     files = sealer.store.read().groupBy("_metadata.file_path").count().collect()
     assert max(n for _, n in files) <= 10 and sum(n for _, n in files) == len(SESSIONS)
+
+
+def test_many_questions_about_few_devices_do_not_shuffle_the_store(
+    frame, stored, scheme, workload, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_LITERAL_BYTES", 0)
+    workload.limit_broadcasts_to(2000)
+    questions = [(n, *ALWAYS, None, "device-1") for n in range(50)]
+    asked = presence.DeviceQuestions.encrypt(frame(questions, schemas.PRESENCE_QUESTIONS), scheme)
+    rows = store_side.rows_of_devices(stored, asked.devices)
+    assert shuffled_rows(rows, "c3") == 0
+    assert sorted(row.record_id for row in rows.collect()) == [1, 21, 41]
