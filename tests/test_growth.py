@@ -170,3 +170,15 @@ def test_many_questions_about_few_devices_do_not_shuffle_the_store(
     rows = store_side.rows_of_devices(stored, asked.devices)
     assert shuffled_rows(rows, "c3") == 0
     assert sorted(row.record_id for row in rows.collect()) == [1, 21, 41]
+
+
+def test_a_search_skips_pages_within_the_files_of_the_index(spark, tmp_path):
+    rows = spark.range(90_000).selectExpr(
+        "id AS record_id", "'device' AS c1", "'place' AS c2", "concat(md5(string(id)), ',0') AS c3"
+    )
+    index = TokenIndex(spark, tmp_path / "index")
+    index.rebuild(rows)
+    asked = skew.Lookup.measure(spark.range(15).selectExpr("md5(string(id)) AS token"))
+    found = index.read_for(asked)
+    assert sorted(row.record_id for row in found.collect()) == list(range(15))
+    assert scanned_rows(found, "token") <= 20_000

@@ -207,9 +207,9 @@ class FolderTable:
     def _columns_to_write(self, rows: DataFrame) -> list[str]:
         return list(self.schema)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str, **options: int) -> None:
         writer = rows.selectExpr(*self._columns_to_write(rows)).write.mode("append")
-        writer.partitionBy(*self.partition_by).parquet(path)
+        writer.options(**options).partitionBy(*self.partition_by).parquet(path)
 
     @contextmanager
     def _staging(self) -> Iterator[OwnFolder]:

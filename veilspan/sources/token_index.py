@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilspan.functions.literals import literal
 from veilspan.operators.frames import spread, tasks_for
-from veilspan.operators.skew import Lookup
+from veilspan.operators.skew import MAX_LITERAL_BYTES, Lookup
 from veilspan.operators.store_side import token_postings
 from veilspan.sources.files import Folder
 from veilspan.sources.stores import Store
@@ -32,6 +34,12 @@ _BASIS = "_basis"
 _SLOTS = 2**14
 _SLOT = f"int(pmod(xxhash64(token), {_SLOTS}))"
 
+# Short pages let a search skip most of a file, and a dictionary holds each ciphertext only once.
+_FILE_OPTIONS = {"parquet.page.row.count.limit": 1000, "parquet.dictionary.page.size": 8 * 2**20}
+
+# Of a longer list of values, Parquet compares only the least and the greatest with its pages.
+_VALUES_PER_LIST = 10
+
 
 class TokenIndex(FolderTable):
     """Tokens hash to slots, and a run of slots is a ``bucket=`` folder named by its first slot.
@@ -85,7 +93,10 @@ class TokenIndex(FolderTable):
             postings = postings.where(f"bucket IN ({', '.join(map(str, wanted or [-1]))})")
         else:
             postings = spread(postings)
-        return postings.where(questions.as_condition("token") or "true").drop("bucket")
+        return postings.where(_holds_token_of(questions)).drop("bucket")
+
+    def _write(self, rows: DataFrame, path: str, **options: int) -> None:
+        super()._write(rows, path, **_FILE_OPTIONS, **options)
 
     def _indexed_loads(self, store: Store) -> set[str] | None:
         """The store's loads that the index holds; None unless it is known to be that store's."""
@@ -106,6 +117,15 @@ def _bucketed_postings(stored: DataFrame, rows_per_bucket: int) -> DataFrame:
     return bucketed.sortWithinPartitions("bucket", "token")
 
 
+def _holds_token_of(questions: Lookup) -> str:
+    """SQL by which a scan skips the pages without a token of the questions, if those are few."""
+    if questions.n_bytes > MAX_LITERAL_BYTES:
+        return "true"
+    tokens = sorted({row.token for row in questions.table.select("token").collect()} - {None})
+    lists = (", ".join(map(literal, some)) for some in batched(tokens, _VALUES_PER_LIST))
+    return " OR ".join(f"token IN ({each})" for each in lists) or "false"
+
+
 def _buckets_in(load: Folder) -> tuple[int, ...]:
     return tuple(sorted(int(name.removeprefix("bucket=")) for name in load.names("bucket=*")))
 
