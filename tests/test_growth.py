@@ -182,3 +182,14 @@ def test_a_search_skips_pages_within_the_files_of_the_index(spark, tmp_path):
     found = index.read_for(asked)
     assert sorted(row.record_id for row in found.collect()) == list(range(15))
     assert scanned_rows(found, "token") <= 20_000
+
+
+def test_visits_take_more_tasks_for_more_sessions(spark, frame, workload):
+    workload.limit_tasks_to(100)
+    stays = spark.range(3000).selectExpr(
+        "string(id) AS mac_address", "'lobby' AS access_point", "id AS start_s", "id AS end_s"
+    )
+    directory = frame([("lobby", "main")], "access_point string, building string")
+    visits = movement.building_visits(stays, directory)
+    tasks = [row.task for row in visits.selectExpr("*", "spark_partition_id() AS task").collect()]
+    assert len(tasks) == 3000 and max(map(tasks.count, set(tasks))) < 200

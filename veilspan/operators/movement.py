@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from veilspan.domain import TimeDomain
 from veilspan.functions.times import day_date, minute_start
-from veilspan.operators.frames import aggregate
+from veilspan.operators.frames import aggregate, tasks_for
 from veilspan.operators.minutes import DAY, EARLIEST, LATEST, by_hour, merge_minutes
 from veilspan.operators.sessions import STAY, in_buildings
 from veilspan.operators.skew import Crowding, Lookup
@@ -107,7 +107,8 @@ def building_visits(placed: DataFrame, directory: DataFrame, max_gap_s: int = 90
             n_access_points="count(DISTINCT access_point)",
         )
 
-    ordinary = stays.where(f"NOT {crowding.is_crowded}").repartition(*visitor).distinct()
+    tasks = max(tasks_for(placed), placed.sparkSession.sparkContext.defaultParallelism)
+    ordinary = stays.where(f"NOT {crowding.is_crowded}").repartition(tasks, *visitor).distinct()
     visits = summarize(with_visit_start(ordinary, visitor, max_gap_s))
     if not crowding.splits:
         return visits
