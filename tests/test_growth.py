@@ -193,3 +193,13 @@ def test_visits_take_more_tasks_for_more_sessions(spark, frame, workload):
     visits = movement.building_visits(stays, directory)
     tasks = [row.task for row in visits.selectExpr("*", "spark_partition_id() AS task").collect()]
     assert len(tasks) == 3000 and max(map(tasks.count, set(tasks))) < 200
+
+
+def test_devices_are_compared_without_their_addresses(frame, workload):
+    carried = [(mac, "lobby", n) for mac in ("device-b", "device-a") for n in range(5)]
+    columns = "mac_address string, access_point string, first_minute bigint"
+    people = companions.group_devices(frame([*carried, ("device-c", "lobby", 0)], columns))
+    expected = [("device-a", "device-a", 2), ("device-b", "device-a", 2)]
+    assert sorted(people.collect()) == [*expected, ("device-c", "device-c", 1)]
+    sightings = [table.collect() for table in workload.saved if "minute" in table.columns]
+    assert sightings and "device-" not in str(sightings)

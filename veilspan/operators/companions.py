@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from veilspan.operators.components import connected_components
-from veilspan.operators.frames import aggregate
+from veilspan.operators.frames import aggregate, with_row_id
 from veilspan.operators.skew import Crowding, Lookup
 from veilspan.sources import scratch
 
@@ -51,9 +51,20 @@ class Likeness:
 
 def group_devices(placed: DataFrame, likeness: Likeness | None = None) -> DataFrame:
     """Each device with its ``person``, the least address in its chain of links, and their count."""
-    likeness = likeness or Likeness()
-    starts = placed.selectExpr("mac_address AS device", "access_point", "first_minute AS minute")
-    sightings = scratch.save(starts.distinct())
+    # An address would be most of every row that is shuffled, so devices go by number meanwhile.
+    numbered = with_row_id(placed.select("mac_address").distinct())
+    devices = Lookup.save(numbered.withColumnRenamed("row_id", "device"))
+    starts = placed.selectExpr("mac_address", "access_point", "first_minute AS minute")
+    sightings = devices.join(starts, ["mac_address"]).select("device", *SIGHTING).distinct()
+    groups = _linked_groups(scratch.save(sightings), likeness or Likeness())
+    members = scratch.save(devices.join(groups.withColumnRenamed("vertex", "device"), ["device"]))
+    names = Lookup.save(aggregate(members, ["component"], person="min(mac_address)"))
+    people = names.join(members, ["component"])
+    return people.selectExpr("mac_address", "person", "size AS n_devices")
+
+
+def _linked_groups(sightings: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each device as a ``vertex``, with the ``component`` that its links form and its ``size``."""
     sizes = Lookup.save(aggregate(sightings, ["device"], size="count(*)"))
     shared = Lookup.save(_shared_sightings(sightings, sizes, likeness))
     signatures = Lookup.save(_signatures(shared.table, likeness))
@@ -69,14 +80,14 @@ def group_devices(placed: DataFrame, likeness: Likeness | None = None) -> DataFr
         circles = Lookup.save(found.selectExpr("vertex AS a", "component AS b"))
         meetings = _between_circles(signatures, circles.view("a AS device", "b AS circle"))
 
-    people = connected_components(_links(meetings, shared, likeness).union(circles.table))
-    return people.selectExpr("vertex AS mac_address", "component AS person", "size AS n_devices")
+    return connected_components(_links(meetings, shared, likeness).union(circles.table))
 
 
 def _shared_sightings(sightings: DataFrame, sizes: Lookup, likeness: Likeness) -> DataFrame:
     """The sightings that several devices have, each the ``nth`` most crowded of its device."""
     crowds = aggregate(sightings, SIGHTING, crowd="count(*)").where("crowd > 1")
-    in_company = Lookup.save(crowds).join(sightings, SIGHTING)
+    met = Lookup.save(crowds)
+    in_company = met.join(met.sieve(sightings, SIGHTING), SIGHTING)
     sized = sizes.join(in_company, ["device"], crowding=Crowding(sightings, ["device"]))
     huge, sighting = f"size > {MAX_RANKED_SIGHTINGS}", ", ".join(SIGHTING)
     order = f"PARTITION BY device, IF({huge}, hash({sighting}), 0) ORDER BY crowd DESC, {sighting}"
