@@ -203,3 +203,13 @@ def test_devices_are_compared_without_their_addresses(frame, workload):
     assert sorted(people.collect()) == [*expected, ("device-c", "device-c", 1)]
     sightings = [table.collect() for table in workload.saved if "minute" in table.columns]
     assert sightings and "device-" not in str(sightings)
+
+
+def test_relabelling_shuffles_each_row_once(spark, stored, scheme, workload):
+    workload.limit_tasks_to(10)
+    workload.limit_broadcasts_to(MAP_BYTES)
+    new_map = TokenMap.keyed(spark, SAMPLE_KEYS.seal.tags, DOMAIN)
+    relabelled = integrity.relabel_tokens(stored, scheme.token_map, new_map)
+    assert shuffled_rows(relabelled, "row_id") == len(SESSIONS)
+    restored = integrity.relabel_tokens(scratch.save(relabelled), new_map, scheme.token_map)
+    assert sorted(restored.drop("n_dropped").collect()) == sorted(stored.collect())

@@ -85,7 +85,7 @@ def relabel_tokens(stored: DataFrame, old_map: TokenMap, new_map: TokenMap) -> D
     """The stored rows with every known node under its new token, and ``n_dropped`` others."""
     old = old_map.lookup("node_no", "token")
     new = new_map.lookup("node_no", f"{entry_for('token', 'depth')} AS new_entry")
-    relabelling = Lookup(old.join(new.table, ["node_no"]), old.n_bytes + new.n_bytes)
+    relabelling = Lookup.save(old.join(new.table, ["node_no"]).drop("node_no"))
     folded = fold_entries(stored, relabelling, entries="collect_list(new_entry)")
     return folded.selectExpr(
         "record_id",

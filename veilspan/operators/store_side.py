@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from veilspan.functions.token_lists import entries_of, pack, token_of
 from veilspan.operators.frames import (
     aggregate,
+    in_portions,
     spread,
     with_columns,
     with_costly_columns,
@@ -125,9 +126,12 @@ def fold_entries(rows: DataFrame, tokens: Lookup, **aggregates: str) -> DataFram
     """Add to each row aggregates over what ``tokens`` says about the entries of its ``c3``.
 
     Unknown tokens, and rows without entries, contribute nulls. The row travels with its first
-    entry only, and is put together again before the one shuffle, which is by a unique id.
+    entry only. There is one shuffle, by a unique id; a large table takes it before it is unpacked.
     """
-    entries = with_row_id(rows).selectExpr(
+    numbered = with_row_id(rows)
+    if tokens.is_small:
+        numbered = in_portions(numbered, "row_id")
+    entries = numbered.selectExpr(
         "row_id",
         f"struct({', '.join(rows.columns)}) AS row",
         f"posexplode_outer({entries_of('c3')}) AS (nth, entry)",
