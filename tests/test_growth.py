@@ -213,3 +213,11 @@ def test_relabelling_shuffles_each_row_once(spark, stored, scheme, workload):
     assert shuffled_rows(relabelled, "row_id") == len(SESSIONS)
     restored = integrity.relabel_tokens(scratch.save(relabelled), new_map, scheme.token_map)
     assert sorted(restored.drop("n_dropped").collect()) == sorted(stored.collect())
+
+
+def test_patterns_of_long_ranges_shuffle_each_row_once(frame, stored, scheme, workload):
+    workload.limit_tasks_to(10)
+    workload.limit_broadcasts_to(MAP_BYTES)
+    groups = leakage.access_patterns(stored, frame(LONG_RANGES, schemas.RANGE_QUESTIONS), scheme)
+    assert shuffled_rows(groups, "row_id") == len(SESSIONS)
+    assert sorted(groups.collect()) == [("0,1,2,3", 59, 20, 60, 3570), ("0,1,2,3,4", 1, 1, 0, 30)]

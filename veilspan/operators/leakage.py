@@ -9,10 +9,10 @@ from veilspan.domain import TimeDomain
 from veilspan.functions.token_lists import entries_of, token_of
 from veilspan.operators.components import connected_components
 from veilspan.operators.encryption import Scheme, decrypt_columns, decrypt_sessions
-from veilspan.operators.frames import aggregate, with_costly_columns, with_scan_id
+from veilspan.operators.frames import aggregate, in_portions, with_costly_columns, with_scan_id
 from veilspan.operators.numbering import number_rows
 from veilspan.operators.questions import encrypt_range_questions
-from veilspan.operators.store_side import with_tokens
+from veilspan.operators.store_side import join_questions, with_tokens
 
 # These base64 characters of a stay depend only on its first block, which is its start minute.
 _FIRST_BLOCK_CHARACTERS = 21
@@ -125,12 +125,12 @@ def access_patterns(stored: DataFrame, questions: DataFrame, scheme: Scheme) ->
     Each has its rows, its devices and the first and last minute indexed in it, which is how far
     the pattern narrows down a row's time. Nothing is decrypted.
     """
-    rows = with_scan_id(stored.select("c1", "c2", "c3"))
+    rows = in_portions(with_scan_id(stored.select("c1", "c2", "c3")), "row_id")
     entries = rows.selectExpr("row_id", "c1", "c2", f"explode_outer({entries_of('c3')}) AS entry")
     tokens = entries.selectExpr("* EXCEPT (entry)", f"{token_of('entry')} AS token")
     nodes = scheme.token_map.lookup("token", "first_minute", "last_minute")
     dated = nodes.join(tokens, ["token"], "left")
-    hits = encrypt_range_questions(questions, scheme).join(dated, ["token"], "left")
+    hits = join_questions(dated, encrypt_range_questions(questions, scheme), ["token"], "left")
     matched = "collect_set(IF(ap_enc IS NULL OR ap_enc = c2, query_id, NULL))"
     pattern = f"array_join(CAST(sort_array({matched}) AS array<string>), ',')"
     minutes = {"first_minute": "min(first_minute)", "last_minute": "max(last_minute)"}
