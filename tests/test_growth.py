@@ -102,7 +102,7 @@ def test_indexing_shuffles_rows_and_not_their_postings(spark, stored, workload,
 
 def test_many_trails_shuffle_only_the_hours_that_they_cross(spark, workload):
     workload.limit_broadcasts_to(2000)
-    cells = spark.range(2000).selectExpr("'lobby' AS c2", "id AS hour", "1L AS mask")
+    cells = spark.range(2000).selectExpr("'lobby' AS c2", "id AS hour", "id + 1 AS mask")
     trails = cells.where("hour < 50").selectExpr("*", "'device-a' AS c1")
     met = contacts._meet(trails, cells.selectExpr("*", "'device-b' AS c1"), "c1")
     assert shuffled_rows(met, "their_mask") < 100
