@@ -129,7 +129,7 @@ def test_a_sealed_search_for_many_tokens_shuffles_only_its_matches(spark, worklo
         "id div 100 AS query_id", "X'02' AS asked_tag", "unhex(hex(id % 100)) AS token"
     )
     found = store_side.match_sealed(rows, skew.Lookup.measure(asked))
-    assert shuffled_rows(found, "mac_tag") <= 20
+    assert shuffled_rows(found, "record_id") <= 20
     assert sorted(row[:2] for row in found.collect()) == [(n // 2, n % 2) for n in range(20)]
 
 
