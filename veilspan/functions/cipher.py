@@ -58,7 +58,12 @@ def gcm_encrypt(text: str, key: bytes, context: str) -> str:
 
 def gcm_decrypt(data: str, key: bytes, context: str) -> str:
     """The text in ``data``; null if it was altered or made for another key or context."""
-    return f"string(try_aes_decrypt({data}, {_literal(key)}, 'GCM', 'NONE', {context}))"
+    return f"string({gcm_decrypt_bytes(data, key, context)})"
+
+
+def gcm_decrypt_bytes(data: str, key: bytes, context: str) -> str:
+    """The same for a value that is not text."""
+    return f"try_aes_decrypt({data}, {_literal(key)}, 'GCM', 'NONE', {context})"
 
 
 def hmac_hex(text: str, key: bytes) -> str:

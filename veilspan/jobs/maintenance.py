@@ -114,10 +114,13 @@ def expire_records(store: Store, token_map: TokenMap, cutoff: datetime, reports:
 def expire_sealed_records(
     store: SealedStore, cutoff: datetime, keys: SealKeys, domain: TimeDomain, reports: Reports
 ) -> None:
-    """The same in the sealed layout, by day tags and tokens alone."""
+    """The same in the sealed layout, by day tags and tokens alone. Later days keep their files."""
     check_domain(store, domain, keys.tokens)
-    kept = sealed.without_expired(store.read(), keys, domain, domain.minute_at(cutoff))
-    rewrite(store, kept, reports)
+    store.create()
+    minute = domain.minute_at(cutoff)
+    kept = sealed.without_expired(store.read(), keys, domain, minute)
+    store.replace_other_days(kept, sealed.unexpired_day_tags(keys, domain, minute))
+    report_retired(store.spark, reports, store)
 
 
 def dated_tokens(token_map: TokenMap, cutoff: datetime) -> Lookup:

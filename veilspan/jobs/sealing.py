@@ -12,8 +12,7 @@ from veilspan.jobs.intake import accepting_messages, accepting_sessions
 from veilspan.keys import SealKeys
 from veilspan.operators.encryption import decrypt_sessions, encrypt_fields
 from veilspan.operators.frames import content_digest
-from veilspan.operators.sealed import seal, sealed_indexer, unseal
-from veilspan.operators.sessions import records_in_portions
+from veilspan.operators.sealed import portions_to_seal, seal, sealed_indexer, unseal
 from veilspan.operators.time_index import Indexer
 from veilspan.sources.reports import Reports
 from veilspan.sources.schemas import STORE
@@ -50,7 +49,7 @@ class Sealer:
     def load_sessions(self, sessions: DataFrame, load_id: str) -> None:
         """Append one row per valid session."""
         with accepting_sessions(sessions, self.domain, self.reports.for_load(load_id)) as valid:
-            self._append(records_in_portions(valid, self.domain), load_id)
+            self._append(portions_to_seal(valid, self.keys, self.domain), load_id)
 
     def migrate(self, stored: DataFrame, old_key: bytes) -> None:
         """Add each readable record of a five-column store that this one lacks, indexed anew.

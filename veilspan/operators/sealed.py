@@ -13,15 +13,19 @@ import hmac
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veilspan.domain import MINUTES_PER_DAY, TimeDomain
-from veilspan.functions.cipher import gcm_decrypt, gcm_encrypt, hmac_hex
+from veilspan.functions.cipher import gcm_decrypt, gcm_decrypt_bytes, gcm_encrypt, hmac_hex
+from veilspan.functions.stays import pack_stay, unpack_stay
+from veilspan.functions.times import minute_of
 from veilspan.keys import SealKeys
 from veilspan.operators import store_side
-from veilspan.operators.frames import aggregate, with_columns, with_costly_columns
+from veilspan.operators.frames import aggregate, tasks_for, with_columns, with_costly_columns
 from veilspan.operators.minutes import token_minutes
 from veilspan.operators.presence import DeviceQuestions, presence_answers
 from veilspan.operators.questions import open_questions, search_tokens
+from veilspan.operators.sessions import with_minutes
 from veilspan.operators.skew import Lookup
 from veilspan.operators.time_index import Indexer
 from veilspan.operators.token_map import TokenMap
@@ -31,6 +35,9 @@ from veilspan.sources.reports import Reports
 _DAY_TAG_BYTES = 7
 _FIRST_DAY = f"first_minute div {MINUTES_PER_DAY}"
 _LAST_DAY = f"last_minute div {MINUTES_PER_DAY}"
+_STAY = pack_stay("mac_address", "start_s", "end_s")
+_DEVICE, _START, _END = unpack_stay("stay")
+_SESSION = f"{_DEVICE} AS mac_address", "access_point", f"{_START} AS start_s", f"{_END} AS end_s"
 
 
 def tag(column: str, keys: SealKeys) -> str:
@@ -45,6 +52,11 @@ def _day_tag(day: int | None, keys: SealKeys) -> str:
     return f"{int.from_bytes(digest[:_DAY_TAG_BYTES])}L"
 
 
+def _tag_of_day(day: str, keys: SealKeys, domain: TimeDomain) -> str:
+    """SQL for the tag of a day of the domain."""
+    return f"array({', '.join(_day_tag(each, keys) for each in range(domain.days))})[int({day})]"
+
+
 def _context(column: str, record_id: str = "record_id") -> str:
     return f"concat('{column}:', string({record_id}))"
 
@@ -59,21 +71,35 @@ def sealed_indexer(spark: SparkSession, keys: SealKeys, domain: TimeDomain) -> I
     return Indexer.of_tokens(sealed_token_map(spark, keys, domain))
 
 
+def portions_to_seal(placed: DataFrame, keys: SealKeys, domain: TimeDomain) -> DataFrame:
+    """What a sealed store keeps of placed sessions, in portions that a task can sort.
+
+    A portion holds whole days of some places, so its file repeats few tags however large the site
+    is. Portions follow the order of the tags, which tells the store nothing about names or dates.
+    """
+    if (tasks := tasks_for(placed)) == 1:
+        return placed
+    packed = placed.selectExpr("record_id", "access_point", f"{_STAY} AS stay")
+    day = _tag_of_day(f"{minute_of(_START, domain)} div {MINUTES_PER_DAY}", keys, domain)
+    order = map(F.expr, (day, tag("access_point", keys), "record_id", "stay"))
+    portions = packed.repartitionByRange(tasks, *order)
+    return with_minutes(portions.selectExpr("record_id", *_SESSION), domain)
+
+
 def seal(placed: DataFrame, keys: SealKeys, indexer: Indexer) -> DataFrame:
     """One sealed row for each placed session, without a shuffle."""
-    stay = "concat_ws(' ', string(start_s), string(end_s), mac_address)"
-    days = ", ".join(_day_tag(day, keys) for day in range(indexer.cuts.domain.days))
+    day = _tag_of_day(_FIRST_DAY, keys, indexer.cuts.domain)
     is_long = f"{_LAST_DAY} > {_FIRST_DAY} + 1"
     rows = indexer.with_labels(placed).selectExpr(
         "record_id",
-        f"IF({is_long}, {_day_tag(None, keys)}, array({days})[int({_FIRST_DAY})]) AS day_tag",
+        f"IF({is_long}, {_day_tag(None, keys)}, {day}) AS day_tag",
         f"{tag('mac_address', keys)} AS mac_tag",
         f"{tag('access_point', keys)} AS ap_tag",
         "sort_array(labels) AS tokens",
         f"{gcm_encrypt('access_point', keys.values, _context('ap_enc'))} AS ap_enc",
-        f"{gcm_encrypt(stay, keys.values, _context('stay_enc'))} AS stay_enc",
+        f"{gcm_encrypt(_STAY, keys.values, _context('stay_enc'))} AS stay_enc",
     )
-    return rows.sortWithinPartitions("day_tag")
+    return rows.sortWithinPartitions("day_tag", "ap_tag", "mac_tag")
 
 
 def unseal(sealed: DataFrame, keys: SealKeys) -> DataFrame:
@@ -81,15 +107,9 @@ def unseal(sealed: DataFrame, keys: SealKeys) -> DataFrame:
     opened = with_costly_columns(
         sealed,
         access_point=gcm_decrypt("ap_enc", keys.values, _context("ap_enc")),
-        stay=f"split({gcm_decrypt('stay_enc', keys.values, _context('stay_enc'))}, ' ', 3)",
-    )
-    return opened.selectExpr(
-        *sealed.columns,
-        "stay[2] AS mac_address",
-        "access_point",
-        "bigint(stay[0]) AS start_s",
-        "bigint(stay[1]) AS end_s",
+        stay=gcm_decrypt_bytes("stay_enc", keys.values, _context("stay_enc")),
     )
+    return opened.selectExpr(*sealed.columns, *_SESSION)
 
 
 def rows_near(sealed: DataFrame, ranges: DataFrame, keys: SealKeys) -> DataFrame:
@@ -104,6 +124,16 @@ def _tagged_as(days: Iterable[int | None], keys: SealKeys) -> str:
     return f"day_tag IN ({', '.join(tags)})" if tags else "false"
 
 
+def _days_after(cutoff_minute: int, domain: TimeDomain) -> range:
+    return range(max(cutoff_minute // MINUTES_PER_DAY + 1, 0), domain.days)
+
+
+def unexpired_day_tags(keys: SealKeys, domain: TimeDomain, cutoff_minute: int) -> set[int]:
+    """The day tags whose rows ``without_expired`` keeps one and all."""
+    days = _days_after(cutoff_minute, domain)
+    return {int(_day_tag(day, keys).removesuffix("L")) for day in days}
+
+
 def without_expired(
     sealed: DataFrame, keys: SealKeys, domain: TimeDomain, cutoff_minute: int
 ) -> DataFrame:
@@ -114,7 +144,7 @@ def without_expired(
     """
     day = cutoff_minute // MINUTES_PER_DAY
     past = _tagged_as(range(min(day - 1, domain.days)), keys)
-    later = _tagged_as(range(max(day + 1, 0), domain.days), keys)
+    later = _tagged_as(_days_after(cutoff_minute, domain), keys)
     doubtful = sealed.where(f"day_tag IS NULL OR NOT ({past} OR {later})").selectExpr(
         "*", "unhex(sha2(to_json(tokens), 256)) AS list_digest"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, Protocol
 from uuid import uuid4
@@ -20,6 +20,14 @@ JDBC_ID_COLUMN = "recordID"
 # Searches have the database compare these columns, which not all can do with large objects.
 _SEARCHABLE_COLUMNS = "c1 VARCHAR(8000), c2 VARCHAR(8000)"
 
+# Ciphertexts don't compress, but their lengths do, and a dictionary holds each tag only once.
+_SEALED_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.dictionary.page.size": 8 * 2**20,
+}
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
+
 
 class Store(Protocol):
     """What jobs need from a store. Each write happens whole or not at all."""
@@ -116,6 +124,38 @@ class SealedStore(StampedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.SEALED_STORE, partition_by=["day_tag"])
 
+    def replace_other_days(self, rows: DataFrame, unchanged: Collection[int]) -> None:
+        """Like ``replace``, but the folders of the ``unchanged`` day tags are kept as they are."""
+        self.create()
+        current, days = self.current_folder(), {f"day_tag={tag}" for tag in unchanged}
+        kept = {
+            f"{load}/{day}"
+            for load in current.names("load=*")
+            for day in days.intersection((current / load).names("day_tag=*"))
+        }
+        day_tag = rows["day_tag"]
+        self._replace(rows.where(day_tag.isNull() | ~day_tag.isin(sorted(unchanged))), kept)
+
+    def _write(self, rows: DataFrame, path: str, **options: int | str) -> None:
+        with _unsorted_writes(rows.sparkSession):
+            super()._write(rows, path, **_SEALED_FILE_OPTIONS, **options)
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open in each of its folders, unless the session has its own limit.
+
+    Spark would else sort rewritten rows by folder, which unpacks their tokens and spills them.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
 
 class PeriodStore(StampedTable):
     """Five-column rows over successive time domains, with a folder for each ``period_no``."""

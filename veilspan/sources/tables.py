@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 # Compaction leaves a load of this size as it is.
 LARGE_LOAD_BYTES = 2**30
 
-# A generation is written but not yet shown, current, handing over its large loads, or replaced.
+# A generation is written but not yet shown, current, handing over kept folders, or replaced.
 _NEXT, _CURRENT, _LEAVING, _RETIRED = "_next-", "generation=", "_leaving-", "_retired-"
 _NUMBER_DIGITS = 8
 _EARLIER_LOADS, _KEPT_LOADS = "_earlier-loads", "_kept-loads"
@@ -91,13 +91,16 @@ class FolderTable:
     def loads(self) -> set[str]:
         """The ids of the writes that the current rows consist of."""
         names = {*self.current_folder().names("load=*"), *self._lagging_loads(self._generations())}
-        return {name.removeprefix("load=") for name in names}
+        return {_load_of(name).removeprefix("load=") for name in names}
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one of those ``loads``."""
         generations, load = self._generations(), f"load={check_load_id(load_id)}"
-        holder = generations[-2 if load in self._lagging_loads(generations) else -1]
-        return self._read(self.folder / holder, [load])
+        current = self.folder / generations[-1]
+        if lagging := {name for name in self._lagging_loads(generations) if _load_of(name) == load}:
+            rows = self._read(self.folder / generations[-2], lagging)
+            return rows.union(self._read(current, [load])) if (current / load).exists() else rows
+        return self._read(current, [load])
 
     def n_loads(self) -> int:
         """Of how many writes the current rows consist."""
@@ -154,7 +157,7 @@ class FolderTable:
         return [folder.path for folder in folders if folder.count("load=*")]
 
     def _replace(self, rows: DataFrame, kept: Collection[str] = ()) -> None:
-        """Start a generation of ``rows`` and the ``kept`` loads of the current one."""
+        """Start a generation of ``rows`` and the ``kept`` loads, or folders within loads."""
         old, name = self.current_folder(), f"load=rewrite-{uuid4().hex}"
         loads = old.names("load=*")
         with self._staging() as staged:
@@ -167,9 +170,13 @@ class FolderTable:
             if kept:
                 (staged / _KEPT_LOADS).write_bytes("\n".join(sorted(kept)).encode())
             staged.move_to(self.folder / _name(_NEXT, _number(old.path) + 1))
-        for load in self._own_loads.keys() - kept:
+        for load in self._own_loads.keys() - map(_load_of, kept):
             self._own_loads.pop(load).discard()
         self.create()
+        for load in self._own_loads.keys() - kept:
+            rest = self._own_loads[load]
+            rest.follow(self.folder / _name(_RETIRED, _number(old.path)) / load)
+            rest.discard()
         self._own_loads[name], new = written, self.current_folder()
         for load, folder in self._own_loads.items():
             folder.follow(new / load)
@@ -178,11 +185,11 @@ class FolderTable:
         return sorted(self.folder.names(f"{{{_CURRENT},{_NEXT},{_LEAVING}}}*"), key=_number)
 
     def _lagging_loads(self, generations: list[str]) -> set[str]:
-        """The loads that the last generation keeps, but that still lie in the one before."""
+        """The folders that the last generation keeps, but that still lie in the one before."""
         if len(generations) < 2:
             return set()
         old, new = (self.folder / name for name in generations[-2:])
-        return _listed(new / _KEPT_LOADS).intersection(old.names("load=*"))
+        return {name for name in _listed(new / _KEPT_LOADS) if (old / name).exists()}
 
     def _check_layout(self, scan: DataFrame) -> None:
         """Refuse the files of another layout, which would be read and rewritten as nulls."""
@@ -207,7 +214,7 @@ class FolderTable:
     def _columns_to_write(self, rows: DataFrame) -> list[str]:
         return list(self.schema)
 
-    def _write(self, rows: DataFrame, path: str, **options: int) -> None:
+    def _write(self, rows: DataFrame, path: str, **options: int | str) -> None:
         writer = rows.selectExpr(*self._columns_to_write(rows)).write.mode("append")
         writer.options(**options).partitionBy(*self.partition_by).parquet(path)
 
@@ -226,6 +233,10 @@ def _listed(file: Folder) -> set[str]:
     return set(file.read_bytes().decode().split()) if file.exists() else set()
 
 
+def _load_of(kept: str) -> str:
+    return kept.partition("/")[0]
+
+
 def _name(state: str, number: int) -> str:
     return f"{state}{number:0{_NUMBER_DIGITS}}"
 
