@@ -24,7 +24,7 @@ from veilspan.operators import (
 )
 from veilspan.operators.encryption import stored_form
 from veilspan.operators.token_map import TokenMap
-from veilspan.sources import schemas, scratch
+from veilspan.sources import schemas, scratch, token_index
 from veilspan.sources.reports import Reports
 from veilspan.sources.stores import FolderStore, PeriodStore, SealedStore
 from veilspan.sources.token_index import TokenIndex
@@ -100,6 +100,44 @@ def test_indexing_shuffles_rows_and_not_their_postings(spark, stored, workload,
     assert sorted(index.read().drop("bucket").collect()) == sorted(expected)
 
 
+def test_long_lists_are_indexed_in_portions_and_in_one_sort(spark, workload, monkeypatch, tmp_path):
+    monkeypatch.setitem(vars(token_index), "PORTION_BYTES", 100_000)
+    rows = spark.range(40).selectExpr(
+        "id AS record_id",
+        "string(nullif(id, 0)) AS c1",
+        "string(NULL) AS c2",
+        "array_join(transform(sequence(0, 199), n -> concat(n % 100, ',0')), ';') AS c3",
+    )
+    index = TokenIndex(spark, tmp_path / "index")
+    index.rebuild(scratch.save(rows))
+    files = index.read().groupBy("_metadata.file_path").count().collect()
+    assert max(n for _, n in files) <= 500
+    expected = [(str(token), n, 2) for token in range(100) for n in range(40)]
+    assert sorted(index.read().drop("c1", "c2", "bucket").collect()) == sorted(expected)
+    plan = plan_of(workload.written[-1])
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
+def test_a_summary_shuffles_a_record_once_for_many_questions(
+    spark, frame, stored, scheme, workload, tmp_path
+):
+    index = TokenIndex(spark, tmp_path / "index")
+    nameless = stored.where("record_id = 0").selectExpr("-1L", "NULL", "NULL", "c3", "c4")
+    index.rebuild(stored.union(stored).union(nameless))
+    broad = [(-1000 * n, *ALWAYS, None) for n in range(70)]
+    narrow = [(1, *FIRST_HOUR, "lobby"), (2, *FIRST_HOUR, None), (3, *ALWAYS, "attic")]
+    asked = frame([*broad, *narrow, (4, None, None, None)], schemas.RANGE_QUESTIONS)
+    answers = search.summarize_ranges(index, asked, scheme)
+    assert shuffled_rows(answers, "record_id") < len(broad) * len(SESSIONS) / 2
+    assert sorted(answers.collect()) == [
+        *sorted((n, "answered", 61, 20, 1) for n, *_ in broad),
+        (1, "answered", 1, 1, 1),
+        (2, "answered", 2, 1, 1),
+        (3, "answered", 0, 0, 0),
+        (4, "rejected", None, None, None),
+    ]
+
+
 def test_many_trails_shuffle_only_the_hours_that_they_cross(spark, workload):
     workload.limit_broadcasts_to(2000)
     cells = spark.range(2000).selectExpr("'lobby' AS c2", "id AS hour", "id + 1 AS mask")

@@ -40,7 +40,7 @@ def search_ranges(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> Da
 
 def search_index(index: TokenIndex, questions: DataFrame, scheme: Scheme) -> DataFrame:
     """The same pairs of question and ``record_id`` from the index, with the ``n_tokens`` hit."""
-    hits = _index_hits(index, questions, scheme)
+    hits = store_side.match_tokens(*_postings_and_tokens(index, questions, scheme))
     return aggregate(hits, ["query_id", "record_id"], n_tokens="count(DISTINCT token)")
 
 
@@ -85,9 +85,11 @@ def _hits(stored: DataFrame, questions: DataFrame, scheme: Scheme, *columns: str
     return store_side.match_ranges(at_asked_places(stored, questions, scheme), asked, *columns)
 
 
-def _index_hits(index: TokenIndex, questions: DataFrame, scheme: Scheme) -> DataFrame:
+def _postings_and_tokens(
+    index: TokenIndex, questions: DataFrame, scheme: Scheme
+) -> tuple[DataFrame, Lookup]:
     asked = encrypt_range_questions(questions, scheme)
-    return store_side.match_tokens(at_asked_places(index.read_for(asked), questions, scheme), asked)
+    return at_asked_places(index.read_for(asked), questions, scheme), asked
 
 
 def search_exactly(stored: DataFrame, questions: DataFrame, scheme: Scheme) -> DataFrame:
@@ -151,11 +153,8 @@ def count_people_by_level(
 
 def summarize_ranges(index: TokenIndex, questions: DataFrame, scheme: Scheme) -> DataFrame:
     """One row per question: its ``status`` and the distinct records, devices and places found."""
-    hits = _index_hits(index, questions, scheme).drop("token", "n_entries").distinct()
     counted = {"n_records": "record_id", "people": "c1", "n_access_points": "c2"}
-    counts = aggregate(
-        hits, ["query_id"], **{name: f"count(DISTINCT {col})" for name, col in counted.items()}
-    )
+    counts = store_side.count_matches(*_postings_and_tokens(index, questions, scheme), **counted)
     answers = checked_questions(questions).join(counts, "query_id", "left")
     return answers.selectExpr(
         "query_id",

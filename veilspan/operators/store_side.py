@@ -7,6 +7,7 @@ of tokens, tags and ciphertexts, so they can run wherever the store lives.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veilspan.functions.token_lists import entries_of, pack, token_of
 from veilspan.operators.frames import (
@@ -51,6 +52,36 @@ def match_tokens(tokens: DataFrame, questions: Lookup) -> DataFrame:
     return join_questions(placed, asked, shared).drop("place")
 
 
+def count_matches(tokens: DataFrame, questions: Lookup, **counted: str) -> DataFrame:
+    """Per ``query_id``, the distinct non-null values of each ``counted`` column in its matches.
+
+    Questions are taken 64 at a time, as the bits of a mask. A task then holds and shuffles a value
+    once with its mask, not once for every question that hits it.
+    """
+    ids = questions.table.select("query_id").distinct()
+    numbers = Lookup.save(ids.selectExpr("*", "monotonically_increasing_id() AS question_no"))
+    masks = aggregate(
+        numbers.join(questions.table, ["query_id"]),
+        ["token", "ap_enc", "question_no & -64 AS first_no"],
+        askers="bit_or(shiftleft(1L, int(question_no & 63)))",
+    )
+    columns = list(dict.fromkeys(counted.values()))
+    hits = match_tokens(tokens, Lookup.save(masks))
+    values = hits.groupingSets([("first_no", name) for name in columns], "first_no", *columns).agg(
+        F.expr("bit_or(askers) AS askers")
+    )
+    by_mask = aggregate(
+        values, ["first_no", "askers"], **{name: f"count({col})" for name, col in counted.items()}
+    )
+    bits = by_mask.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+    totals = aggregate(
+        bits.where("getbit(askers, bit) = 1"),
+        ["first_no + bit AS question_no"],
+        **{name: f"sum({name})" for name in counted},
+    )
+    return numbers.join(totals, ["question_no"]).select("query_id", *counted)
+
+
 def join_questions(
     tokens: DataFrame, questions: Lookup, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -166,10 +197,19 @@ def with_sorted_lists(stored: DataFrame) -> DataFrame:
     )
 
 
-def token_postings(stored: DataFrame) -> DataFrame:
-    """The entries that each ``record_id``, ``c1`` and ``c2`` have under a non-empty ``token``."""
-    tokens = with_tokens(stored, "record_id", "c1", "c2").where("token != ''")
-    return aggregate(tokens, ["token", "record_id", "c1", "c2"], n_entries="count(*)")
+def token_postings(stored: DataFrame, **leading: str) -> DataFrame:
+    """The entries that each ``record_id``, ``c1`` and ``c2`` have under a non-empty ``token``.
+
+    Hardly any entry repeats, so grouping would hold them all in two hash tables. They are counted
+    in one sort instead: by the ``leading`` columns, which derive from the token, and then by token.
+    """
+    key = ("token", "record_id", "c1", "c2")
+    tokens = with_columns(with_tokens(stored, *key[1:]).where("token != ''"), **leading)
+    repeats = f"(PARTITION BY {', '.join([*leading, *key])} ORDER BY token)"
+    counted = with_columns(
+        tokens, n_entries=f"count(*) OVER {repeats}", nth=f"row_number() OVER {repeats}"
+    )
+    return counted.where("nth = n_entries").select(*key, "n_entries", *leading)
 
 
 def first_rows(stored: DataFrame, n: int) -> DataFrame:

@@ -30,12 +30,16 @@ POSTINGS = {
 
 ROWS_PER_BUCKET = 100_000
 
+# What the postings of one portion may take in a task's sort, and each of them besides its texts.
+PORTION_BYTES = 128 * 2**20
+_POSTING_BYTES = 96
+
 _BASIS = "_basis"
 _SLOTS = 2**14
 _SLOT = f"int(pmod(xxhash64(token), {_SLOTS}))"
 
 # Short pages let a search skip most of a file, and a dictionary holds each ciphertext only once.
-_FILE_OPTIONS = {"parquet.page.row.count.limit": 1000, "parquet.dictionary.page.size": 8 * 2**20}
+_FILE_OPTIONS = {"parquet.page.row.count.limit": 500, "parquet.dictionary.page.size": 8 * 2**20}
 
 # Of a longer list of values, Parquet compares only the least and the greatest with its pages.
 _VALUES_PER_LIST = 10
@@ -46,7 +50,7 @@ class TokenIndex(FolderTable):
 
     A large load is indexed in portions of neighbouring devices, each with a file in every bucket.
     Files are sorted by token, so an hour's question, which has some 125 tokens, reads about that
-    many of a portion's pages of 1,000 postings. Each load has as many buckets as suit the size of
+    many of a portion's pages of 500 postings. Each load has as many buckets as suit the size of
     its portions. A record that came in several loads has its postings in each of them.
     """
 
@@ -109,12 +113,15 @@ class TokenIndex(FolderTable):
 
 def _bucketed_postings(stored: DataFrame, rows_per_bucket: int) -> DataFrame:
     """Rows are shuffled while their lists are still packed; their postings are never shuffled."""
-    tasks = tasks_for(stored)
-    width = max(1, _SLOTS // (stored.count() // tasks // rows_per_bucket + 1))
+    n_entries = "bigint(octet_length(c3) - octet_length(replace(c3, ';')) + 1)"
+    unpacked = f"{n_entries} * ({_POSTING_BYTES} + octet_length(concat_ws('', c1, c2)))"
+    n_rows, n_bytes = stored.selectExpr("count(*)", f"sum({unpacked} + octet_length(c3))").first()
+    tasks = max(tasks_for(stored), (n_bytes or 0) // PORTION_BYTES + 1)
+    width = max(1, _SLOTS // (n_rows // tasks // rows_per_bucket + 1))
     rows = stored.select("record_id", "c1", "c2", "c3")
-    postings = token_postings(rows.repartitionByRange(tasks, "c1", "record_id", "c2"))
-    bucketed = postings.selectExpr("*", f"{_SLOT} - {_SLOT} % {width} AS bucket")
-    return bucketed.sortWithinPartitions("bucket", "token")
+    portions = rows.repartitionByRange(tasks, "c1", "record_id", "c2")
+    postings = token_postings(portions, bucket=f"{_SLOT} - {_SLOT} % {width}")
+    return postings.sortWithinPartitions("bucket", "token")
 
 
 def _holds_token_of(questions: Lookup) -> str:
