@@ -4,6 +4,7 @@ import pytest
 
 from tests import small_site
 from tests.brute_force.terms import at_minute
+from tests.compare import assert_same_rows, rows_of
 from tests.small_site import DOMAIN, SESSION_COLUMNS
 from tests.workload import plan_of, scanned_rows, shuffled_rows
 from veilspan.jobs import answering, asking
@@ -24,6 +25,7 @@ from veilspan.operators import (
 )
 from veilspan.operators.encryption import stored_form
 from veilspan.operators.token_map import TokenMap
+from veilspan.plans import indexing
 from veilspan.sources import schemas, scratch, token_index
 from veilspan.sources.reports import Reports
 from veilspan.sources.stores import FolderStore, PeriodStore, SealedStore
@@ -118,6 +120,21 @@ def test_long_lists_are_indexed_in_portions_and_in_one_sort(spark, workload, mon
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(2000, 20), (50, 20), (0, 404)])
+def test_listing_the_index_shuffles_only_the_postings_of_reused_ids(
+    spark, frame, workload, tmp_path, broadcast_bytes, most_shuffled
+):
+    workload.limit_broadcasts_to(broadcast_bytes)
+    rows = [(n, "device", "place", "a,0;b,1;a,0;,2", "") for n in (*range(200), None)]
+    reused = [(n, "other", None, "a,0", "") for n in (7, None)]
+    table = tmp_path / "encrypted_sessions.parquet"
+    frame([*rows, *reused], schemas.STORE).write.parquet(str(table))
+    listed = indexing.build_token_index(spark, tmp_path)
+    assert shuffled_rows(listed, "token") <= most_shuffled
+    expected = [("a", n, 3 if n in (7, None) else 2) for n, *_ in rows]
+    assert_same_rows(rows_of(listed), [*expected, *(("b", n, 1) for n, *_ in rows)])
+
+
 def test_a_summary_shuffles_a_record_once_for_many_questions(
     spark, frame, stored, scheme, workload, tmp_path
 ):

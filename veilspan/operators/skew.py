@@ -140,17 +140,32 @@ class Lookup:
         Each key sets three bits in one of so few words that these can be broadcast (a blocked
         Bloom filter). No row with a partner is dropped, and the join removes the others.
         """
-        most_words = broadcast_limit(self.table.sparkSession) // _SIEVE_WORD_BYTES
-        if self.is_small or most_words < 1:
+        if self.is_small or not (probe := self._probe(rows, on, "inner")):
             return rows
+        probed, passes = probe
+        return probed.where(passes).select(*rows.columns)
+
+    def sift(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """By the same filter, the rows that may have a partner here, and those that have none."""
+        if not (probe := self._probe(rows, on, "left")):
+            return rows, rows.where("false")
+        probed, passes = probe
+        likely, others = probed.where(passes), probed.where(f"({passes}) IS NOT TRUE")
+        return likely.select(*rows.columns), others.select(*rows.columns)
+
+    def _probe(self, rows: DataFrame, on: Sequence[str], how: str) -> tuple[DataFrame, str] | None:
+        """The rows joined to the filter, and SQL for whether one passes; None if none fits."""
+        most_words = broadcast_limit(self.table.sparkSession) // _SIEVE_WORD_BYTES
+        if most_words < 1:
+            return None
         n_words = min(most_words, self.n_bytes // _TABLE_BYTES_PER_SIEVE_WORD + 1)
         hashed = f"xxhash64({', '.join(f'string({key})' for key in on)}) AS key_hash"
         word = f"shiftrightunsigned(key_hash, 18) % {n_words} AS key_word"
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {n}) & 63))" for n in (0, 6, 12))
         words = aggregate(self.table.selectExpr(hashed), [word], key_bits=f"bit_or({bits})")
         keyed = rows.selectExpr("*", hashed).selectExpr("*", word)
-        probed = keyed.join(F.broadcast(scratch.save(words)), "key_word")
-        return probed.where(f"(({bits}) & ~key_bits) = 0").select(*rows.columns)
+        probed = keyed.join(F.broadcast(scratch.save(words)), "key_word", how)
+        return probed, f"(({bits}) & ~key_bits) = 0"
 
     def join(
         self,

@@ -14,6 +14,7 @@ from veilspan.operators.frames import (
     aggregate,
     in_portions,
     spread,
+    tasks_for,
     with_columns,
     with_costly_columns,
     with_row_id,
@@ -212,6 +213,18 @@ def token_postings(stored: DataFrame, **leading: str) -> DataFrame:
     return counted.where("nth = n_entries").select(*key, "n_entries", *leading)
 
 
+def entries_per_record(postings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``n_entries`` of each ``token`` and ``record_id`` in the ``postings`` of ``stored``.
+
+    Only an id that several rows share can have a token in several postings. The postings of the
+    other ids are final as they are, so nearly all of them pass without a shuffle.
+    """
+    key = ["token", "record_id"]
+    rivals, alone = _reused_ids(stored).sift(postings.select(*key, "n_entries"), ["record_id"])
+    portions = rivals.repartition(tasks_for(rivals), *key)
+    return alone.unionByName(aggregate(portions, key, n_entries="sum(n_entries)"))
+
+
 def first_rows(stored: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows by record id and content. Each task keeps only its own first ``n``."""
     return stored.orderBy(*(stored[name].asc_nulls_last() for name in STORE)).limit(n)
@@ -228,13 +241,17 @@ def first_per_id(stored: DataFrame, *precedence: str, **aggregates: str) -> Data
 
 def split_by_id_reuse(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that have their ``record_id`` to themselves, and those that share it."""
-    counts = aggregate(rows, ["record_id"], n="count(*)")
-    reused = Lookup.save(counts.where("n > 1").select("record_id"))
+    reused = _reused_ids(rows)
     alone = reused.join(rows.where("record_id IS NOT NULL"), ["record_id"], "anti")
     rivals = reused.join(reused.sieve(rows, ["record_id"]), ["record_id"], "semi")
     return alone, rivals.unionByName(rows.where("record_id IS NULL"))
 
 
+def _reused_ids(rows: DataFrame) -> Lookup:
+    counts = aggregate(rows, ["record_id"], n="count(*)")
+    return Lookup.save(counts.where("n > 1").select("record_id"))
+
+
 def dedup_records(stored: DataFrame) -> DataFrame:
     """One row per id, with ``n_rows`` and ``n_versions``; several versions mean a reused id."""
     versions = aggregate(stored, list(STORE), copies="count(*)")

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from veilspan.jobs import encryptor
-from veilspan.operators import covers, time_index
-from veilspan.operators.frames import aggregate
+from veilspan.operators import covers, store_side, time_index
 from veilspan.operators.questions import open_questions
 from veilspan.operators.sessions import place_sessions, valid_sessions
 from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
@@ -79,5 +78,6 @@ def build_token_index(
     spark: SparkSession, data_dir: str, settings: Settings = FROM_ENV
 ) -> DataFrame:
     """Unpack the stored token lists into a ``token_index`` from token to record. Needs no key."""
-    postings = Workspace(spark, data_dir, settings).token_index().read()
-    return aggregate(postings, ["token", "record_id"], n_entries="sum(n_entries)")
+    work = Workspace(spark, data_dir, settings)
+    postings = work.token_index().read()
+    return store_side.entries_per_record(postings, work.table("encrypted_sessions"))

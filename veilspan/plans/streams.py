@@ -6,7 +6,8 @@ arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veilspan.operators.frames import aggregate, spans_files
+from veilspan.operators.frames import spans_files
+from veilspan.operators.store_side import entries_per_record
 from veilspan.plans.workspace import FROM_ENV, Settings, Workspace
 from veilspan.sources.schemas import STORE
 from veilspan.sources.tables import FolderTable
@@ -69,8 +70,8 @@ def stream_index_ingest(
     work = Workspace(spark, data_dir, settings)
     index = TokenIndex(spark, work.output("token_index"))
     index.create()
-    _encrypt_stream(work, index=index)
-    return aggregate(index.read(), ["token", "record_id"], n_entries="sum(n_entries)")
+    stored = _encrypt_stream(work, index=index)
+    return entries_per_record(index.read(), stored)
 
 
 def sample_micro_batches(
