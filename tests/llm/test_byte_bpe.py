@@ -82,6 +82,13 @@ def test_ids_do_not_depend_on_the_chunks(frame, texts, vocabulary, library_ids):
     assert counted(decoded, "doc_id", "token_ids", "decoded") == expected
 
 
+def test_ids_stay_with_their_texts_across_batches(spark, vocabulary, library_ids):
+    rows = spark.range(1200, numPartitions=1)
+    docs = rows.selectExpr("nullif(id, 0) AS doc_id", "repeat(' text ' || id, 600) AS text")
+    expected = Counter((n or None, library_ids(f" text {n}" * 600)) for n in range(1200))
+    assert counted(encode_texts(docs, vocabulary), "doc_id", "token_ids") == expected
+
+
 def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(vocabulary):
     half = struct.pack("<I", vocabulary.ranks[b"\xc3"])
     assert vocabulary.decode(pa.array([half, b""])).to_pylist() == [b"\xc3", b""]

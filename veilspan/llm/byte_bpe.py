@@ -12,7 +12,7 @@ import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby, repeat
+from itertools import batched, chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from veilspan.llm.arrays import offsets_of
 from veilspan.llm.pretokens import CONTEXT_BYTES, Chunk, Pieces, chunk_ranges, stitch
 from veilspan.llm.tasks import (
+    SLICE_BYTES,
     WHOLE_TEXT,
     Columns,
     as_columns,
@@ -166,12 +167,15 @@ class _Encoder:
 
 
 def _encode_whole(texts: DataFrame, encoder: _Encoder) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def pretokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Pieces]]:
         for batch in batches:
-            for rows in slices(batch["text"], _MERGE_BYTES):
-                some = batch["text"][rows]
-                parts = [Pieces.of(some[part]) for part in slices(some)]
-                yield encoder.rows(batch["doc_id"][rows], parts)
+            for part in slices(batch["text"]):
+                yield batch["doc_id"][part].to_pylist(), Pieces.of(batch["text"][part])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in batched(pretokenized(batches), _MERGE_BYTES // SLICE_BYTES):
+            doc_ids, parts = zip(*some, strict=True)
+            yield encoder.rows(list(chain(*doc_ids)), parts)
 
     return map_partitions(texts, encoder.ddl, encode)
 
